@@ -1,0 +1,78 @@
+"""Streams in which a newer row for a key replaces the older one."""
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Neighbouring ids share one state entry, so that Python is called per page and not per id. However
+# the ids are distributed, a page holds at most two to the power of this many.
+PAGE_BITS = 9
+
+_ENTRY = ["id", "rank", "tiebreak", "payload"]
+_PAGE_STATE = "id array<long>, rank array<long>, tiebreak array<long>, payload array<string>"
+_LOWEST_RANK = -(2**63)
+
+
+def replacements(
+    stream: DataFrame,
+    *,
+    key: str,
+    rank: Column,
+    tiebreak: str,
+    values: Sequence[str],
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Turn versions of rows into changes that can simply be summed.
+
+    Per ``scope`` and ``key``, the current version is that of greatest ``rank``, with null lowest,
+    and then ``tiebreak``. All are integers. When it changes, its ``values`` are emitted with
+    ``sign`` 1 and those it replaces with -1. Late and repeated versions emit nothing.
+    """
+    payload_type = stream.select(*values).schema
+    entries = stream.select(
+        *scope,
+        F.col(key).cast("long").alias("id"),
+        F.coalesce(rank.cast("long"), F.lit(_LOWEST_RANK)).alias("rank"),
+        F.col(tiebreak).cast("long").alias("tiebreak"),
+        # As text, nullable 64-bit values pass through pandas unharmed.
+        F.to_json(F.struct(*values)).alias("payload"),
+    )
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Before the shuffle, leave a key with a flood of versions one per Arrow batch."""
+        return (_current(batch, [*scope, "id"]) for batch in batches)
+
+    changes = (
+        entries.mapInPandas(thin_out, entries.schema)
+        .withColumn("page", F.shiftright("id", PAGE_BITS))
+        .groupBy(*scope, "page")
+        .applyInPandasWithState(
+            _update_page, "payload string, sign int", _PAGE_STATE, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    return changes.select(F.from_json("payload", payload_type).alias("row"), "sign").select(
+        "row.*", "sign"
+    )
+
+
+def _current(entries: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    return entries.sort_values(["rank", "tiebreak"]).drop_duplicates(key, keep="last")
+
+
+def _update_page(
+    _page: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    before = pd.DataFrame(dict(zip(_ENTRY, state.get))) if state.exists else None
+    after = before
+    for batch in arrivals:
+        after = _current(pd.concat([after, batch[_ENTRY]]), ["id"])
+    state.update(tuple(after[name].tolist() for name in _ENTRY))
+
+    changes = after.assign(sign=1)
+    if before is not None:
+        both = pd.concat([changes, before.assign(sign=-1)])
+        changes = both.drop_duplicates(["id", "payload"], keep=False)
+    yield changes[["payload", "sign"]]
