@@ -1,6 +1,7 @@
 """Null-safe arithmetic and calendar expressions."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def is_finite_vector(values: Column | str, dimension: int) -> Column:
     )
 
 
+def add_up(terms: Sequence[Column]) -> Column:
+    """The sum of one or more terms, as a shallow expression however many there are."""
+    return terms[0] if len(terms) == 1 else add_up(terms[::2]) + add_up(terms[1::2])
+
+
 def percent(part: Column, whole: Column | int) -> Column:
     """``100 * part / whole`` as a double, or null where ``whole`` is zero."""
     return F.try_divide(part * 100.0, F.lit(whole))

@@ -8,7 +8,6 @@ compiles no new code, which is most of the cost of a short iteration.
 
 from __future__ import annotations
 
-import io
 import math
 import pickle
 from collections import defaultdict
@@ -26,6 +25,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from modelyard.operators.execution import cached, collect_bounded
 from modelyard.operators.matrices import to_matrix
+from modelyard.sources.storage import checkpoint
 
 Sums = tuple
 Measure = Callable[[np.ndarray], Sums]
@@ -100,7 +100,10 @@ def cached_blocks(
     rows = rows.toDF("group", "values")
     if group is not None:
         rows = rows.sortWithinPartitions("group")
-    with cached(rows.mapInArrow(_pack, "group long, rows long, matrix binary")) as packed:
+    # After the checkpoint a pass no longer carries the input's plan, and a lost executor's blocks
+    # are read back instead of being derived again.
+    stored = checkpoint(rows.mapInArrow(_pack, "group long, rows long, matrix binary"))
+    with cached(stored) as packed:
         row_count, size, partitions = (
             packed.withColumn("partition", F.spark_partition_id())
             .agg(F.sum("rows"), F.sum(F.octet_length("matrix")), F.max("partition") + 1)
@@ -127,13 +130,16 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _to_bytes(matrix: np.ndarray) -> bytes:
-    """Whole numbers are kept in the narrowest type that holds them: mostly a byte per pixel."""
+    """Every pass moves these bytes, so whole numbers are narrowed and everything is compressed."""
     if matrix.dtype.kind == "i":
-        extremes = (np.min_scalar_type(matrix.min()), np.min_scalar_type(matrix.max()))
-        matrix = matrix.astype(np.result_type(*extremes))
-    buffer = io.BytesIO()
-    np.save(buffer, matrix)
-    return buffer.getvalue()
+        magnitude = max(-int(matrix.min()), int(matrix.max()) + 1)
+        matrix = matrix.astype(np.min_scalar_type(-magnitude))
+    plain = pickle.dumps(matrix, protocol=5)
+    return len(plain).to_bytes(8) + pa.compress(plain, "lz4", asbytes=True)
+
+
+def _from_bytes(packed: pa.Buffer) -> np.ndarray:
+    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "lz4"))
 
 
 def _measure(
@@ -147,7 +153,7 @@ def _measure(
         for batch in batches:
             for group, packed in zip(batch["group"].to_pylist(), batch["matrix"]):
                 if group in by_group:
-                    matrix = np.load(io.BytesIO(packed.as_py()))
+                    matrix = _from_bytes(packed.as_buffer())
                     yield from ((number, measure(matrix)) for number, measure in by_group[group])
 
     yield _packed(_accumulate(measured(), combine))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.errors import check_model
@@ -33,21 +33,15 @@ class Centers:
         check_model(np.all(np.diff(self.numbers) > 0), "centre numbers must ascend")
         check_model(np.isfinite(self.places).all(), "a centre is not finite")
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """A row of ``center_no``, ``x`` and ``y`` per centre."""
-        return inline_table(spark, self.rows(), "center_no int, x double, y double")
-
     def nearest(self) -> Column:
-        """A struct of ``squared_distance`` and ``center_no`` for the columns ``x`` and ``y``.
+        """A struct of ``squared_distance`` and ``center_no``, or null for a row without a position.
 
         Ties go to the lowest number. The centres are part of the expression, so no join is needed.
         """
-        candidates = ", ".join(
-            f"struct((x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D) AS squared_distance,"
-            f" {number} AS center_no)"
+        return _least(
+            f"struct({_squared_distance(x, y)} AS squared_distance, {number} AS center_no)"
             for number, x, y in self.rows()
         )
-        return F.expr(f"array_min(array({candidates}))")
 
     def place_of(self, center_no: Column) -> tuple[Column, Column]:
         """The x and y of the centre with a number."""
@@ -73,7 +67,7 @@ def distinct_points(readings: DataFrame) -> DataFrame:
 def assign(points: DataFrame, centers: Centers) -> DataFrame:
     """Add ``center_no``, ``squared_distance`` and ``distance``; null without a position."""
     return (
-        points.withColumn("_nearest", F.when(has_position(), centers.nearest()))
+        points.withColumn("_nearest", centers.nearest())
         .select(*points.columns, "_nearest.center_no", "_nearest.squared_distance")
         .withColumn("distance", F.sqrt("squared_distance"))
     )
@@ -87,7 +81,8 @@ def cluster_costs(points: DataFrame, models: dict[int, Centers]) -> DataFrame:
     nearest = F.array([model.nearest() for model in models.values()])
     typed = nearest.cast("array<struct<squared_distance: double, center_no: int>>")
     costs = (
-        points.select(F.posexplode(typed).alias("place", "nearest"))
+        points.select(typed.alias("by_model"))
+        .select(F.posexplode_outer("by_model").alias("place", "nearest"))
         .groupBy("place", "nearest.center_no")
         .agg(F.count("*").alias("points"), F.sum("nearest.squared_distance").alias("cost"))
         .withColumn("model_id", F.get(F.lit(list(models)).cast("array<long>"), "place"))
@@ -123,24 +118,38 @@ def silhouettes(assigned: DataFrame) -> DataFrame:
         F.avg("y").alias("y"),
         (F.var_pop("x") + F.var_pop("y")).alias("variance"),
     )
-    clusters = collect_bounded(summaries, MAX_CENTERS, "clusters").to_pylist()
-    to_own, to_others = [], []
-    for cluster in clusters:
-        dx, dy = F.col("x") - cluster["x"], F.col("y") - cluster["y"]
-        to_members = dx * dx + dy * dy + cluster["variance"]
-        is_member = F.col("center_no") == cluster["center_no"]
-        to_others.append(F.when(~is_member, to_members))
-        if cluster["size"] > 1:
-            to_own.append(F.when(is_member, to_members * cluster["size"] / (cluster["size"] - 1)))
+    to_own, to_others = ["DOUBLE(NULL)"], ["DOUBLE(NULL)"]
+    for cluster in collect_bounded(summaries, MAX_CENTERS, "clusters").to_pylist():
+        number, size, x, y, variance = cluster.values()
+        to_members = f"({_squared_distance(x, y)} + DOUBLE('{variance!r}'))"
+        to_others.append(f"if(center_no <> {number}, {to_members}, NULL)")
+        if size > 1:
+            to_own.append(f"if(center_no = {number}, {to_members} * {size} / {size - 1}, NULL)")
 
     own, other = F.col("own"), F.col("other")
     silhouette = F.zeroifnull(F.try_divide(other - own, F.greatest(own, other)))
     per_cluster = (
-        assigned.withColumn("own", F.array_min(F.array(to_own).cast("array<double>")))
-        .withColumn("other", F.array_min(F.array(to_others).cast("array<double>")))
+        assigned.select("center_no", _least(to_own).alias("own"), _least(to_others).alias("other"))
         .groupBy("center_no")
         .agg(F.count("*").alias("points"), F.avg(silhouette).alias("silhouette"))
     )
     all_clusters = Window.partitionBy()
     weighted = F.sum(F.col("points") * F.col("silhouette")).over(all_clusters)
-    return per_cluster.withColumn("overall_silhouette", weighted / F.sum("points").over(all_clusters))
+    return per_cluster.withColumn(
+        "overall_silhouette", weighted / F.sum("points").over(all_clusters)
+    )
+
+
+def _squared_distance(x: float, y: float) -> str:
+    dx, dy = f"(x - DOUBLE('{x!r}'))", f"(y - DOUBLE('{y!r}'))"
+    return f"{dx} * {dx} + {dy} * {dy}"
+
+
+def _least(per_center: Iterable[str]) -> Column:
+    """The least non-null of one SQL expression per centre, for a row with a position.
+
+    The position is checked with a lambda on purpose. That keeps this step out of whole-stage code
+    generation, which would put all centres into one method, too long for the JVM to compile.
+    """
+    finite = F.forall(F.array("x", "y"), is_finite)
+    return F.when(finite, F.expr(f"array_min(array({', '.join(per_center)}))"))

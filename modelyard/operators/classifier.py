@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.execution import cached
-from modelyard.operators.labels import class_labels, fit_dictionary
+from modelyard.operators.labels import class_labels
 from modelyard.operators.matrices import to_lists, to_matrix
 from modelyard.operators.scores import judge, label_text
 
@@ -97,7 +97,7 @@ class Classifier:
 def indexed_examples(images: DataFrame) -> Iterator[tuple[tuple[str, ...], DataFrame]]:
     """The labels by descending frequency, and the labelled images, cached, with ``label_index``."""
     with cached(images.select("image_id", "label", "features").dropna(subset="label")) as labelled:
-        labels = class_labels(fit_dictionary(labelled))
+        labels = class_labels(labelled)
         yield labels, labelled.withColumn("label_index", Classifier(labels, None).label_index())
 
 

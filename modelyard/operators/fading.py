@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from modelyard.operators.centers import MAX_CENTERS, Centers
 from modelyard.operators.execution import collect_bounded
 from modelyard.operators.lloyd import Clusters
-from modelyard.sources.tables import inline_table
+from modelyard.sources.tables import small_table
 
 DEFAULT_DECAY = 0.5
 STATE_SCHEMA = "center_no int, points long, x double, y double, weight double"
@@ -38,10 +39,10 @@ class FadingCenters:
         centers = Centers(tuple(rows["center_no"].to_pylist()), places)
         return cls(centers, rows["weight"].to_numpy(), rows["points"].to_numpy())
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """A row of ``STATE_SCHEMA`` per centre, in one partition."""
+    def to_table(self) -> pa.Table:
+        """A row of ``STATE_SCHEMA`` per centre."""
         rows = zip(self.centers.numbers, self.points, *self.centers.places.T, self.weights)
-        return inline_table(spark, rows, STATE_SCHEMA).coalesce(1)
+        return small_table(rows, STATE_SCHEMA)
 
     def absorb(self, arrivals: Clusters, decay: float = DEFAULT_DECAY) -> FadingCenters:
         """Fade the weights, then move each centre to the weighted mean of itself and its arrivals."""

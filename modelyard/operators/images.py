@@ -1,5 +1,7 @@
 """Handwritten digits: 28 by 28 grey pixels, as wide tables or as raw CSV lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ DIGITS = tuple("0123456789")
 INK_THRESHOLD = 127.5
 
 
-def pack_images(wide: DataFrame) -> DataFrame:
-    """Replace the pixel columns, which are all but the descriptive ones, by ``features``."""
-    pixels = feature_columns(wide, DESCRIPTIVE_COLUMNS)
+def pack_images(wide: DataFrame, pixels: Sequence[str] | None = None) -> DataFrame:
+    """Replace the pixel columns, by default all but the descriptive ones, by ``features``."""
+    pixels = pixels or feature_columns(wide, DESCRIPTIVE_COLUMNS)
     types = dict(wide.dtypes)
     # Type inference calls a CSV column without any value a string.
     whole = all(types[name] in ("tinyint", "smallint", "int", "string") for name in pixels)

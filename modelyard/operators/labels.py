@@ -8,28 +8,25 @@ from modelyard.operators.running import OrderedGroups
 
 MAX_CLASSES = 1_000
 
+_INDEX_ORDER = ["rarity", "label_text"]
+
 
 def fit_dictionary(train: DataFrame) -> DataFrame:
     """Number the distinct non-null labels from 0, the most frequent first.
 
     Ties go by the label's text, so '10' precedes '2'. The result has ``label_text``,
-    ``label_index`` and ``frequency``.
+    ``label_index`` and ``frequency``, and may be of any length.
     """
-    counts = (
-        train.dropna(subset="label")
-        .groupBy(F.col("label").cast("string").alias("label_text"))
-        .agg(F.count("*").alias("frequency"))
-        .withColumn("rarity", -F.col("frequency"))
-    )
-    ranked = OrderedGroups.of(counts, [], ["rarity", "label_text"]).running_sums({"rank": F.lit(1)})
+    ordered = OrderedGroups.of(_frequencies(train), [], _INDEX_ORDER)
+    ranked = ordered.running_sums({"rank": F.lit(1)}).rows()
     index = (F.col("rank") - 1).cast("int")
-    return ranked.rows().select("label_text", index.alias("label_index"), "frequency")
+    return ranked.select("label_text", index.alias("label_index"), "frequency")
 
 
-def class_labels(dictionary: DataFrame) -> tuple[str, ...]:
-    """The label texts of a dictionary in index order, for a model to hold."""
-    entries = collect_bounded(dictionary, MAX_CLASSES, "distinct labels")
-    return tuple(entries.sort_by("label_index")["label_text"].to_pylist())
+def class_labels(train: DataFrame) -> tuple[str, ...]:
+    """The same dictionary as a list of texts, short enough for a model to hold."""
+    ordered = _frequencies(train).orderBy(*_INDEX_ORDER)
+    return tuple(collect_bounded(ordered, MAX_CLASSES, "distinct labels")["label_text"].to_pylist())
 
 
 def encode_labels(rows: DataFrame, dictionary: DataFrame, *, row_key: str) -> DataFrame:
@@ -41,3 +38,12 @@ def encode_labels(rows: DataFrame, dictionary: DataFrame, *, row_key: str) -> Da
         "inner",
         salt_by=row_key,
     ).drop("label_text")
+
+
+def _frequencies(train: DataFrame) -> DataFrame:
+    return (
+        train.dropna(subset="label")
+        .groupBy(F.col("label").cast("string").alias("label_text"))
+        .agg(F.count("*").alias("frequency"))
+        .withColumn("rarity", -F.col("frequency"))
+    )

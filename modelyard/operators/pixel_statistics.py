@@ -6,10 +6,12 @@ Every operator explodes the array and aggregates straight away, so only counts a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.gini import IMPURITY_TOLERANCE, purity, total
+from modelyard.functions.gini import IMPURITY_TOLERANCE
+from modelyard.functions.numeric import add_up
 from modelyard.operators.execution import cached, collect_bounded
 from modelyard.operators.labels import MAX_CLASSES
 from modelyard.operators.running import OrderedGroups
+from modelyard.sources.storage import checkpoint
 
 
 def profile_by_label(images: DataFrame, threshold: float) -> DataFrame:
@@ -61,30 +63,30 @@ def best_splits(images: DataFrame) -> DataFrame:
     """
     with cached(images.select("label", "features")) as examples:
         classes = collect_bounded(examples.groupBy("label").count(), MAX_CLASSES, "distinct labels")
-        labels, sizes = classes["label"].to_pylist() or [None], classes["count"].to_pylist() or [0]
-        columns = [f"class_{number}" for number in range(len(labels))]
-        histogram = (
-            _values(examples, "label")
-            .groupBy("pixel", "value")
-            .agg(*[F.count_if(F.col("label") == label).alias(c) for label, c in zip(labels, columns)])
+        # Without images, one class that nothing belongs to keeps the plan well formed.
+        sizes = {row["label"]: row["count"] for row in classes.to_pylist()} or {None: 0}
+        names = [f"class_{number}" for number in range(len(sizes))]
+        counts = [F.count_if(F.col("label") == label) for label in sizes]
+        histogram = _values(examples, "label").groupBy("pixel", "value").agg(*counts)
+        ordered = OrderedGroups.of(histogram.toDF("pixel", "value", *names), ["pixel"], ["value"])
+
+    left = [F.col(f"left_{name}") for name in names]
+    right = [size - count for size, count in zip(sizes.values(), left)]
+    left_images, right_images = F.col("left_images"), F.col("right_images")
+    purity = _sum_of_squares(left) / left_images + _sum_of_squares(right) / right_images
+    candidates = checkpoint(
+        ordered.running_sums({f"left_{name}": F.col(name) for name in names})
+        .rows()
+        .withColumns({"left_images": add_up(left), "right_images": add_up(right)})
+        .where(right_images > 0)
+        .select(
+            "pixel",
+            F.col("value").alias("threshold"),
+            (1 - purity / (left_images + right_images)).alias("impurity"),
+            left_images,
+            right_images,
         )
-        ordered = OrderedGroups.of(histogram, ["pixel"], ["value"])
-
-    left = [F.col(f"left_{column}") for column in columns]
-    sides = ordered.running_sums({f"left_{column}": F.col(column) for column in columns}).rows()
-    sides = sides.select(
-        "pixel",
-        F.col("value").alias("threshold"),
-        F.array(left).alias("left"),
-        F.array([size - count for size, count in zip(sizes, left)]).alias("right"),
     )
-    candidates = sides.select(
-        "pixel",
-        "threshold",
-        (1 - (purity("left") + purity("right")) / sum(sizes)).alias("impurity"),
-        total("left").alias("left_images"),
-        total("right").alias("right_images"),
-    ).where(F.col("right_images") > 0)
     least = candidates.groupBy("pixel").agg(F.min("impurity").alias("least"))
     return (
         candidates.join(F.broadcast(least), "pixel")
@@ -95,5 +97,9 @@ def best_splits(images: DataFrame) -> DataFrame:
     )
 
 
+def _sum_of_squares(counts: list[Column]) -> Column:
+    return add_up([count.cast("double") * count for count in counts])
+
+
 def _values(images: DataFrame, *keep: str) -> DataFrame:
     return images.select(*keep, F.posexplode("features").alias("pixel", "value"))

@@ -101,7 +101,9 @@ def _maximize(min_events: int = 1) -> Fit[WeibullFit]:
     # At the maximum the hazard-weighted mean of the features equals the events' mean, so centring
     # there leaves the Hessian best conditioned.
     origin = event_sums / events
-    deviations, hazards = yield partial(_starting_sums, origin)
+    remainder, deviations, hazards = yield partial(_starting_sums, origin)
+    # A value that all events share must centre to exactly zero, or noise would pass for variation.
+    origin += remainder / events
     spread = np.concatenate([[1.0], deviations / subjects])
     best = np.argmax(np.log(_STARTING_SHAPES) - np.log(hazards))
     theta = np.zeros(len(spread))
@@ -120,7 +122,7 @@ def _maximize(min_events: int = 1) -> Fit[WeibullFit]:
         if covariance is None:
             break
         step = covariance @ gradient
-        if np.all(np.abs(step) * spread <= STEP_TOLERANCE * (1 + np.abs(theta) * spread)):
+        if _is_negligible(step, theta, spread):
             return WeibullFit(subjects, events, *_in_time_units(theta + step, covariance, origin))
     return no_maximum
 
@@ -134,7 +136,8 @@ def _starting_sums(origin: np.ndarray, rows: np.ndarray) -> Sums:
     centered = rows[:, 1:] - origin
     with np.errstate(over="ignore"):
         hazards = np.exp(np.outer(_STARTING_SHAPES, centered[:, -1]))
-        return np.abs(centered).sum(axis=0), hazards.sum(axis=1)
+        remainder = centered[rows[:, 0] == 1].sum(axis=0)
+        return remainder, np.abs(centered).sum(axis=0), hazards.sum(axis=1)
 
 
 def _likelihood_sums(origin: np.ndarray, theta: np.ndarray, rows: np.ndarray) -> Sums:
@@ -155,6 +158,12 @@ def _likelihood_sums(origin: np.ndarray, theta: np.ndarray, rows: np.ndarray) ->
     return value, gradient, information
 
 
+def _is_negligible(step: np.ndarray, theta: np.ndarray, spread: np.ndarray) -> bool:
+    """Whether a step changes neither the rows' log hazards nor the shape noticeably."""
+    small = np.abs(step) * spread <= STEP_TOLERANCE * (1 + np.abs(theta) * spread)
+    return small.all() and abs(step[-1]) <= STEP_TOLERANCE * theta[-1]
+
+
 def _inverse(information: np.ndarray) -> np.ndarray | None:
     """The inverse, or None if the matrix is singular whatever the units of the features."""
     diagonal = np.diag(information)

@@ -120,7 +120,7 @@ def kmeans_daily_update(
     with cached_blocks(dated.where(pending), F.array("x", "y"), "day_no") as blocks:
         for day_no in blocks.groups():
             state = state.absorb(run_fit(blocks, assign_once(state.centers.places), day_no), decay)
-            saved.publish(day_no, state.to_table(spark))
+            saved.publish(day_no, state.to_table())
 
     if saved.last() is None:
         return inline_table(spark, [], f"seen_day date, {STATE_SCHEMA}")

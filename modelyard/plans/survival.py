@@ -28,7 +28,7 @@ from modelyard.operators.weibull_fit import (
 )
 from modelyard.plans.inputs import subjects
 from modelyard.sources.storage import Folder, output_folder
-from modelyard.sources.tables import inline_table, read_table
+from modelyard.sources.tables import inline_table, read_table, small_table
 
 # What the jobs that apply a model, and fit none, use unless they are given another.
 DEFAULT_MODEL = WeibullModel(intercept=1.5, coefficients=(-0.5, 0.25), scale=0.7)
@@ -55,7 +55,7 @@ def fit_and_predict(
     names = parameter_names(covariates)
     values = fit.parameters or [None] * len(names)
     schema = ", ".join(["subjects long", "events long", *(f"{name} double" for name in names)])
-    out.publish("parameters", inline_table(spark, [(fit.subjects, fit.events, *values)], schema))
+    out.publish("parameters", small_table([(fit.subjects, fit.events, *values)], schema))
     parameters = {name: F.lit(value).cast("double") for name, value in zip(names, values)}
     return valid.withColumns(_predictions(fitted_model(fit), probabilities) | parameters)
 

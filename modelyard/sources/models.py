@@ -21,7 +21,7 @@ from modelyard.operators.images import INK_THRESHOLD, PIXELS
 from modelyard.operators.labels import MAX_CLASSES
 from modelyard.operators.network import MAX_PARAMETERS, Network
 from modelyard.sources.storage import Folder
-from modelyard.sources.tables import inline_table, read_table
+from modelyard.sources.tables import read_table, small_table
 
 
 def load_forests(spark: SparkSession, model_dir: str) -> dict[int, Classifier]:
@@ -61,27 +61,15 @@ def save_classifier(classifier: Classifier, folder: Folder, model_id: int = 1) -
     """Write a classifier with its dictionary as a new folder, unless that exists already."""
     if folder.exists():
         return
-    with folder.staged() as staging:
-        for name, table in classifier_tables(folder.spark, classifier, model_id).items():
-            table.coalesce(1).write.parquet((staging / f"{name}.parquet").path)
-
-
-def classifier_tables(
-    spark: SparkSession, classifier: Classifier, model_id: int = 1
-) -> dict[str, DataFrame]:
-    """A classifier in its stored form, by table name."""
     model = classifier.model
-    labels = inline_table(spark, enumerate(classifier.labels), "label_index int, label_text string")
-    tables = {"model_labels": labels}
-    if isinstance(model, Forest):
-        nodes = spark.createDataFrame(model.to_nodes())
-        tables["model_trees"] = nodes.withColumn("inputs", F.lit(model.inputs))
-    elif isinstance(model, Network):
-        tables["model_units"] = spark.createDataFrame(model.to_units()).withColumns(
-            {"inputs": F.lit(model.inputs), "input_threshold": F.lit(model.threshold).cast("double")}
-        )
-    identity = F.lit(model_id).cast("long").alias("model_id")
-    return {name: table.select(identity, "*") for name, table in tables.items()}
+    labels = small_table(enumerate(classifier.labels), "label_index int, label_text string")
+    with folder.staged() as staging:
+        _store(staging, "model_labels", labels, model_id=model_id)
+        if isinstance(model, Forest):
+            _store(staging, "model_trees", model.to_nodes(), model_id=model_id, inputs=model.inputs)
+        elif isinstance(model, Network):
+            settings = {"inputs": model.inputs, "input_threshold": pa.scalar(model.threshold, "double")}
+            _store(staging, "model_units", model.to_units(), model_id=model_id, **settings)
 
 
 def load_clusterings(spark: SparkSession, model_dir: str) -> dict[int, Centers]:
@@ -97,8 +85,8 @@ def load_centers(spark: SparkSession, model_dir: str) -> Centers:
 
 def save_centers(centers: Centers, folder: Folder, model_id: int = 1) -> None:
     """Write a clustering into a folder."""
-    identity = F.lit(model_id).cast("long").alias("model_id")
-    folder.publish("model_centers.parquet", centers.to_table(folder.spark).select(identity, "*").coalesce(1))
+    rows = small_table(centers.rows(), "center_no int, x double, y double")
+    _store(folder, "model_centers", rows, model_id=model_id)
 
 
 def newest_model_id(models: DataFrame) -> int:
@@ -108,6 +96,12 @@ def newest_model_id(models: DataFrame) -> int:
     return model_id
 
 
+def _store(folder: Folder, name: str, rows: pa.Table, **constants: int | pa.Scalar) -> None:
+    for column, value in constants.items():
+        rows = rows.append_column(column, pa.repeat(value, rows.num_rows))
+    folder.publish(f"{name}.parquet", rows)
+
+
 def _newest(spark: SparkSession, model_dir: str, name: str) -> DataFrame:
     models = read_table(spark, model_dir, name)
     return models.where(F.col("model_id") == newest_model_id(models))

@@ -8,16 +8,21 @@ with atomic rename.
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITE_CHUNK_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -55,18 +60,32 @@ class Folder:
         if not self._file_system().rename(attempt._hadoop_path(), self._hadoop_path()):
             raise OSError(f"could not rename {attempt.path} to {self.path}")
 
-    def publish(self, name: str, table: DataFrame) -> None:
-        """Write ``table`` as Parquet under ``name``, unless an earlier attempt already has."""
+    def publish(self, name: str, table: DataFrame | pa.Table) -> None:
+        """Write ``table`` as Parquet under ``name``, unless an earlier attempt already has.
+
+        An Arrow table, such as a fitted model, is already at hand and is written without a job.
+        """
         target = self / name
-        if not target.exists():
-            with target.staged() as attempt:
+        if target.exists():
+            return
+        with target.staged() as attempt:
+            if isinstance(table, DataFrame):
                 table.write.parquet(attempt.path)
+            else:
+                content = io.BytesIO()
+                pq.write_table(table, content)
+                (attempt / "part-00000.parquet")._create(content.getvalue())
 
     def deliver(self, name: str, table: DataFrame) -> DataFrame:
         """Publish a table and return it as read back, so that its plan does not run again."""
         self.publish(name, table)
         return self.spark.read.schema(table.schema).parquet((self / name).path)
 
+    def _create(self, content: bytes) -> None:
+        with closing(self._file_system().create(self._hadoop_path(), False)) as file:
+            for start in range(0, len(content), _WRITE_CHUNK_BYTES):
+                file.write(content[start : start + _WRITE_CHUNK_BYTES])
+
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
@@ -98,7 +117,7 @@ class NumberedTables:
         """Where this number lies."""
         return self.folder / f"{self.column}={number}"
 
-    def publish(self, number: int, table: DataFrame) -> None:
+    def publish(self, number: int, table: DataFrame | pa.Table) -> None:
         """Write the table with this number, unless an earlier attempt already has."""
         self.folder.publish(f"{self.column}={number}", table)
 

@@ -1,6 +1,7 @@
 """The tables that jobs read: ``<data_dir>/<name>.parquet``, a file or a folder of files."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,9 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
         raise SchemaError(f"the table lacks the columns {', '.join(missing)}")
 
 
+@cache
 def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a schema such as 'id long, name string'."""
+    """The Arrow form of a schema such as 'id long, name string'. Parsing it needs a session."""
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
@@ -37,9 +39,14 @@ def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def small_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """A few rows, such as counts or fitted parameters, as an Arrow table to publish."""
+    return arrow_table(rows, arrow_schema(schema))
+
+
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A typed table from a few literal rows, such as fitted parameters or points to look up.
 
     The rows travel as Arrow and become part of the plan, so reading them starts no Python task.
     """
-    return spark.createDataFrame(arrow_table(rows, arrow_schema(schema)))
+    return spark.createDataFrame(small_table(rows, schema))

@@ -123,7 +123,7 @@ def stream_kmeans_update(
                 state = state.absorb(run_fit(blocks, assign_once(places)), decay)
             else:
                 state = state.absorb(Clusters.empty(places), decay=1.0)
-        history.publish(number, state.to_table(spark))
+        history.publish(number, state.to_table())
 
     readings = read_stream(spark, data_dir, "point_readings", pace).select("point_id", "x", "y")
     await_all(start(distinct_points(readings), absorb_batch, out / "checkpoints" / "centers", pace))

@@ -1,6 +1,8 @@
 """Comparing a DataFrame with an independently computed table."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert all(_close(a, b, tolerance) for a, b in pairs), f"{row} is not {other}"
 
 
+def physical_plan(table: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
