@@ -1,4 +1,4 @@
-"""The command line: three end-to-end programs on your own files, and every job on a table folder."""
+"""The command line: three end-to-end programs on your files, and every job on a table folder."""
 
 import argparse
 import dataclasses

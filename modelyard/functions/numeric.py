@@ -14,11 +14,23 @@ def is_finite(value: Column | str) -> Column:
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))
 
 
+def all_present(values: Column | str) -> Column:
+    """Whether an array is there and holds neither null nor NaN.
+
+    A search that finds nothing gives null if the array holds one. Unlike a lambda, it compiles.
+    """
+    return F.array_contains(values, math.nan).eqNullSafe(False)
+
+
+def all_finite(values: Column | str) -> Column:
+    """Whether an array is there and holds only finite numbers."""
+    infinite = F.array_contains(values, math.inf) | F.array_contains(values, -math.inf)
+    return all_present(values) & ~infinite
+
+
 def is_finite_vector(values: Column | str, dimension: int) -> Column:
     """Whether an array holds exactly ``dimension`` entries, all finite."""
-    return F.coalesce(
-        (F.array_size(values) == dimension) & F.forall(values, is_finite), F.lit(False)
-    )
+    return all_finite(values) & (F.array_size(values) == dimension)
 
 
 def add_up(terms: Sequence[Column]) -> Column:

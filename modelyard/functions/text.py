@@ -26,7 +26,7 @@ def split_fields(line: Column | str, separator: str = ",") -> Column:
 
 def field_count(line: Column | str) -> Column:
     """The number of comma-separated fields."""
-    return F.array_size(split_fields(line))
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
 def later_fields_match(line: Column, pattern: str, separator: str = ",") -> Column:
@@ -44,6 +44,11 @@ def all_fields_match(line: Column, pattern: str, separator: str = ",") -> Column
     return later_fields_match(F.concat(F.lit(separator), line), pattern, separator)
 
 
+def type_shape(line: Column | str) -> Column:
+    """The line with every run of up to nine digits made '0', which changes no field's type."""
+    return F.regexp_replace(line, "(?<![0-9])(?!0,)[0-9]{1,9}+(?![0-9])", "0")
+
+
 def narrowest_type(value: Column) -> Column:
     """The position in ``FIELD_TYPES`` of the first type that fits, or null for an empty value."""
     whole = (

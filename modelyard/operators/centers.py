@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,12 @@ class Centers:
         check_model(np.all(np.diff(self.numbers) > 0), "centre numbers must ascend")
         check_model(np.isfinite(self.places).all(), "a centre is not finite")
 
+    @classmethod
+    def from_table(cls, rows: pa.Table) -> Centers:
+        """Build centres from rows of ``center_no``, ``x`` and ``y`` in any order."""
+        rows = rows.sort_by("center_no")
+        return cls(tuple(rows["center_no"].to_pylist()), np.column_stack([rows["x"], rows["y"]]))
+
     def nearest(self) -> Column:
         """A struct of ``squared_distance`` and ``center_no``, or null for a row without a position.
 

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from modelyard.operators.execution import cached
 from modelyard.operators.labels import class_labels
-from modelyard.operators.matrices import to_lists, to_matrix
+from modelyard.operators.matrices import Derived, replace_features, to_lists
 from modelyard.operators.scores import judge, label_text
 
 # Probabilities this close count as equal, so that summation order cannot decide a tie.
 TIE_TOLERANCE = 1e-9
 
-_PREDICTION_TYPE = (
-    "struct<probability: array<double>, prediction: int, predicted_label: string, "
-    "confidence: double>"
+_PREDICTION = pa.struct(
+    {
+        "probability": pa.list_(pa.float64()),
+        "prediction": pa.int32(),
+        "predicted_label": pa.string(),
+        "confidence": pa.float64(),
+    }
 )
 
 
@@ -55,30 +59,15 @@ class Classifier:
     labels: tuple[str, ...]
     model: Model | None
 
-    def prediction(self) -> Column:
+    def prediction(self) -> Derived:
         """A struct of ``probability``, ``prediction``, ``predicted_label`` and ``confidence``."""
-        model, labels = self.model, self.labels
-        if model is None:
-            return F.lit(None).cast(_PREDICTION_TYPE)
-
-        @F.arrow_udf(_PREDICTION_TYPE)
-        def predict(features: pa.Array) -> pa.Array:
-            probabilities = model.probabilities(to_matrix(features, model.inputs))
-            index = most_probable(probabilities)
-            fields = {
-                "probability": to_lists(probabilities),
-                "prediction": pa.array(index),
-                "predicted_label": pa.array(labels).take(index),
-                "confidence": pa.array(probabilities.max(axis=1)),
-            }
-            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-        return predict("features")
+        sql_type = from_arrow_type(_PREDICTION).simpleString()
+        return Derived(sql_type, partial(_predict, self.model, self.labels))
 
     def score(self, images: DataFrame) -> DataFrame:
         """Replace complete ``features`` by the fields of ``prediction``. No label is needed."""
-        predicted = images.withColumn("_scored", self.prediction())
-        return predicted.select("*", "_scored.*").drop("_scored", "features")
+        predicted = replace_features(images, {"_scored": self.prediction()})
+        return predicted.select("*", "_scored.*").drop("_scored")
 
     def evaluate(self, images: DataFrame) -> DataFrame:
         """Score labelled images into a scored table. Rows with unknown labels stay, as wrong."""
@@ -93,15 +82,37 @@ class Classifier:
         return (F.nullifzero(F.array_position(self.label_array(), label_text())) - 1).cast("int")
 
 
-@contextmanager
-def indexed_examples(images: DataFrame) -> Iterator[tuple[tuple[str, ...], DataFrame]]:
-    """The labels by descending frequency, and the labelled images, cached, with ``label_index``."""
-    with cached(images.select("image_id", "label", "features").dropna(subset="label")) as labelled:
-        labels = class_labels(labelled)
-        yield labels, labelled.withColumn("label_index", Classifier(labels, None).label_index())
+def indexed_examples(images: DataFrame) -> tuple[tuple[str, ...], DataFrame]:
+    """The labels by descending frequency, and the labelled images with their ``label_index``."""
+    labels = class_labels(images)
+    label_index = Classifier(labels, None).label_index().alias("label_index")
+    return labels, images.dropna(subset="label").select("image_id", label_index, "features")
 
 
 def train_classifier(images: DataFrame, learner: Learner) -> Classifier:
-    """Fit a learner to the labelled rows of ``image_id``, ``label`` and complete ``features``."""
-    with indexed_examples(images) as (labels, examples):
-        return Classifier(labels, learner.fit(examples, len(labels)) if labels else None)
+    """Fit a learner to the labelled rows of ``image_id``, ``label`` and complete ``features``.
+
+    The images are read up to three times, so cache them if they are costly to compute.
+    """
+    labels, examples = indexed_examples(images)
+    return Classifier(labels, learner.fit(examples, len(labels)) if labels else None)
+
+
+def predict_labels(images: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """Replace ``features`` by each classifier's predicted label, in a column of its name."""
+    predictions = {name: classifier.prediction() for name, classifier in classifiers.items()}
+    labels = {name: F.col(name)["predicted_label"] for name in classifiers}
+    return replace_features(images, predictions).withColumns(labels)
+
+
+def _predict(model: Model | None, labels: tuple[str, ...], features: np.ndarray) -> pa.Array:
+    if model is None:
+        return pa.nulls(len(features), _PREDICTION)
+    if features.shape[1] != model.inputs:
+        raise ValueError(f"the model takes {model.inputs} features, not {features.shape[1]}")
+    probabilities = model.probabilities(features)
+    index = most_probable(probabilities)
+    label, confidence = pa.array(labels).take(index), probabilities.max(axis=1)
+    return pa.StructArray.from_arrays(
+        [to_lists(probabilities), index, label, confidence], fields=list(_PREDICTION)
+    )

@@ -1,12 +1,14 @@
 """Harrell's concordance over all pairs of subjects, counted exactly without forming any pair."""
 
 import math
+import operator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.operators.execution import concurrently
 from modelyard.operators.lifetimes import is_observed
 from modelyard.operators.running import OrderedGroups, numbered_slices
 from modelyard.sources.storage import checkpoint
@@ -28,9 +30,12 @@ def concordance(
             F.count_if(is_observed()).alias("events"), F.count("*").alias("subjects")
         )
     )
-    pairs = _outlived(_merged(cells, "time"), [])
-    tied = _outlived(cells, ["score"])
-    concordant = _dominated(cells, cells_per_task)
+    counts = [
+        lambda: _outlived(_merged(cells, "time"), []),
+        lambda: _outlived(cells, ["score"]),
+        lambda: _dominated(cells, cells_per_task),
+    ]
+    pairs, tied, concordant = concurrently(subjects.sparkSession, operator.call, counts)
     share = (concordant + tied / 2) / pairs if pairs else None
     return inline_table(
         subjects.sparkSession,
@@ -68,7 +73,7 @@ def _dominated(cells: DataFrame, cells_per_task: int | None) -> int:
     # The grid must be smaller than the table it stands for.
     parts = min(math.ceil(size / limit), math.isqrt(size // 2))
     if parts < 2:
-        return _dominated_within(cells.withColumn("part", F.lit(0)))
+        return _dominated_within(cells.withColumn("part", F.lit(0)), 1)
     cut = numbered_slices(cells, ["time", F.desc("score")], "slab", parts)
     cut = numbered_slices(cut, ["score", F.desc("time")], "band", parts)
     by_slab = cut.withColumn("time", F.col("slab").cast("double"))
@@ -76,18 +81,18 @@ def _dominated(cells: DataFrame, cells_per_task: int | None) -> int:
         by_slab.withColumn("part", parts + F.col("band"))
     )
     grid = _merged(by_slab, "time", F.col("band").cast("double").alias("score"))
-    return _dominated_within(within) + _dominated(checkpoint(grid), cells_per_task)
+    return _dominated_within(within, 2 * parts) + _dominated(checkpoint(grid), cells_per_task)
 
 
-def _dominated_within(cells: DataFrame) -> int:
+def _dominated_within(cells: DataFrame, parts: int) -> int:
     def count(part: pa.Table) -> pa.Table:
         part = part.sort_by([("time", "ascending"), ("score", "descending")])
         ranks = np.unique(part["score"].to_numpy(), return_inverse=True)[1]
         pairs = _rising_pairs(ranks, part["events"].to_numpy(), part["subjects"].to_numpy())
         return pa.table({"pairs": [pairs]})
 
-    parts = cells.select("part", "time", "score", "events", "subjects").groupBy("part")
-    return parts.applyInArrow(count, "pairs long").agg(F.sum("pairs")).first()[0] or 0
+    placed = cells.drop("slab", "band").repartitionById(parts, "part").groupBy("part")
+    return placed.applyInArrow(count, "pairs long").agg(F.sum("pairs")).first()[0] or 0
 
 
 def _rising_pairs(ranks: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> int:

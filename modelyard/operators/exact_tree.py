@@ -8,6 +8,7 @@ rows is handed to one task, which finishes its subtree.
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.gini import IMPURITY_TOLERANCE
 from modelyard.operators.execution import join_lookup
-from modelyard.operators.matrices import map_vectors, to_lists, to_matrix
+from modelyard.operators.matrices import Derived, replace_features, to_lists, to_matrix
 from modelyard.sources.storage import checkpoint
 from modelyard.sources.tables import arrow_schema, arrow_table
 
@@ -27,6 +28,22 @@ _NODE = "node_path string, pixel int, images long, predicted_label int, correct
 _SPLIT = f"{_NODE}, right_images long"
 
 
+class _Node(NamedTuple):
+    path: str
+    pixel: int | None
+    images: int
+    predicted_label: int
+    correct: int
+
+
+class _Counts(NamedTuple):
+    """A node's labels, ascending, with the rows of each and how many of those light each pixel."""
+
+    labels: np.ndarray
+    sizes: np.ndarray
+    lit: np.ndarray
+
+
 def grow_exact_tree(
     images: DataFrame, threshold: float, *, max_depth: int = 30, rows_per_task: int | None = None
 ) -> DataFrame:
@@ -35,12 +52,9 @@ def grow_exact_tree(
     Values above the threshold go right. A node splits on the lowest pixel among those of least
     impurity, unless no split lowers its impurity, and predicts its lowest most frequent label.
     """
-    bits = map_vectors(
-        lambda pixels: np.packbits(pixels > threshold, axis=1, bitorder="little").view(np.int8),
-        "features",
-        "tinyint",
-    )
-    rows = checkpoint(images.select("image_id", F.col("label").cast("int"), bits.alias("bits")))
+    bits = Derived("array<tinyint>", lambda features: _packed_bits(features > threshold))
+    labelled = images.select("image_id", F.col("label").cast("int"), "features")
+    rows = checkpoint(replace_features(labelled, {"bits": bits}))
     total = rows.count()
     if rows_per_task is None:
         fair_share = total // images.sparkSession.sparkContext.defaultParallelism
@@ -62,7 +76,8 @@ def grow_exact_tree(
         return arrow_table(_subtree(path, *_sorted_by_label(node), max_depth), node_schema)
 
     small_nodes = reduce(DataFrame.unionByName, small_node_rows).groupBy("node_path")
-    return reduce(DataFrame.unionByName, large_nodes, small_nodes.applyInArrow(finish_subtree, _NODE))
+    subtrees = small_nodes.applyInArrow(finish_subtree, _NODE)
+    return reduce(DataFrame.unionByName, large_nodes, subtrees)
 
 
 def _split_large_nodes(rows: DataFrame, rows_per_task: int, max_depth: int) -> DataFrame:
@@ -70,17 +85,17 @@ def _split_large_nodes(rows: DataFrame, rows_per_task: int, max_depth: int) -> D
     split_schema = arrow_schema(_SPLIT)
 
     def count_shard(shard: pa.Table) -> pa.Table:
-        labels, sizes, lit = _counts(*_sorted_by_label(shard))
+        labels, sizes, lit = _count(*_sorted_by_label(shard))
         path = shard["node_path"][: len(labels)]
         return pa.table({"node_path": path, "label": labels, "size": sizes, "lit": to_lists(lit)})
 
-    def decide(counts: pa.Table) -> pa.Table:
-        counts = counts.sort_by([("label", "ascending"), ("pixel", "ascending")])
-        labels, first = np.unique(counts["label"].to_numpy(), return_index=True)
-        sizes, lit = counts["size"].to_numpy()[first], counts["lit"].to_numpy()
-        lit = lit.reshape(len(labels), -1)
-        node = _node(counts["node_path"][0].as_py(), labels, sizes, lit, max_depth)
-        right_images = 0 if node[1] is None else lit[:, node[1]].sum()
+    def decide(sums: pa.Table) -> pa.Table:
+        sums = sums.sort_by([("label", "ascending"), ("pixel", "ascending")])
+        labels, first = np.unique(sums["label"].to_numpy(), return_index=True)
+        lit = sums["lit"].to_numpy().reshape(len(labels), -1)
+        counts = _Counts(labels, sums["size"].to_numpy()[first], lit)
+        node = _node(sums["node_path"][0].as_py(), counts, max_depth)
+        right_images = 0 if node.pixel is None else lit[:, node.pixel].sum()
         return arrow_table([(*node, right_images)], split_schema)
 
     shard = F.pmod(F.xxhash64("image_id"), F.ceil(F.col("node_rows") / rows_per_task))
@@ -112,28 +127,34 @@ def _pass_down(rows: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _packed_bits(lit: np.ndarray) -> pa.Array:
+    return to_lists(np.packbits(lit, axis=1, bitorder="little").view(np.int8))
+
+
 def _sorted_by_label(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.sort_by("label")
     bits = np.unpackbits(to_matrix(rows["bits"]).view(np.uint8), axis=1, bitorder="little")
     return rows["label"].to_numpy(), bits
 
 
-def _counts(labels: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of rows sorted by label: the labels, the rows of each, and how often each pixel is lit."""
+def _count(labels: np.ndarray, bits: np.ndarray) -> _Counts:
+    """Count rows that are sorted by label."""
     distinct, starts, sizes = np.unique(labels, return_index=True, return_counts=True)
-    lit = [bits[start : start + size].sum(axis=0, dtype=np.int64) for start, size in zip(starts, sizes)]
-    return distinct, sizes, np.array(lit)
+    lit = [part.sum(axis=0, dtype=np.int64) for part in np.split(bits, starts[1:])]
+    return _Counts(distinct, sizes, np.array(lit))
 
 
-def _node(path: str, labels: np.ndarray, sizes: np.ndarray, lit: np.ndarray, max_depth: int) -> tuple:
+def _node(path: str, counts: _Counts, max_depth: int) -> _Node:
+    labels, sizes, lit = counts
     pixel = _best_pixel(sizes, lit) if len(path) < max_depth and len(labels) > 1 else None
-    return path, pixel, sizes.sum(), labels[sizes.argmax()], sizes.max()
+    return _Node(path, pixel, sizes.sum(), labels[sizes.argmax()], sizes.max())
 
 
 def _best_pixel(sizes: np.ndarray, lit: np.ndarray) -> int | None:
     sides = np.stack([lit, sizes[:, None] - lit]).astype(np.float64)
     side_rows = sides.sum(axis=1)
-    impurity = 1 - (np.square(sides).sum(axis=1) / np.maximum(side_rows, 1)).sum(axis=0) / sizes.sum()
+    purity = np.square(sides).sum(axis=1) / np.maximum(side_rows, 1)
+    impurity = 1 - purity.sum(axis=0) / sizes.sum()
     impurity[side_rows.min(axis=0) == 0] = np.inf
     least = impurity.min()
     if 1 - np.square(sizes / sizes.sum()).sum() - least <= IMPURITY_TOLERANCE:
@@ -141,10 +162,10 @@ def _best_pixel(sizes: np.ndarray, lit: np.ndarray) -> int | None:
     return int(np.argmax(impurity <= least + IMPURITY_TOLERANCE))
 
 
-def _subtree(path: str, labels: np.ndarray, bits: np.ndarray, max_depth: int) -> Iterator[tuple]:
-    node = _node(path, *_counts(labels, bits), max_depth)
+def _subtree(path: str, labels: np.ndarray, bits: np.ndarray, max_depth: int) -> Iterator[_Node]:
+    node = _node(path, _count(labels, bits), max_depth)
     yield node
-    if (pixel := node[1]) is not None:
-        right = bits[:, pixel] == 1
+    if node.pixel is not None:
+        right = bits[:, node.pixel] == 1
         yield from _subtree(path + "L", labels[~right], bits[~right], max_depth)
         yield from _subtree(path + "R", labels[right], bits[right], max_depth)

@@ -34,10 +34,15 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def partition_count(scan: DataFrame) -> int:
+    """The number of partitions of a plan without a shuffle. Finding it runs no job."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has few splits. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * partition_count(scan) <= cores else scan
 
 
 def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:

@@ -19,7 +19,7 @@ STATE_SCHEMA = "center_no int, points long, x double, y double, weight double"
 
 @dataclass(frozen=True, eq=False)
 class FadingCenters:
-    """Centres with the faded count of their points so far, and their ``points`` in the last step."""
+    """Centres with the faded count of their points so far, and the last step's ``points``."""
 
     centers: Centers
     weights: np.ndarray
@@ -35,9 +35,7 @@ class FadingCenters:
     def from_table(cls, saved: DataFrame) -> FadingCenters:
         """The state that ``to_table`` described."""
         rows = collect_bounded(saved, MAX_CENTERS, "centres").sort_by("center_no")
-        places = np.column_stack([rows["x"], rows["y"]])
-        centers = Centers(tuple(rows["center_no"].to_pylist()), places)
-        return cls(centers, rows["weight"].to_numpy(), rows["points"].to_numpy())
+        return cls(Centers.from_table(rows), rows["weight"].to_numpy(), rows["points"].to_numpy())
 
     def to_table(self) -> pa.Table:
         """A row of ``STATE_SCHEMA`` per centre."""
@@ -45,7 +43,7 @@ class FadingCenters:
         return small_table(rows, STATE_SCHEMA)
 
     def absorb(self, arrivals: Clusters, decay: float = DEFAULT_DECAY) -> FadingCenters:
-        """Fade the weights, then move each centre to the weighted mean of itself and its arrivals."""
+        """Fade the weights, then move each centre to the weighted mean of it and its arrivals."""
         faded = self.weights * decay
         weights = faded + arrivals.sizes
         places = np.divide(

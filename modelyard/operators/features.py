@@ -10,24 +10,24 @@ from collections.abc import Collection, Sequence
 from pyspark.ml.feature import Binarizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.errors import SchemaError
 
 
 def feature_columns(table: DataFrame, exclude: Collection[str]) -> list[str]:
-    """All other columns, in schema order. Excluding by name keeps a label out wherever it stands."""
+    """All other columns, in schema order. A label is kept out by name, wherever it stands."""
     return [name for name in table.columns if name not in exclude]
 
 
 def assemble(table: DataFrame, columns: Sequence[str], element_type: str = "double") -> DataFrame:
-    """Replace the given columns by one array ``features``, in the given order."""
+    """Replace the given columns by one array ``features``. What is no number becomes null."""
     if not columns:
         raise SchemaError("the table has no feature columns")
-    types = dict(table.dtypes)
+    fitting = {name for name, kind in table.dtypes if kind == element_type}
     entries = ", ".join(
-        _quoted(name) if types[name] == element_type else f"CAST({_quoted(name)} AS {element_type})"
+        _quoted(name) if name in fitting else f"try_cast({_quoted(name)} AS {element_type})"
         for name in columns
     )
     others = map(_quoted, feature_columns(table, set(columns)))
@@ -43,11 +43,6 @@ def disassemble(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.withColumn("features", F.expr(f"struct({entries})")).select(*others, "features.*")
 
 
-def is_complete(features: Column | str = "features") -> Column:
-    """Whether no entry of the array is null."""
-    return ~F.exists(features, F.isnull)
-
-
 def as_vector(table: DataFrame, column: str = "features") -> DataFrame:
     """Turn an array column without nulls into a ``pyspark.ml`` vector column."""
     return table.withColumn(column, array_to_vector(column))

@@ -10,7 +10,6 @@ from functools import reduce
 from itertools import islice
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

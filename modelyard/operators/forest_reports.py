@@ -11,7 +11,7 @@ from modelyard.functions.gini import impurity, purity, total
 from modelyard.functions.numeric import percent
 from modelyard.operators.classifier import Classifier, most_probable
 from modelyard.operators.forest import LEAF, Forest
-from modelyard.operators.matrices import map_vectors
+from modelyard.operators.matrices import Derived, replace_features, to_lists
 from modelyard.operators.scores import label_text
 
 
@@ -57,9 +57,9 @@ def rule_text() -> Column:
     return F.array_join(F.transform("route", condition), " and ")
 
 
-def leaves_reached(classifier: Classifier) -> Column:
+def leaves_reached(forest: Forest) -> Derived:
     """The ``position`` of the leaf that ``features`` reach in each tree."""
-    return map_vectors(classifier.model.leaves, "features", "int")
+    return Derived("array<int>", lambda features: to_lists(forest.leaves(features)))
 
 
 def node_coverage(nodes: DataFrame, visits: DataFrame) -> DataFrame:
@@ -90,15 +90,16 @@ def accuracy_by_size(classifier: Classifier, images: DataFrame) -> DataFrame:
     """The accuracy of the first tree, the first two and so on, from one walk down each tree."""
     forest = classifier.model
 
-    def prefix_predictions(features: np.ndarray) -> np.ndarray:
+    def prefix_predictions(features: np.ndarray) -> pa.Array:
         sums = accumulate(forest.tree_probabilities(features))
-        return np.column_stack([most_probable(total / size) for size, total in enumerate(sums, 1)])
+        by_size = [most_probable(summed / size) for size, summed in enumerate(sums, 1)]
+        return to_lists(np.column_stack(by_size))
 
-    predictions = map_vectors(prefix_predictions, "features", "int")
+    predictions = Derived("array<int>", prefix_predictions)
     is_correct = F.get(classifier.label_array(), "prediction") == label_text()
     counts = (
-        images.select("label", predictions.alias("predictions"))
-        .select("label", F.posexplode_outer("predictions").alias("place", "prediction"))
+        replace_features(images.select("label", "features"), {"predictions": predictions})
+        .select("label", F.posexplode("predictions").alias("place", "prediction"))
         .groupBy((F.col("place") + 1).alias("trees"))
         .agg(F.count("*").alias("test_rows"), F.count_if(is_correct).alias("correct"))
     )

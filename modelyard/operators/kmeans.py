@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,14 @@ from modelyard.operators.blocks import Blocks, Sums, cached_blocks
 from modelyard.operators.execution import cached
 from modelyard.operators.fitting import Fit, drive, run_fit, run_fits
 from modelyard.operators.lloyd import Clusters, assign_once, nearest, until_settled, until_still
-from modelyard.operators.matrices import map_vectors
+from modelyard.operators.matrices import Derived, replace_features
 from modelyard.sources.storage import checkpoint
 from modelyard.sources.tables import inline_table
 
 MIN_SUMMARY_POINTS = 512
 SUMMARY_POINTS_PER_CLUSTER = 8
 RESTARTS = 24
+MAX_REPAIRS = 100
 
 Iteration = Callable[[np.ndarray], Fit[Clusters]]
 
@@ -73,17 +75,9 @@ def group_vectors(rows: DataFrame, key: str, k: int, *, seed: int = DEFAULT_SEED
     """Cluster ``features`` into groups, numbered from 0 in the order of their lowest ``key``."""
     with cached(rows):
         clusters = fit_kmeans(rows, "features", [k], iterate=until_settled, seed=seed).get(k)
-
-        def locate(points: np.ndarray) -> np.ndarray:
-            index, _ = nearest(points, clusters.centers)
-            return np.column_stack([index, np.square(points - clusters.means[index]).sum(axis=1)])
-
-        located = checkpoint(
-            rows.withColumn("_located", map_vectors(locate, "features", "double"))
-            .withColumn("cluster", F.get("_located", 0).cast("int"))
-            .withColumn("squared_distance", F.get("_located", 1))
-            .drop("features", "_located")
-        )
+        place = Derived("struct<cluster int, squared_distance double>", partial(_locate, clusters))
+        located = checkpoint(replace_features(rows, {"place": place}))
+    located = located.select("*", "place.*").drop("place")
     figures = located.groupBy("cluster").agg(F.min(key), F.count("*"), F.sum("squared_distance"))
     groups = sorted(figures.collect(), key=lambda group: group[1])
     total_cost = sum(cost for *_, cost in groups)
@@ -99,6 +93,13 @@ def group_vectors(rows: DataFrame, key: str, k: int, *, seed: int = DEFAULT_SEED
     )
 
 
+def _locate(clusters: Clusters, points: np.ndarray) -> pa.Array:
+    index, _ = nearest(points, clusters.centers)
+    offsets = points - clusters.means[index]
+    fields = [index.astype(np.int32), np.einsum("ij,ij->i", offsets, offsets)]
+    return pa.StructArray.from_arrays(fields, ["cluster", "squared_distance"])
+
+
 def _distinct_points(blocks: Blocks, count: int) -> np.ndarray:
     """The distinct points of lowest hash: the same ones for any order and partitioning."""
 
@@ -119,10 +120,8 @@ def _lowest_hashes(count: int, points: np.ndarray) -> Sums:
 def _best_start(summary: Clusters, k: int, random: np.random.Generator) -> np.ndarray:
     filled = summary.sizes > 0
     points, weights = summary.means[filled], summary.sizes[filled].astype(np.float64)
-    tries = (
-        drive(until_still(_spread_out(points, weights, k, random)), lambda sums: sums(points, weights))
-        for _ in range(RESTARTS)
-    )
+    starts = (_spread_out(points, weights, k, random) for _ in range(RESTARTS))
+    tries = (drive(until_still(start), lambda sums: sums(points, weights)) for start in starts)
     return min(tries, key=lambda clusters: clusters.cost).centers
 
 
@@ -142,7 +141,7 @@ def _complete(centers: np.ndarray, k: int, spares: np.ndarray, iterate: Iteratio
 
     A missing or empty centre is replaced by the spare point farthest from all others.
     """
-    for _ in range(RESTARTS):
+    for _ in range(MAX_REPAIRS):
         while len(centers) < min(k, len(spares)):
             centers = np.vstack([centers, spares[nearest(spares, centers)[1].argmax()]])
         clusters = yield from iterate(_in_order(centers))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
 from modelyard.errors import SchemaError
-from modelyard.functions.numeric import is_finite
+from modelyard.functions.numeric import all_finite, is_finite
 from modelyard.operators.features import as_array
 from modelyard.operators.running import OrderedGroups
 from modelyard.sources.tables import require_columns
@@ -33,7 +33,7 @@ def validate(rows: DataFrame, covariates: int = COVARIATES) -> DataFrame:
         .when(~is_finite("label") | (F.col("label") <= 0), "bad_time")
         .when((F.col("censor") != 0) & (F.col("censor") != 1), "bad_flag")
         .when(F.array_size("features") != covariates, "bad_dimension")
-        .when(~F.forall("features", is_finite), "bad_feature")
+        .when(~all_finite("features"), "bad_feature")
         .otherwise("ok")
     )
     return _with_declared_types(rows).withColumn("status", status)
@@ -98,6 +98,7 @@ def _with_declared_types(rows: DataFrame) -> DataFrame:
     for name in declared:
         given = rows.schema[name].dataType
         entry = given.elementType if isinstance(given, ArrayType) else given
-        if not isinstance(entry, NumericType) or isinstance(given, ArrayType) != (name == "features"):
+        right_shape = isinstance(given, ArrayType) == (name == "features")
+        if not (right_shape and isinstance(entry, NumericType)):
             raise SchemaError(f"{name} must be {declared[name]}, not {given.simpleString()}")
     return rows.withColumns({name: F.col(name).cast(kind) for name, kind in declared.items()})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import is_finite
+from modelyard.functions.numeric import all_finite
 from modelyard.functions.text import (
     DECIMAL_NUMBER,
     FIELD_TYPES,
@@ -11,6 +11,7 @@ from modelyard.functions.text import (
     field_count,
     narrowest_type,
     split_fields,
+    type_shape,
 )
 from modelyard.operators.execution import join_lookup
 from modelyard.sources.storage import checkpoint
@@ -36,7 +37,7 @@ def parse_vectors(
         status = status.when(F.array_size("features") != dimension, "wrong_dimension")
     parsed = (
         lines.withColumn("features", numbers)
-        .withColumn("features", F.when(F.forall("features", is_finite), F.col("features")))
+        .withColumn("features", F.when(all_finite("features"), F.col("features")))
         .withColumn("status", status.otherwise("ok"))
     )
     return parsed.where(_ok_or_fail()) if strict else parsed
@@ -51,22 +52,26 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
     """Name each file's columns from its header and type them from all its data lines.
 
     The header is a file's first non-null line. Data lines are those with as many fields that do
-    not repeat it. Fields are counted where they are read, so a long file needs no long task.
+    not repeat it. Most lines of a file differ only in their digits, so they are first counted by
+    shape where they are read, and only the distinct shapes are shuffled and cut into fields.
     """
     lines = lines.dropna(subset="line")
     first_line = F.min_by("line", F.struct("line_no", "line_id"))
     headers = checkpoint(lines.groupBy("file_name").agg(first_line.alias("header")))
-    value_type = narrowest_type(F.trim("value"))
-    seen = (
+    shapes = (
         join_lookup(lines, headers, "file_name", "inner", salt_by="line_id")
         .where((F.col("line") != F.col("header")) & (field_count("line") == field_count("header")))
-        .select("file_name", F.posexplode(split_fields("line")).alias("field_no", "value"))
-        .select("file_name", "field_no", value_type.alias("type_no"))
+        .groupBy("file_name", type_shape("line").alias("shape"))
+        .agg(F.count("*").alias("lines"))
+    )
+    seen = (
+        shapes.select("*", F.posexplode(split_fields("shape")).alias("field_no", "value"))
+        .withColumn("type_no", narrowest_type(F.trim("value")))
         .groupBy("file_name", "field_no")
         .agg(
             F.max("type_no").alias("type_no"),
-            F.count("type_no").alias("present"),
-            F.count_if(F.isnull("type_no")).alias("missing"),
+            F.sum(F.when(F.isnotnull("type_no"), F.col("lines"))).alias("present"),
+            F.sum(F.when(F.isnull("type_no"), F.col("lines"))).alias("missing"),
         )
     )
     type_name = F.coalesce(F.get(F.lit(list(FIELD_TYPES)), "type_no"), F.lit("string"))

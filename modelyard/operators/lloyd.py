@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +15,10 @@ TOLERANCE = 1e-4
 MAX_ITERATIONS = 2_000
 
 # Up to this many products per point, distances come from differences, which keeps ties exact.
-_MAX_DIRECT_PRODUCTS = 256
+_MAX_DIRECT_PRODUCTS = 255
+
+# Rows are worked through in pieces that fit the CPU cache.
+_VALUES_PER_PIECE = 2**16
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,19 +49,13 @@ class Clusters:
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the first of its nearest centres and the squared distance to it."""
-    if centers.size <= _MAX_DIRECT_PRODUCTS:
-        distances = sum(np.square(axis - at[:, None]) for axis, at in zip(points.T, centers.T))
-        return distances.argmin(axis=0), distances.min(axis=0)
-    origin = centers.mean(axis=0)
-    points, centers = points - origin, centers - origin
-    scores = points @ (-2 * centers.T)
-    scores += np.square(centers).sum(axis=1)
-    index = scores.argmin(axis=1)
-    squared = scores[np.arange(len(points)), index] + np.einsum("ij,ij->i", points, points)
-    return index, np.maximum(squared, 0)
-
-
-def cluster_sums(centers: np.ndarray, points: np.ndarray, weights: np.ndarray | None = None) -> Sums:
+    method = _by_differences if centers.size <= _MAX_DIRECT_PRODUCTS else _by_products
+    return method(points, centers)
+
+
+def cluster_sums(
+    centers: np.ndarray, points: np.ndarray, weights: np.ndarray | None = None
+) -> Sums:
     """The ``sizes``, ``sums`` and ``costs`` of ``Clusters``, for points that may carry weights."""
     index, distances = nearest(points, centers)
     if weights is not None:
@@ -91,7 +89,7 @@ def until_still(
 
 
 def until_settled(
-    centers: np.ndarray, max_unsettled: float = 0.001, max_iterations: int = MAX_ITERATIONS
+    centers: np.ndarray, max_unsettled: float = 0.005, max_iterations: int = MAX_ITERATIONS
 ) -> Fit[Clusters]:
     """Iterate until at most this share of the points is nearer to another cluster's mean.
 
@@ -110,3 +108,32 @@ def until_settled(
 def _reassignment_sums(before: np.ndarray, after: np.ndarray, points: np.ndarray) -> Sums:
     changed = np.count_nonzero(nearest(points, before)[0] != nearest(points, after)[0])
     return changed, *cluster_sums(after, points)
+
+
+def _by_differences(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    axes = np.ascontiguousarray(points.T, dtype=np.float64)
+    index, least = np.zeros(len(points), dtype=np.uint8), np.full(len(points), np.inf)
+    for number, center in enumerate(centers):
+        distances = np.square(axes - center[:, None]).sum(axis=0)
+        # Numbers only grow, so a maximum does what a masked assignment would, many times faster.
+        np.maximum(index, (distances < least) * np.uint8(number), out=index)
+        np.minimum(least, distances, out=least)
+    return index.astype(np.intp), least
+
+
+def _by_products(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    origin = np.median(centers, axis=0)
+    doubled, lengths = -2 * (centers - origin).T, np.square(centers - origin).sum(axis=1)
+    index, least = np.empty(len(points), dtype=np.intp), np.empty(len(points))
+    for piece in _pieces(len(points), max(centers.shape)):
+        shifted = points[piece] - origin
+        scores = shifted @ doubled
+        scores += lengths
+        index[piece] = best = scores.argmin(axis=1)
+        least[piece] = scores[np.arange(len(best)), best] + np.einsum("ij,ij->i", shifted, shifted)
+    return index, np.maximum(least, 0)
+
+
+def _pieces(rows: int, width: int) -> Iterator[slice]:
+    step = max(_VALUES_PER_PIECE // width, 1)
+    return (slice(start, start + step) for start in range(0, rows, step))

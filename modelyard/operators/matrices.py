@@ -1,11 +1,12 @@
 """Conversions between Spark's array columns, as Arrow delivers them, and numpy matrices."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -29,13 +30,25 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def map_vectors(
-    function: Callable[[np.ndarray], np.ndarray], vectors: Column | str, element_type: str
-) -> Column:
-    """Apply a function from matrix to matrix to an array column, a batch of rows at a time."""
+class Derived(NamedTuple):
+    """A column of a SQL type, computed from a matrix of features with a value for each row."""
 
-    @F.arrow_udf(f"array<{element_type}>")
-    def apply(lists: pa.Array) -> pa.Array:
-        return to_lists(function(to_matrix(lists)))
+    sql_type: str
+    compute: Callable[[np.ndarray], pa.Array]
 
-    return apply(vectors)
+
+def replace_features(table: DataFrame, columns: Mapping[str, Derived]) -> DataFrame:
+    """Replace complete ``features`` by columns derived from them, a batch of rows at a time.
+
+    This is no scalar UDF because Spark would then carry a wide table's columns past it one by one.
+    """
+    kept = table.drop("features").schema
+    added = StructType.fromDDL(", ".join(f"{name} {new.sql_type}" for name, new in columns.items()))
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            features = to_matrix(batch["features"])
+            values = {name: new.compute(features) for name, new in columns.items()}
+            yield pa.record_batch({name: batch[name] for name in kept.names} | values)
+
+    return table.mapInArrow(derive, StructType([*kept, *added]))

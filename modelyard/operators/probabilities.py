@@ -42,7 +42,8 @@ def probability_losses(rows: DataFrame, top: int = 3) -> DataFrame:
     errors = F.transform("probability", lambda entry, at: entry - (at == place).cast("double"))
     squared_error = F.aggregate(errors, F.lit(0.0), lambda total, error: total + error * error)
     ranked_ahead = F.filter(
-        "probability", lambda entry, at: (entry > true_entry) | ((entry == true_entry) & (at < place))
+        "probability",
+        lambda entry, at: (entry > true_entry) | ((entry == true_entry) & (at < place)),
     )
     return located.groupBy("model_id").agg(
         F.count("*").alias("row_count"),

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.operators.execution import partition_count
 from modelyard.sources.storage import checkpoint
 
 _SLICE = "_slice"
@@ -36,13 +37,16 @@ class OrderedGroups:
     """A table ordered within groups. The ``order`` columns must tell a group's rows apart."""
 
     sliced: DataFrame
+    slices: int
     keys: Sequence[str]
     order: Sequence[str]
+    placed: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Order a table, ascending, within the groups given by ``keys``. Null is a key too."""
-        return cls(numbered_slices(table, [*keys, *order], _SLICE), keys, order)
+        sliced = numbered_slices(table, [*keys, *order], _SLICE)
+        return cls(sliced, max(partition_count(sliced), 1), keys, order)
 
     def running_sums(self, terms: Mapping[str, Column], *, reverse: bool = False) -> OrderedGroups:
         """Add, under each name, the sum of a non-null term from the group's first row to this one.
@@ -70,13 +74,15 @@ class OrderedGroups:
             .orderBy(*map(direction, self.order))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        placed = self.sliced if self.placed else self.sliced.repartitionById(self.slices, _SLICE)
         summed = (
-            self.sliced.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+            placed.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
             .join(F.broadcast(carried), F.struct(_SLICE, *self.keys) == F.col("_place"), "left")
             .withColumns({name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in terms})
             .drop(*carried.columns)
         )
-        return replace(self, sliced=summed)
+        return replace(self, sliced=summed, placed=True)
 
     def rows(self) -> DataFrame:
         """The table with the sums added so far."""

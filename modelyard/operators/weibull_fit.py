@@ -86,7 +86,9 @@ def fit_weibull_per_group(
         return [(fit.subjects, fit.events, *(fit.parameters or [None] * len(names)))]
 
     columns = ", ".join(["subjects long", "events long", *(f"{name} double" for name in names)])
-    return fit_each_group(subjects, key, _row(), one_row, columns, max_rows_per_task=max_rows_per_task)
+    return fit_each_group(
+        subjects, key, _row(), one_row, columns, max_rows_per_task=max_rows_per_task
+    )
 
 
 def _row() -> Column:

@@ -4,10 +4,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import percent
+from modelyard.functions.numeric import all_present, percent
 from modelyard.functions.sampling import draw, in_sample
 from modelyard.operators.execution import cached, spread
-from modelyard.operators.features import as_vector, binarize, disassemble, is_complete
+from modelyard.operators.features import as_vector, binarize, disassemble
 from modelyard.operators.images import (
     INK_THRESHOLD,
     PIXEL_COLUMNS,
@@ -22,10 +22,13 @@ from modelyard.sources.storage import checkpoint, output_folder
 from modelyard.sources.tables import read_table
 
 
-def digit_csv_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def digit_csv_ingest(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Load raw digit CSV lines into a typed table, with a verdict and the ink for every line.
 
-    Delivers ``images`` (``line_id``, ``label``, ``p0`` to ``p783``), ``quarantine`` and ``verdicts``.
+    Delivers ``images``, with ``line_id``, ``label`` and a column per pixel, the rejected lines as
+    ``quarantine``, and the ``verdicts``.
     """
     out = output_folder(spark, out_dir)
     lines = spread(read_table(spark, data_dir, "digit_lines"), "line_id")
@@ -55,12 +58,13 @@ def digit_sample(spark: SparkSession, data_dir: str, *, fraction: float = 0.2) -
 
 def digit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count training and test images by label, and how many of them lack no pixel."""
+    is_complete = all_present("features")
 
     def count_labels(dataset: str) -> DataFrame:
         return (
             pack_images(read_table(spark, data_dir, f"digit_{dataset}"))
             .groupBy(F.lit(dataset).alias("dataset"), "label")
-            .agg(F.count("*").alias("images"), F.count_if(is_complete()).alias("complete"))
+            .agg(F.count("*").alias("images"), F.count_if(is_complete).alias("complete"))
         )
 
     counts = checkpoint(count_labels("train").unionByName(count_labels("test")))
@@ -76,9 +80,9 @@ def feature_vectors(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     Delivers ``vectors``, the images with a missing pixel as ``set_aside``, and their ``counts``.
     """
     out = output_folder(spark, out_dir)
-    checked = all_images(spark, data_dir, "digit_train").withColumn("complete", is_complete())
+    train = all_images(spark, data_dir, "digit_train")
     complete = F.col("complete")
-    with cached(checked) as images:
+    with cached(train.withColumn("complete", all_present("features"))) as images:
         vectors = out.deliver("vectors", as_vector(images.where(complete).drop("complete")))
         out.publish("set_aside", images.where(~complete).drop("complete"))
         counts = [F.count_if(complete).alias("vectors"), F.count_if(~complete).alias("set_aside")]

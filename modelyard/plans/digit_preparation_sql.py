@@ -38,7 +38,8 @@ cells AS (
     FROM digit_fields data JOIN headers USING (file_name)
     WHERE data.line <> headers.line AND len(data.fields) = len(headers.fields)),
 checked AS (
-    SELECT *, nullif(value, '') AS given, regexp_full_match(given, '[+-]?[0-9]+') AS whole FROM cells)
+    SELECT *, nullif(value, '') AS given, regexp_full_match(given, '[+-]?[0-9]+') AS whole
+    FROM cells)
 SELECT file_name, field_no::INT AS field_no, column_name,
        CASE WHEN count(given) = 0 THEN 'string'
             WHEN bool_and(whole) AND count(try_cast(given AS INT)) = count(given) THEN 'int'
@@ -69,7 +70,8 @@ listed AS (
     FROM complete)
 SELECT image_id, label, len(pixels)::INT AS dimension, len(places)::INT AS nonzeros,
        coalesce(array_to_string(
-           list_transform(places, lambda place: place || ':' || pixels[place + 1]), ' '), '') AS entries
+           list_transform(places, lambda place: place || ':' || pixels[place + 1]), ' '
+       ), '') AS entries
 FROM listed
 """
 
@@ -125,9 +127,11 @@ sides AS (
     LEFT JOIN cells USING (pixel, value, label)),
 candidates AS (
     SELECT pixel, value AS threshold,
-           1 - (sum(low * low) / sum(low) + sum(high * high) / sum(high)) / sum(low + high) AS impurity,
+           1 - (sum(low * low) / sum(low) + sum(high * high) / sum(high)) / sum(low + high)
+               AS impurity,
            sum(low)::BIGINT AS left_images, sum(high)::BIGINT AS right_images
     FROM sides GROUP BY pixel, value HAVING sum(high) > 0),
-best AS (SELECT * FROM candidates QUALIFY impurity <= min(impurity) OVER (PARTITION BY pixel) + 1e-12)
+best AS (
+    SELECT * FROM candidates QUALIFY impurity <= min(impurity) OVER (PARTITION BY pixel) + 1e-12)
 SELECT * FROM best QUALIFY threshold = min(threshold) OVER (PARTITION BY pixel)
 """

@@ -69,7 +69,7 @@ def f1_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confident_errors(spark: SparkSession, data_dir: str, *, rows: int = 10) -> DataFrame:
-    """List each classifier's most confident mistakes per label: often the label is what is wrong."""
+    """List each classifier's most confident mistakes per label: often the label is wrong."""
     mistakes = (
         _scored(spark, data_dir)
         .dropna(subset=["label", "predicted_label", "confidence"])

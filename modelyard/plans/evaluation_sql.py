@@ -16,11 +16,15 @@ entries AS (
       AND len(list_filter(probability, lambda p: isfinite(p) AND p BETWEEN 0 AND 1)) = classes)"""
 
 _HAS_CONFIDENCE = "isfinite(confidence) AND confidence BETWEEN 0 AND 1"
-_CELLS = ", ".join(f"count(*) FILTER (predicted_label = '{digit}') AS c{digit}" for digit in range(10))
+_CELLS = ", ".join(f"count(*) FILTER (predicted_label = '{n}') AS c{n}" for n in range(10))
 
-DECODED_SCORES = f"WITH {SCORED} SELECT score_id, model_id, label, predicted_label, correct FROM scored"
+DECODED_SCORES = f"""
+WITH {SCORED} SELECT score_id, model_id, label, predicted_label, correct FROM scored
+"""
 
-CORRECT_SCORES = f"WITH {SCORED} SELECT score_id, model_id, image_id, label FROM scored WHERE correct"
+CORRECT_SCORES = f"""
+WITH {SCORED} SELECT score_id, model_id, image_id, label FROM scored WHERE correct
+"""
 
 FIRST_SCORES_BY_LABEL = f"""
 WITH {SCORED}
@@ -58,7 +62,8 @@ counts AS (
 mistakes AS (
     SELECT model_id, label AS label_text, predicted_label AS mistaken_for
     FROM kept WHERE label <> predicted_label GROUP BY model_id, label, predicted_label
-    QUALIFY row_number() OVER (PARTITION BY model_id, label ORDER BY count(*) DESC, predicted_label) = 1)
+    QUALIFY row_number() OVER (PARTITION BY model_id, label
+                               ORDER BY count(*) DESC, predicted_label) = 1)
 SELECT counts.*, 100.0::DOUBLE * hits / nullif(predicted, 0) AS precision_pct,
        100.0::DOUBLE * hits / nullif(actual, 0) AS recall_pct,
        200.0::DOUBLE * hits / nullif(actual + predicted, 0) AS f1_pct, mistaken_for
@@ -68,7 +73,8 @@ FROM counts LEFT JOIN mistakes USING (model_id, label_text)
 MOST_CONFIDENT_MISTAKES = f"""
 WITH {SCORED}
 SELECT model_id, label,
-       (row_number() OVER (PARTITION BY model_id, label ORDER BY confidence DESC, score_id))::INT AS place,
+       (row_number() OVER (PARTITION BY model_id, label
+                           ORDER BY confidence DESC, score_id))::INT AS place,
        score_id, image_id, predicted_label, confidence
 FROM scored WHERE label::VARCHAR <> predicted_label AND {_HAS_CONFIDENCE}
 QUALIFY place <= 10
@@ -92,8 +98,10 @@ truth AS (
     SELECT score_id, min(place) AS true_place, arg_min(entry, place) AS true_entry
     FROM entries WHERE is_label GROUP BY score_id),
 per_row AS (
-    SELECT model_id, score_id, true_entry, sum(pow(entry - (place = true_place)::INT, 2)) AS squared,
-           count(*) FILTER (entry > true_entry OR (entry = true_entry AND place < true_place)) AS ahead
+    SELECT model_id, score_id, true_entry,
+           sum(pow(entry - (place = true_place)::INT, 2)) AS squared,
+           count(*) FILTER (entry > true_entry
+                            OR (entry = true_entry AND place < true_place)) AS ahead
     FROM entries JOIN truth USING (score_id) GROUP BY ALL)
 SELECT model_id, count(*) AS row_count, avg(-ln(greatest(true_entry, 1e-15))) AS log_loss,
        avg(squared) AS brier, 100 * avg((ahead < 3)::INT) AS top3_pct
@@ -130,7 +138,9 @@ GROUP BY a.model_id, b.model_id
 
 MAJORITY_VOTES = f"""
 WITH {SCORED},
-ballots AS (SELECT image_id, predicted_label, count(predicted_label) AS ayes FROM newest_scored GROUP BY ALL)
+ballots AS (
+    SELECT image_id, predicted_label, count(predicted_label) AS ayes
+    FROM newest_scored GROUP BY ALL)
 SELECT image_id, sum(ayes)::INT AS voters, min(predicted_label) FILTER (ayes = most) AS voted_label,
        max(ayes)::INT AS votes, count(predicted_label) FILTER (ayes = most) > 1 AS tied
 FROM (SELECT *, max(ayes) OVER (PARTITION BY image_id) AS most FROM ballots)

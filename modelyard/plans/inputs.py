@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.operators.centers import distinct_points
 from modelyard.operators.execution import spread
 from modelyard.operators.features import feature_columns
-from modelyard.operators.images import DESCRIPTIVE_COLUMNS, pack_images
+from modelyard.operators.images import DESCRIPTIVE_COLUMNS, has_digit_label, pack_images
 from modelyard.operators.lifetimes import valid_rows
 from modelyard.sources.tables import read_table
 
@@ -27,6 +27,11 @@ def labelled_images(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return complete_images(spark, data_dir, name).dropna(subset="label")
 
 
+def digit_images(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The complete images of a digit table whose label is a digit."""
+    return complete_images(spark, data_dir, name).where(has_digit_label())
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with a finite position, each once."""
     return distinct_points(read_table(spark, data_dir, "point_readings"))

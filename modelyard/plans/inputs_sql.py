@@ -31,8 +31,9 @@ WHERE isfinite(label) AND label > 0 AND (censor = 0 OR censor = 1)
 DIGIT_FIELDS = """
 digit_fields AS (
     SELECT *, list_bool_and(list_transform(fields[2:], lambda field:
-               regexp_full_match(field, '[0-9]{1,3}') AND try_cast(field AS INT) <= 255)) AS pixels_ok
-    FROM (SELECT *, list_transform(string_split(line, ','), lambda field: trim(field, ' ')) AS fields
+               regexp_full_match(field, '[0-9]{1,3}') AND try_cast(field AS INT) <= 255
+           )) AS pixels_ok
+    FROM (SELECT *, list_transform(string_split(line, ','), lambda text: trim(text, ' ')) AS fields
           FROM digit_lines))"""
 
 POINT_VALUES = rf"""
@@ -64,7 +65,8 @@ POINTS = """
 points AS (SELECT DISTINCT ON (point_id) * FROM point_readings WHERE isfinite(x) AND isfinite(y))"""
 
 CENTERS = """
-centers AS (SELECT * FROM model_centers WHERE model_id = (SELECT max(model_id) FROM model_centers))"""
+centers AS (
+    SELECT * FROM model_centers WHERE model_id = (SELECT max(model_id) FROM model_centers))"""
 
 # Needs `points` and `centers`.
 ASSIGNED = """

@@ -28,7 +28,7 @@ def point_lines_parse(
 
 
 def point_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each feed whether all its lines are points in the plane, and what is wrong if not."""
+    """Tell for each feed whether all its lines are points in the plane, and if not, why."""
     parsed = parse_vectors(read_table(spark, data_dir, "point_lines"), dimension=2)
     status = F.col("status")
     return parsed.groupBy("source_id").agg(

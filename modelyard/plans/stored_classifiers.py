@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import percent
@@ -13,6 +13,7 @@ from modelyard.operators.forest_reports import (
     node_coverage,
     rule_text,
 )
+from modelyard.operators.matrices import Derived, replace_features
 from modelyard.operators.metrics import accuracy
 from modelyard.plans.inputs import complete_images, labelled_images
 from modelyard.sources.models import load_forest, load_forests, load_network
@@ -32,10 +33,9 @@ def forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     if not forests:
         return inline_table(spark, [], _FOREST_SCORE)
     predictions = {model_id: forest.prediction() for model_id, forest in forests.items()}
-    return (
-        complete_images(spark, data_dir, "digit_test")
-        .select("image_id", _per_model(predictions).alias("model_id", "scored"))
-        .select("model_id", "image_id", "scored.predicted_label", "scored.confidence")
+    test = complete_images(spark, data_dir, "digit_test").select("image_id", "features")
+    return _per_model(test, predictions, "scored").select(
+        "model_id", "image_id", "scored.predicted_label", "scored.confidence"
     )
 
 
@@ -54,10 +54,9 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         describe_nodes(spark, forest).withColumn("model_id", F.lit(model_id).cast("long"))
         for model_id, forest in forests.items()
     )
-    leaves = {model_id: leaves_reached(forest) for model_id, forest in forests.items()}
-    visits = complete_images(spark, data_dir, "digit_test").select(
-        "label", _per_model(leaves).alias("model_id", "leaves")
-    )
+    leaves = {model_id: leaves_reached(forest.model) for model_id, forest in forests.items()}
+    test = complete_images(spark, data_dir, "digit_test").select("label", "features")
+    visits = _per_model(test, leaves, "leaves")
     return node_coverage(reduce(DataFrame.unionByName, described), visits).select(
         "model_id",
         "tree_no",
@@ -91,7 +90,9 @@ def writer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _per_model(values: dict[int, Column]) -> Column:
-    """A row for each model, with its id and its value."""
-    ids = F.lit(list(values)).cast("array<long>")
-    return F.explode(F.map_from_arrays(ids, F.array(*values.values())))
+def _per_model(images: DataFrame, values: dict[int, Derived], name: str) -> DataFrame:
+    """A row for each image and ``model_id``, with that model's value under ``name``."""
+    columns = {f"value_{place}": value for place, value in enumerate(values.values())}
+    by_model = F.map_from_arrays(F.lit(list(values)).cast("array<long>"), F.array(*columns))
+    derived = replace_features(images, columns)
+    return derived.select("*", F.explode(by_model).alias("model_id", name)).drop(*columns)

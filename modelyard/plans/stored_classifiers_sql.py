@@ -35,14 +35,17 @@ GROUP BY image_id
 NODE_RULES = f"""
 {_WALKED},
 rules AS (
-    SELECT model_id, tree_no, node_no, []::VARCHAR[] AS conditions FROM model_trees WHERE node_no = 0
+    SELECT model_id, tree_no, node_no, []::VARCHAR[] AS conditions
+    FROM model_trees WHERE node_no = 0
     UNION ALL
     SELECT model_id, tree_no, if(sign = '<=', left_no, right_no),
            list_append(conditions, concat_ws(' ', 'p' || pixel, sign, threshold::DECIMAL(18, 1)))
-    FROM rules JOIN model_trees USING (model_id, tree_no, node_no), (VALUES ('<='), ('>')) signs(sign)
+    FROM rules JOIN model_trees USING (model_id, tree_no, node_no),
+         (VALUES ('<='), ('>')) signs(sign)
     WHERE left_no <> -1)
 SELECT nodes.model_id, tree_no, node_no, len(conditions)::INT AS depth, left_no = -1 AS is_leaf,
-       coalesce(array_to_string(conditions, ' and '), '') AS rule_text, label_text AS predicted_label,
+       coalesce(array_to_string(conditions, ' and '), '') AS rule_text,
+       label_text AS predicted_label,
        count(image_id) AS images, count(*) FILTER (label::VARCHAR = label_text) AS correct
 FROM model_trees nodes
 JOIN rules USING (model_id, tree_no, node_no)
@@ -63,7 +66,8 @@ means AS (
     FROM shares WHERE {NEWEST_FOREST}),
 predicted AS (
     SELECT tree_no, image_id, arg_min(label_text, label_index) AS predicted_label
-    FROM (SELECT * FROM means QUALIFY mean >= max(mean) OVER (PARTITION BY tree_no, image_id) - 1e-9)
+    FROM (SELECT * FROM means
+          QUALIFY mean >= max(mean) OVER (PARTITION BY tree_no, image_id) - 1e-9)
     JOIN model_labels USING (model_id, label_index)
     GROUP BY tree_no, image_id)
 SELECT trees, count(image_id) AS test_rows,
@@ -76,7 +80,8 @@ GROUP BY trees
 ACCURACY_BY_WRITER = f"""
 {_WALKED},
 writers AS (
-    SELECT writer_id, count(*) AS images, count(*) FILTER (label::VARCHAR = predicted_label) AS correct
+    SELECT writer_id, count(*) AS images,
+           count(*) FILTER (label::VARCHAR = predicted_label) AS correct
     FROM forest_predictions JOIN complete USING (image_id)
     WHERE {NEWEST_FOREST} AND label IS NOT NULL
     GROUP BY writer_id)

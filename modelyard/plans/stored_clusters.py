@@ -67,9 +67,10 @@ def kmeans_refine(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     """
     start = load_centers(spark, data_dir)
     with cached_blocks(points(spark, data_dir), F.array("x", "y")) as blocks:
-        refined = (
-            run_fit(blocks, until_still(start.places)) if blocks.rows else Clusters.empty(start.places)
-        )
+        if blocks.rows:
+            refined = run_fit(blocks, until_still(start.places))
+        else:
+            refined = Clusters.empty(start.places)
     next_id = newest_model_id(read_table(spark, data_dir, "model_centers")) + 1
     model_folder = output_folder(spark, out_dir) / "model"
     save_centers(Centers(start.numbers, refined.centers), model_folder, next_id)
@@ -124,7 +125,8 @@ def kmeans_daily_update(
 
     if saved.last() is None:
         return inline_table(spark, [], f"seen_day date, {STATE_SCHEMA}")
-    return saved.read_all().select(F.date_from_unix_date("day_no").alias("seen_day"), "*").drop("day_no")
+    days = saved.read_all()
+    return days.select(F.date_from_unix_date("day_no").alias("seen_day"), "*").drop("day_no")
 
 
 def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ FROM per_point GROUP BY center_no
 FARTHEST_POINTS = f"""
 {_ASSIGNED}
 SELECT center_no,
-       (row_number() OVER (PARTITION BY center_no ORDER BY sqrt(squared) DESC, point_id))::INT AS place,
+       (row_number() OVER (PARTITION BY center_no
+                           ORDER BY sqrt(squared) DESC, point_id))::INT AS place,
        point_id, source_id, sqrt(squared) AS distance
 FROM assigned QUALIFY place <= 100
 """

@@ -91,11 +91,15 @@ def lifetimes_validate(
     values = {"label": F.col("label"), "observed": is_observed(), **_feature_columns()}
     is_ok = F.col("status") == "ok"
     return validate(lifetimes).select(
-        "subject_id", "status", *[F.when(is_ok, value).alias(name) for name, value in values.items()]
+        "subject_id",
+        "status",
+        *[F.when(is_ok, value).alias(name) for name, value in values.items()],
     )
 
 
-def lifetimes_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def lifetimes_upsert(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Merge follow-up reports into the lifetimes, so that a fit sees each subject's newest state.
 
     Delivers ``merged``, ``quarantined_subjects`` and ``quarantined_reports``.
@@ -105,11 +109,14 @@ def lifetimes_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None
     enrolled = as_merged(_set_invalid_aside(lifetimes, out, "quarantined_subjects"))
     merged = apply_reports(enrolled, read_table(spark, data_dir, "lifetime_updates"), out.path)
     outcome = (
-        F.when(F.isnull("update_id"), "kept").when(F.col("enrolled"), "updated").otherwise("inserted")
+        F.when(F.isnull("update_id"), "kept")
+        .when(F.col("enrolled"), "updated")
+        .otherwise("inserted")
+        .alias("outcome")
     )
     features = [value.alias(name) for name, value in _feature_columns().items()]
     return merged.select(
-        "subject_id", "cohort_id", "label", "censor", *features, "update_id", outcome.alias("outcome")
+        "subject_id", "cohort_id", "label", "censor", *features, "update_id", outcome
     )
 
 

@@ -29,7 +29,8 @@ reports AS (
 MERGED_LIFETIMES = f"""
 WITH {_SUBJECTS}, {NEWEST_REPORTS}
 SELECT subject_id, cohort_id, label, censor, features[1] AS feature_0, features[2] AS feature_1,
-       update_id, if(subject_id IN (SELECT subject_id FROM subjects), 'updated', 'inserted') AS outcome
+       update_id,
+       if(subject_id IN (SELECT subject_id FROM subjects), 'updated', 'inserted') AS outcome
 FROM reports
 UNION ALL
 SELECT subject_id, cohort_id, label, censor, features[1], features[2], NULL, 'kept'
@@ -60,7 +61,8 @@ CONCORDANT_PAIRS = f"""
 WITH {_SUBJECTS},
 scores AS (SELECT label, censor, 0.25 * features[2] - 0.5 * features[1] AS score FROM subjects)
 SELECT count(*) AS pairs, count(*) FILTER (a.score < b.score) AS concordant,
-       count(*) FILTER (a.score = b.score) AS tied, count(*) FILTER (a.score > b.score) AS discordant,
+       count(*) FILTER (a.score = b.score) AS tied,
+       count(*) FILTER (a.score > b.score) AS discordant,
        (concordant + tied / 2) / nullif(pairs, 0) AS concordance
 FROM scores a JOIN scores b ON a.label < b.label WHERE a.censor = 1
 """
@@ -73,6 +75,7 @@ steps AS (
     FROM (SELECT DISTINCT cohort_id, label AS event_time FROM subjects WHERE censor = 1) times
     JOIN subjects ON subjects.cohort_id IS NOT DISTINCT FROM times.cohort_id AND label >= event_time
     GROUP BY ALL)
-SELECT *, product(1 - events / at_risk) OVER (PARTITION BY cohort_id ORDER BY event_time) AS survival
+SELECT *,
+       product(1 - events / at_risk) OVER (PARTITION BY cohort_id ORDER BY event_time) AS survival
 FROM steps
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import percent
 from modelyard.functions.sampling import fold_of, in_sample
-from modelyard.operators.classifier import Classifier, train_classifier
+from modelyard.operators.classifier import Classifier, predict_labels, train_classifier
 from modelyard.operators.exact_tree import grow_exact_tree
 from modelyard.operators.execution import cached, concurrently, spread
 from modelyard.operators.forest_reports import describe_nodes, node_path, pixel_importance
@@ -37,7 +37,7 @@ def binarized_gini_tree(spark: SparkSession, data_dir: str, *, max_depth: int =
 
 def tree_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the decision tree on all training images and list its splits and leaves."""
-    tree = train_classifier(labelled_images(spark, data_dir, "digit_train"), TREE)
+    tree = _train(spark, data_dir, TREE)
     if tree.model is None:
         return inline_table(spark, [], _EXPORTED_NODE)
     train_rows = int(tree.model.class_counts[tree.model.roots].sum())
@@ -56,7 +56,7 @@ def tree_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest on all training images and give each test image's probability per class."""
-    forest = train_classifier(labelled_images(spark, data_dir, "digit_train"), FOREST)
+    forest = _train(spark, data_dir, FOREST)
     scored = forest.score(complete_images(spark, data_dir, "digit_test"))
     by_class = scored.select("*", F.posexplode(forest.label_array()).alias("index", "class_label"))
     return by_class.select(
@@ -69,7 +69,7 @@ def forest_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_pixel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest on all training images and map how much it relies on each pixel."""
-    forest = train_classifier(labelled_images(spark, data_dir, "digit_train"), FOREST).model
+    forest = _train(spark, data_dir, FOREST).model
     cells = [(pixel, *divmod(pixel, SIDE)) for pixel in range(PIXELS)]
     grid = inline_table(spark, cells, "pixel int, grid_row int, grid_col int")
     if forest is None:
@@ -82,13 +82,12 @@ def train_save_score_csv(
 ) -> DataFrame:
     """Train the forest once, save it, and label raw CSV lines with the reloaded model.
 
-    Delivers ``model``, ``predictions`` and ``quarantine``. A rerun finds the model and skips training.
+    Delivers ``model``, ``predictions`` and ``quarantine``. A rerun does not train again.
     """
     out = output_folder(spark, out_dir)
     saved = out / "model"
     if not saved.exists():
-        train = labelled_images(spark, data_dir, "digit_train")
-        save_classifier(train_classifier(train, FOREST), saved)
+        save_classifier(_train(spark, data_dir, FOREST), saved)
     forest = load_classifier(spark, saved.path)
 
     lines = spread(read_table(spark, data_dir, "digit_lines"), "line_id")
@@ -148,10 +147,16 @@ def tree_learning_curve(
     return _with_accuracy(inline_table(spark, rows, schema))
 
 
+def _train(spark: SparkSession, data_dir: str, learner: TreeLearner) -> Classifier:
+    with cached(labelled_images(spark, data_dir, "digit_train")) as train:
+        return train_classifier(train, learner)
+
+
 def _count_correct(classifiers: Sequence[Classifier], test: DataFrame) -> list[int | None]:
     """The number of test images, then each classifier's hits: None if either side was empty."""
-    hits = [F.count_if(each.prediction()["predicted_label"] == label_text()) for each in classifiers]
-    test_rows, *counts = test.agg(F.count("*"), *hits).first()
+    named = {f"predicted_{place}": each for place, each in enumerate(classifiers)}
+    hits = [F.count_if(F.col(name) == label_text()) for name in named]
+    test_rows, *counts = predict_labels(test, named).agg(F.count("*"), *hits).first()
     return [test_rows] + [
         count if test_rows and each.model else None for each, count in zip(classifiers, counts)
     ]

@@ -1,4 +1,4 @@
-"""The session that the command line uses. Library functions take whichever session they are given."""
+"""The command line's session. Library functions take whichever session they are given."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession

@@ -6,7 +6,6 @@ saved here can be loaded here, so a freshly trained model can serve every job th
 Models are sent whole to the executors, so each is checked against a size bound when it is read.
 """
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +67,8 @@ def save_classifier(classifier: Classifier, folder: Folder, model_id: int = 1) -
         if isinstance(model, Forest):
             _store(staging, "model_trees", model.to_nodes(), model_id=model_id, inputs=model.inputs)
         elif isinstance(model, Network):
-            settings = {"inputs": model.inputs, "input_threshold": pa.scalar(model.threshold, "double")}
+            threshold = pa.scalar(model.threshold, pa.float64())
+            settings = {"inputs": model.inputs, "input_threshold": threshold}
             _store(staging, "model_units", model.to_units(), model_id=model_id, **settings)
 
 
@@ -141,8 +141,5 @@ def _forests(spark: SparkSession, model_dir: str, nodes: DataFrame) -> dict[int,
 
 
 def _clusterings(centers: DataFrame) -> dict[int, Centers]:
-    fetched = collect_bounded(centers, MAX_CENTERS, "cluster centres").sort_by("center_no")
-    return {
-        model_id: Centers(tuple(rows["center_no"].to_pylist()), np.column_stack([rows["x"], rows["y"]]))
-        for model_id, rows in _by_model(fetched).items()
-    }
+    fetched = collect_bounded(centers, MAX_CENTERS, "cluster centres")
+    return {model_id: Centers.from_table(rows) for model_id, rows in _by_model(fetched).items()}

@@ -11,11 +11,10 @@ from modelyard.functions.numeric import utc_day
 from modelyard.operators.execution import cached, spread
 from modelyard.operators.images import parse_unlabelled_lines
 from modelyard.operators.metrics import accuracy
-from modelyard.operators.scores import decode_scores, distinct_scores
+from modelyard.operators.scores import decode_scores
 from modelyard.sources.models import load_forest
 from modelyard.sources.storage import output_folder
 from modelyard.sources.tables import read_table
-from modelyard.streaming.replacements import replacements
 from modelyard.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -27,6 +26,7 @@ from modelyard.streaming.runtime import (
     start,
     start_maintaining,
 )
+from modelyard.streaming.stateful import first_deliveries, replacements
 
 
 def stream_digit_scoring(
@@ -45,11 +45,13 @@ def stream_digit_scoring(
             scored = forest.score(parsed.where(is_image))
             predictions = scored.select("line_id", "predicted_label", "confidence")
             batch_tables(out, "predictions").publish(number, predictions)
-            batch_tables(out, "quarantine").publish(number, parsed.where(~is_image).drop("features"))
+            rejected = parsed.where(~is_image).drop("features")
+            batch_tables(out, "quarantine").publish(number, rejected)
 
     stream = read_stream(spark, data_dir, "digit_lines", pace)
     await_all(start(stream, score_batch, out / "checkpoints" / "predictions", pace))
-    return read_appended(out, "predictions", "line_id long, predicted_label string, confidence double")
+    schema = "line_id long, predicted_label string, confidence double"
+    return read_appended(out, "predictions", schema)
 
 
 def stream_daily_accuracy(
@@ -66,7 +68,8 @@ def stream_daily_accuracy(
         .withColumn("score_day", utc_day("scored_at"))
         .drop("probability", "scored_at")
     )
-    scored = decode_scores(distinct_scores(log), read_table(spark, data_dir, "model_labels"))
+    model_labels = read_table(spark, data_dir, "model_labels")
+    scored = decode_scores(first_deliveries(log, "score_id"), model_labels)
     figures = (
         accuracy(scored, ["model_id", "score_day"])
         .withColumnRenamed("accuracy_scored", "accuracy")

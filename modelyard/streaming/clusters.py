@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.blocks import cached_blocks
-from modelyard.operators.centers import assign, distinct_points
+from modelyard.operators.centers import assign, has_position
 from modelyard.operators.execution import cached, spread
 from modelyard.operators.fading import DEFAULT_DECAY, STATE_SCHEMA, FadingCenters
 from modelyard.operators.fitting import run_fit
@@ -27,6 +27,7 @@ from modelyard.streaming.runtime import (
     start,
     start_maintaining,
 )
+from modelyard.streaming.stateful import first_deliveries
 
 DRIFT_WINDOW = "24 hours"
 DRIFT_SLIDE = "6 hours"
@@ -50,9 +51,13 @@ def stream_point_assignment(
         with cached(parse_vectors(spread(lines, "line_id"), dimension=2)) as parsed:
             points = parsed.where(is_point).select("line_id", "source_id", *position)
             assignments.publish(number, assign(points, centers))
-            batch_tables(out, "quarantine").publish(number, parsed.where(~is_point).drop("features"))
+            rejected = parsed.where(~is_point).drop("features")
+            batch_tables(out, "quarantine").publish(number, rejected)
         terms = assignments.read(number).select(
-            "source_id", "center_no", F.lit(1).alias("points"), F.col("squared_distance").alias("cost")
+            "source_id",
+            "center_no",
+            F.lit(1).alias("points"),
+            F.col("squared_distance").alias("cost"),
         )
         if number > 0:
             terms = terms.unionByName(totals.read(number - 1))
@@ -76,7 +81,7 @@ def stream_cluster_drift(
     readings = read_stream(spark, data_dir, "point_readings", pace).dropna(subset="seen_at")
     center_x, center_y = centers.place_of(F.col("center_no"))
     figures = (
-        assign(distinct_points(readings.drop("source_id")), centers)
+        assign(_new_points(readings.drop("source_id")), centers)
         .groupBy(F.window("seen_at", DRIFT_WINDOW, DRIFT_SLIDE), "center_no")
         .agg(
             F.count("*").alias("points"),
@@ -126,5 +131,9 @@ def stream_kmeans_update(
         history.publish(number, state.to_table())
 
     readings = read_stream(spark, data_dir, "point_readings", pace).select("point_id", "x", "y")
-    await_all(start(distinct_points(readings), absorb_batch, out / "checkpoints" / "centers", pace))
+    await_all(start(_new_points(readings), absorb_batch, out / "checkpoints" / "centers", pace))
     return read_appended(out, "centers", f"batch_no long, {STATE_SCHEMA}")
+
+
+def _new_points(readings: DataFrame) -> DataFrame:
+    return first_deliveries(readings.where(has_position()), "point_id")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.lifetimes import is_observed, valid_rows, validate
 from modelyard.sources.storage import output_folder
-from modelyard.streaming.replacements import replacements
 from modelyard.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -15,6 +14,7 @@ from modelyard.streaming.runtime import (
     start_appending,
     start_maintaining,
 )
+from modelyard.streaming.stateful import replacements
 
 _STATUS = "cohort_id long, subjects long, events long, exposure double, event_rate double"
 
@@ -24,8 +24,8 @@ def stream_cohort_status(
 ) -> DataFrame:
     """Keep each cohort's events and time at risk current, from every subject's newest report.
 
-    Maintains ``cohort_status`` and appends invalid reports to ``quarantine``. Started again with the
-    same ``out_dir``, it goes on where it stopped.
+    Maintains ``cohort_status`` and appends invalid reports to ``quarantine``. Started again with
+    the same ``out_dir``, it goes on where it stopped.
     """
     out = output_folder(spark, out_dir)
     reports = read_stream(spark, data_dir, "lifetime_updates", pace)

@@ -18,7 +18,8 @@ complete AS MATERIALIZED (
     SELECT line_id AS image_id, try_cast(fields[2:] AS INT[]) AS pixels
     FROM digit_fields WHERE len(fields) = 785 AND pixels_ok),
 {FOREST_WALK}
-SELECT image_id AS line_id, predicted_label, confidence FROM forest_predictions WHERE {NEWEST_FOREST}
+SELECT image_id AS line_id, predicted_label, confidence
+FROM forest_predictions WHERE {NEWEST_FOREST}
 """
 
 ACCURACY_BY_DAY = f"""
@@ -50,7 +51,8 @@ WITH {POINTS}, {CENTERS}, {ASSIGNED}
 SELECT time_bucket(INTERVAL 6 HOUR, make_timestamp(epoch_us(seen_at))) - back * INTERVAL 6 HOUR
            AS window_start,
        center_no, count(*) AS points, avg(x) AS mean_x, avg(y) AS mean_y,
-       sqrt(pow(avg(x) - center_x, 2) + pow(avg(y) - center_y, 2)) AS drift, avg(squared) AS mean_cost
+       sqrt(pow(avg(x) - center_x, 2) + pow(avg(y) - center_y, 2)) AS drift,
+       avg(squared) AS mean_cost
 FROM assigned, range(4) slides(back) WHERE seen_at IS NOT NULL
 GROUP BY window_start, center_no, center_x, center_y
 """

@@ -1,8 +1,14 @@
-"""Streams in which a newer row for a key replaces the older one."""
+"""Stateful operators for streams whose rows come again, or come in newer versions.
+
+Spark's stateful operators shuffle every input row to its key. Both operators here first thin each
+Arrow batch out to one row per key, so a flood under one key does not land on one task.
+"""
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -16,6 +22,16 @@ _PAGE_STATE = "id array<long>, rank array<long>, tiebreak array<long>, payload a
 _LOWEST_RANK = -(2**63)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, given that rows with the same non-null ``key`` are copies."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def replacements(
     stream: DataFrame,
     *,
@@ -42,7 +58,6 @@ def replacements(
     )
 
     def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Before the shuffle, leave a key with a flood of versions one per Arrow batch."""
         return (_current(batch, [*scope, "id"]) for batch in batches)
 
     changes = (
@@ -50,7 +65,11 @@ def replacements(
         .withColumn("page", F.shiftright("id", PAGE_BITS))
         .groupBy(*scope, "page")
         .applyInPandasWithState(
-            _update_page, "payload string, sign int", _PAGE_STATE, "append", GroupStateTimeout.NoTimeout
+            _update_page,
+            outputStructType="payload string, sign int",
+            stateStructType=_PAGE_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
     return changes.select(F.from_json("payload", payload_type).alias("row"), "sign").select(

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from fractions import Fraction
 from hashlib import md5
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 
@@ -85,7 +85,7 @@ def gini_tree(labels: np.ndarray, lit: np.ndarray, max_depth: int, path: str = "
     counts = Counter(labels.tolist())
     leader = min(counts, key=lambda label: (-counts[label], label))
     splits = [
-        (weighted_impurity(labels[lit[:, pixel]]) + weighted_impurity(labels[~lit[:, pixel]]), pixel)
+        (sum(weighted_impurity(labels[lit[:, pixel] == side]) for side in (False, True)), pixel)
         for pixel in np.flatnonzero(lit.any(axis=0) & ~lit.all(axis=0)).tolist()
     ]
     if len(path) == max_depth or not splits or min(splits)[0] >= weighted_impurity(labels):
@@ -100,7 +100,7 @@ def gini_tree(labels: np.ndarray, lit: np.ndarray, max_depth: int, path: str = "
 
 def network_layers(units: list[tuple]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Weights and biases from rows of layer, unit, bias and weights."""
-    layers = [sorted(unit for unit in units if unit[0] == no) for no in sorted({u[0] for u in units})]
+    layers = [list(layer) for _, layer in groupby(sorted(units), key=lambda unit: unit[0])]
     return [(np.array([u[3] for u in layer]), np.array([u[2] for u in layer])) for layer in layers]
 
 
@@ -133,7 +133,7 @@ def has_weibull_maximum(rows: list[tuple[int, int, int, int]]) -> bool:
     if not is_event.any() or np.linalg.matrix_rank(constraints) < 4:
         return False
     triples = np.array(list(combinations(constraints, 3)))
-    normals = np.rint([(-1) ** at * np.linalg.det(np.delete(triples, at, axis=2)) for at in range(4)])
+    normals = np.rint([(-1) ** at * np.linalg.det(np.delete(triples, at, 2)) for at in range(4)])
     changes = constraints @ np.hstack([normals, -normals])
     return not np.any(changes.any(0) & (changes <= 0).all(0) & (changes[is_event] == 0).all(0))
 

@@ -11,7 +11,7 @@ _MESSAGE = "stopped by the test"
 
 @contextmanager
 def stop_before_publishing(name: str):
-    """Expect the block to fail once it has written, but not yet published, a folder of this name."""
+    """Expect the block to fail once it has written, but not published, a folder of this name."""
     staged = Folder.staged
 
     @contextmanager

@@ -80,7 +80,7 @@ def stored_models() -> dict[str, list[tuple]]:
     """Small models with ties, gaps in their numbering and rows out of order."""
     draw = random.Random(1)
     dictionaries = {1: ["7", "10", "2"], 2: ["2", "7", "0"], 3: ["0", "2", "7"], 5: ["2", "2", "7"]}
-    labels = [(model, *entry) for model, texts in dictionaries.items() for entry in enumerate(texts)]
+    labels = [(model, *pair) for model, texts in dictionaries.items() for pair in enumerate(texts)]
     units = [
         (3, layer_no, unit_no, draw.gauss(0, 1), [draw.gauss(0, 2) for _ in range(inputs)])
         for layer_no, width, inputs in [(9, 3, 4), (2, 5, 784), (4, 4, 5)]
@@ -202,7 +202,8 @@ def _scores(draw: random.Random) -> list[tuple]:
 
 
 def _point_lines(draw: random.Random) -> list[tuple]:
-    texts = ["1,2", "1,2,", "1,2,,,", "1,2, ", " 3 ,\t4\t", "+.5,-5.", "1e2,1E-2", "2,0", "-0,0", "7"]
+    texts = ["1,2", "1,2,", "1,2,,,", "1,2, ", " 3 ,\t4\t", "+.5,-5.", "1e2,1E-2"]
+    texts += ["2,0", "-0,0", "7"]
     texts += [None, "", " ", ",", ",1,2", "1,,2", "1;2", "1 2,3", ".,1", "1e,2", "1.2.3,4", "--1,2"]
     texts += ["NaN,1", "Infinity,1", "1e999,1", "1e-999,1", "1d,2", "0x1,2", '"1",2', "1_0,2"]
     texts += ["1,2\n", "1,2\n3,4", "1,2\r", "\N{BYTE ORDER MARK}1,2", "\N{MINUS SIGN}1,2"]
@@ -214,7 +215,12 @@ def _point_lines(draw: random.Random) -> list[tuple]:
 def _readings(draw: random.Random) -> list[tuple]:
     values = [float(value) for value in range(-2, 9)] * 4 + [NAN, INF, -INF, None]
     rows = [
-        (draw.choice([1, 1, 1, 2, 3, None]), draw.choice(values), draw.choice(values), _instant(draw))
+        (
+            draw.choice([1, 1, 1, 2, 3, None]),
+            draw.choice(values),
+            draw.choice(values),
+            _instant(draw),
+        )
         for _ in range(600)
     ]
     alone = [(4, 1.0, 1.0, MIDNIGHT), (5, -49.0, 50.0, MIDNIGHT - timedelta(days=30_000))]

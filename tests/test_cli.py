@@ -32,7 +32,7 @@ def test_cluster_takes_points_of_any_dimension(spark, tmp_path, capsys):
     ]
 
 
-def test_survival_reports_parameters_and_delivers_predictions(spark, small_tables, tmp_path, capsys):
+def test_survival_prints_parameters_and_delivers_predictions(spark, small_tables, tmp_path, capsys):
     run("survival", "--input", f"{small_tables}/lifetimes.parquet", "--out", tmp_path)
     assert "coef_1" in capsys.readouterr().out
     assert Folder(spark, str(tmp_path)).read("predictions").where("quantile_30 > 0").count() > 0

@@ -48,7 +48,8 @@ def assert_converged(rows: list, points: np.ndarray) -> None:
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 def test_text_lines_are_clustered_at_the_lowest_cost(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
-    lines = run_sql(f"WITH {POINT_VALUES} SELECT numbers FROM point_values", data_dir)[0].to_pylist()
+    parsed = run_sql(f"WITH {POINT_VALUES} SELECT numbers FROM point_values", data_dir)
+    lines = parsed["numbers"].to_pylist()
     points = np.array([numbers for numbers in lines if len(numbers or []) == 2])
     rows = sorted(clustering.points_kmeans_job(spark, data_dir, out_dir=tmp_path).collect())
 
@@ -123,7 +124,8 @@ def assert_settled_groups(spark, members, vectors: dict, k: int, out_dir) -> Non
     own = distances[np.arange(len(points)), groups]
     np.testing.assert_allclose([row.squared_distance for row in members], own, rtol=1e-7, atol=1e-9)
     assert np.mean(distances.argmin(axis=1) == groups) >= 0.99
-    assert len({(*point, group) for point, group in zip(points, groups)}) == len(np.unique(points, axis=0))
+    with_groups = np.column_stack([points, groups])
+    assert len(np.unique(with_groups, axis=0)) == len(np.unique(points, axis=0))
     centers = sorted(Folder(spark, str(out_dir)).read("centers").collect())
     np.testing.assert_allclose([row.center for row in centers], means, atol=1e-9)
     assert centers[0].total_cost == pytest.approx(own.sum())
@@ -161,7 +163,8 @@ def test_refining_follows_lloyd_exactly_and_stores_a_new_model(spark, request, t
         (number, x, y, float(np.hypot(x - was[0], y - was[1])), size, cost)
         for number, was, (x, y, size, cost) in zip(start.numbers, start.places, final)
     ]
-    assert_same_rows(stored_clusters.kmeans_refine(spark, data_dir, out_dir=tmp_path).collect(), expected)
+    refined = stored_clusters.kmeans_refine(spark, data_dir, out_dir=tmp_path)
+    assert_same_rows(refined.collect(), expected)
     ((model_id, saved),) = load_clusterings(spark, tmp_path / "model").items()
     assert model_id == max(load_clusterings(spark, data_dir)) + 1
     assert_same_rows(saved.rows(), [row[:3] for row in expected])
@@ -174,7 +177,8 @@ def test_each_source_follows_lloyd_alone(spark, request, tables, max_rows_per_ta
     start, rows = load_centers(spark, data_dir), readings(data_dir)
     expected = []
     for source in {row[1] for row in rows} - {None}:
-        final = brute_force.lloyd(positions([row for row in rows if row[1] == source]), start.places)
+        own = positions([row for row in rows if row[1] == source])
+        final = brute_force.lloyd(own, start.places)
         expected += [(source, number, *center) for number, center in zip(start.numbers, final)]
     fitted = stored_clusters.kmeans_per_source(spark, data_dir, max_rows_per_task=max_rows_per_task)
     assert_same_rows(fitted.collect(), expected)

@@ -54,11 +54,14 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_running_sums_cross_the_slices_of_a_hot_group(spark):
     draw = random.Random(3)
-    rows = [(draw.choice([None, None, 1, 1, 1, 2, at]), at, draw.randint(-5, 9)) for at in range(600)]
+    rows = [
+        (draw.choice([None, None, 1, 1, 1, 2, at]), at, draw.randint(-5, 9)) for at in range(600)
+    ]
     ordered = OrderedGroups.of(inline_table(spark, rows, "key int, at int, n int"), ["key"], ["at"])
     assert ordered.sliced.where("key = 1").select("_slice").distinct().count() > 2
 
-    summed = ordered.running_sums({"up": F.col("n")}).running_sums({"down": F.col("n")}, reverse=True)
+    term = F.col("n")
+    summed = ordered.running_sums({"up": term}).running_sums({"down": term}, reverse=True)
     expected = []
     for key in {row[0] for row in rows}:
         group = [row for row in rows if row[0] == key]
@@ -119,6 +122,6 @@ def test_large_groups_never_meet_in_one_task(spark, monkeypatch):
     key = F.when(F.col("id") < 900, F.col("id") % 3).when(F.col("id") < 990, 7)
     table = spark.range(0, 1000, numPartitions=20).withColumn("key", key)
     fitted = fit_each_group(
-        table, "key", F.array("id"), count_rows_and_pieces, "n int, pieces int", max_rows_per_task=90
+        table, "key", F.array("id"), count_rows_and_pieces, "n int, parts int", max_rows_per_task=90
     )
     assert_same_rows(fitted.collect(), [(0, 300, 18), (1, 300, 18), (2, 300, 18), (7, 90, 1)])

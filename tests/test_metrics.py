@@ -21,7 +21,8 @@ def macro_f1(actual: np.ndarray, predicted: np.ndarray) -> float:
 def test_the_interval_agrees_with_resampling_the_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     columns = "model_id, label, coalesce(predicted_label::INT, -99) AS predicted"
-    kept = run_sql(f"WITH {SCORED} SELECT {columns} FROM scored WHERE known_label ORDER BY ALL", data_dir)
+    statement = f"WITH {SCORED} SELECT {columns} FROM scored WHERE known_label ORDER BY ALL"
+    kept = run_sql(statement, data_dir)
     intervals = sorted(evaluation.f1_bootstrap_interval(spark, data_dir).collect())
     random = np.random.default_rng(0)
     for row, (model_id, rows) in zip(intervals, kept.to_pandas().groupby("model_id"), strict=True):

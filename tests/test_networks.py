@@ -18,6 +18,8 @@ from tests.comparing import assert_same_rows
 from tests.stopping import stop_before_publishing
 from tests.tables import read_rows
 
+EXAMPLE = "label_index int, features array<double>"
+
 
 @pytest.fixture
 def tiny():
@@ -31,7 +33,8 @@ def test_the_gradient_matches_finite_differences(tiny):
     network, features, classes = tiny
 
     def loss(parameters):
-        outputs = brute_force.network_outputs(network.with_parameters(parameters).layers(), features)
+        layers = network.with_parameters(parameters).layers()
+        outputs = brute_force.network_outputs(layers, features)
         return -np.log(outputs[np.arange(len(classes)), classes]).sum()
 
     value, _, gradient = network.loss_sums(features, classes)
@@ -47,7 +50,7 @@ def test_distributed_descent_takes_the_same_steps_as_mllib(spark, tiny):
     def in_mllib_order(net):
         return np.concatenate([np.append(weights.T, biases) for weights, biases in net.layers()])
 
-    examples = inline_table(spark, zip(classes, features), "label_index int, features array<double>")
+    examples = inline_table(spark, zip(classes, features), EXAMPLE)
     with training_set(examples.repartition(3), block_size=7) as training:
         *_, last = training.descend(network, step_size=0.5, steps=4)
     fitted = MultilayerPerceptronClassifier(
@@ -92,13 +95,14 @@ def test_a_hidden_layer_learns_exclusive_or(spark, learner):
 
 def test_descent_stops_after_a_short_step(spark, tiny):
     network, features, classes = tiny
-    examples = inline_table(spark, zip(classes, features), "label_index int, features array<double>")
+    examples = inline_table(spark, zip(classes, features), EXAMPLE)
     with training_set(examples) as training:
         assert len(list(training.descend(network, step_size=1e-6, steps=50, tolerance=1e-4))) == 2
 
 
 def test_gradient_descent_lowers_the_loss_and_delivers_that_network(spark, small_tables, tmp_path):
-    curve = sorted(network_training.network_gradient_descent(spark, small_tables, out_dir=tmp_path).collect())
+    traced = network_training.network_gradient_descent(spark, small_tables, out_dir=tmp_path)
+    curve = sorted(traced.collect())
     assert [row.step_no for row in curve] == list(range(len(curve)))
     assert 0 < curve[-1].loss < 0.9 * curve[0].loss
     assert curve[-1].accuracy >= 30
@@ -108,12 +112,15 @@ def test_gradient_descent_lowers_the_loss_and_delivers_that_network(spark, small
     outputs = brute_force.network_outputs(delivered.model.layers(), pixels[labels <= 9])
     classes = [delivered.labels.index(str(label)) for label in labels[labels <= 9]]
     assert (delivered.model.sizes, delivered.model.threshold) == ((784, 800, 100, 10), None)
-    assert curve[-1].loss == pytest.approx(-np.log(outputs[range(len(classes)), classes]).mean(), 1e-4)
+    losses = -np.log(outputs[range(len(classes)), classes])
+    assert curve[-1].loss == pytest.approx(losses.mean(), 1e-4)
 
 
 def test_resumed_training_starts_from_the_stored_loss(spark, awkward_tables):
     first, second = sorted(
-        network_training.network_resume_training(spark, awkward_tables, steps=1, step_size=1e-6).collect()
+        network_training.network_resume_training(
+            spark, awkward_tables, steps=1, step_size=1e-6
+        ).collect()
     )
     units = [row[1:] for row in read_rows(awkward_tables, "model_units") if row[0] == 3]
     labels, pixels = brute_force.labelled_images(awkward_tables, "digit_train")
@@ -124,13 +131,13 @@ def test_resumed_training_starts_from_the_stored_loss(spark, awkward_tables):
     assert first.loss - second.loss == pytest.approx(1e-6 * first.gradient_norm**2, 1e-3)
 
 
-def test_a_stopped_training_resumes_to_the_same_result(spark, awkward_tables, tmp_path, monkeypatch):
+def test_stopped_training_resumes_to_the_same_result(spark, awkward_tables, tmp_path, monkeypatch):
     unbroken = network_training.network_resume_training(spark, awkward_tables).collect()
     with stop_before_publishing("step=7"):
         network_training.network_resume_training(spark, awkward_tables, out_dir=tmp_path)
 
     passes, evaluate = [], TrainingSet.evaluate
-    monkeypatch.setattr(TrainingSet, "evaluate", lambda *given: passes.append(1) or evaluate(*given))
+    monkeypatch.setattr(TrainingSet, "evaluate", lambda *args: passes.append(1) or evaluate(*args))
     resumed = network_training.network_resume_training(spark, awkward_tables, out_dir=tmp_path)
     assert_same_rows(resumed.collect(), unbroken, tolerance=1e-13)
     assert (len(unbroken), len(passes)) == (11, 5)

@@ -1,7 +1,6 @@
 """Parsing, sampling, features and labels, and the tables that preparation jobs deliver."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import in_sample
 from modelyard.operators.features import as_vector, assemble, binarize, feature_columns
@@ -39,7 +38,8 @@ def test_other_separators_are_taken_literally(spark, separator):
 
 def test_strict_parsing_fails_on_a_bad_line_and_passes_good_ones(spark, tmp_path):
     good = [(1, 1, "1,2"), (2, 1, "3")]
-    assert point_lines_parse(spark, write_tables(tmp_path / "a", point_lines=good), strict=True).count() == 3
+    clean = write_tables(tmp_path / "a", point_lines=good)
+    assert point_lines_parse(spark, clean, strict=True).count() == 3
     bad = write_tables(tmp_path / "b", point_lines=[*good, (3, 1, "x,1")])
     with pytest.raises(Exception, match="unparsable line: x,1"):
         point_lines_parse(spark, bad, strict=True)
@@ -76,7 +76,8 @@ def test_labels_are_numbered_by_frequency_and_then_as_text(spark):
     train = inline_table(spark, enumerate([2, 10, 3, 3, None]), "id int, label int")
     assert class_labels(train) == ("3", "10", "2")
     test = inline_table(spark, enumerate([2, 99, None]), "id int, label int")
-    assert_same_rows(encode_labels(test, fit_dictionary(train), row_key="id").collect(), [(0, 2, 2)])
+    encoded = encode_labels(test, fit_dictionary(train), row_key="id")
+    assert_same_rows(encoded.collect(), [(0, 2, 2)])
 
 
 @pytest.mark.parametrize("stop_at", ["images", "quarantine"])
@@ -104,7 +105,7 @@ def test_vectors_are_delivered_and_incomplete_images_counted(spark, awkward_tabl
     feature_vectors(spark, awkward_tables, out_dir=tmp_path)
     out = Folder(spark, str(tmp_path))
     ids, _, pixels = brute_force.complete_images(awkward_tables, "digit_train")
-    delivered = {row.image_id: row.features.toArray().tolist() for row in out.read("vectors").collect()}
+    delivered = {row.image_id: row.features.tolist() for row in out.read("vectors").collect()}
     assert delivered == dict(zip(ids, pixels.tolist()))
     incomplete = len(read_rows(awkward_tables, "digit_train")) - len(ids)
     assert out.read("set_aside").count() == incomplete > 0

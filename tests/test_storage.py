@@ -83,5 +83,6 @@ def test_every_row_becomes_exactly_one_line(spark, tmp_path):
 
 
 def test_literal_rows_can_carry_a_vector(spark):
-    table = as_vector(inline_table(spark, [(1.5, [0.5, -2.0])], "label double, features array<double>"))
+    literal = inline_table(spark, [(1.5, [0.5, -2.0])], "label double, features array<double>")
+    table = as_vector(literal)
     assert tuple(table.first()) == (1.5, Vectors.dense(0.5, -2.0))

@@ -77,7 +77,10 @@ def test_order_batches_and_stops_do_not_change_the_result(spark, tmp_path, job):
 
 @pytest.mark.parametrize(
     ("job", "kept"),
-    [(classifiers.stream_digit_scoring, "predictions"), (clusters.stream_point_assignment, "assignments")],
+    [
+        (classifiers.stream_digit_scoring, "predictions"),
+        (clusters.stream_point_assignment, "assignments"),
+    ],
 )
 def test_each_line_is_either_used_or_quarantined(spark, awkward_tables, tmp_path, job, kept):
     job(spark, awkward_tables, out_dir=tmp_path)
@@ -96,7 +99,8 @@ def test_invalid_reports_are_quarantined(spark, awkward_tables, tmp_path):
 def test_a_corrected_absurd_time_leaves_no_trace(spark, tmp_path):
     feed = Feed(tmp_path, "lifetime_updates")
     x = [0.0, 0.0]
-    feed.deliver([(1, 1, 7, 0.1, 1.0, x, None), (2, 2, 7, 1e300, 1.0, x, None), (3, 3, 8, 5e-324, 0.0, x, None)])
+    reports = [(1, 1, 7, 0.1, 1.0), (2, 2, 7, 1e300, 1.0), (3, 3, 8, 5e-324, 0.0)]
+    feed.deliver([(*report, x, None) for report in reports])
     first = feed.run(spark, cohorts.stream_cohort_status)
     assert sorted(row[:4] for row in first.collect()) == [(7, 2, 2, 1e300), (8, 1, 0, 5e-324)]
     feed.deliver([(0, 2, 7, 0.5, 0.0, x, MIDNIGHT), (4, 3, None, 2.0, 1.0, x, None)])

@@ -19,7 +19,12 @@ from modelyard.plans import survival, survival_sql
 from modelyard.plans.inputs import subjects
 from modelyard.sources.storage import Folder
 from modelyard.sources.tables import inline_table, read_table
-from tests.brute_force import has_weibull_maximum, in_sample, valid_lifetimes, weibull_log_likelihood
+from tests.brute_force import (
+    has_weibull_maximum,
+    in_sample,
+    valid_lifetimes,
+    weibull_log_likelihood,
+)
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.stopping import stop_before_publishing
 from tests.tables import read_rows
@@ -43,7 +48,8 @@ def mllib_fit(table):
 
 
 def gradient(function, at: np.ndarray, step: float = 1e-5) -> np.ndarray:
-    return np.array([(function(at + d) - function(at - d)) / (2 * step) for d in step * np.eye(len(at))])
+    nudges = step * np.eye(len(at))
+    return np.array([(function(at + d) - function(at - d)) / (2 * step) for d in nudges])
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
@@ -100,7 +106,7 @@ WITHOUT_MAXIMUM = {
     "equal times": [(0.3, flag, x) for _, flag, x in simulated(50)],
     "times on a plane": [(math.exp(1 + x[0] - x[1]), 1.0, x) for *_, x in simulated(50)],
     "a kind without events": [(time, flag, [x[0], 1 - flag]) for time, flag, x in simulated(50)],
-    "an offset kind without events": [(t, flag, [x[0], 0.7 - flag]) for t, flag, x in simulated(50)],
+    "an offset kind without events": [(t, f, [x[0], 0.7 - f]) for t, f, x in simulated(50)],
     "events after all censoring": [(1.0 + flag, flag, x) for _, flag, x in simulated(50)],
 }
 
@@ -134,7 +140,8 @@ def test_tiny_cohorts_are_fitted_exactly_when_a_maximum_exists(spark):
         for number, cohort in enumerate(cohorts)
         for observed, a, b, log_time in cohort
     ]
-    fits = fit_weibull_per_group(inline_table(spark, rows, f"cohort_id long, {ROW}"), "cohort_id", 2)
+    table = inline_table(spark, rows, f"cohort_id long, {ROW}")
+    fits = fit_weibull_per_group(table, "cohort_id", 2)
     fitted = {row.cohort_id for row in fits.collect() if row.scale is not None}
     assert fitted == {number for number, rows in enumerate(cohorts) if has_weibull_maximum(rows)}
     assert 300 < len(fitted) < 700
@@ -152,7 +159,8 @@ def test_a_change_of_units_changes_the_parameters_accordingly(spark):
 
 
 def test_without_a_maximum_every_valid_row_stays_with_null_predictions(spark):
-    rows = survival.fit_and_predict(inline_table(spark, WITHOUT_MAXIMUM["no events"], ROW)).collect()
+    censored = inline_table(spark, WITHOUT_MAXIMUM["no events"], ROW)
+    rows = survival.fit_and_predict(censored).collect()
     assert len(rows) == 50
     assert {row[3:] for row in rows} == {(None,) * 7}
 
@@ -161,7 +169,11 @@ def test_without_a_maximum_every_valid_row_stays_with_null_predictions(spark):
 def test_each_cohort_gets_the_maximum_of_its_own_rows(spark, medium_tables, max_rows_per_task):
     rows = valid_lifetimes(medium_tables)
     fits = fit_weibull_per_group(
-        subjects(spark, medium_tables), "cohort_id", 2, min_events=20, max_rows_per_task=max_rows_per_task
+        subjects(spark, medium_tables),
+        "cohort_id",
+        covariates=2,
+        min_events=20,
+        max_rows_per_task=max_rows_per_task,
     ).collect()
     assert_same_rows(fits, survival.weibull_per_cohort(spark, medium_tables).collect())
     assert {fit.cohort_id for fit in fits} == {row[1] for row in rows} - {None}
@@ -179,7 +191,10 @@ def test_held_out_likelihoods_agree_with_mllib(spark, small_tables):
     rows = valid_lifetimes(small_tables)
     test = [row for row in rows if in_sample(row[0], 0.2)]
     train = [row for row in rows if not in_sample(row[0], 0.2)]
-    inputs = {"full": [row[2:] for row in train], "intercept_only": [(*row[2:4], [0, 0]) for row in train]}
+    inputs = {
+        "full": [row[2:] for row in train],
+        "intercept_only": [(*row[2:4], [0, 0]) for row in train],
+    }
     expected = []
     for name, fitted_rows in inputs.items():
         model = mllib_fit(inline_table(spark, fitted_rows, ROW))
@@ -230,7 +245,8 @@ def test_concordance_is_exact_when_cuts_run_through_ties(spark, distinct, cells_
     draw = np.random.default_rng(distinct)
     time, score = draw.integers(distinct, size=(2, 900)) * (draw.random((2, 900)) < 0.66)
     observed = draw.integers(2, size=900)
-    table = inline_table(spark, zip(time, observed, score), "label double, censor double, score double")
+    schema = "label double, censor double, score double"
+    table = inline_table(spark, zip(time, observed, score), schema)
     comparable = (time[:, None] < time) & (observed[:, None] == 1)
     order = np.sign(score[:, None] - score)[comparable]
     counted = concordance(table, F.col("score"), cells_per_task=cells_per_task).first()
@@ -259,7 +275,8 @@ def test_reports_may_be_applied_in_any_batches_and_twice(spark, awkward_tables):
     reports = read_table(spark, awkward_tables, "lifetime_updates")
     stepwise = enrolled = as_merged(subjects(spark, awkward_tables))
     for part in (2, 0, 1, 0):
-        stepwise = survival.apply_reports(stepwise, reports.where(F.pmod("update_id", F.lit(3)) == part))
+        batch = reports.where(F.pmod("update_id", F.lit(3)) == part)
+        stepwise = survival.apply_reports(stepwise, batch)
     assert_same_rows(stepwise.collect(), survival.apply_reports(enrolled, reports).collect())
 
 

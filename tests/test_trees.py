@@ -56,7 +56,8 @@ def test_exported_nodes_describe_the_images_sent_down_them(spark, request, table
         counts = Counter(labels[here].tolist())
         assert (node.images, node.train_rows) == (here.sum(), len(labels))
         assert node.correct == counts[node.predicted_label] == max(counts.values())
-        assert node.impurity == pytest.approx(1 - sum((n / node.images) ** 2 for n in counts.values()))
+        shares = np.array(list(counts.values())) / node.images
+        assert node.impurity == pytest.approx(1 - shares @ shares)
         if node.pixel is not None:
             left = pixels[:, node.pixel] <= node.threshold
             reaching |= {node.node_path + "L": here & left, node.node_path + "R": here & ~left}
@@ -111,24 +112,27 @@ def test_forest_probabilities_sum_to_one_and_pick_the_right_digit(spark, medium_
     np.testing.assert_allclose(by_image.sum(), 1)
     predicted = rows[rows.is_predicted].set_index("image_id", verify_integrity=True).sort_index()
     np.testing.assert_allclose(predicted.probability, by_image.max())
-    hits = [predicted.class_label[at] == label for at, label in zip(ids, labels) if label is not None]
+    truth = {at: label for at, label in zip(ids, labels) if label is not None}
+    hits = [predicted.class_label[at] == label for at, label in truth.items()]
     assert np.mean(hits) >= 0.9
 
 
 def test_importance_lies_in_the_middle_and_not_on_constant_pixels(spark, small_tables):
-    grid = tree_training.forest_pixel_importance(spark, small_tables).toPandas().sort_values("pixel")
+    grid = tree_training.forest_pixel_importance(spark, small_tables).orderBy("pixel").toPandas()
     _, pixels = brute_force.labelled_images(small_tables, "digit_train")
     assert (28 * grid.grid_row + grid.grid_col).tolist() == list(range(784))
     assert grid.importance.sum() == pytest.approx(1)
     assert grid.importance.between(0, 0.1).all()
     assert not grid.importance[np.ptp(pixels, axis=0) == 0].any()
-    assert grid.importance[grid.grid_row.between(4, 23) & grid.grid_col.between(4, 23)].sum() >= 0.85
+    middle = grid.grid_row.between(4, 23) & grid.grid_col.between(4, 23)
+    assert grid.importance[middle].sum() >= 0.85
 
 
 def test_cross_validation_uses_every_image_once_and_picks_the_best_depth(spark, medium_tables):
     rows = tree_training.tree_depth_cross_validation(spark, medium_tables).toPandas()
     ids, labels, _ = brute_force.complete_images(medium_tables, "digit_train")
-    folds = Counter(brute_force.key_hash(at) % 3 for at, label in zip(ids, labels) if label is not None)
+    labelled = [at for at, label in zip(ids, labels) if label is not None]
+    folds = Counter(brute_force.key_hash(at) % 3 for at in labelled)
     assert rows.test_rows.tolist() == [folds[fold] for fold in rows.fold]
     assert (rows.train_rows + rows.test_rows == folds.total()).all()
     means = (100 * rows.correct / rows.test_rows).groupby(rows.max_depth).mean()
@@ -149,7 +153,8 @@ def test_accuracy_grows_with_the_sample(spark, medium_tables):
     ids, labels, _ = brute_force.complete_images(medium_tables, "digit_train")
     labelled = [at for at, label in zip(ids, labels) if label is not None]
     for row in curve:
-        assert row.train_rows == sum(brute_force.in_sample(at, row.sample_pct / 100) for at in labelled)
+        fraction = row.sample_pct / 100
+        assert row.train_rows == sum(brute_force.in_sample(at, fraction) for at in labelled)
         assert row.train_rows < 300 or row.accuracy >= 55
     assert curve[-1].accuracy > curve[0].accuracy
 
@@ -159,7 +164,8 @@ def test_a_saved_forest_scores_as_before_and_is_not_trained_again(
 ):
     with stop_after_publishing("model"):
         tree_training.train_save_score_csv(spark, small_tables, out_dir=tmp_path)
-    trained = train_classifier(labelled_images(spark, small_tables, "digit_train"), tree_training.FOREST)
+    train = labelled_images(spark, small_tables, "digit_train")
+    trained = train_classifier(train, tree_training.FOREST)
     monkeypatch.delattr(TreeLearner, "fit")
     scored = tree_training.train_save_score_csv(spark, small_tables, out_dir=tmp_path).collect()
 
