@@ -140,7 +140,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
         form = {"type": lambda text: dataclasses.replace(default, **json.loads(text))}
         form["metavar"] = "JSON"
     elif isinstance(default, tuple | range):
-        form = {"type": type(default[0]), "nargs": "+"}
+        nested = isinstance(default[0], tuple)
+        form = {"type": json.loads if nested else type(default[0]), "nargs": "+"}
     else:
         form = {"type": str if default is None else type(default)}
     flag = "--" + name.replace("_", "-")

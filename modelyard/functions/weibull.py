@@ -41,6 +41,10 @@ class WeibullModel:
             raise ValueError(f"a quantile probability must lie between 0 and 1, got {probability}")
         return self.characteristic_life(features) * (-math.log1p(-probability)) ** self.scale
 
+    def cumulative_hazard(self, features: Column, time: Column) -> Column:
+        """``-ln S(time)``. Summed over subjects, it is the number of events the model expects."""
+        return F.exp(self._log_cumulative_hazard(features, time))
+
     def log_likelihood(self, features: Column, time: Column, observed: Column) -> Column:
         """The log density of an observed event, or the log survival of a censored subject."""
         log_hazard = self._log_cumulative_hazard(features, time)
@@ -51,11 +55,11 @@ class WeibullModel:
         """The probability that a subject alive at ``age`` has its event within ``horizon``."""
         # The added hazard is taken as a share of the final one; subtracting would cancel digits.
         share = -F.expm1(-F.log1p(horizon / age) / self.scale)
-        return -F.expm1(-F.exp(self._log_cumulative_hazard(features, age + horizon)) * share)
+        return -F.expm1(-self.cumulative_hazard(features, age + horizon) * share)
 
     def median_remaining(self, features: Column, age: Column) -> Column:
         """The further time that half of the subjects alive at ``age`` will survive."""
-        hazard = F.exp(self._log_cumulative_hazard(features, age))
+        hazard = self.cumulative_hazard(features, age)
         early = self.characteristic_life(features) * (hazard + math.log(2)) ** self.scale - age
         late = age * F.expm1(self.scale * F.log1p(F.try_divide(F.lit(math.log(2)), hazard)))
         return F.when(hazard > 1, late).otherwise(early)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.errors import check_model
 from modelyard.functions.numeric import is_finite
 from modelyard.operators.execution import collect_bounded
+from modelyard.sources.storage import checkpoint
 from modelyard.sources.tables import inline_table
 
 MAX_CENTERS = 10_000
@@ -119,6 +120,7 @@ def silhouettes(assigned: DataFrame) -> DataFrame:
     No pairs are formed: the mean squared distance from a point to a cluster's members is its
     squared distance to their mean plus their variance.
     """
+    assigned = checkpoint(assigned.select("center_no", "x", "y"))
     summaries = assigned.groupBy("center_no").agg(
         F.count("*").alias("size"),
         F.avg("x").alias("x"),

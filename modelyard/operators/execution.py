@@ -53,14 +53,14 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     return rows
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough for every executor to get a copy."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str,
-    *,
-    salt_by: str,
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, *, salt_by: str
 ) -> DataFrame:
     """Join many rows, possibly under one hot key, to a table with one row per key.
 
@@ -68,8 +68,7 @@ def join_lookup(
     Otherwise each key's rows are spread over several tasks by a hash of the column ``salt_by``,
     and adaptive execution splits further whatever is still large.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(JOIN_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modelyard.operators.centers import MAX_CENTERS, Centers
+from modelyard.operators.centers import MAX_CENTERS, Centers, assign
 from modelyard.operators.execution import collect_bounded
-from modelyard.operators.lloyd import Clusters
 from modelyard.sources.tables import small_table
 
 DEFAULT_DECAY = 0.5
@@ -42,14 +42,28 @@ class FadingCenters:
         rows = zip(self.centers.numbers, self.points, *self.centers.places.T, self.weights)
         return small_table(rows, STATE_SCHEMA)
 
-    def absorb(self, arrivals: Clusters, decay: float = DEFAULT_DECAY) -> FadingCenters:
-        """Fade the weights, then move each centre to the weighted mean of it and its arrivals."""
-        faded = self.weights * decay
-        weights = faded + arrivals.sizes
+    def absorb(self, sizes: np.ndarray, sums: np.ndarray, decay: float) -> FadingCenters:
+        """Take in the count and coordinate sums of the points that arrived nearest to each centre.
+
+        The weights fade, and each centre moves to the weighted mean of itself and its arrivals.
+        Nothing fades in a step without any point.
+        """
+        faded = self.weights * (decay if sizes.any() else 1.0)
         places = np.divide(
-            faded[:, None] * self.centers.places + arrivals.sums,
-            weights[:, None],
+            faded[:, None] * self.centers.places + sums,
+            (faded + sizes)[:, None],
             out=self.centers.places.copy(),
-            where=arrivals.sizes[:, None] > 0,
+            where=sizes[:, None] > 0,
         )
-        return FadingCenters(Centers(self.centers.numbers, places), weights, arrivals.sizes)
+        return FadingCenters(Centers(self.centers.numbers, places), faded + sizes, sizes)
+
+    def absorb_points(self, points: DataFrame, decay: float) -> FadingCenters:
+        """One step over a table of points with a position."""
+        numbers = self.centers.numbers
+        sizes, sums = np.zeros(len(numbers), dtype=np.int64), np.zeros((len(numbers), 2))
+        by_center = assign(points, self.centers).groupBy("center_no")
+        totals = by_center.agg(F.count("*"), F.sum("x"), F.sum("y")).toArrow()
+        center_no, size, *axes = (column.to_numpy() for column in totals.columns)
+        at = np.searchsorted(numbers, center_no)
+        sizes[at], sums[at] = size, np.column_stack(axes)
+        return self.absorb(sizes, sums, decay)

@@ -24,6 +24,7 @@ Result = TypeVar("Result")
 Fit = Generator[Measure, Sums, Result]
 
 MAX_ROWS_PER_TASK = 500_000
+MAX_GROUPS_PER_TASK = 32
 LARGE_GROUPS_AT_ONCE = 20_000
 
 
@@ -91,7 +92,11 @@ def fit_each_group(
 
     def fit_in_passes(keys: list[int]) -> DataFrame:
         wanted = inline_table(spark, zip(keys), f"{key} long")
-        with cached_blocks(rows.join(F.broadcast(wanted), key), "values", key) as blocks:
+        own = rows.join(F.broadcast(wanted), key)
+        if len(keys) > MAX_GROUPS_PER_TASK:
+            # Otherwise every task would hold a sliver of every group.
+            own = own.withColumn("origin", F.spark_partition_id()).repartitionByRange(key, "origin")
+        with cached_blocks(own, "values", key) as blocks:
             fitted = run_fits(blocks, [new_fit() for _ in keys], keys)
         keyed = [(group, *row) for group, result in zip(keys, fitted) for row in result]
         return checkpoint(inline_table(spark, keyed, schema))

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, NumericType
 
 from modelyard.errors import SchemaError
 from modelyard.functions.numeric import all_finite, is_finite
+from modelyard.operators.execution import fits_broadcast
 from modelyard.operators.features import as_array
 from modelyard.operators.running import OrderedGroups
 from modelyard.sources.tables import require_columns
@@ -61,15 +62,15 @@ def merge_reports(merged: DataFrame, reports: DataFrame) -> DataFrame:
     A merged row remembers which report it came from, so reports may be applied in any batches, in
     any order or twice. ``enrolled`` tells whether the subject was there before its first report.
     """
-    values = ["cohort_id", "label", "censor", "features"]
-    # Nulls sort first: a report without a time is the oldest, and any report beats no report.
-    newest = F.max(F.struct("reported_at", "update_id", *values))
-    return (
-        merged.unionByName(reports.withColumn("enrolled", F.lit(False)))
-        .groupBy("subject_id")
-        .agg(newest.alias("newest"), F.bool_or("enrolled").alias("enrolled"))
-        .select("subject_id", "newest.*", "enrolled")
+    versions = reports.withColumn("enrolled", F.lit(False))
+    reported = reports.select("subject_id").distinct()
+    if not fits_broadcast(reported):
+        return _newest_versions(merged.unionByName(versions))
+    # With few subjects reported on, all the others are copied without being shuffled.
+    touched, untouched = (
+        merged.join(F.broadcast(reported), "subject_id", how) for how in ("left_semi", "left_anti")
     )
+    return _newest_versions(touched.unionByName(versions)).unionByName(untouched)
 
 
 def kaplan_meier(subjects: DataFrame, key: str) -> DataFrame:
@@ -91,6 +92,16 @@ def kaplan_meier(subjects: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    # Nulls sort first: a report without a time is the oldest, and any report beats no report.
+    newest = F.max(F.struct("reported_at", "update_id", "cohort_id", "label", "censor", "features"))
+    return (
+        versions.groupBy("subject_id")
+        .agg(newest.alias("newest"), F.bool_or("enrolled").alias("enrolled"))
+        .select("subject_id", "newest.*", "enrolled")
+    )
+
+
 def _with_declared_types(rows: DataFrame) -> DataFrame:
     declared = {"label": "double", "censor": "double", "features": "array<double>"}
     require_columns(rows, declared)

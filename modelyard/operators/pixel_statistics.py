@@ -87,9 +87,9 @@ def best_splits(images: DataFrame) -> DataFrame:
             right_images,
         )
     )
-    least = candidates.groupBy("pixel").agg(F.min("impurity").alias("least"))
+    one_per_pixel = candidates.groupBy("pixel").agg(F.min("impurity").alias("least"))
     return (
-        candidates.join(F.broadcast(least), "pixel")
+        candidates.join(F.broadcast(one_per_pixel), "pixel")
         .where(F.col("impurity") <= F.col("least") + IMPURITY_TOLERANCE)
         .groupBy("pixel")
         .agg(F.min(F.struct(*candidates.columns[1:])).alias("best"))

@@ -1,6 +1,7 @@
 """Batch jobs: each reads a folder of tables, combines operators and returns one DataFrame.
 
-A job that also delivers tables takes ``out_dir``. Without it, they go to a new folder under
-``spark.checkpoint.dir``. A module named ``*_sql`` states in DuckDB SQL what the jobs beside it
-return; the tests hold the jobs to those statements.
+A job that applies a stored model finds it in ``model_dir``, by default beside the data. A job that
+delivers tables puts them in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``.
+A module named ``*_sql`` states in DuckDB SQL what the jobs beside it return; the tests hold the
+jobs to those statements.
 """

@@ -27,9 +27,11 @@ _RULE = (
 )
 
 
-def forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_scoring(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Score the test images, labelled or not, with every stored tree and forest in one pass."""
-    forests = load_forests(spark, data_dir)
+    forests = load_forests(spark, model_dir or data_dir)
     if not forests:
         return inline_table(spark, [], _FOREST_SCORE)
     predictions = {model_id: forest.prediction() for model_id, forest in forests.items()}
@@ -39,15 +41,18 @@ def forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_scoring(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Score the test images, labelled or not, with the newest stored network."""
-    scored = load_network(spark, data_dir).score(complete_images(spark, data_dir, "digit_test"))
+    network = load_network(spark, model_dir or data_dir)
+    scored = network.score(complete_images(spark, data_dir, "digit_test"))
     return scored.select("image_id", "predicted_label", "confidence")
 
 
-def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_rules(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Spell out every stored node as a rule, with the test images that it covers and gets right."""
-    forests = load_forests(spark, data_dir)
+    forests = load_forests(spark, model_dir or data_dir)
     if not forests:
         return inline_table(spark, [], _RULE)
     described = (
@@ -70,15 +75,20 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_size_curve(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Show how the newest forest's accuracy grows with its trees, to decide how many to keep."""
     test = complete_images(spark, data_dir, "digit_test")
-    return accuracy_by_size(load_forest(spark, data_dir), test)
+    return accuracy_by_size(load_forest(spark, model_dir or data_dir), test)
 
 
-def writer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def writer_accuracy(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Find whose handwriting the newest forest reads badly, beside its overall accuracy."""
-    scored = load_forest(spark, data_dir).evaluate(labelled_images(spark, data_dir, "digit_test"))
+    forest = load_forest(spark, model_dir or data_dir)
+    scored = forest.evaluate(labelled_images(spark, data_dir, "digit_test"))
     writers = checkpoint(accuracy(scored, ["writer_id"]))
     overall = writers.agg(percent(F.sum("correct"), F.sum("test_rows")))
     return writers.select(

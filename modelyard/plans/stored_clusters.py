@@ -24,54 +24,63 @@ from modelyard.operators.lloyd import Clusters, assign_once, until_still
 from modelyard.operators.selection import top_per_group
 from modelyard.plans.inputs import points
 from modelyard.sources.models import load_centers, load_clusterings, newest_model_id, save_centers
-from modelyard.sources.storage import NumberedTables, output_folder
+from modelyard.sources.storage import NumberedTables, checkpoint, output_folder
 from modelyard.sources.tables import inline_table, read_table
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_assign(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every reading its nearest centre and the distance to it; null without a position."""
     readings = read_table(spark, data_dir, "point_readings").dropDuplicates(["point_id"])
-    assigned = assign(readings, load_centers(spark, data_dir))
+    assigned = assign(readings, load_centers(spark, model_dir or data_dir))
     return assigned.select("point_id", "center_no", "distance")
 
 
-def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_cost(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure every stored clustering's sum of squared distances, centre by centre."""
-    return cluster_costs(points(spark, data_dir), load_clusterings(spark, data_dir))
+    return cluster_costs(points(spark, data_dir), load_clusterings(spark, model_dir or data_dir))
 
 
-def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_silhouette(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Judge how well the clustering separates the readings, by each cluster's mean silhouette."""
-    return silhouettes(_assigned(spark, data_dir))
+    return silhouettes(_assigned(spark, data_dir, model_dir))
 
 
-def kmeans_outliers(spark: SparkSession, data_dir: str, *, rows: int = 100) -> DataFrame:
+def kmeans_outliers(
+    spark: SparkSession, data_dir: str, *, rows: int = 100, model_dir: str | None = None
+) -> DataFrame:
     """List the readings that lie farthest from their centre, per cluster."""
-    farthest = top_per_group(
-        _assigned(spark, data_dir), ["center_no"], [F.desc("distance"), "point_id"], rows
-    )
+    assigned = _assigned(spark, data_dir, model_dir)
+    farthest = top_per_group(assigned, ["center_no"], [F.desc("distance"), "point_id"], rows)
     return farthest.select("center_no", "place", "point_id", "source_id", "distance")
 
 
 def cluster_radius_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 99)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    percents: Sequence[int] = (50, 90, 99),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Estimate the radii that hold given shares of each cluster, as limits for flagging strays."""
-    return radius_quantiles(_assigned(spark, data_dir), percents)
+    return radius_quantiles(_assigned(spark, data_dir, model_dir), percents)
 
 
-def kmeans_refine(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def kmeans_refine(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Refit the clustering from its own centres, so that cluster numbers keep their meaning.
 
     Delivers the new centres as a stored ``model`` with the next ``model_id``.
     """
-    start = load_centers(spark, data_dir)
+    start = load_centers(spark, model_dir or data_dir)
     with cached_blocks(points(spark, data_dir), F.array("x", "y")) as blocks:
         if blocks.rows:
             refined = run_fit(blocks, until_still(start.places))
         else:
             refined = Clusters.empty(start.places)
-    next_id = newest_model_id(read_table(spark, data_dir, "model_centers")) + 1
+    next_id = newest_model_id(read_table(spark, model_dir or data_dir, "model_centers")) + 1
     model_folder = output_folder(spark, out_dir) / "model"
     save_centers(Centers(start.numbers, refined.centers), model_folder, next_id)
     moved = np.linalg.norm(refined.centers - start.places, axis=1)
@@ -83,10 +92,14 @@ def kmeans_refine(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
 
 def kmeans_per_source(
-    spark: SparkSession, data_dir: str, *, max_rows_per_task: int = MAX_ROWS_PER_TASK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Refit the clustering for every feed alone, however small or large the feed is."""
-    start = load_centers(spark, data_dir)
+    start = load_centers(spark, model_dir or data_dir)
     numbers, places = start.numbers, start.places
 
     def refit() -> Fit[Sequence[tuple]]:
@@ -94,7 +107,7 @@ def kmeans_per_source(
         return list(zip(numbers, *refined.centers.T, refined.sizes, refined.costs))
 
     return fit_each_group(
-        points(spark, data_dir),
+        checkpoint(points(spark, data_dir).select("source_id", "x", "y")),
         "source_id",
         F.array("x", "y"),
         refit,
@@ -104,7 +117,12 @@ def kmeans_per_source(
 
 
 def kmeans_daily_update(
-    spark: SparkSession, data_dir: str, *, decay: float = DEFAULT_DECAY, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    decay: float = DEFAULT_DECAY,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Let the centres follow drifting readings UTC day by UTC day, with older days fading.
 
@@ -114,13 +132,16 @@ def kmeans_daily_update(
     saved = NumberedTables(output_folder(spark, out_dir) / "days", "day_no")
     dated = points(spark, data_dir).withColumn("day_no", F.unix_date(utc_day("seen_at")))
     if (last := saved.last()) is None:
-        state, pending = FadingCenters.start(load_centers(spark, data_dir)), F.isnotnull("day_no")
+        state = FadingCenters.start(load_centers(spark, model_dir or data_dir))
+        pending = F.isnotnull("day_no")
     else:
-        state, pending = FadingCenters.from_table(saved.read(last)), F.col("day_no") > last
+        state = FadingCenters.from_table(saved.read(last))
+        pending = F.col("day_no") > last
 
     with cached_blocks(dated.where(pending), F.array("x", "y"), "day_no") as blocks:
         for day_no in blocks.groups():
-            state = state.absorb(run_fit(blocks, assign_once(state.centers.places), day_no), decay)
+            arrivals = run_fit(blocks, assign_once(state.centers.places), day_no)
+            state = state.absorb(arrivals.sizes, arrivals.sums, decay)
             saved.publish(day_no, state.to_table())
 
     if saved.last() is None:
@@ -129,5 +150,5 @@ def kmeans_daily_update(
     return days.select(F.date_from_unix_date("day_no").alias("seen_day"), "*").drop("day_no")
 
 
-def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign(points(spark, data_dir), load_centers(spark, data_dir))
+def _assigned(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    return assign(points(spark, data_dir), load_centers(spark, model_dir or data_dir))

@@ -166,6 +166,42 @@ def weibull_holdout_check(
     return inline_table(spark, results, schema)
 
 
+def weibull_profile_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profiles: Sequence[Sequence[float]] = ((0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (1.0, 1.0)),
+    probabilities: Sequence[float] = DEFAULT_PROBABILITIES,
+) -> DataFrame:
+    """Fit the model to all lifetimes and tell what a subject with given features can expect."""
+    fit = fit_weibull(subjects(spark, data_dir))
+    asked = inline_table(spark, enumerate(profiles), "profile_no int, features array<double>")
+    answers = _feature_columns() | _predictions(fitted_model(fit), probabilities)
+    return asked.withColumns(answers).drop("features")
+
+
+def weibull_cohort_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cohorts that one model for all does not suit: observed against expected events.
+
+    ``z_score`` is about standard normal where the model holds, and positive for shorter lives.
+    """
+    valid = subjects(spark, data_dir)
+    hazard = F.lit(None).cast("double")
+    if model := fitted_model(fit_weibull(valid)):
+        hazard = model.cumulative_hazard(F.col("features"), F.col("label"))
+    events, expected = F.col("events"), F.col("expected_events")
+    return (
+        valid.groupBy("cohort_id")
+        .agg(
+            F.count("*").alias("subjects"),
+            F.count_if(is_observed()).alias("events"),
+            F.sum(hazard).alias("expected_events"),
+        )
+        .withColumn("event_ratio", F.try_divide(events, expected))
+        .withColumn("z_score", F.try_divide(events - expected, F.sqrt(expected)))
+    )
+
+
 def weibull_quantiles(
     spark: SparkSession,
     data_dir: str,

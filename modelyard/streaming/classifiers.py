@@ -30,14 +30,19 @@ from modelyard.streaming.stateful import first_deliveries, replacements
 
 
 def stream_digit_scoring(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Score raw CSV lines with the newest stored forest as they arrive, each exactly once.
 
     Appends to ``predictions`` and, for lines that are no images, to ``quarantine``.
     """
     out = output_folder(spark, out_dir)
-    forest = load_forest(spark, data_dir)
+    forest = load_forest(spark, model_dir or data_dir)
     is_image = F.col("status") == "ok"
 
     def score_batch(lines: DataFrame, number: int) -> None:

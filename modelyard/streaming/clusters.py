@@ -7,13 +7,10 @@ the same ``out_dir``, it goes on where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.blocks import cached_blocks
 from modelyard.operators.centers import assign, has_position
 from modelyard.operators.execution import cached, spread
 from modelyard.operators.fading import DEFAULT_DECAY, STATE_SCHEMA, FadingCenters
-from modelyard.operators.fitting import run_fit
 from modelyard.operators.lines import parse_vectors
-from modelyard.operators.lloyd import Clusters, assign_once
 from modelyard.sources.models import load_centers
 from modelyard.sources.storage import output_folder
 from modelyard.streaming.runtime import (
@@ -34,14 +31,19 @@ DRIFT_SLIDE = "6 hours"
 
 
 def stream_point_assignment(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Assign arriving point lines to the newest stored clusters, with size and cost per feed.
 
     Appends to ``assignments`` and ``quarantine``, and keeps ``totals`` current.
     """
     out = output_folder(spark, out_dir)
-    centers = load_centers(spark, data_dir)
+    centers = load_centers(spark, model_dir or data_dir)
     totals = batch_tables(out, "totals")
     is_point = F.col("status") == "ok"
     position = [F.get("features", axis).alias(name) for axis, name in enumerate("xy")]
@@ -70,14 +72,19 @@ def stream_point_assignment(
 
 
 def stream_cluster_drift(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Watch in sliding windows how far readings move from the stored centres, in ``drift``.
 
     A reading counts however late it comes, and once however often, so there is no watermark.
     """
     out = output_folder(spark, out_dir)
-    centers = load_centers(spark, data_dir)
+    centers = load_centers(spark, model_dir or data_dir)
     readings = read_stream(spark, data_dir, "point_readings", pace).dropna(subset="seen_at")
     center_x, center_y = centers.place_of(F.col("center_no"))
     figures = (
@@ -109,6 +116,7 @@ def stream_kmeans_update(
     *,
     decay: float = DEFAULT_DECAY,
     pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Move the stored centres towards each batch of new readings, with older batches fading.
@@ -117,18 +125,12 @@ def stream_kmeans_update(
     counts once, and a batch without new readings leaves centres and weights as they are.
     """
     out = output_folder(spark, out_dir)
-    first = FadingCenters.start(load_centers(spark, data_dir))
+    first = FadingCenters.start(load_centers(spark, model_dir or data_dir))
     history = batch_tables(out, "centers")
 
     def absorb_batch(points: DataFrame, number: int) -> None:
         state = FadingCenters.from_table(history.read(number - 1)) if number > 0 else first
-        places = state.centers.places
-        with cached_blocks(points, F.array("x", "y")) as blocks:
-            if blocks.rows:
-                state = state.absorb(run_fit(blocks, assign_once(places)), decay)
-            else:
-                state = state.absorb(Clusters.empty(places), decay=1.0)
-        history.publish(number, state.to_table())
+        history.publish(number, state.absorb_points(points, decay).to_table())
 
     readings = read_stream(spark, data_dir, "point_readings", pace).select("point_id", "x", "y")
     await_all(start(_new_points(readings), absorb_batch, out / "checkpoints" / "centers", pace))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import TooLargeError
 from modelyard.operators import blocks as blocks_module
-from modelyard.operators import fitting
+from modelyard.operators import execution, fitting
 from modelyard.operators.blocks import cached_blocks
 from modelyard.operators.execution import cached, collect_bounded, join_lookup, spread
 from modelyard.operators.fitting import fit_each_group, run_fits
@@ -19,12 +19,13 @@ from tests.comparing import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how):
+def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how, monkeypatch):
     key = F.when(F.col("id") < 100, 0).when(F.col("id") < 290, F.col("id") % 7)
     rows = spark.range(300).withColumn("key", key)
     lookup = inline_table(spark, [(0, "hot"), (1, "a"), (9, "unused")], "key long, name string")
     broadcast = join_lookup(rows, lookup, "key", how, salt_by="id")
-    salted = join_lookup(rows, lookup, "key", how, salt_by="id", max_bytes=10)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 10)
+    salted = join_lookup(rows, lookup, "key", how, salt_by="id")
     assert "BroadcastHashJoin" in physical_plan(broadcast)
     assert "Broadcast" not in physical_plan(salted)
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
@@ -125,3 +126,18 @@ def test_large_groups_never_meet_in_one_task(spark, monkeypatch):
         table, "key", F.array("id"), count_rows_and_pieces, "n int, parts int", max_rows_per_task=90
     )
     assert_same_rows(fitted.collect(), [(0, 300, 18), (1, 300, 18), (2, 300, 18), (7, 90, 1)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_many_large_groups_are_gathered_into_few_large_blocks(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_GROUPS_PER_TASK", 2)
+
+    def count_rows_and_pieces():
+        return [(yield lambda matrix: (len(matrix), 1))]
+
+    table = spark.range(0, 900, numPartitions=30).withColumn("key", F.col("id") % 3)
+    fitted = fit_each_group(
+        table, "key", F.array("id"), count_rows_and_pieces, "n int, parts int", max_rows_per_task=90
+    ).collect()
+    assert_same_rows([row[:2] for row in fitted], [(0, 300), (1, 300), (2, 300)])
+    assert all(1 < row.parts <= 5 for row in fitted)

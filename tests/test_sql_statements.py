@@ -2,6 +2,7 @@
 
 import pytest
 
+from modelyard.operators import execution
 from modelyard.plans import (
     digit_preparation,
     digit_preparation_sql,
@@ -74,3 +75,24 @@ STATEMENTS = {
 def test_job_matches_its_statement(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     assert_same_table(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "job",
+    [
+        digit_preparation.digit_csv_schema,
+        digit_preparation.label_encode,
+        digit_preparation.pixel_best_splits,
+        evaluation.class_roc_auc,
+        survival.lifetimes_upsert,
+        classifiers.stream_daily_accuracy,
+        classifiers.stream_confusion_counts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_statement_on_the_paths_for_large_data(
+    spark, awkward_tables, job, monkeypatch
+):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", -1)
+    assert_same_table(job(spark, awkward_tables), run_sql(STATEMENTS[job], awkward_tables))

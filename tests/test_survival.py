@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from tests.brute_force import (
 )
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.stopping import stop_before_publishing
-from tests.tables import read_rows
+from tests.tables import read_rows, write_tables
 
 ROW = "label double, censor double, features array<double>"
 
@@ -204,6 +204,28 @@ def test_held_out_likelihoods_agree_with_mllib(spark, small_tables):
     assert_same_rows(survival.weibull_holdout_check(spark, small_tables).collect(), expected, 1e-6)
 
 
+def test_profiles_get_mllibs_predictions_or_none_if_malformed(spark, small_tables):
+    model = mllib_fit(subjects(spark, small_tables))
+    features = Vectors.dense(2.0, -0.5)
+    predicted = survival.weibull_profile_quantiles(spark, small_tables, profiles=[(2, -0.5), (1,)])
+    expected = [
+        (0, 2.0, -0.5, model.predict(features), *model.predictQuantiles(features)),
+        (1, 1.0, None, None, None, None),
+    ]
+    assert_same_rows(predicted.collect(), expected, tolerance=1e-6)
+
+
+def test_residuals_balance_overall_and_single_out_a_frail_cohort(spark, tmp_path):
+    rows = [(at, [1, 2, None][at % 3], *row) for at, row in enumerate(simulated(3_000))]
+    frail = [(-at, 3, time / 2, *rest) for at, (time, *rest) in enumerate(simulated(100, 1), 1)]
+    data_dir = write_tables(tmp_path, lifetimes=[*rows, *frail, (9_999, 4, None, 1.0, None)])
+    cohorts = survival.weibull_cohort_residuals(spark, data_dir).toPandas()
+    assert sorted(cohorts.subjects) == [100, 1_000, 1_000, 1_000]
+    assert cohorts.expected_events.sum() == pytest.approx(cohorts.events.sum())
+    assert cohorts.cohort_id[cohorts.z_score.abs() > 4].tolist() == [3]
+    assert cohorts.event_ratio.max() == pytest.approx(2 ** (1 / 0.6), rel=0.25)
+
+
 def test_features_may_be_a_vector_of_any_length(spark):
     rows = [(time, flag, [*x, x[0] * x[1]]) for time, flag, x in simulated(2_000)]
     predicted = survival.fit_and_predict(

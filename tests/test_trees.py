@@ -7,6 +7,8 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from modelyard.errors import TooLargeError
+from modelyard.operators import tree_learner
 from modelyard.operators.classifier import Classifier, train_classifier
 from modelyard.operators.exact_tree import grow_exact_tree
 from modelyard.operators.features import as_vector
@@ -103,6 +105,18 @@ def test_a_single_image_is_enough_to_train_on(spark, trees):
     assert (scored.predicted_label, scored.probability) == ("7", [1.0])
 
 
+def test_leaves_grow_with_a_huge_table_so_that_the_model_does_not(spark, small_tables, monkeypatch):
+    assert TreeLearner(trees=30).smallest_leaf(rows=800_000, classes=12) == 1
+    monkeypatch.setattr(tree_learner, "MAX_FREELY_SPLIT_ROWS", 100)
+    monkeypatch.setattr(tree_learner, "MAX_CLASS_COUNTS", 300)
+    images = labelled_images(spark, small_tables, "digit_train")
+    tree = train_classifier(images, TreeLearner()).model
+    assert 100 < tree.class_counts.size <= 300
+    assert tree.class_counts[0].sum() == images.count()
+    with pytest.raises(TooLargeError):
+        train_classifier(images, TreeLearner(min_rows_per_leaf=1))
+
+
 def test_forest_probabilities_sum_to_one_and_pick_the_right_digit(spark, medium_tables):
     rows = tree_training.forest_class_probabilities(spark, medium_tables).toPandas()
     ids, labels, _ = brute_force.complete_images(medium_tables, "digit_test")
