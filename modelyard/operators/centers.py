@@ -1,4 +1,4 @@
-"""Applying and judging a clustering of points in the plane, entirely inside the JVM."""
+"""Applying and assessing a clustering of points in the plane, entirely inside the JVM."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from modelyard.operators.labels import class_labels
 from modelyard.operators.matrices import Derived, replace_features, to_lists
-from modelyard.operators.scores import judge, label_text
+from modelyard.operators.scores import label_text, mark_correct
 
 # Probabilities this close count as equal, so that summation order cannot decide a tie.
 TIE_TOLERANCE = 1e-9
@@ -71,7 +71,7 @@ class Classifier:
 
     def evaluate(self, images: DataFrame) -> DataFrame:
         """Score labelled images into a scored table. Rows with unknown labels stay, as wrong."""
-        return judge(self.score(images), self.label_array())
+        return mark_correct(self.score(images), self.label_array())
 
     def label_array(self) -> Column:
         """The labels as an array literal, by class index."""

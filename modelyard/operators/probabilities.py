@@ -1,4 +1,4 @@
-"""Judging the probabilities that classifiers state, model by model."""
+"""Assessing the probabilities that classifiers state, model by model."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

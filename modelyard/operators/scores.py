@@ -15,7 +15,7 @@ def label_text() -> Column:
     return F.col("label").cast("string")
 
 
-def judge(predicted: DataFrame, known_labels: Column) -> DataFrame:
+def mark_correct(predicted: DataFrame, known_labels: Column) -> DataFrame:
     """Add ``known_label`` and ``correct``. Both are false, never null, where a label is missing."""
     return predicted.withColumns(
         {
@@ -49,7 +49,7 @@ def decode_scores(log: DataFrame, model_labels: DataFrame) -> DataFrame:
     decoded = _with_dictionary(log, model_labels).withColumn(
         "predicted_label", F.try_element_at(by_index, _predicted_index())
     )
-    return judge(decoded, F.col("dictionary.label_text")).drop("dictionary")
+    return mark_correct(decoded, F.col("dictionary.label_text")).drop("dictionary")
 
 
 def with_full_probabilities(log: DataFrame, model_labels: DataFrame) -> DataFrame:

@@ -41,8 +41,8 @@ def cluster_text_files(
     """
     out = output_folder(spark, out_dir)
     is_point = F.col("status") == "ok"
-    judged = parse_vectors(read_lines(spark, path), dimension=len(probe), strict=strict)
-    with cached(judged) as lines:
+    checked = parse_vectors(read_lines(spark, path), dimension=len(probe), strict=strict)
+    with cached(checked) as lines:
         rejected = out.deliver("quarantine", lines.where(~is_point).drop("features")).count()
         parsed = lines.where(is_point).select("line", "features")
         out.publish("preview", preview(parsed, [F.xxhash64("line")], PREVIEW_POINTS))

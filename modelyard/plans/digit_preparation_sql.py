@@ -10,7 +10,7 @@ _PIXEL_VALUES = "(generate_subscripts(pixels, 1) - 1)::INT AS pixel, unnest(pixe
 
 LINE_VERDICTS = f"""
 WITH {DIGIT_FIELDS},
-judged AS (
+checked AS (
     SELECT *, CASE WHEN line IS NULL OR trim(line, ' ') = '' THEN 'blank'
                    WHEN fields[1] = 'label' THEN 'header'
                    WHEN len(fields) <> 785 THEN 'field_count'
@@ -21,7 +21,7 @@ judged AS (
 SELECT line_id, file_name, status,
        if(status = 'ok', try_cast(fields[1] AS INT), NULL) AS label,
        if(status = 'ok', list_sum(try_cast(fields[2:] AS INT[])), NULL)::BIGINT AS ink
-FROM judged
+FROM checked
 """
 
 INFERRED_COLUMNS = f"""

@@ -1,4 +1,4 @@
-"""Judging deployed classifiers from their score log. A row delivered again counts once."""
+"""Assessing deployed classifiers from their score log. A row delivered again counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +87,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each classifier's probabilities by log loss, Brier score and top-three accuracy."""
+    """Assess each classifier's probabilities by log loss, Brier score and top-three accuracy."""
     return probability_losses(_probabilities(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Applying, judging and refitting stored clusterings on the point readings.
+"""Applying, assessing and refitting stored clusterings on the point readings.
 
 Unless a job says otherwise it uses the newest clustering, and the readings with a finite position.
 """
@@ -43,7 +43,7 @@ def kmeans_cost(spark: SparkSession, data_dir: str, *, model_dir: str | None = N
 def kmeans_silhouette(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Judge how well the clustering separates the readings, by each cluster's mean silhouette."""
+    """Assess how well the clustering separates the readings, by each cluster's mean silhouette."""
     return silhouettes(_assigned(spark, data_dir, model_dir))
 
 

@@ -6,7 +6,7 @@ _SUBJECTS = f"subjects AS ({valid('lifetimes')})"
 _LIFE = "exp(1.5 - 0.5 * features[1] + 0.25 * features[2])"
 
 ROW_FAULTS = """
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN label IS NULL OR censor IS NULL OR features IS NULL THEN 'null_field'
                    WHEN NOT isfinite(label) OR label <= 0 THEN 'bad_time'
                    WHEN censor <> 0 AND censor <> 1 THEN 'bad_flag'
@@ -14,9 +14,9 @@ WITH judged AS (
                    WHEN isfinite(features[1]) AND isfinite(features[2]) THEN 'ok'
                    ELSE 'bad_feature' END AS status
     FROM lifetimes)
-SELECT subject_id, judged.status, ok.label, ok.censor = 1 AS observed,
+SELECT subject_id, checked.status, ok.label, ok.censor = 1 AS observed,
        ok.features[1] AS feature_0, ok.features[2] AS feature_1
-FROM judged LEFT JOIN (SELECT * FROM judged WHERE status = 'ok') ok USING (subject_id)
+FROM checked LEFT JOIN (SELECT * FROM checked WHERE status = 'ok') ok USING (subject_id)
 """
 
 # Each subject's newest valid report.

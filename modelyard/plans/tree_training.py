@@ -121,10 +121,16 @@ def tree_depth_cross_validation(
         rows = [row for rows in concurrently(spark, validate, range(folds)) for row in rows]
 
     schema = "max_depth int, fold int, train_rows long, test_rows long, correct long"
+    # Summing in fold order gives depths with equal accuracies exactly equal means.
+    all_folds = (
+        Window.partitionBy("max_depth")
+        .orderBy("fold")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     best_first = Window.orderBy(F.desc("mean_accuracy"), "max_depth")
     return (
         _with_accuracy(inline_table(spark, rows, schema))
-        .withColumn("mean_accuracy", F.avg("accuracy").over(Window.partitionBy("max_depth")))
+        .withColumn("mean_accuracy", F.avg("accuracy").over(all_folds))
         .withColumn("chosen", F.isnotnull("mean_accuracy") & (F.rank().over(best_first) == 1))
     )
 

@@ -173,6 +173,13 @@ def test_accuracy_grows_with_the_sample(spark, medium_tables):
     assert curve[-1].accuracy > curve[0].accuracy
 
 
+def test_raw_lines_get_the_digit_that_their_first_field_names(spark, medium_tables):
+    lines = {row[0]: row[3] for row in read_rows(medium_tables, "digit_lines")}
+    scored = tree_training.train_save_score_csv(spark, medium_tables).collect()
+    pairs = [(lines[row.line_id].split(",")[0].strip(), row.predicted_label) for row in scored]
+    assert np.mean([named == predicted for named, predicted in pairs if len(named) == 1]) >= 0.85
+
+
 def test_a_saved_forest_scores_as_before_and_is_not_trained_again(
     spark, small_tables, tmp_path, monkeypatch
 ):
