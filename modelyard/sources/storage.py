@@ -2,8 +2,8 @@
 
 A table is written under a hidden name and then renamed, and a table that exists is never written
 again. A job that is rerun after a stop therefore keeps what it had finished and redoes the rest.
-Nothing here deletes or overwrites. Like Spark's streaming checkpoints, this needs a file system
-with atomic rename.
+Nothing here overwrites, and only ``scratch_folder`` deletes: the folder that it made itself. Like
+Spark's streaming checkpoints, this needs a file system with atomic rename.
 """
 
 from __future__ import annotations
@@ -148,6 +148,17 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> Folder:
     return shared_root(spark) / f"output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder on shared storage that is removed when the block ends."""
+    folder = shared_root(spark) / f"scratch-{uuid.uuid4().hex}"
+    folder._file_system().mkdirs(folder._hadoop_path())
+    try:
+        yield folder
+    finally:
+        folder._file_system().delete(folder._hadoop_path(), True)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once onto shared storage, where the loss of an executor cannot undo it."""
     shared_root(table.sparkSession)
