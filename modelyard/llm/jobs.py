@@ -7,6 +7,11 @@ that two runs or two versions of a corpus can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm import bpe
+from modelyard.llm.language_id import fit_language_identifier, identify_languages
+from modelyard.llm.language_model import fit_and_score
+from modelyard.llm.packing import cut_pieces, pack_pieces
+from modelyard.llm.quality_classifier import fit_quality_classifier, score_quality
 from modelyard.llm.quality_rules import MEASURES, assess_quality
 from modelyard.llm.simhash import near_duplicate_groups
 from modelyard.llm.substring_dedup import remove_repeated_passages
@@ -25,6 +30,45 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model learned from six sevenths of them."""
+    scores = fit_and_score(read_documents(spark, data_dir), ~in_fold(2, 7))
+    return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
+    """Place every document, cut only if it must be, in sequences of 4096 tokens."""
+    pieces = cut_pieces(read_documents(spark, data_dir), tokenizer)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, with digests of its ids and of the decoded text."""
+    return bpe.encode_documents(read_documents(spark, data_dir), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a network that never saw a fifth of them."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    identified = identify_languages(documents, fit_language_identifier(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a classifier that never saw a third of the ``labels``."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_quality(documents, fit_quality_classifier(documents, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))

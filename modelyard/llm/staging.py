@@ -8,6 +8,9 @@ from modelyard.sources.storage import Folder, shared_root
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows may hold megabytes, so the writer must not wait a hundred rows before it checks a page's size.
+_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+
 
 def stage(table: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write a table as Parquet and return it as read back, so that its plan runs only once.
@@ -21,7 +24,7 @@ def stage(table: DataFrame, folder: Folder | None = None) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        table.write.parquet(path, compression="zstd")
+        table.write.options(**_OPTIONS).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(table.schema).parquet(path)

@@ -49,15 +49,16 @@ def remove_repeated_passages(
     key: str = "doc_id",
     text: str = "text",
     min_words: int = MIN_WORDS,
+    report: bool = True,
     shard_tiles: int = SHARD_TILES,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Cut every word in a run of ``min_words`` or more words that also starts earlier.
 
     Earlier means under a lesser integer ``key``, or before in the same text. Runs are compared
-    word for word, on the input. The result has every row and column, with ``text`` cut, and
-    ``n_words``, ``n_removed`` and ``removed_spans`` (half-open, in words from 0) added in place
-    of any columns so named. A cut word takes the white space after it along; all else stays.
+    word for word, on the input. The result has every row and column, with ``text`` cut. A cut
+    word takes the white space after it along; all else stays. With ``report``, ``n_words``,
+    ``n_removed`` and ``removed_spans`` (half-open, in words from 0) replace any columns so named.
 
     A null text stays null and has no words. A row without a key has no place in the order: it
     neither loses words nor makes others lose any. Repeated rows are one document, and come back
@@ -78,7 +79,9 @@ def remove_repeated_passages(
     marked = documents.withColumn(row, identity).join(found, row, "left")
     marked = marked.withColumn(cut, map_texts(_cut_spans, _CUT, text, F.col(spans)))
     marked = marked.withColumn(text, F.when(F.col(text).isNotNull(), F.col(cut)["text"]))
-    return with_fields(marked, F.col(cut).dropFields("text")).drop(row, spans, cut)
+    if report:
+        marked = with_fields(marked, F.col(cut).dropFields("text"))
+    return marked.drop(row, spans, cut)
 
 
 def _content(text: str) -> Column:
