@@ -13,6 +13,14 @@ class TooLargeError(ValueError):
     """A table that must fit in one process, such as a model, exceeds its size bound."""
 
 
+class ConvergenceError(RuntimeError):
+    """A fit used up its iterations before it reached a result."""
+
+
+class StaleOutputError(RuntimeError):
+    """A job cannot resume, because its input has changed under what it had already saved."""
+
+
 def check_model(holds: bool, fault: str) -> None:
     """Reject a model with the given fault unless the condition holds."""
     if not holds:

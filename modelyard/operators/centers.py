@@ -1,4 +1,4 @@
-"""Applying and assessing a clustering of points in the plane, entirely inside the JVM."""
+"""Applying and assessing a clustering. Points in the plane never leave the JVM."""
 
 from __future__ import annotations
 
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from modelyard.errors import check_model
 from modelyard.functions.numeric import is_finite
 from modelyard.operators.execution import collect_bounded
+from modelyard.operators.lloyd import nearest
+from modelyard.operators.matrices import Derived, replace_features, to_matrix
 from modelyard.sources.storage import checkpoint
-from modelyard.sources.tables import inline_table
+from modelyard.sources.tables import inline_table, small_table
 
 MAX_CENTERS = 10_000
 
@@ -24,22 +26,35 @@ QUANTILE_ACCURACY = 10_000
 
 @dataclass(frozen=True, eq=False)
 class Centers:
-    """Cluster centres: ascending ``numbers`` and, for each, a row of x and y in ``places``."""
+    """Cluster centres: ascending ``numbers`` and, for each, a row of coordinates in ``places``."""
 
     numbers: tuple[int, ...]
     places: np.ndarray
 
     def __post_init__(self) -> None:
         check_model(len(self.numbers) > 0, "the clustering has no centres")
-        check_model(self.places.shape == (len(self.numbers), 2), "centres must lie in the plane")
+        check_model(self.places.shape[:-1] == (len(self.numbers),), "each centre needs one place")
         check_model(np.all(np.diff(self.numbers) > 0), "centre numbers must ascend")
         check_model(np.isfinite(self.places).all(), "a centre is not finite")
 
     @classmethod
     def from_table(cls, rows: pa.Table) -> Centers:
-        """Build centres from rows of ``center_no``, ``x`` and ``y`` in any order."""
+        """Build centres from rows of ``center_no`` with ``x`` and ``y``, or with ``center``."""
         rows = rows.sort_by("center_no")
-        return cls(tuple(rows["center_no"].to_pylist()), np.column_stack([rows["x"], rows["y"]]))
+        in_plane = "center" not in rows.column_names
+        places = np.column_stack([rows["x"], rows["y"]]) if in_plane else to_matrix(rows["center"])
+        return cls(tuple(rows["center_no"].to_pylist()), places)
+
+    def to_table(self) -> pa.Table:
+        """The inverse of ``from_table``."""
+        if self.dimension == 2:
+            return small_table(self.rows(), "center_no int, x double, y double")
+        return small_table(zip(self.numbers, self.places), "center_no int, center array<double>")
+
+    @property
+    def dimension(self) -> int:
+        """The number of coordinates of a centre."""
+        return self.places.shape[1]
 
     def nearest(self) -> Column:
         """A struct of ``squared_distance`` and ``center_no``, or null for a row without a position.
@@ -59,6 +74,7 @@ class Centers:
 
     def rows(self) -> list[tuple[int, float, float]]:
         """The number, x and y of each centre."""
+        check_model(self.dimension == 2, "points in the plane need centres in the plane")
         return [(number, x, y) for number, (x, y) in zip(self.numbers, self.places.tolist())]
 
 
@@ -81,6 +97,19 @@ def assign(points: DataFrame, centers: Centers) -> DataFrame:
     )
 
 
+def assign_features(vectors: DataFrame, centers: Centers) -> DataFrame:
+    """Replace finite ``features``, of any one length, by ``center_no`` and ``squared_distance``."""
+    numbers, places = np.array(centers.numbers, dtype=np.int32), centers.places
+
+    def locate(features: np.ndarray) -> pa.Array:
+        index, distances = nearest(features, places)
+        fields = [numbers[index], distances]
+        return pa.StructArray.from_arrays(fields, ["center_no", "squared_distance"])
+
+    found = Derived("struct<center_no int, squared_distance double>", locate)
+    return replace_features(vectors, {"_nearest": found}).select("*", "_nearest.*").drop("_nearest")
+
+
 def cluster_costs(points: DataFrame, models: dict[int, Centers]) -> DataFrame:
     """The ``points`` and ``cost`` of each centre of each model, from one pass over the points."""
     schema = "model_id long, center_no int, x double, y double"

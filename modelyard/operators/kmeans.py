@@ -5,7 +5,7 @@ many passes. So two passes condense the table into a few hundred weighted means,
 tried on those, and only the best start is iterated on the table itself.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.errors import ConvergenceError
 from modelyard.functions.sampling import DEFAULT_SEED
 from modelyard.operators.blocks import Blocks, Sums, cached_blocks
 from modelyard.operators.execution import cached
 from modelyard.operators.fitting import Fit, drive, run_fit, run_fits
-from modelyard.operators.lloyd import Clusters, assign_once, nearest, until_settled, until_still
+from modelyard.operators.lloyd import Clusters, assign_once, nearest, until_still
 from modelyard.operators.matrices import Derived, replace_features
 from modelyard.sources.storage import checkpoint
 from modelyard.sources.tables import inline_table
@@ -29,8 +30,6 @@ SUMMARY_POINTS_PER_CLUSTER = 8
 RESTARTS = 24
 MAX_REPAIRS = 100
 
-Iteration = Callable[[np.ndarray], Fit[Clusters]]
-
 
 @dataclass(frozen=True)
 class Grouping:
@@ -45,7 +44,6 @@ def fit_kmeans(
     features: Column | str,
     cluster_counts: Sequence[int],
     *,
-    iterate: Iteration = until_still,
     seed: int = DEFAULT_SEED,
 ) -> dict[int, Clusters]:
     """Cluster finite vectors once for each k, all in the same passes. No points give no entries.
@@ -63,18 +61,18 @@ def fit_kmeans(
         spares = _distinct_points(blocks, wanted)
         summary = run_fit(blocks, assign_once(spares))
         random = np.random.default_rng(seed)
-        fits = [_complete(_best_start(summary, k, random), k, spares, iterate) for k in ks]
+        fits = [_complete(_best_start(summary, k, random), k, spares) for k in ks]
         fitted = dict(zip(ks, run_fits(blocks, fits)))
         for smaller, k in zip(ks, ks[1:]):
             if fitted[k].cost > fitted[smaller].cost:
-                fitted[k] = run_fit(blocks, _complete(fitted[smaller].centers, k, spares, iterate))
+                fitted[k] = run_fit(blocks, _complete(fitted[smaller].centers, k, spares))
     return fitted
 
 
 def group_vectors(rows: DataFrame, key: str, k: int, *, seed: int = DEFAULT_SEED) -> Grouping:
     """Cluster ``features`` into groups, numbered from 0 in the order of their lowest ``key``."""
     with cached(rows):
-        clusters = fit_kmeans(rows, "features", [k], iterate=until_settled, seed=seed).get(k)
+        clusters = fit_kmeans(rows, "features", [k], seed=seed).get(k)
         place = Derived("struct<cluster int, squared_distance double>", partial(_locate, clusters))
         located = checkpoint(replace_features(rows, {"place": place}))
     located = located.select("*", "place.*").drop("place")
@@ -136,7 +134,7 @@ def _spread_out(
     return points[chosen]
 
 
-def _complete(centers: np.ndarray, k: int, spares: np.ndarray, iterate: Iteration) -> Fit[Clusters]:
+def _complete(centers: np.ndarray, k: int, spares: np.ndarray) -> Fit[Clusters]:
     """Iterate until there are k centres, all with points and in sorted order.
 
     A missing or empty centre is replaced by the spare point farthest from all others.
@@ -144,11 +142,11 @@ def _complete(centers: np.ndarray, k: int, spares: np.ndarray, iterate: Iteratio
     for _ in range(MAX_REPAIRS):
         while len(centers) < min(k, len(spares)):
             centers = np.vstack([centers, spares[nearest(spares, centers)[1].argmax()]])
-        clusters = yield from iterate(_in_order(centers))
+        clusters = yield from until_still(_in_order(centers))
         if clusters.sizes.all() and np.array_equal(clusters.centers, _in_order(clusters.centers)):
-            break
+            return clusters
         centers = clusters.centers[clusters.sizes > 0]
-    return clusters
+    raise ConvergenceError(f"no {k} sorted centres with points were found in {MAX_REPAIRS} tries")
 
 
 def _in_order(centers: np.ndarray) -> np.ndarray:

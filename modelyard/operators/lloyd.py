@@ -14,7 +14,8 @@ from modelyard.operators.fitting import Fit
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 2_000
 
-# Up to this many products per point, distances come from differences, which keeps ties exact.
+# Up to this many products per point, plain differences are faster than a matrix product. Both
+# ways pick the same centre.
 _MAX_DIRECT_PRODUCTS = 255
 
 # Rows are worked through in pieces that fit the CPU cache.
@@ -88,50 +89,36 @@ def until_still(
     return clusters
 
 
-def until_settled(
-    centers: np.ndarray, max_unsettled: float = 0.005, max_iterations: int = MAX_ITERATIONS
-) -> Fit[Clusters]:
-    """Iterate until at most this share of the points is nearer to another cluster's mean.
-
-    Unlike a distance, the rule does not depend on the points' units or number of dimensions.
-    """
-    clusters = yield from assign_once(centers)
-    for _ in range(max_iterations):
-        means = clusters.means
-        unsettled, *sums = yield partial(_reassignment_sums, clusters.centers, means)
-        if unsettled <= max_unsettled * clusters.sizes.sum():
-            break
-        clusters = Clusters(means, *sums)
-    return clusters
-
-
-def _reassignment_sums(before: np.ndarray, after: np.ndarray, points: np.ndarray) -> Sums:
-    changed = np.count_nonzero(nearest(points, before)[0] != nearest(points, after)[0])
-    return changed, *cluster_sums(after, points)
-
-
 def _by_differences(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     axes = np.ascontiguousarray(points.T, dtype=np.float64)
-    index, least = np.zeros(len(points), dtype=np.uint8), np.full(len(points), np.inf)
+    narrow = np.min_scalar_type(len(centers)).type
+    index, least = np.zeros(len(points), dtype=narrow), np.full(len(points), np.inf)
     for number, center in enumerate(centers):
         distances = np.square(axes - center[:, None]).sum(axis=0)
         # Numbers only grow, so a maximum does what a masked assignment would, many times faster.
-        np.maximum(index, (distances < least) * np.uint8(number), out=index)
+        np.maximum(index, (distances < least) * narrow(number), out=index)
         np.minimum(least, distances, out=least)
     return index.astype(np.intp), least
 
 
 def _by_products(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let a matrix product decide where its rounding cannot matter, and differences elsewhere."""
     origin = np.median(centers, axis=0)
     doubled, lengths = -2 * (centers - origin).T, np.square(centers - origin).sum(axis=1)
+    rounding = 16 * (centers.shape[1] + 2) * np.finfo(np.float64).eps
     index, least = np.empty(len(points), dtype=np.intp), np.empty(len(points))
+    unsure = np.empty(len(points), dtype=bool)
     for piece in _pieces(len(points), max(centers.shape)):
-        shifted = points[piece] - origin
-        scores = shifted @ doubled
+        scores = (points[piece] - origin) @ doubled
         scores += lengths
         index[piece] = best = scores.argmin(axis=1)
-        least[piece] = scores[np.arange(len(best)), best] + np.einsum("ij,ij->i", shifted, shifted)
-    return index, np.maximum(least, 0)
+        offsets = points[piece] - centers[best]
+        least[piece] = np.einsum("ij,ij->i", offsets, offsets)
+        near = scores[np.arange(len(best)), best] + rounding * (least[piece] + lengths.max())
+        unsure[piece] = np.count_nonzero(scores <= near[:, None], axis=1) != 1
+    if unsure.any():
+        index[unsure], least[unsure] = _by_differences(points[unsure], centers)
+    return index, least
 
 
 def _pieces(rows: int, width: int) -> Iterator[slice]:

@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import is_finite_vector
 from modelyard.functions.sampling import in_sample
-from modelyard.operators.centers import Centers, cluster_costs
+from modelyard.operators.centers import Centers, assign_features, cluster_costs
 from modelyard.operators.execution import cached, spread
+from modelyard.operators.images import PIXELS
 from modelyard.operators.kmeans import fit_kmeans, group_vectors
 from modelyard.operators.lines import parse_vectors
-from modelyard.operators.lloyd import nearest
+from modelyard.operators.lloyd import Clusters, nearest
 from modelyard.operators.selection import preview
-from modelyard.plans.inputs import complete_images, points
+from modelyard.plans.inputs import all_images, complete_images, points
 from modelyard.sources.files import read_lines, write_lines
-from modelyard.sources.storage import output_folder
+from modelyard.sources.models import load_centers, save_centers
+from modelyard.sources.storage import Folder, output_folder, scratch_folder
 from modelyard.sources.tables import inline_table, read_table
 
 DEFAULT_PROBE = (30.0, 10.5)
 PREVIEW_POINTS = 5
 EMBEDDING_DIMENSION = 64
 
+_ASSIGNED_IMAGE = "dataset string, image_id long, cluster int, squared_distance double, cost double"
+
 
 def cluster_text_files(
     spark: SparkSession,
@@ -36,8 +40,9 @@ def cluster_text_files(
     """Cluster text files of comma-separated points, and tell which cluster ``probe`` falls in.
 
     Points must have as many values as the probe. Returns a row per cluster, in the order of the
-    centres' coordinates, with the total cost. Delivers this ``report``, a ``preview`` of five
-    parsed points and the other lines as ``quarantine``; with ``strict`` those fail the job.
+    centres' coordinates, with the total cost. Delivers this ``report``, the centres as a stored
+    ``model``, a ``preview`` of five parsed points and the other lines as ``quarantine``; with
+    ``strict`` those fail the job.
     """
     out = output_folder(spark, out_dir)
     is_point = F.col("status") == "ok"
@@ -50,6 +55,7 @@ def cluster_text_files(
 
     rows = []
     if clusters is not None:
+        save_centers(_numbered(clusters), out / "model")
         (home,), _ = nearest(np.array([probe], dtype=np.float64), clusters.centers)
         rows = [
             (number, center, size, clusters.cost, number == home, clusters.sizes.sum(), rejected)
@@ -62,13 +68,54 @@ def cluster_text_files(
     return out.deliver("report", inline_table(spark, rows, schema).coalesce(1))
 
 
+def cluster_vectors(
+    vectors: DataFrame, k: int, dimension: int, out_dir: str | None = None
+) -> Centers | None:
+    """Fit k centres to the ``features`` that are finite and of the given length, if any are.
+
+    Delivers the centres as a stored ``model``, the other rows as ``set_aside``, and ``counts``.
+    A rerun does not fit again.
+    """
+    out = output_folder(vectors.sparkSession, out_dir)
+    usable = _set_unusable_aside(vectors, dimension, out)
+    if not (out / "model").exists():
+        if not (fitted := fit_kmeans(usable, "features", [k])):
+            return None
+        with (out / "model").staged() as staging:
+            save_centers(_numbered(fitted[k]), staging)
+    return load_centers(out.spark, (out / "model").path)
+
+
+def assign_vectors(vectors: DataFrame, model_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give ``features`` their nearest stored centre, ``squared_distance`` and total ``cost``.
+
+    Delivers these rows as ``assignments``, those that are no finite vectors of the model's length
+    as ``set_aside``, and ``counts``.
+    """
+    out = output_folder(vectors.sparkSession, out_dir)
+    centers = load_centers(out.spark, model_dir)
+    usable = _set_unusable_aside(vectors, centers.dimension, out)
+    assigned = out.deliver("assignments", assign_features(usable, centers))
+    return assigned.withColumn("cost", assigned.agg(F.sum("squared_distance")).scalar())
+
+
+def assign_text_files(
+    spark: SparkSession, path: str, model_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply ``assign_vectors`` to text files with a comma-separated vector per line."""
+    parsed = parse_vectors(read_lines(spark, path)).drop("status")
+    with cached(parsed):
+        return assign_vectors(parsed, model_dir, out_dir)
+
+
 def points_kmeans_job(
     spark: SparkSession, data_dir: str, *, k: int = 3, out_dir: str | None = None
 ) -> DataFrame:
     """Export the point lines as text files, cluster them and report centres, sizes and cost."""
-    exported = output_folder(spark).path
-    write_lines(spread(read_table(spark, data_dir, "point_lines"), "line_id"), exported)
-    report = cluster_text_files(spark, exported, k, out_dir=out_dir)
+    with scratch_folder(spark) as scratch:
+        exported = (scratch / "points").path
+        write_lines(spread(read_table(spark, data_dir, "point_lines"), "line_id"), exported)
+        report = cluster_text_files(spark, exported, k, out_dir=out_dir)
     x, y = (F.get("center", axis).alias(name) for axis, name in enumerate("xy"))
     return report.select("cluster", x, y, *report.columns[2:])
 
@@ -93,10 +140,7 @@ def kmeans_sampled_fit(
     """Fit centres cheaply on a sample of the readings, then measure them on all readings."""
     readings = points(spark, data_dir)
     fitted = fit_kmeans(readings.where(in_sample("point_id", fraction)), _position(), [k])
-    models = {
-        model: Centers(tuple(range(len(clusters.centers))), clusters.centers)
-        for model, clusters in fitted.items()
-    }
+    models = {model: _numbered(clusters) for model, clusters in fitted.items()}
     sample_points = int(fitted[k].sizes.sum()) if fitted else 0
     return cluster_costs(readings, models).select(
         F.col("center_no").alias("cluster"),
@@ -139,5 +183,40 @@ def embedding_clusters(
     return grouping.members
 
 
+def vectors_kmeans_assign_job(
+    spark: SparkSession, data_dir: str, *, k: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Cluster the training images, then assign and cost all images with the reloaded centres.
+
+    Delivers what ``cluster_vectors`` does under ``fit``, and what ``assign_vectors`` does under
+    ``train`` and ``test``.
+    """
+    out = output_folder(spark, out_dir)
+
+    def vectors(dataset: str) -> DataFrame:
+        images = all_images(spark, data_dir, f"digit_{dataset}")
+        return images.select(F.lit(dataset).alias("dataset"), "image_id", "features")
+
+    with cached(vectors("train")) as train, cached(vectors("test")) as test:
+        if cluster_vectors(train, k, PIXELS, (out / "fit").path) is None:
+            return inline_table(spark, [], _ASSIGNED_IMAGE)
+        model_dir = (out / "fit" / "model").path
+        known = assign_vectors(train, model_dir, (out / "train").path)
+        new = assign_vectors(test, model_dir, (out / "test").path)
+    return known.unionByName(new).withColumnRenamed("center_no", "cluster")
+
+
+def _set_unusable_aside(vectors: DataFrame, dimension: int, out: Folder) -> DataFrame:
+    usable = is_finite_vector("features", dimension)
+    out.publish("set_aside", vectors.where(~usable))
+    counts = vectors.agg(F.count_if(usable).alias("used"), F.count_if(~usable).alias("set_aside"))
+    out.publish("counts", counts)
+    return vectors.where(usable)
+
+
+def _numbered(clusters: Clusters) -> Centers:
+    return Centers(tuple(range(len(clusters.centers))), clusters.centers)
+
+
 def _position() -> Column:
     return F.array("x", "y")

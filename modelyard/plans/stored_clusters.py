@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.errors import StaleOutputError
 from modelyard.functions.numeric import utc_day
 from modelyard.operators.blocks import cached_blocks
 from modelyard.operators.centers import (
@@ -127,7 +128,8 @@ def kmeans_daily_update(
     """Let the centres follow drifting readings UTC day by UTC day, with older days fading.
 
     Delivers the centres and weights after each day under ``days``, numbered from 1970-01-01. A
-    rerun goes on after the last saved day, and leaves the days up to it as they are.
+    rerun goes on after the last saved day. If readings up to that day have come or gone since,
+    every later state is out of date, and the job fails rather than build on it.
     """
     saved = NumberedTables(output_folder(spark, out_dir) / "days", "day_no")
     dated = points(spark, data_dir).withColumn("day_no", F.unix_date(utc_day("seen_at")))
@@ -135,6 +137,7 @@ def kmeans_daily_update(
         state = FadingCenters.start(load_centers(spark, model_dir or data_dir))
         pending = F.isnotnull("day_no")
     else:
+        _check_unchanged(dated.where(F.col("day_no") <= last), saved)
         state = FadingCenters.from_table(saved.read(last))
         pending = F.col("day_no") > last
 
@@ -150,5 +153,17 @@ def kmeans_daily_update(
     return days.select(F.date_from_unix_date("day_no").alias("seen_day"), "*").drop("day_no")
 
 
+def _check_unchanged(dated: DataFrame, saved: NumberedTables) -> None:
+    """Fail unless each day has as many points as its saved state took in."""
+    taken_in = saved.read_all().select("day_no", -F.col("points"))
+    terms = dated.select("day_no", F.lit(1).alias("surplus")).union(taken_in)
+    changed = terms.groupBy("day_no").agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+    if (day := changed.agg(F.date_from_unix_date(F.min("day_no"))).first()[0]) is not None:
+        raise StaleOutputError(
+            f"the readings of {day} have changed since {saved.folder.path} was saved: "
+            "run again with a new out_dir"
+        )
+
+
 def _assigned(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     return assign(points(spark, data_dir), load_centers(spark, model_dir or data_dir))

@@ -85,8 +85,7 @@ def load_centers(spark: SparkSession, model_dir: str) -> Centers:
 
 def save_centers(centers: Centers, folder: Folder, model_id: int = 1) -> None:
     """Write a clustering into a folder."""
-    rows = small_table(centers.rows(), "center_no int, x double, y double")
-    _store(folder, "model_centers", rows, model_id=model_id)
+    _store(folder, "model_centers", centers.to_table(), model_id=model_id)
 
 
 def newest_model_id(models: DataFrame) -> int:

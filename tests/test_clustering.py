@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 
+from modelyard.errors import ConvergenceError, MalformedModelError, StaleOutputError
+from modelyard.operators import kmeans
 from modelyard.operators.features import as_vector
 from modelyard.operators.kmeans import fit_kmeans
+from modelyard.operators.lloyd import nearest
 from modelyard.plans import clustering, stored_clusters
 from modelyard.plans.inputs_sql import POINT_VALUES
 from modelyard.sources.models import load_centers, load_clusterings
@@ -17,7 +20,7 @@ from tests import brute_force
 from tests.brute_force import positions, readings, squared_distances
 from tests.comparing import assert_same_rows, run_sql
 from tests.stopping import stop_before_publishing
-from tests.tables import MIDNIGHT, read_rows
+from tests.tables import MIDNIGHT, NAN, awkward_data, read_rows, stored_models, write_tables
 
 ALL_TABLES = ["small_tables", "awkward_tables", "empty_tables"]
 
@@ -123,7 +126,7 @@ def assert_settled_groups(spark, members, vectors: dict, k: int, out_dir) -> Non
     distances = squared_distances(points, means)
     own = distances[np.arange(len(points)), groups]
     np.testing.assert_allclose([row.squared_distance for row in members], own, rtol=1e-7, atol=1e-9)
-    assert np.mean(distances.argmin(axis=1) == groups) >= 0.99
+    assert (distances.argmin(axis=1) == groups).all()
     with_groups = np.column_stack([points, groups])
     assert len(np.unique(with_groups, axis=0)) == len(np.unique(points, axis=0))
     centers = sorted(Folder(spark, str(out_dir)).read("centers").collect())
@@ -225,3 +228,85 @@ def test_radii_hold_their_share_of_each_cluster(spark, request, tables):
         assert points == len(distances)
         assert np.sum(distances < radius) <= (pct / 100 + 0.002) * points + 1
         assert np.sum(distances <= radius) >= (pct / 100 - 0.002) * points - 1
+
+
+@pytest.mark.parametrize("centers", [127, 128, 300])
+def test_tied_points_go_to_the_lower_number_among_any_number_of_centres(spark, tmp_path, centers):
+    others = np.random.default_rng(0).uniform(50, 99, (centers - 2, 2))
+    model = [(1, number, *place) for number, place in enumerate([(0.0, 0.0), (2.0, 0.0), *others])]
+    tied = [(at, 1, 1.0, y, MIDNIGHT) for at, y in enumerate(np.linspace(-1, 1, 1000))]
+    data_dir = write_tables(tmp_path, model_centers=model, point_readings=tied)
+    for name in ("kmeans_cost", "kmeans_refine", "kmeans_per_source", "kmeans_daily_update"):
+        filled = getattr(stored_clusters, name)(spark, data_dir).where("points > 0")
+        assert filled.select("center_no", "points").collect() == [(0, 1000)]
+
+
+@pytest.mark.parametrize("shape", [(300, 2), (40, 9), (5, 784)])
+def test_the_nearest_centre_is_the_one_that_differences_give(shape):
+    random = np.random.default_rng(0)
+    centers, points = random.integers(0, 3, shape) + 1e7, random.integers(
+        0, 3, (2000, shape[1])
+    ) + 1e7
+    centers[len(centers) // 2 :] += random.uniform(1, 1e5, shape[1])
+    index, least = nearest(points, centers)
+    assert index.tolist() == squared_distances(points, centers).argmin(axis=1).tolist()
+    assert least.tolist() == squared_distances(points, centers).min(axis=1).tolist()
+
+
+def test_running_out_of_repairs_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_REPAIRS", 0)
+    with pytest.raises(ConvergenceError, match="0 tries"):
+        fit_kmeans(as_points(spark, [[0.0], [1.0]]), "features", [2])
+
+
+def test_a_resume_takes_new_days_but_refuses_late_rows(spark, tmp_path):
+    rows = [row for row in awkward_data()["point_readings"] if row[4]]
+
+    def run(readings, out_dir=tmp_path / "out"):
+        data_dir = write_tables(
+            tmp_path / str(len(readings)), point_readings=readings, **stored_models()
+        )
+        return stored_clusters.kmeans_daily_update(spark, data_dir, out_dir=out_dir).collect()
+
+    run([row for row in rows if row[4].date() <= MIDNIGHT.date()])
+    assert_same_rows(run(rows), run(rows, None))
+    with pytest.raises(StaleOutputError, match="2026-03-02"):
+        run([*rows, (-1, 1, 0.0, 0.0, MIDNIGHT)])
+
+
+def test_a_clustering_in_three_dimensions_is_saved_and_applied_to_new_points(spark, tmp_path):
+    train = [[0.0, 0.0, 0.0], [0.0, 0.0, 2.0], [8.0, 0.0, 1.0], [1.0, 2.0], None]
+    centers = clustering.cluster_vectors(as_points(spark, train), 2, 3, tmp_path / "fit")
+    assert centers.places.tolist() == [[0, 0, 1], [8, 0, 1]]
+    new = as_points(spark, [[1.0, 1.0, 1.0], [4.0, 0.0, 1.0], [8.0, 3.0, 1.0], [NAN] * 3, [1.0]])
+    assigned = clustering.assign_vectors(new, tmp_path / "fit/model", tmp_path / "new")
+    assert sorted(assigned.collect()) == [(0, 2, 27), (0, 16, 27), (1, 9, 27)]
+    for name in ("fit", "new"):
+        out = Folder(spark, str(tmp_path / name))
+        assert (out.read("counts").first(), out.read("set_aside").count()) == ((3, 2), 2)
+    with pytest.raises(MalformedModelError, match="plane"):
+        centers.nearest()
+
+
+def test_the_model_of_a_text_clustering_serves_the_stored_jobs(spark, small_tables, tmp_path):
+    report = clustering.points_kmeans_job(spark, small_tables, out_dir=tmp_path)
+    costs = stored_clusters.kmeans_cost(spark, small_tables, model_dir=tmp_path / "model")
+    assert_same_rows(costs["center_no", "x", "y"].collect(), report["cluster", "x", "y"].collect())
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
+def test_test_images_are_assigned_to_the_means_of_the_training_images(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = clustering.vectors_kmeans_assign_job(spark, data_dir).toPandas()
+    found, means = found.set_index(["dataset", "image_id"], verify_integrity=True), None
+    for dataset in ("train", "test"):
+        ids, _, pixels = brute_force.complete_images(data_dir, f"digit_{dataset}")
+        rows = found.loc[dataset].loc[ids]
+        if means is None:
+            means = np.array([pixels[rows.cluster == at].mean(axis=0) for at in range(10)])
+            assert rows.cost.max() <= 0.8 * len(pixels) * pixels.var(axis=0).sum()
+        distances = squared_distances(pixels, means)
+        assert len(rows) == len(found.loc[dataset])
+        assert rows.cluster.tolist() == distances.argmin(axis=1).tolist()
+        np.testing.assert_allclose(rows.squared_distance, distances.min(axis=1), rtol=1e-7)
+        np.testing.assert_allclose(rows.cost, distances.min(axis=1).sum())
