@@ -4,7 +4,7 @@
 first; despite its name, it does not mark the censored rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
@@ -45,6 +45,24 @@ def valid_rows(rows: DataFrame, covariates: int = COVARIATES) -> DataFrame:
     return validate(rows, covariates).where(F.col("status") == "ok").drop("status")
 
 
+def waiting_times(visits: DataFrame, key: str, day: str) -> DataFrame:
+    """Add ``label``, ``censor`` and ``earlier_days`` to a table with one row per key and date.
+
+    The time is the number of days until the key's next date. After its last, watching stops on the
+    day after the table's latest date.
+    """
+    history = Window.partitionBy(key).orderBy(day)
+    following = F.lead(day).over(history)
+    end_of_watch = visits.agg(F.date_add(F.max(day), 1)).scalar()
+    return visits.withColumns(
+        {
+            "label": F.datediff(F.coalesce(following, end_of_watch), day).cast("double"),
+            "censor": following.isNotNull().cast("double"),
+            "earlier_days": F.row_number().over(history) - 1,
+        }
+    )
+
+
 def as_merged(subjects: DataFrame) -> DataFrame:
     """Give a table of subjects the columns that ``merge_reports`` keeps its place in."""
     return subjects.withColumns(

@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.errors import ConvergenceError
 from modelyard.functions.weibull import WeibullModel
 from modelyard.operators.blocks import Sums, cached_blocks
 from modelyard.operators.fitting import MAX_ROWS_PER_TASK, Fit, fit_each_group, run_fit
@@ -28,6 +29,9 @@ MAX_PASSES = 150
 STEP_TOLERANCE = 1e-9
 MAX_CONDITION_NUMBER = 1e12
 
+# Beyond this the scale is below what a time's logarithm can resolve: the events fit without error.
+MAX_SHAPE = 1e18
+
 # Near the maximum, changes of the log-likelihood drown in this much relative summation error.
 _LIKELIHOOD_NOISE = 1e-12
 _STARTING_SHAPES = 4.0 ** np.arange(-5, 4)
@@ -38,12 +42,14 @@ class WeibullFit:
     """The outcome of a fit. Without a unique finite maximum there is no ``model``.
 
     ``std_errors`` belong to the intercept, each coefficient and the logarithm of the scale.
+    ``out_of_passes`` marks a fit that was still gaining when it stopped: a maximum may exist.
     """
 
     subjects: int
     events: int
     estimates: tuple[float, ...] | None = None
     std_errors: tuple[float, ...] | None = None
+    out_of_passes: bool = False
 
     @property
     def parameters(self) -> tuple[float, ...] | None:
@@ -64,10 +70,13 @@ def parameter_names(covariates: int) -> list[str]:
     return ["intercept", *(f"coef_{place}" for place in range(covariates)), "scale"]
 
 
-def fit_weibull(subjects: DataFrame) -> WeibullFit:
+def fit_weibull(subjects: DataFrame, *, max_passes: int = MAX_PASSES) -> WeibullFit:
     """Fit one model to valid rows of ``label``, ``censor`` and ``features``."""
     with cached_blocks(subjects, _row()) as blocks:
-        return run_fit(blocks, _maximize()) if blocks.rows else WeibullFit(0, 0)
+        fit = run_fit(blocks, _maximize(1, max_passes)) if blocks.rows else WeibullFit(0, 0)
+    if fit.out_of_passes:
+        raise ConvergenceError(f"the likelihood was still rising after {max_passes} passes")
+    return fit
 
 
 def fit_weibull_per_group(
@@ -76,16 +85,22 @@ def fit_weibull_per_group(
     covariates: int,
     *,
     min_events: int = 1,
+    max_passes: int = MAX_PASSES,
     max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Fit a model to each group alone. Parameters are null with too few events or no maximum."""
+    """Fit a model to each group alone. Parameters are null with too few events or no maximum.
+
+    They are also null, with ``out_of_passes`` set, where ``max_passes`` did not suffice.
+    """
     names = parameter_names(covariates)
 
     def one_row() -> Fit[Sequence[tuple]]:
-        fit = yield from _maximize(min_events)
-        return [(fit.subjects, fit.events, *(fit.parameters or [None] * len(names)))]
+        fit = yield from _maximize(min_events, max_passes)
+        parameters = fit.parameters or [None] * len(names)
+        return [(fit.subjects, fit.events, *parameters, fit.out_of_passes)]
 
-    columns = ", ".join(["subjects long", "events long", *(f"{name} double" for name in names)])
+    estimates = ", ".join(f"{name} double" for name in names)
+    columns = f"subjects long, events long, {estimates}, out_of_passes boolean"
     return fit_each_group(
         subjects, key, _row(), one_row, columns, max_rows_per_task=max_rows_per_task
     )
@@ -95,7 +110,7 @@ def _row() -> Column:
     return F.concat(F.array("censor"), "features", F.array(F.log("label")))
 
 
-def _maximize(min_events: int = 1) -> Fit[WeibullFit]:
+def _maximize(min_events: int, max_passes: int) -> Fit[WeibullFit]:
     subjects, events, event_sums = yield _event_sums
     no_maximum = WeibullFit(subjects, events)
     if events < max(min_events, 1):
@@ -111,22 +126,24 @@ def _maximize(min_events: int = 1) -> Fit[WeibullFit]:
     theta = np.zeros(len(spread))
     theta[0], theta[-1] = np.log(events / hazards[best]), _STARTING_SHAPES[best]
 
-    reached, step = -math.inf, np.zeros_like(theta)
-    for _ in range(MAX_PASSES):
+    reached, gain, step = -math.inf, math.inf, np.zeros_like(theta)
+    for _ in range(max_passes):
         while theta[-1] + step[-1] <= 0:
             step /= 2
         value, gradient, information = yield partial(_likelihood_sums, origin, theta + step)
         if not value >= reached - _LIKELIHOOD_NOISE * (abs(reached) + events):
-            step /= 2
+            step /= 2 if math.isfinite(value) else 16
             continue
-        theta, reached = theta + step, value
+        theta, reached, gain = theta + step, value, value - reached
         covariance = _inverse(information)
-        if covariance is None:
-            break
+        if covariance is None or theta[-1] > MAX_SHAPE:
+            return no_maximum
         step = covariance @ gradient
         if _is_negligible(step, theta, spread):
             return WeibullFit(subjects, events, *_in_time_units(theta + step, covariance, origin))
-    return no_maximum
+    # Long steps that gain nothing run along a ridge to infinity.
+    is_flat = gain <= _LIKELIHOOD_NOISE * (abs(reached) + events) < math.inf
+    return WeibullFit(subjects, events, out_of_passes=not is_flat)
 
 
 def _event_sums(rows: np.ndarray) -> Sums:

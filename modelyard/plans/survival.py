@@ -1,10 +1,12 @@
 """Survival analysis: validating and merging lifetimes, fitting Weibull models and using them."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import is_finite, utc_day
 from modelyard.functions.sampling import in_sample
 from modelyard.functions.weibull import WeibullModel
 from modelyard.operators.concordance import concordance
@@ -18,8 +20,10 @@ from modelyard.operators.lifetimes import (
     merge_reports,
     valid_rows,
     validate,
+    waiting_times,
 )
 from modelyard.operators.weibull_fit import (
+    MAX_PASSES,
     WeibullFit,
     fit_weibull,
     fit_weibull_per_group,
@@ -78,6 +82,44 @@ def lifetimes_weibull_job(
     return predicted.drop("cohort_id", "features")
 
 
+def order_history_survival_job(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Model the wait for a customer's next order, and predict it after every day with orders.
+
+    The covariates are the logarithm of the day's total price, the number of earlier order days and
+    whether an order was urgent; ``ratio_<n>`` is the factor that one unit of each puts on the
+    wait. Delivers the derived ``waits`` and what ``fit_and_predict`` does.
+    """
+    out = output_folder(spark, out_dir)
+    orders = read_table(spark, data_dir, "orders").dropna(subset=["o_custkey", "o_orderdate"])
+    is_instant = dict(orders.dtypes)["o_orderdate"] == "timestamp"
+    day = utc_day("o_orderdate") if is_instant else F.col("o_orderdate").cast("date")
+    urgent = F.col("o_orderpriority").eqNullSafe("1-URGENT")
+    order_days = (
+        orders.where(is_finite("o_totalprice") & (F.col("o_totalprice") > 0))
+        .groupBy("o_custkey", day.alias("order_day"))
+        .agg(F.sum("o_totalprice").alias("price"), F.max(urgent.cast("int")).alias("urgent"))
+    )
+    covariates = [F.log("price"), "earlier_days", "urgent"]
+    waits = waiting_times(order_days, "o_custkey", "order_day").select(
+        "o_custkey", "order_day", "label", "censor", F.array(*covariates).alias("features")
+    )
+    waits = out.deliver("waits", waits)
+    return fit_and_predict(waits, covariates=len(covariates), out_dir=out.path).select(
+        "o_custkey",
+        "order_day",
+        F.col("label").cast("int").alias("days"),
+        is_observed().alias("observed"),
+        "prediction",
+        "quantile_30",
+        "quantile_60",
+        "intercept",
+        *(F.exp(f"coef_{place}").alias(f"ratio_{place}") for place in range(len(covariates))),
+        "scale",
+    )
+
+
 def lifetimes_validate(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -136,10 +178,25 @@ def weibull_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weibull_per_cohort(spark: SparkSession, data_dir: str, *, min_events: int = 20) -> DataFrame:
-    """Fit a model to every cohort alone; one with too few events gets null parameters."""
-    valid = subjects(spark, data_dir)
-    return fit_weibull_per_group(valid, "cohort_id", COVARIATES, min_events=min_events)
+def weibull_per_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_events: int = 20,
+    max_passes: int = MAX_PASSES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Fit a model to every cohort alone; one with too few events gets null parameters.
+
+    So does one without a maximum, and one that ``max_passes`` do not suffice for. The latter raise
+    a warning, and are marked ``out_of_passes`` in the delivered ``fits``.
+    """
+    limits = {"min_events": min_events, "max_passes": max_passes}
+    fits = fit_weibull_per_group(subjects(spark, data_dir), "cohort_id", COVARIATES, **limits)
+    fits = output_folder(spark, out_dir).deliver("fits", fits)
+    if unfinished := fits.where("out_of_passes").count():
+        warnings.warn(f"{unfinished} cohorts need more than {max_passes} passes", stacklevel=2)
+    return fits.drop("out_of_passes")
 
 
 def weibull_holdout_check(

@@ -37,6 +37,8 @@ _COLUMNS = {
     "lifetimes": _LIFETIME,
     "lifetime_updates": f"update_id long, {_LIFETIME}, reported_at time",
     "embeddings": "vec_id long, embedding floats, label int",
+    "orders": "o_orderkey long, o_custkey long, o_totalprice double, o_orderdate time, "
+    "o_orderpriority string",
     "model_labels": "model_id long, label_index int, label_text string",
     "model_trees": "model_id long, tree_no int, node_no int, pixel int, threshold double, "
     "left_no int, right_no int, class_counts longs",
@@ -125,6 +127,7 @@ def awkward_data() -> dict[str, list[tuple]]:
         "lifetimes": [(subject, *_lifetime(draw)) for subject in range(400)],
         "lifetime_updates": _with_repeats(draw, _reports(draw)),
         "embeddings": _embeddings(draw),
+        "orders": _orders(draw),
     }
 
 
@@ -250,3 +253,16 @@ def _embeddings(draw: random.Random) -> list[tuple]:
     vectors = [[draw.gauss(group, 0.3) for _ in range(64)] for group in (0, 1, 2) for _ in range(8)]
     faults = [None, [], [0.0] * 63, [0.0] * 65, *([bad] + [0.0] * 63 for bad in (NAN, INF, None))]
     return [(vec_id, vector, None) for vec_id, vector in enumerate(faults + vectors * 2)]
+
+
+def _orders(draw: random.Random) -> list[tuple]:
+    return [
+        (
+            order,
+            draw.choice([*range(60), *[7] * 30, None]),
+            draw.choice([5.0, 80.0, 1e6] * 8 + [0.0, -1.0, NAN, INF, None]),
+            (instant := _instant(draw)) and instant + timedelta(days=draw.randrange(40)),
+            draw.choice(["1-URGENT", "1-urgent", "5-LOW", None]),
+        )
+        for order in range(400)
+    ]

@@ -2,14 +2,17 @@
 
 import math
 import random
+from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import functions as F
 
-from modelyard.errors import SchemaError
+from modelyard.errors import ConvergenceError, SchemaError
 from modelyard.functions.weibull import WeibullModel
 from modelyard.operators.concordance import concordance
 from modelyard.operators.features import as_vector
@@ -127,6 +130,7 @@ def test_a_fit_has_parameters_exactly_when_there_is_a_unique_finite_maximum(spar
     fits = fit_weibull_per_group(inline_table(spark, rows, f"case_no long, {ROW}"), "case_no", 2)
     fitted = {list(cases)[row.case_no] for row in fits.collect() if row.scale is not None}
     assert fitted == set(HARD_TO_FIT)
+    assert fits.where("out_of_passes").collect() == []
 
 
 def test_tiny_cohorts_are_fitted_exactly_when_a_maximum_exists(spark):
@@ -145,6 +149,7 @@ def test_tiny_cohorts_are_fitted_exactly_when_a_maximum_exists(spark):
     fitted = {row.cohort_id for row in fits.collect() if row.scale is not None}
     assert fitted == {number for number, rows in enumerate(cohorts) if has_weibull_maximum(rows)}
     assert 300 < len(fitted) < 700
+    assert fits.where("out_of_passes").collect() == []
 
 
 def test_a_change_of_units_changes_the_parameters_accordingly(spark):
@@ -175,7 +180,8 @@ def test_each_cohort_gets_the_maximum_of_its_own_rows(spark, medium_tables, max_
         min_events=20,
         max_rows_per_task=max_rows_per_task,
     ).collect()
-    assert_same_rows(fits, survival.weibull_per_cohort(spark, medium_tables).collect())
+    reported = survival.weibull_per_cohort(spark, medium_tables).collect()
+    assert_same_rows(fits, [(*row, False) for row in reported])
     assert {fit.cohort_id for fit in fits} == {row[1] for row in rows} - {None}
     for fit in fits:
         own = [row for row in rows if row[1] == fit.cohort_id]
@@ -309,3 +315,45 @@ def test_a_stopped_merge_reruns_to_the_same_table(spark, awkward_tables, tmp_pat
     assert_same_table(merged, run_sql(survival_sql.MERGED_LIFETIMES, awkward_tables))
     invalid = len(read_rows(awkward_tables, "lifetimes")) - len(valid_lifetimes(awkward_tables))
     assert Folder(spark, str(tmp_path)).read("quarantined_subjects").count() == invalid
+
+
+def test_running_out_of_passes_is_not_taken_for_a_missing_maximum(spark, medium_tables, tmp_path):
+    with pytest.raises(ConvergenceError, match="2 passes"):
+        fit_weibull(subjects(spark, medium_tables), max_passes=2)
+    with pytest.warns(UserWarning, match="more than 2 passes"):
+        hurried = survival.weibull_per_cohort(spark, medium_tables, max_passes=2, out_dir=tmp_path)
+    patient = survival.weibull_per_cohort(spark, medium_tables)
+    marked = Folder(spark, str(tmp_path)).read("fits").where("out_of_passes")
+    assert hurried.count() == patient.count()
+    assert_same_rows(*(table.select("cohort_id").collect() for table in (marked, patient.dropna())))
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
+def test_waits_between_orders_are_derived_and_fitted_as_mllib_would(spark, request, tables):
+    data_dir, history = request.getfixturevalue(tables), defaultdict(lambda: defaultdict(list))
+    for order in pq.read_table(f"{data_dir}/orders.parquet").to_pylist():
+        if None not in (order["o_custkey"], order["o_orderdate"]) and 0 < (
+            order["o_totalprice"] or 0
+        ) < math.inf:
+            history[order["o_custkey"]][order["o_orderdate"].date()].append(order)
+    end, waits = max(map(max, history.values())) + timedelta(1), {}
+    for customer, by_day in history.items():
+        days = sorted(by_day)
+        for earlier, (day, until) in enumerate(zip(days, [*days[1:], end])):
+            price = math.log(sum(order["o_totalprice"] for order in by_day[day]))
+            urgent = any(order["o_orderpriority"] == "1-URGENT" for order in by_day[day])
+            waits[customer, day] = (until - day).days, float(until != end), [
+                price, earlier, float(urgent)
+            ]
+
+    rows = survival.order_history_survival_job(spark, data_dir).collect()
+    assert sorted(row[:4] for row in rows) == sorted(
+        (*key, *wait[:2]) for key, wait in waits.items()
+    )
+    table = as_vector(inline_table(spark, waits.values(), ROW))
+    model = AFTSurvivalRegression(tol=1e-12, quantileProbabilities=[0.3, 0.6]).fit(table)
+    for row in rows[:20]:
+        features = Vectors.dense(waits[row[:2]][2])
+        predicted = model.predict(features), *model.predictQuantiles(features)
+        parameters = model.intercept, *np.exp(model.coefficients), model.scale
+        assert row[4:] == pytest.approx((*predicted, *parameters), rel=1e-4)
