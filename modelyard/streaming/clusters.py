@@ -12,10 +12,11 @@ from modelyard.operators.execution import cached, spread
 from modelyard.operators.fading import DEFAULT_DECAY, STATE_SCHEMA, FadingCenters
 from modelyard.operators.lines import parse_vectors
 from modelyard.sources.models import load_centers
-from modelyard.sources.storage import output_folder
+from modelyard.sources.storage import Folder, output_folder
 from modelyard.streaming.runtime import (
     CATCH_UP,
     Pace,
+    RunningTotals,
     await_all,
     batch_tables,
     read_appended,
@@ -30,6 +31,12 @@ DRIFT_WINDOW = "24 hours"
 DRIFT_SLIDE = "6 hours"
 
 
+def feed_totals(out: Folder) -> RunningTotals:
+    """The size and cost of each feed's clusters in a folder of ``stream_point_assignment``."""
+    schema = "source_id long, center_no int, points long, cost double"
+    return RunningTotals(out, "totals", ("source_id", "center_no"), schema)
+
+
 def stream_point_assignment(
     spark: SparkSession,
     data_dir: str,
@@ -40,11 +47,11 @@ def stream_point_assignment(
 ) -> DataFrame:
     """Assign arriving point lines to the newest stored clusters, with size and cost per feed.
 
-    Appends to ``assignments`` and ``quarantine``, and keeps ``totals`` current.
+    Appends to ``assignments`` and ``quarantine``, and adds to the ``feed_totals``.
     """
     out = output_folder(spark, out_dir)
     centers = load_centers(spark, model_dir or data_dir)
-    totals = batch_tables(out, "totals")
+    totals = feed_totals(out)
     is_point = F.col("status") == "ok"
     position = [F.get("features", axis).alias(name) for axis, name in enumerate("xy")]
 
@@ -61,14 +68,11 @@ def stream_point_assignment(
             F.lit(1).alias("points"),
             F.col("squared_distance").alias("cost"),
         )
-        if number > 0:
-            terms = terms.unionByName(totals.read(number - 1))
-        sums = [F.sum(name).alias(name) for name in ("points", "cost")]
-        totals.publish(number, terms.groupBy("source_id", "center_no").agg(*sums))
+        totals.add(terms, number)
 
     stream = read_stream(spark, data_dir, "point_lines", pace)
     await_all(start(stream, assign_batch, out / "checkpoints" / "assignments", pace))
-    return read_current(out, "totals", "source_id long, center_no int, points long, cost double")
+    return totals.read()
 
 
 def stream_cluster_drift(
@@ -122,7 +126,8 @@ def stream_kmeans_update(
     """Move the stored centres towards each batch of new readings, with older batches fading.
 
     Publishes the ``centers`` after every batch and returns their history. A reading delivered again
-    counts once, and a batch without new readings leaves centres and weights as they are.
+    counts once, and a batch without new readings leaves centres and weights as they are. Weights
+    fade by ``decay`` per batch, so the ``pace`` decides how fast older readings are forgotten.
     """
     out = output_folder(spark, out_dir)
     first = FadingCenters.start(load_centers(spark, model_dir or data_dir))

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.lifetimes import is_observed, valid_rows, validate
-from modelyard.sources.storage import output_folder
+from modelyard.sources.storage import Folder, output_folder
 from modelyard.streaming.runtime import (
     CATCH_UP,
     Pace,
+    RunningTotals,
     await_all,
-    read_current,
     read_stream,
+    start,
     start_appending,
-    start_maintaining,
 )
 from modelyard.streaming.stateful import replacements
 
-_STATUS = "cohort_id long, subjects long, events long, exposure double, event_rate double"
+_SUMS = "cohort_id long, unit double, subjects long, events long, multiples decimal(38, 0)"
 
 
 def stream_cohort_status(
@@ -24,8 +24,9 @@ def stream_cohort_status(
 ) -> DataFrame:
     """Keep each cohort's events and time at risk current, from every subject's newest report.
 
-    Maintains ``cohort_status`` and appends invalid reports to ``quarantine``. Started again with
-    the same ``out_dir``, it goes on where it stopped.
+    Each batch writes to ``cohort_status`` only the cohorts that it changes; ``read_cohort_status``
+    gives the whole table at any time. Invalid reports are appended to ``quarantine``. Started again
+    with the same ``out_dir``, the job goes on where it stopped.
     """
     out = output_folder(spark, out_dir)
     reports = read_stream(spark, data_dir, "lifetime_updates", pace)
@@ -37,36 +38,19 @@ def stream_cohort_status(
         values=["cohort_id", "label", "censor"],
     )
     invalid = validate(reports).where(F.col("status") != "ok")
+    totals = _totals(out)
     await_all(
-        start_maintaining(_sums_by_magnitude(changes), out, "cohort_status", pace, _cohort_figures),
+        start(_terms_by_magnitude(changes), totals.add, out / "checkpoints" / totals.name, pace),
         start_appending(invalid, out, "quarantine", pace),
     )
-    return read_current(out, "cohort_status", _STATUS)
+    return read_cohort_status(out)
 
 
-def _sums_by_magnitude(changes: DataFrame) -> DataFrame:
-    """Sum times as whole multiples of a unit that suits their size.
-
-    Taking a time back then undoes adding it exactly. In a floating-point sum, one absurd time that
-    is later corrected would wipe out all the others for good.
-    """
-    unit = F.pow(2.0, F.greatest(F.floor(F.log2("label") / 8) * 8 - 53, F.lit(-1074)))
-    multiple = (F.col("label") / F.col("unit")).cast("long") * F.col("sign")
-    return (
-        changes.withColumn("unit", unit)
-        .groupBy("cohort_id", "unit")
-        .agg(
-            F.sum("sign").alias("subjects"),
-            F.sum(F.when(is_observed(), F.col("sign")).otherwise(0)).alias("events"),
-            F.sum(multiple.cast("decimal(38, 0)")).alias("multiples"),
-        )
-    )
-
-
-def _cohort_figures(sums: DataFrame) -> DataFrame:
+def read_cohort_status(out: Folder) -> DataFrame:
+    """The current figures of every cohort in a folder of ``stream_cohort_status``."""
+    sums = _totals(out).read().where(F.col("subjects") > 0)
     return (
-        sums.where(F.col("subjects") > 0)
-        .groupBy("cohort_id")
+        sums.groupBy("cohort_id")
         .agg(
             F.sum("subjects").alias("subjects"),
             F.sum("events").alias("events"),
@@ -74,3 +58,24 @@ def _cohort_figures(sums: DataFrame) -> DataFrame:
         )
         .withColumn("event_rate", F.col("events") / F.col("exposure"))
     )
+
+
+def _totals(out: Folder) -> RunningTotals:
+    return RunningTotals(out, "cohort_status", ("cohort_id", "unit"), _SUMS)
+
+
+def _terms_by_magnitude(changes: DataFrame) -> DataFrame:
+    """Express times as whole multiples of a unit that suits their size.
+
+    Taking a time back then undoes adding it exactly. In a floating-point sum, one absurd time that
+    is later corrected would wipe out all the others for good.
+    """
+    unit = F.pow(2.0, F.greatest(F.floor(F.log2("label") / 8) * 8 - 53, F.lit(-1074)))
+    multiple = (F.col("label") / F.col("unit")).cast("long") * F.col("sign")
+    return changes.withColumn("unit", unit).withColumns(
+        {
+            "subjects": F.col("sign"),
+            "events": F.when(is_observed(), F.col("sign")).otherwise(0),
+            "multiples": multiple.cast("decimal(38, 0)"),
+        }
+    )

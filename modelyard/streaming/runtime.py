@@ -12,8 +12,10 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -34,8 +36,7 @@ SCHEMAS = {
     ),
 }
 
-# A backlog is worked off in batches of this size, which also bounds what one key brings to a task.
-MAX_BYTES_PER_BATCH = 16 * 2**30
+BATCHES_PER_SNAPSHOT = 100
 
 # State grows with the keys seen, so it belongs on disk. A session's own choice takes precedence.
 STATE_SETTINGS = {
@@ -53,11 +54,16 @@ class Pace:
     """How a stream takes its input.
 
     By default it works off the files that are there and stops. With an ``interval`` such as
-    '1 minute' it keeps running. ``files_per_batch`` replaces the default bound on a batch's bytes.
+    '1 minute' it keeps running.
+
+    A backlog is cut into batches of ``bytes_per_batch``, or of ``files_per_batch`` if that is set;
+    with neither, a batch takes all that waits. The cut bounds a batch's work and changes no count.
+    It does set the rhythm of a job that fades its state once per batch.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = 16 * 2**30
 
 
 CATCH_UP = Pace()
@@ -66,10 +72,10 @@ CATCH_UP = Pace()
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """The files of a table, as they arrive, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if pace.files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    else:
+    if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    elif pace.bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
     # A file counts however old its timestamp is.
     reader = reader.option("maxFileAge", "36500d")
     # A plain path would have to be a folder; as a pattern it may also name a single file.
@@ -103,27 +109,50 @@ def start_appending(rows: DataFrame, out: Folder, name: str, pace: Pace) -> Stre
     return start(rows, lambda batch, number: table.publish(number, batch), checkpoint, pace)
 
 
-def start_maintaining(
-    aggregate: DataFrame,
-    out: Folder,
-    name: str,
-    pace: Pace,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
+def start_maintaining(aggregate: DataFrame, out: Folder, name: str, pace: Pace) -> StreamingQuery:
     """Start publishing a streaming aggregate, whole, as a new version of ``name`` per batch.
 
-    ``finish`` may derive the published figures from the aggregate with any batch operations.
+    This suits an aggregate with few keys. For keys that grow with the data see ``RunningTotals``.
     """
-    versions = batch_tables(out, name)
+    publish = partial(_publish_or_drain, batch_tables(out, name))
+    return start(aggregate, publish, out / "checkpoints" / name, pace, "complete")
 
-    def publish(batch: DataFrame, number: int) -> None:
-        if versions.at(number).exists():
-            # A replayed batch must still be read: only then do stateful operators commit.
-            batch.write.format("noop").mode("append").save()
-        else:
-            versions.publish(number, finish(batch) if finish else batch)
 
-    return start(aggregate, publish, out / "checkpoints" / name, pace, "complete")
+@dataclass(frozen=True)
+class RunningTotals:
+    """Sums per key, to which each batch publishes under ``name`` only what it adds to its keys.
+
+    Every ``batches_per_snapshot`` batches the sums so far go to ``<name>_snapshots``. A reader
+    needs the newest snapshot and the batches after it; anything older may be expired.
+    """
+
+    out: Folder
+    name: str
+    keys: tuple[str, ...]
+    schema: str
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+
+    def add(self, terms: DataFrame, number: int) -> None:
+        """Publish the sums of one batch's rows, which have the columns of ``schema``."""
+        _publish_or_drain(batch_tables(self.out, self.name), self._summed(terms), number)
+        if (number + 1) % self.batches_per_snapshot == 0:
+            self._snapshots().publish(number, self.read())
+
+    def read(self) -> DataFrame:
+        """The sums over all published batches."""
+        changes, last = batch_tables(self.out, self.name), self._snapshots().last()
+        parts = [] if last is None else [self._snapshots().at(last)]
+        parts += [changes.at(each) for each in changes.numbers() if last is None or each > last]
+        reader = self.out.spark.read.schema(self.schema)
+        return self._summed(reader.parquet(*(part.path for part in parts)))
+
+    def _snapshots(self) -> NumberedTables:
+        return batch_tables(self.out, f"{self.name}_snapshots")
+
+    def _summed(self, terms: DataFrame) -> DataFrame:
+        fields = [field for field in StructType.fromDDL(self.schema) if field.name not in self.keys]
+        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in fields]
+        return terms.groupBy(*self.keys).agg(*sums)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -151,6 +180,14 @@ def read_appended(out: Folder, name: str, schema: str) -> DataFrame:
     return batches.read_all().to(StructType.fromDDL(schema))
 
 
+def _publish_or_drain(tables: NumberedTables, batch: DataFrame, number: int) -> None:
+    if tables.at(number).exists():
+        # A replayed batch must still be read: only then do stateful operators commit.
+        batch.write.format("noop").mode("append").save()
+    else:
+        tables.publish(number, batch)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings just while a query starts, which is when it copies them."""

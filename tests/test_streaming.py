@@ -8,8 +8,9 @@ import pytest
 
 from modelyard.plans.inputs_sql import valid
 from modelyard.sources.storage import Folder
+from modelyard.sources.tables import inline_table
 from modelyard.streaming import classifiers, clusters, cohorts, results_sql
-from modelyard.streaming.runtime import STATE_SETTINGS, Pace
+from modelyard.streaming.runtime import STATE_SETTINGS, Pace, RunningTotals
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.stopping import stop_after_publishing, stop_before_publishing
 from tests.tables import MIDNIGHT, as_table, awkward_data, stored_models, write_tables
@@ -129,3 +130,50 @@ def test_the_sessions_settings_are_left_as_they_were(spark, awkward_tables):
     classifiers.stream_daily_accuracy(spark, awkward_tables)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row_of"),
+    [
+        (clusters.stream_point_assignment, "totals", lambda at, key: (at, key, "1,1")),
+        (
+            cohorts.stream_cohort_status, "cohort_status", lambda at, key: (
+                at, at, key, 1.0, 1.0, [0, 0], None
+            )
+        ),
+    ],
+)
+def test_a_batch_writes_only_the_keys_that_it_touches(spark, tmp_path, job, table, row_of):
+    feed = Feed(tmp_path, STREAMS[job][0])
+    feed.deliver([row_of(at, at) for at in range(20)])
+    feed.run(spark, job)
+    feed.deliver([row_of(99, 7)])
+    assert feed.run(spark, job).count() == 20
+    written = Folder(spark, str(feed.out_dir)).read(f"{table}/batch_no=1")
+    assert [row[0] for row in written.collect()] == [7]
+
+
+def test_totals_are_read_from_the_last_snapshot_on(spark, tmp_path):
+    schema = "key long, n long"
+    totals = RunningTotals(
+        Folder(spark, str(tmp_path)), "sums", ("key",), schema, batches_per_snapshot=2
+    )
+    batch = inline_table(spark, [(None, 1), (None, 2), (5, 10)], schema)
+    totals.add(batch, 0)
+    with stop_before_publishing("sums_snapshots/batch_no=1"):
+        totals.add(batch, 1)
+    for number in (1, 2, 3, 3, 4):
+        totals.add(batch, number)
+    assert_same_rows(totals.read().collect(), [(None, 15), (5, 50)])
+    read = {"/".join(path.split("/")[-3:-1]) for path in totals.read().inputFiles()}
+    assert read == {"sums_snapshots/batch_no=3", "sums/batch_no=4"}
+
+
+@pytest.mark.parametrize(("bytes_per_batch", "weights"), [(1, [1, 1.5]), (None, [2])])
+def test_the_pace_decides_how_often_weights_fade(spark, tmp_path, bytes_per_batch, weights):
+    feed = Feed(tmp_path, "point_readings")
+    for point_id in range(2):
+        feed.deliver([(point_id, 1, 0.0, 0.0, None)])
+    pace = Pace(bytes_per_batch=bytes_per_batch)
+    history = clusters.stream_kmeans_update(spark, feed.data_dir, pace=pace)
+    assert sorted(row.weight for row in history.where("center_no = 2").collect()) == weights
