@@ -34,6 +34,7 @@ Combine = Callable[[Sums, Sums], Sums]
 WHOLE_TABLE = 0
 MAX_GROUPS = 1_000_000
 FAN_IN = 32
+MAX_FETCHED_BYTES = 256 * 2**20
 MIN_TASK_BYTES = 256 * 2**10
 MAX_TASK_BYTES = 512 * 2**20
 
@@ -74,13 +75,16 @@ class Blocks:
     def _gather(
         self, blocks: DataFrame, requests: Mapping[int, tuple[int, Measure]], combine: Combine
     ) -> dict[int, Sums]:
-        shipped = blocks.sparkSession.sparkContext.broadcast(cloudpickle.dumps(dict(requests)))
+        payload = cloudpickle.dumps(dict(requests))
+        # Sums, such as a gradient, are about as large as the parameters that their measure carries.
+        fan_in = min(FAN_IN, max(2, MAX_FETCHED_BYTES // len(payload)))
+        shipped = blocks.sparkSession.sparkContext.broadcast(payload)
         try:
             partials = blocks.mapInArrow(partial(_measure, shipped, combine), _PARTIAL_SUMS)
             # With many tasks, executors merge the sums in levels until few are left to fetch.
             tasks = self.tasks
-            while tasks > FAN_IN:
-                tasks = math.ceil(tasks / FAN_IN)
+            while tasks > fan_in:
+                tasks = math.ceil(tasks / fan_in)
                 partials = (
                     partials.repartition(tasks, "task")
                     .sortWithinPartitions("task")

@@ -28,25 +28,50 @@ class _Correction(NamedTuple):
     curvature: float
 
 
+class Progress(NamedTuple):
+    """All that a descent needs to go on after ``iterations`` as if it had never stopped."""
+
+    iterations: int
+    position: np.ndarray
+    steps: Sequence[np.ndarray] = ()
+    gradient_changes: Sequence[np.ndarray] = ()
+
+
 def minimize(
-    objective: Objective, start: np.ndarray, *, max_iterations: int, tolerance: float
+    objective: Objective,
+    start: np.ndarray | Progress,
+    *,
+    max_iterations: int,
+    tolerance: float,
+    on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> np.ndarray:
-    """Descend until an iteration gains at most ``tolerance``, relative to values above one."""
-    here = _Point(start, *objective(start))
-    corrections: deque[_Correction] = deque(maxlen=MEMORY)
-    for _ in range(max_iterations):
+    """Descend until an iteration gains at most ``tolerance``, relative to values above one.
+
+    ``on_progress`` hears of every iteration that gained more, and may keep it to start from.
+    """
+    start = start if isinstance(start, Progress) else Progress(0, start)
+    here = _Point(start.position, *objective(start.position))
+    corrections = deque(map(_correction, start.steps, start.gradient_changes), maxlen=MEMORY)
+    for iteration in range(start.iterations + 1, max_iterations + 1):
         there = _line_search(objective, here, _direction(here.gradient, corrections))
         if there is None:
             break
-        step, change = there.position - here.position, there.gradient - here.gradient
-        if (curvature := float(step @ change)) > 0:
-            corrections.append(_Correction(step, change, curvature))
+        latest = _correction(there.position - here.position, there.gradient - here.gradient)
+        if latest.curvature > 0:
+            corrections.append(latest)
         gain, here = here.value - there.value, there
         if gain <= tolerance * max(1.0, abs(here.value)):
             break
+        steps = [each.step for each in corrections]
+        changes = [each.gradient_change for each in corrections]
+        on_progress(Progress(iteration, here.position, steps, changes))
     return here.position
 
 
+def _correction(step: np.ndarray, gradient_change: np.ndarray) -> _Correction:
+    return _Correction(step, gradient_change, float(step @ gradient_change))
+
+
 def _direction(gradient: np.ndarray, corrections: Sequence[_Correction]) -> np.ndarray:
     """The downhill direction under the curvature seen lately; at first a step of length one."""
     if not corrections:

@@ -6,10 +6,14 @@ from pyspark.sql import SparkSession
 # Rows of a table with hundreds of columns are assembled faster from batches that fit the CPU cache.
 DEFAULTS = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
 
+# Spark then removes a checkpoint once nothing refers to it. It reads this only as it starts.
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 
 def get_session(app_name: str, conf: SparkConf | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, with ``DEFAULTS`` for what it left unset."""
-    spark = SparkSession.builder.config(conf=conf or SparkConf()).appName(app_name).getOrCreate()
+    conf = (conf or SparkConf()).setIfMissing(CLEAN_CHECKPOINTS, "true")
+    spark = SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
     for name, value in DEFAULTS.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark

@@ -14,6 +14,7 @@ from modelyard.operators.blocks import cached_blocks
 from modelyard.operators.execution import cached, collect_bounded, join_lookup, spread
 from modelyard.operators.fitting import fit_each_group, run_fits
 from modelyard.operators.running import OrderedGroups
+from modelyard.operators.selection import top_per_group
 from modelyard.sources.tables import inline_table
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -141,3 +142,26 @@ def test_many_large_groups_are_gathered_into_few_large_blocks(spark, monkeypatch
     ).collect()
     assert_same_rows([row[:2] for row in fitted], [(0, 300), (1, 300), (2, 300)])
     assert all(1 < row.parts <= 5 for row in fitted)
+
+
+def test_fewer_sums_are_fetched_when_they_are_large(spark, monkeypatch):
+    monkeypatch.setattr(blocks_module, "MAX_TASK_BYTES", 1)
+    monkeypatch.setattr(blocks_module, "MAX_FETCHED_BYTES", 300_000)
+    weights, fetched, to_arrow = np.ones(10_000), [], type(spark.range(0)).toArrow
+
+    def fetch(table):
+        fetched.append(to_arrow(table))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", fetch)
+    with cached_blocks(spark.range(0, 100, numPartitions=10), F.array("id")) as blocks:
+        (sums,) = blocks.total(lambda matrix: (len(matrix) * weights,))
+    assert set(sums) == {100} and fetched[0].nbytes <= 300_000
+
+
+def test_a_long_top_list_is_trimmed_by_partition_first(spark):
+    top = top_per_group(
+        spark.range(5000).withColumn("key", F.lit(1)), ["key"], [F.desc("id")], 1200
+    )
+    assert "SPARK_PARTITION_ID" in physical_plan(top)
+    assert sorted(top.collect(), reverse=True) == [(5000 - at, 1, at) for at in range(1, 1201)]

@@ -1,5 +1,7 @@
 """The network's arithmetic, its optimisers and the jobs that train it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -15,7 +17,7 @@ from modelyard.sources.models import load_network
 from modelyard.sources.tables import inline_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.stopping import stop_before_publishing
+from tests.stopping import stop_after_publishing, stop_before_publishing
 from tests.tables import read_rows
 
 EXAMPLE = "label_index int, features array<double>"
@@ -151,3 +153,18 @@ def test_exported_weights_are_enough_to_score_elsewhere(spark, medium_tables):
     labels, pixels = brute_force.labelled_images(medium_tables, "digit_test")
     predicted = digits[brute_force.network_outputs(layers, pixels).argmax(axis=1)]
     assert np.mean(predicted == labels) >= 0.85
+
+
+def test_a_stopped_lbfgs_fit_resumes_to_the_same_weights(spark, tiny, tmp_path, monkeypatch):
+    _, features, classes = tiny
+    examples = inline_table(spark, zip(classes, features), EXAMPLE).coalesce(1)
+    passes, evaluate = [], TrainingSet.evaluate
+    monkeypatch.setattr(TrainingSet, "evaluate", lambda *args: passes.append(1) or evaluate(*args))
+    learner = NetworkLearner(hidden=(4,), max_iterations=15)
+    unbroken, all_passes = learner.fit(examples, 3), len(passes)
+    saving = replace(learner, progress_dir=str(tmp_path), save_every_seconds=0)
+    with stop_after_publishing("iteration=12"):
+        saving.fit(examples, 3)
+    passes.clear()
+    assert saving.fit(examples, 3).parameters.tolist() == unbroken.parameters.tolist()
+    assert len(passes) < all_passes / 2
