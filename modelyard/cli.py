@@ -1,4 +1,4 @@
-"""The command line: three end-to-end programs on your files, and every job on a table folder."""
+"""The command line: four end-to-end programs on your files, and every job on a table folder."""
 
 import argparse
 import dataclasses
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard import catalog
 from modelyard.operators.lifetimes import COVARIATES
-from modelyard.plans.clustering import DEFAULT_PROBE, cluster_text_files
-from modelyard.plans.digit_classification import RECIPES, classify_csv_files
+from modelyard.plans.classification import RECIPES, classify_csv_files
+from modelyard.plans.clustering import DEFAULT_PROBE, assign_text_files, cluster_text_files
 from modelyard.plans.survival import DEFAULT_PROBABILITIES, fit_and_predict
 from modelyard.session import get_session
 from modelyard.sources.storage import Folder
@@ -45,7 +45,8 @@ def _classify(spark: SparkSession, arguments: argparse.Namespace, out: Folder) -
         learner=dataclasses.replace(recipe.learner, **arguments.learner),
         fraction=recipe.fraction if arguments.fraction is None else arguments.fraction,
     )
-    report = classify_csv_files(spark, arguments.train, arguments.test, recipe, out.path)
+    reading = {"schema": arguments.schema, "text_labels": arguments.text_labels}
+    report = classify_csv_files(spark, arguments.train, arguments.test, recipe, out.path, **reading)
     out.read("counts").show()
     return report
 
@@ -63,6 +64,12 @@ def _cluster(spark: SparkSession, arguments: argparse.Namespace, out: Folder) ->
     return report
 
 
+def _assign(spark: SparkSession, arguments: argparse.Namespace, out: Folder) -> DataFrame:
+    assignments = assign_text_files(spark, arguments.input, arguments.model, out.path)
+    out.read("counts").show()
+    return assignments
+
+
 def _survival(spark: SparkSession, arguments: argparse.Namespace, out: Folder) -> DataFrame:
     predictions = fit_and_predict(
         spark.read.parquet(arguments.input),
@@ -98,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument(
         "--learner", type=json.loads, default={}, help='settings as JSON: {"max_depth": 12}'
     )
+    classify.add_argument("--schema", help="the columns, as in 'label int, p0 int'; else inferred")
+    classify.add_argument("--text-labels", action="store_true", help="tell 07 from 7")
     classify.set_defaults(handler=_classify)
 
     cluster = commands.add_parser("cluster", parents=[common], help="cluster points with k-means")
@@ -109,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--strict", action="store_true", help="fail on a line that is no point")
     cluster.set_defaults(handler=_cluster)
 
+    assign = commands.add_parser("assign", parents=[common], help="apply a saved clustering")
+    assign.add_argument("--input", required=True, help="text files with a point per line")
+    assign.add_argument("--model", required=True, help="the model folder that cluster delivered")
+    assign.set_defaults(handler=_assign)
+
     survival = commands.add_parser("survival", parents=[common], help="fit a Weibull model")
     survival.add_argument("--input", required=True, help="Parquet with label, censor and features")
     survival.add_argument("--covariates", type=int, default=COVARIATES, help="length of features")

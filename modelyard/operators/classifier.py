@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -82,19 +82,28 @@ class Classifier:
         return (F.nullifzero(F.array_position(self.label_array(), label_text())) - 1).cast("int")
 
 
-def indexed_examples(images: DataFrame) -> tuple[tuple[str, ...], DataFrame]:
-    """The labels by descending frequency, and the labelled images with their ``label_index``."""
+def indexed_examples(
+    images: DataFrame, required_labels: Sequence[str] = ()
+) -> tuple[tuple[str, ...], DataFrame]:
+    """The labels by descending frequency, and the labelled images with their ``label_index``.
+
+    Required labels that no image has come last. Without any labelled image there are no labels.
+    """
     labels = class_labels(images)
+    labels += tuple(label for label in required_labels if labels and label not in labels)
     label_index = Classifier(labels, None).label_index().alias("label_index")
     return labels, images.dropna(subset="label").select("image_id", label_index, "features")
 
 
-def train_classifier(images: DataFrame, learner: Learner) -> Classifier:
+def train_classifier(
+    images: DataFrame, learner: Learner, required_labels: Sequence[str] = ()
+) -> Classifier:
     """Fit a learner to the labelled rows of ``image_id``, ``label`` and complete ``features``.
 
-    The images are read up to three times, so cache them if they are costly to compute.
+    The model has a class for every label seen or required. The images are read up to three times,
+    so cache them if they are costly to compute.
     """
-    labels, examples = indexed_examples(images)
+    labels, examples = indexed_examples(images, required_labels)
     return Classifier(labels, learner.fit(examples, len(labels)) if labels else None)
 
 

@@ -8,6 +8,7 @@ rows is handed to one task, which finishes its subtree.
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,11 @@ from modelyard.sources.tables import arrow_schema, arrow_table
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 200_000
 
+# Rows stay where they are for this many levels. Then they are dealt out by node again, or every
+# task would come to hold a sliver of every node, and its counts would outgrow its rows.
+LEVELS_PER_REGROUPING = 4
+
+_BATCHES_AT_ONCE = 20
 _NODE = "node_path string, pixel int, images long, predicted_label int, correct long"
 _SPLIT = f"{_NODE}, right_images long"
 
@@ -62,11 +68,16 @@ def grow_exact_tree(
     in_large_node = F.col("node_rows") > rows_per_task
     rows = rows.withColumns({"node_path": F.lit(""), "node_rows": F.lit(total).cast("long")})
 
+    shard = F.pmod(F.xxhash64("image_id"), F.ceil(F.col("node_rows") / rows_per_task))
     large_nodes, small_node_rows = [], [rows.where(~in_large_node)]
-    while not rows.where(in_large_node).isEmpty():
-        splits = checkpoint(_split_large_nodes(rows.where(in_large_node), rows_per_task, max_depth))
-        rows = checkpoint(_pass_down(rows.where(in_large_node), splits))
-        large_nodes.append(splits.drop("right_images"))
+    while not (rows := rows.where(in_large_node)).isEmpty():
+        for _ in range(LEVELS_PER_REGROUPING):
+            splits = checkpoint(_split_nodes(rows.where(in_large_node), max_depth))
+            if splits.isEmpty():
+                break
+            large_nodes.append(splits.drop("right_images"))
+            rows = _pass_down(rows, splits)
+        rows = checkpoint(rows.repartition("node_path", shard))
         small_node_rows.append(rows.where(~in_large_node))
 
     node_schema = arrow_schema(_NODE)
@@ -80,15 +91,10 @@ def grow_exact_tree(
     return reduce(DataFrame.unionByName, large_nodes, subtrees)
 
 
-def _split_large_nodes(rows: DataFrame, rows_per_task: int, max_depth: int) -> DataFrame:
-    """Count lit pixels per label in shards of bounded size, add the shards up and decide."""
+def _split_nodes(rows: DataFrame, max_depth: int) -> DataFrame:
+    """Count lit pixels per label where the rows lie, shuffle only those counts, and decide."""
     split_schema = arrow_schema(_SPLIT)
 
-    def count_shard(shard: pa.Table) -> pa.Table:
-        labels, sizes, lit = _count(*_sorted_by_label(shard))
-        path = shard["node_path"][: len(labels)]
-        return pa.table({"node_path": path, "label": labels, "size": sizes, "lit": to_lists(lit)})
-
     def decide(sums: pa.Table) -> pa.Table:
         sums = sums.sort_by([("label", "ascending"), ("pixel", "ascending")])
         labels, first = np.unique(sums["label"].to_numpy(), return_index=True)
@@ -98,11 +104,9 @@ def _split_large_nodes(rows: DataFrame, rows_per_task: int, max_depth: int) -> D
         right_images = 0 if node.pixel is None else lit[:, node.pixel].sum()
         return arrow_table([(*node, right_images)], split_schema)
 
-    shard = F.pmod(F.xxhash64("image_id"), F.ceil(F.col("node_rows") / rows_per_task))
     return (
-        rows.select("node_path", shard.alias("shard"), "label", "bits")
-        .groupBy("node_path", "shard")
-        .applyInArrow(count_shard, "node_path string, label int, size long, lit array<long>")
+        rows.select("node_path", "label", "bits")
+        .mapInArrow(_count_batches, "node_path string, label int, size long, lit array<long>")
         .select("node_path", "label", "size", F.posexplode("lit").alias("pixel", "lit"))
         .groupBy("node_path", "label", "pixel")
         .agg(F.sum("size").alias("size"), F.sum("lit").alias("lit"))
@@ -111,19 +115,29 @@ def _split_large_nodes(rows: DataFrame, rows_per_task: int, max_depth: int) -> D
     )
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        rows = pa.Table.from_batches(some).sort_by("node_path")
+        start = 0
+        for node in rows["node_path"].value_counts().to_pylist():
+            labels, sizes, lit = _count(*_sorted_by_label(rows.slice(start, node["counts"])))
+            paths, start = [node["values"]] * len(labels), start + node["counts"]
+            yield pa.record_batch(
+                {"node_path": paths, "label": labels, "size": sizes, "lit": to_lists(lit)}
+            )
+
+
 def _pass_down(rows: DataFrame, splits: DataFrame) -> DataFrame:
-    """Move each row to the child of its node. Rows of a leaf are finished and drop out."""
+    """Move the rows of these nodes to their children. Those of a leaf drop out; others stay."""
     goes_right = F.bit_get(F.get("bits", F.shiftright("pixel", 3)), F.col("pixel") % 8) == 1
-    child_rows = F.when(goes_right, F.col("right_images")).otherwise(
-        F.col("images") - F.col("right_images")
-    )
-    inner_nodes = splits.dropna(subset="pixel")
-    return join_lookup(rows, inner_nodes, "node_path", "inner", salt_by="image_id").select(
-        "image_id",
-        "label",
-        "bits",
-        F.concat("node_path", F.when(goes_right, "R").otherwise("L")).alias("node_path"),
-        child_rows.alias("node_rows"),
+    right, left = F.col("right_images"), F.col("images") - F.col("right_images")
+    turn = F.when(goes_right, "R").when(~goes_right, "L").otherwise("")
+    size = F.when(goes_right, right).when(~goes_right, left).otherwise(F.col("node_rows"))
+    return (
+        join_lookup(rows, splits, "node_path", "left", salt_by="image_id")
+        .where(F.isnotnull("pixel") | F.isnull("images"))
+        .withColumns({"node_path": F.concat("node_path", turn), "node_rows": size})
+        .select(rows.columns)
     )
 
 

@@ -79,6 +79,11 @@ class Forest:
         splits = [self.tree_no, self.node_no, self.pixel, self.threshold, left_no, right_no]
         return pa.table([*splits, to_lists(self.class_counts)], names=list(NODE_COLUMNS))
 
+    @property
+    def node_keys(self) -> np.ndarray:
+        """A number per node that no other node of the forest has."""
+        return _node_keys(self.tree_no, self.node_no)
+
     @property
     def roots(self) -> np.ndarray:
         """The position of each tree's root, by ascending ``tree_no``."""

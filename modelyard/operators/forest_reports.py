@@ -1,38 +1,48 @@
 """Tables that explain a forest: its rules, the pixels it uses and the worth of each tree."""
 
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.gini import impurity, purity, total
 from modelyard.functions.numeric import percent
 from modelyard.operators.classifier import Classifier, most_probable
-from modelyard.operators.forest import LEAF, Forest
+from modelyard.operators.forest import LEAF, NODE_COLUMNS, Forest
 from modelyard.operators.matrices import Derived, replace_features, to_lists
 from modelyard.operators.scores import label_text
 
+ROUTES_AT_ONCE = 20_000
 
-def describe_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
-    """A row per node with its split, its training figures and ``route``, the way to it.
+_ROUTED_NODE = (
+    "tree_no int, node_no int, pixel int, threshold double, left_no int, right_no int, "
+    "class_counts array<long>, node_key long, "
+    "route array<struct<node_key: long, pixel: int, threshold: double, turns_left: boolean>>"
+)
 
-    A step of the route holds an ancestor's ``position``, ``pixel`` and ``threshold`` and whether
-    the way ``turns_left`` there.
+
+def describe_nodes(nodes: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Add to a forest's table of nodes their training figures and ``route``, the way to each.
+
+    A step of the route holds an ancestor's ``node_key``, ``pixel`` and ``threshold`` and whether
+    the way ``turns_left`` there. Each tree is traced in a task of its own.
     """
-    forest = classifier.model
-    nodes = (
-        forest.to_nodes()
-        .append_column("position", pa.array(np.arange(len(forest.left), dtype=np.int32)))
-        .append_column("route", _routes(forest))
-    )
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        inputs = rows["pixel"].to_numpy().max() + 1
+        yield from _with_routes(Forest.from_nodes(rows, inputs, len(labels)))
+
+    routed = nodes.select(*NODE_COLUMNS).groupBy("tree_no").applyInArrow(trace, _ROUTED_NODE)
     majority = F.array_max("class_counts")
     leading_class = (F.array_position("class_counts", majority) - 1).cast("int")
-    return spark.createDataFrame(nodes).withColumns(
+    return routed.withColumns(
         {
             "is_leaf": F.col("left_no") == LEAF,
-            "predicted_label": F.get(classifier.label_array(), leading_class),
+            "predicted_label": F.get(F.lit(list(labels)), leading_class),
             "train_images": total("class_counts"),
             "train_correct": majority,
             "impurity": impurity("class_counts"),
@@ -58,8 +68,9 @@ def rule_text() -> Column:
 
 
 def leaves_reached(forest: Forest) -> Derived:
-    """The ``position`` of the leaf that ``features`` reach in each tree."""
-    return Derived("array<int>", lambda features: to_lists(forest.leaves(features)))
+    """The ``node_key`` of the leaf that ``features`` reach in each tree."""
+    keys = forest.node_keys
+    return Derived("array<long>", lambda features: to_lists(keys[forest.leaves(features)]))
 
 
 def node_coverage(nodes: DataFrame, visits: DataFrame) -> DataFrame:
@@ -68,14 +79,14 @@ def node_coverage(nodes: DataFrame, visits: DataFrame) -> DataFrame:
     ``visits`` has ``model_id``, ``label`` and the ``leaves`` reached. Images are counted at the
     leaves alone, and those few counts are then credited to the nodes along each route.
     """
-    node = ["model_id", "position"]
+    node = ["model_id", "node_key"]
     at_leaves = (
-        visits.select("model_id", "label", F.explode("leaves").alias("position"))
+        visits.select("model_id", "label", F.explode("leaves").alias("node_key"))
         .groupBy(*node, "label")
         .count()
     )
     passing = at_leaves.join(nodes.select(*node, "route"), node).withColumn(
-        "position", F.explode(F.array_append("route.position", F.col("position")))
+        "node_key", F.explode(F.array_append("route.node_key", F.col("node_key")))
     )
     hits = F.when(label_text() == F.col("predicted_label"), F.col("count"))
     covered = (
@@ -112,9 +123,9 @@ def accuracy_by_size(classifier: Classifier, images: DataFrame) -> DataFrame:
     )
 
 
-def pixel_importance(spark: SparkSession, forest: Forest) -> DataFrame:
+def pixel_importance(nodes: DataFrame) -> DataFrame:
     """Each used pixel's share in the fall of Gini impurity, averaged over the trees that split."""
-    nodes = spark.createDataFrame(forest.to_nodes()).withColumn("purity", purity("class_counts"))
+    nodes = nodes.withColumn("purity", purity("class_counts"))
 
     def child(side: str) -> DataFrame:
         return nodes.select(
@@ -129,7 +140,7 @@ def pixel_importance(spark: SparkSession, forest: Forest) -> DataFrame:
         .agg(F.sum(fall).alias("credit"))
     )
     share = F.try_divide("credit", F.sum("credit").over(Window.partitionBy("tree_no")))
-    splitting_trees = int(np.sum(forest.left[forest.roots] != LEAF))
+    splitting_trees = nodes.where((F.col("node_no") == 0) & (F.col("left_no") != LEAF)).count()
     return (
         credits.withColumn("share", share)
         .groupBy("pixel")
@@ -137,26 +148,29 @@ def pixel_importance(spark: SparkSession, forest: Forest) -> DataFrame:
     )
 
 
-def _routes(forest: Forest) -> pa.ListArray:
-    """The steps from the root to every node, filled in from the last step upwards."""
-    nodes = np.arange(len(forest.left))
+def _with_routes(tree: Forest) -> Iterator[pa.RecordBatch]:
+    """A tree's nodes with their routes, which are filled in from the last step upwards."""
+    table, keys, nodes = tree.to_nodes(), tree.node_keys, np.arange(len(tree.left))
     depth, parent = np.zeros_like(nodes), np.zeros_like(nodes)
-    for level_no, level in enumerate(forest.levels()):
+    for level_no, level in enumerate(tree.levels()):
         depth[level] = level_no
-    inner = nodes[forest.left != LEAF]
-    parent[forest.left[inner]] = parent[forest.right[inner]] = inner
-
-    offsets = np.concatenate([[0], np.cumsum(depth)])
-    entered = np.empty(offsets[-1], dtype=np.int32)
-    owners = reached = nodes[depth > 0]
-    while len(owners):
-        entered[offsets[owners] + depth[reached] - 1] = reached
-        deeper = depth[reached] > 1
-        owners, reached = owners[deeper], parent[reached[deeper]]
-
-    above = parent[entered].astype(np.int32)
-    steps = pa.StructArray.from_arrays(
-        [above, forest.pixel[above], forest.threshold[above], forest.left[above] == entered],
-        ["position", "pixel", "threshold", "turns_left"],
-    )
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), steps)
+    inner = nodes[tree.left != LEAF]
+    parent[tree.left[inner]] = parent[tree.right[inner]] = inner
+
+    for start in range(0, len(nodes), ROUTES_AT_ONCE):
+        some = nodes[start : start + ROUTES_AT_ONCE]
+        offsets = np.concatenate([[0], np.cumsum(depth[some])])
+        entered = np.empty(offsets[-1], dtype=np.int32)
+        owners = reached = some[depth[some] > 0]
+        while len(owners):
+            entered[offsets[owners - start] + depth[reached] - 1] = reached
+            deeper = depth[reached] > 1
+            owners, reached = owners[deeper], parent[reached[deeper]]
+        above = parent[entered]
+        steps = pa.StructArray.from_arrays(
+            [keys[above], tree.pixel[above], tree.threshold[above], tree.left[above] == entered],
+            ["node_key", "pixel", "threshold", "turns_left"],
+        )
+        routes = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), steps)
+        keyed = table.take(some).append_column("node_key", pa.array(keys[some]))
+        yield from keyed.append_column("route", routes).to_batches()

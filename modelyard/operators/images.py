@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import all_finite
 from modelyard.functions.text import (
     BYTE_VALUE,
+    DECIMAL_NUMBER,
     field_count,
     later_fields_match,
     matches,
@@ -28,8 +30,7 @@ def pack_images(wide: DataFrame, pixels: Sequence[str] | None = None) -> DataFra
     """Replace the pixel columns, by default all but the descriptive ones, by ``features``."""
     pixels = pixels or feature_columns(wide, DESCRIPTIVE_COLUMNS)
     types = dict(wide.dtypes)
-    # Type inference calls a CSV column without any value a string.
-    whole = all(types[name] in ("tinyint", "smallint", "int", "string") for name in pixels)
+    whole = all(types[name] in ("tinyint", "smallint", "int") for name in pixels)
     return assemble(wide, pixels, "int" if whole else "double")
 
 
@@ -68,6 +69,19 @@ def parse_unlabelled_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("status", status).withColumn("features", _pixels())
 
 
+def parse_text_labelled_lines(lines: DataFrame, features: int = PIXELS) -> DataFrame:
+    """Add ``label`` and ``features`` to CSV lines of any non-empty text and that many numbers.
+
+    The numbers must be finite decimals. Any other line gets null ``features``.
+    """
+    label = F.trim(F.substring_index("line", ",", 1))
+    numeric = later_fields_match(F.col("line"), f" *+{DECIMAL_NUMBER} *+")
+    well_formed = (field_count("line") == 1 + features) & (label != "") & numeric
+    numbers = F.slice(split_fields("line"), 2, features).cast("array<double>")
+    parsed = lines.withColumns({"label": label, "features": F.when(well_formed, numbers)})
+    return parsed.withColumn("features", F.when(all_finite("features"), F.col("features")))
+
+
 def _is_blank() -> Column:
     return F.isnull("line") | (F.trim("line") == "")
 

@@ -18,7 +18,7 @@ from modelyard.operators.metrics import accuracy
 from modelyard.plans.inputs import complete_images, labelled_images
 from modelyard.sources.models import load_forest, load_forests, load_network
 from modelyard.sources.storage import checkpoint
-from modelyard.sources.tables import inline_table
+from modelyard.sources.tables import inline_table, read_table
 
 _FOREST_SCORE = "model_id long, image_id long, predicted_label string, confidence double"
 _RULE = (
@@ -55,14 +55,18 @@ def tree_rules(spark: SparkSession, data_dir: str, *, model_dir: str | None = No
     forests = load_forests(spark, model_dir or data_dir)
     if not forests:
         return inline_table(spark, [], _RULE)
-    described = (
-        describe_nodes(spark, forest).withColumn("model_id", F.lit(model_id).cast("long"))
-        for model_id, forest in forests.items()
-    )
+    stored = read_table(spark, model_dir or data_dir, "model_trees")
+
+    def describe(model_id: int) -> DataFrame:
+        nodes = stored.where(F.col("model_id") == model_id)
+        described = describe_nodes(nodes, forests[model_id].labels)
+        return described.withColumn("model_id", F.lit(model_id).cast("long"))
+
+    described = checkpoint(reduce(DataFrame.unionByName, map(describe, forests)))
     leaves = {model_id: leaves_reached(forest.model) for model_id, forest in forests.items()}
     test = complete_images(spark, data_dir, "digit_test").select("label", "features")
     visits = _per_model(test, leaves, "leaves")
-    return node_coverage(reduce(DataFrame.unionByName, described), visits).select(
+    return node_coverage(described, visits).select(
         "model_id",
         "tree_no",
         "node_no",

@@ -1,28 +1,35 @@
-"""Training trees and forests on the digit tables, inspecting them and choosing their settings."""
+"""Training trees and forests on the digit tables, inspecting them and choosing their settings.
+
+A job's ``learner`` holds the trees' settings, among them the bounds on their size.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from modelyard.functions.gini import total
 from modelyard.functions.numeric import percent
 from modelyard.functions.sampling import fold_of, in_sample
-from modelyard.operators.classifier import Classifier, predict_labels, train_classifier
+from modelyard.operators.classifier import (
+    Classifier,
+    indexed_examples,
+    predict_labels,
+    train_classifier,
+)
 from modelyard.operators.exact_tree import grow_exact_tree
 from modelyard.operators.execution import cached, concurrently, spread
 from modelyard.operators.forest_reports import describe_nodes, node_path, pixel_importance
 from modelyard.operators.images import INK_THRESHOLD, PIXELS, SIDE, parse_unlabelled_lines
 from modelyard.operators.scores import label_text
 from modelyard.operators.tree_learner import TreeLearner
-from modelyard.plans.digit_classification import RECIPES
+from modelyard.plans.digit_classification import FOREST, TREE
 from modelyard.plans.inputs import complete_images, labelled_images
 from modelyard.sources.models import load_classifier, save_classifier
 from modelyard.sources.storage import output_folder
 from modelyard.sources.tables import inline_table, read_table
 
-TREE = RECIPES["tree"].learner
-FOREST = RECIPES["forest"].learner
-
 _EXPORTED_NODE = (
     "node_path string, pixel int, threshold double, images long, predicted_label int, "
     "correct long, impurity double, train_rows long"
@@ -35,14 +42,16 @@ def binarized_gini_tree(spark: SparkSession, data_dir: str, *, max_depth: int =
     return grow_exact_tree(train, INK_THRESHOLD, max_depth=max_depth)
 
 
-def tree_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_node_export(
+    spark: SparkSession, data_dir: str, *, learner: TreeLearner = TREE
+) -> DataFrame:
     """Train the decision tree on all training images and list its splits and leaves."""
-    tree = _train(spark, data_dir, TREE)
-    if tree.model is None:
+    labels, nodes = _grow(spark, data_dir, learner)
+    if nodes is None:
         return inline_table(spark, [], _EXPORTED_NODE)
-    train_rows = int(tree.model.class_counts[tree.model.roots].sum())
+    train_rows = nodes.agg(F.max(total("class_counts"))).first()[0]
     is_split = ~F.col("is_leaf")
-    return describe_nodes(spark, tree).select(
+    return describe_nodes(nodes, labels).select(
         node_path().alias("node_path"),
         F.when(is_split, F.col("pixel")).alias("pixel"),
         F.when(is_split, F.col("threshold")).alias("threshold"),
@@ -54,9 +63,11 @@ def tree_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_class_probabilities(
+    spark: SparkSession, data_dir: str, *, learner: TreeLearner = FOREST
+) -> DataFrame:
     """Train the forest on all training images and give each test image's probability per class."""
-    forest = _train(spark, data_dir, FOREST)
+    forest = _train(spark, data_dir, learner)
     scored = forest.score(complete_images(spark, data_dir, "digit_test"))
     by_class = scored.select("*", F.posexplode(forest.label_array()).alias("index", "class_label"))
     return by_class.select(
@@ -67,18 +78,24 @@ def forest_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_pixel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_pixel_importance(
+    spark: SparkSession, data_dir: str, *, learner: TreeLearner = FOREST
+) -> DataFrame:
     """Train the forest on all training images and map how much it relies on each pixel."""
-    forest = _train(spark, data_dir, FOREST).model
+    _, nodes = _grow(spark, data_dir, learner)
     cells = [(pixel, *divmod(pixel, SIDE)) for pixel in range(PIXELS)]
     grid = inline_table(spark, cells, "pixel int, grid_row int, grid_col int")
-    if forest is None:
+    if nodes is None:
         return grid.withColumn("importance", F.lit(0.0))
-    return grid.join(pixel_importance(spark, forest), "pixel", "left").fillna(0.0, "importance")
+    return grid.join(pixel_importance(nodes), "pixel", "left").fillna(0.0, "importance")
 
 
 def train_save_score_csv(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: TreeLearner = FOREST,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Train the forest once, save it, and label raw CSV lines with the reloaded model.
 
@@ -87,7 +104,7 @@ def train_save_score_csv(
     out = output_folder(spark, out_dir)
     saved = out / "model"
     if not saved.exists():
-        save_classifier(_train(spark, data_dir, FOREST), saved)
+        save_classifier(_train(spark, data_dir, learner), saved)
     forest = load_classifier(spark, saved.path)
 
     lines = spread(read_table(spark, data_dir, "digit_lines"), "line_id")
@@ -101,13 +118,18 @@ def train_save_score_csv(
 
 
 def tree_depth_cross_validation(
-    spark: SparkSession, data_dir: str, *, depths: Sequence[int] = (5, 10, 20, 30), folds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    depths: Sequence[int] = (5, 10, 20, 30),
+    folds: int = 3,
+    learner: TreeLearner = TREE,
 ) -> DataFrame:
     """Choose the tree's depth by cross-validation; a tie goes to the smallest depth.
 
     A greedy tree is the top of every deeper one, so each fold grows a single tree and cuts it.
     """
-    learner = TreeLearner(max_depth=max(depths))
+    learner = replace(learner, max_depth=max(depths))
     with cached(labelled_images(spark, data_dir, "digit_train")) as images:
 
         def validate(fold: int) -> list[tuple]:
@@ -136,7 +158,11 @@ def tree_depth_cross_validation(
 
 
 def tree_learning_curve(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (5, 20, 50, 100)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    percents: Sequence[int] = (5, 20, 50, 100),
+    learner: TreeLearner = TREE,
 ) -> DataFrame:
     """Measure what sampling costs: the tree's test accuracy at growing shares of its training."""
     with (
@@ -146,7 +172,7 @@ def tree_learning_curve(
 
         def measure(pct: int) -> tuple:
             sample = train.where(in_sample("image_id", pct / 100))
-            return pct, sample.count(), *_count_correct([train_classifier(sample, TREE)], test)
+            return pct, sample.count(), *_count_correct([train_classifier(sample, learner)], test)
 
         rows = concurrently(spark, measure, percents)
     schema = "sample_pct int, train_rows long, test_rows long, correct long"
@@ -158,6 +184,15 @@ def _train(spark: SparkSession, data_dir: str, learner: TreeLearner) -> Classifi
         return train_classifier(train, learner)
 
 
+def _grow(
+    spark: SparkSession, data_dir: str, learner: TreeLearner
+) -> tuple[tuple[str, ...], DataFrame | None]:
+    """The labels, and the table of nodes unless there is nothing to train on."""
+    with cached(labelled_images(spark, data_dir, "digit_train")) as train:
+        labels, examples = indexed_examples(train)
+        return labels, learner.grow(examples, len(labels)) if labels else None
+
+
 def _count_correct(classifiers: Sequence[Classifier], test: DataFrame) -> list[int | None]:
     """The number of test images, then each classifier's hits: None if either side was empty."""
     named = {f"predicted_{place}": each for place, each in enumerate(classifiers)}

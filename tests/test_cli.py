@@ -18,7 +18,7 @@ def test_classify_takes_files_and_learner_settings(spark, tmp_path, capsys):
     options = ["--train", files, "--test", files, "--learner", settings, "--out", tmp_path / "out"]
     run("classify", "binarized", *options)
     assert "100.0" in capsys.readouterr().out
-    assert load_classifier(spark, tmp_path / "out/model").model.sizes == (2, 4, 2)
+    assert load_classifier(spark, tmp_path / "out/model").model.sizes == (2, 4, 10)
 
 
 def test_cluster_takes_points_of_any_dimension(spark, tmp_path, capsys):
@@ -30,6 +30,11 @@ def test_cluster_takes_points_of_any_dimension(spark, tmp_path, capsys):
         (0, [0, 0, 1], 2, 2, False, 3, 1),
         (1, [9, 9, 9], 1, 2, True, 3, 1),
     ]
+    (tmp_path / "new.txt").write_text("9,9,7\n1,2\n")
+    options = ["--model", tmp_path / "out/model", "--out", tmp_path / "new"]
+    run("assign", "--input", tmp_path / "new.txt", *options)
+    assigned = Folder(spark, str(tmp_path / "new")).read("assignments")
+    assert assigned.collect() == [("new.txt", "9,9,7", 1, 4)]
 
 
 def test_survival_prints_parameters_and_delivers_predictions(spark, small_tables, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """Training trees and forests, and what the jobs report about them."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,19 +9,19 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from modelyard.errors import TooLargeError
-from modelyard.operators import tree_learner
+from modelyard.operators import exact_tree, forest_reports, tree_learner
 from modelyard.operators.classifier import Classifier, train_classifier
 from modelyard.operators.exact_tree import grow_exact_tree
 from modelyard.operators.features import as_vector
 from modelyard.operators.forest_reports import pixel_importance
-from modelyard.operators.tree_learner import TreeLearner, from_mllib
-from modelyard.plans import tree_training
+from modelyard.operators.tree_learner import TreeLearner, from_mllib, saved_nodes
+from modelyard.plans import stored_classifiers, tree_training
 from modelyard.plans.inputs import labelled_images
 from modelyard.sources.models import load_classifier
 from modelyard.sources.storage import Folder
 from modelyard.sources.tables import inline_table
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.stopping import stop_after_publishing
 from tests.tables import image, read_rows, write_tables
 
@@ -78,7 +79,7 @@ def test_a_converted_forest_agrees_with_mllib(spark, small_tables):
     features, probabilities = (np.array(column) for column in zip(*scored))
     np.testing.assert_allclose(forest.probabilities(features), probabilities, atol=1e-12)
 
-    importance = dict(pixel_importance(spark, forest).collect())
+    importance = dict(pixel_importance(saved_nodes(spark, fitted, fitted.numClasses)).collect())
     by_pixel = [importance.get(pixel, 0.0) for pixel in range(784)]
     np.testing.assert_allclose(by_pixel, fitted.featureImportances.toArray(), atol=1e-12)
 
@@ -105,16 +106,47 @@ def test_a_single_image_is_enough_to_train_on(spark, trees):
     assert (scored.predicted_label, scored.probability) == ("7", [1.0])
 
 
-def test_leaves_grow_with_a_huge_table_so_that_the_model_does_not(spark, small_tables, monkeypatch):
-    assert TreeLearner(trees=30).smallest_leaf(rows=800_000, classes=12) == 1
-    monkeypatch.setattr(tree_learner, "MAX_FREELY_SPLIT_ROWS", 100)
-    monkeypatch.setattr(tree_learner, "MAX_CLASS_COUNTS", 300)
+def test_too_large_a_model_is_an_error_until_the_caller_bounds_it(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(tree_learner, "MAX_CLASS_COUNTS", 500)
     images = labelled_images(spark, small_tables, "digit_train")
-    tree = train_classifier(images, TreeLearner()).model
-    assert 100 < tree.class_counts.size <= 300
-    assert tree.class_counts[0].sum() == images.count()
-    with pytest.raises(TooLargeError):
-        train_classifier(images, TreeLearner(min_rows_per_leaf=1))
+    with pytest.raises(TooLargeError, match="max_depth.*min_rows_per_leaf.*max_train_rows"):
+        train_classifier(images, TreeLearner())
+    bounds = {"max_depth": 3}, {"min_rows_per_leaf": 15}, {"max_train_rows": 20}
+    shallow, coarse, sampled = (train_classifier(images, TreeLearner(**b)).model for b in bounds)
+    assert shallow.class_counts[0].sum() == coarse.class_counts[0].sum() == images.count()
+    assert coarse.class_counts.sum(axis=1).min() >= 15
+    assert 8 <= sampled.class_counts[0].sum() <= 35
+
+
+def test_a_leaf_may_hold_one_row_of_a_large_table(spark):
+    lone = (F.col("id") == 0).cast("int")
+    images = spark.range(1_000_000).select("id", lone, F.array(lone)).toDF(
+        "image_id", "label", "features"
+    )
+    forest = train_classifier(images, TreeLearner(trees=30, bins=1000)).model
+    assert forest.class_counts.sum(axis=1).min() == 1
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, medium_tables, monkeypatch):
+    def grown_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        images = labelled_images(spark, medium_tables, "digit_train")
+        return train_classifier(images, TreeLearner(trees=3, max_depth=5)).model.to_nodes()
+
+    assert grown_on(2) == grown_on(16)
+
+
+def test_routes_are_the_same_when_traced_a_few_at_a_time(spark, small_tables, monkeypatch):
+    at_once = stored_classifiers.tree_rules(spark, small_tables).collect()
+    monkeypatch.setattr(forest_reports, "ROUTES_AT_ONCE", 7)
+    assert_same_rows(stored_classifiers.tree_rules(spark, small_tables).collect(), at_once)
+
+
+def test_splitting_large_nodes_shuffles_counts_but_no_rows(spark):
+    rows = inline_table(spark, [("", 1, [1])], "node_path string, label int, bits array<tinyint>")
+    plan = physical_plan(exact_tree._split_nodes(rows, 30))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("bits" in columns for columns in shuffled)
 
 
 def test_forest_probabilities_sum_to_one_and_pick_the_right_digit(spark, medium_tables):
