@@ -11,6 +11,18 @@ import numpy as np
 from tests.tables import read_rows
 
 
+def grouped(rows, key) -> list[tuple]:
+    """Each key with its rows, in the order in which they come."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return list(groups.items())
+
+
+def percent(part: int, whole: int) -> float | None:
+    return 100 * part / whole if whole else None
+
+
 def key_hash(key: int) -> int:
     return int(md5(f"12345:{key}".encode()).hexdigest()[:8], 16)
 
