@@ -1,7 +1,7 @@
 """Encodes texts to token ids and back, as a byte-level BPE file of the tokenizers library defines.
 
-The ids come from ``prefix_merges``. Nothing is shuffled: each worker gets the file once, and encodes
-a word only the first time that it meets it.
+The ids come from ``prefix_merges``. Nothing is shuffled: each worker gets the file once, and
+encodes a word only the first time that it meets it.
 """
 
 import json
@@ -65,7 +65,8 @@ def encode_documents(
     def encode(texts: pa.Array) -> pa.Array:
         return worker_encoder(shared).encode(texts)
 
-    return documents.withColumn(output, map_texts(encode, "array<int>", text, block_bytes=BLOCK_BYTES))
+    ids = map_texts(encode, "array<int>", text, block_bytes=BLOCK_BYTES)
+    return documents.withColumn(output, ids)
 
 
 def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
@@ -86,7 +87,7 @@ def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's JSON file, by default ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``."""
+    """A tokenizer's JSON file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     if file.stat().st_size > MAX_TOKENIZER_BYTES:
         raise TooLargeError(f"{file} has more than {MAX_TOKENIZER_BYTES:,} bytes")
@@ -115,8 +116,8 @@ class TextEncoder:
         self._merger = PrefixEncoder({*self._inner, *self._final}, merges, max(ids.values()) + 1)
         self._pieces = Memo(self._encode_piece, MAX_REMEMBERED_PIECES)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._find_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
+        self._find_added = regex.compile(f"({longest_first})" if self._added else "(?!)")
         self._word_by_word = (
             (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and definition["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
@@ -178,7 +179,10 @@ def _check_supported(definition: dict) -> None:
     check_model(model.get("type") == "BPE" and is_byte_level, "the tokenizer is no byte-level BPE")
     for option in ("dropout", "continuing_subword_prefix", "ignore_merges"):
         check_model(not model.get(option), f"the tokenizer's option {option} is not supported")
-    for option in ("single_word", "lstrip", "rstrip", *["normalized"] * bool(definition["normalizer"])):
+    loose_matching = ["single_word", "lstrip", "rstrip"]
+    if definition["normalizer"]:
+        loose_matching.append("normalized")
+    for option in loose_matching:
         is_used = any(token[option] for token in definition["added_tokens"])
         check_model(not is_used, f"added tokens with the option {option} are not supported")
 

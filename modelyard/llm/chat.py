@@ -19,7 +19,7 @@ TURNS_PER_PART = 1024
 
 @dataclass(frozen=True)
 class Segment:
-    """A ``pattern`` with the fields ``{role}`` and ``{text}``; it bears loss in the roles listed."""
+    """A ``pattern`` over ``{role}`` and ``{text}``, and the roles in which it bears loss."""
 
     kind: str
     pattern: str

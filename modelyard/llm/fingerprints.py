@@ -73,8 +73,8 @@ def merge_groups(
     value, rank = spare_name(), spare_name()
     hashes = parts.select(key, F.explode_outer(column).alias(value)).distinct()
     for scope in (Window.partitionBy(key, F.pmod(value, F.lit(k))), Window.partitionBy(key)):
-        ranked = hashes.withColumn(rank, F.row_number().over(scope.orderBy(F.asc_nulls_last(value))))
-        hashes = ranked.where(F.col(rank) <= k)
+        ascending = scope.orderBy(F.asc_nulls_last(value))
+        hashes = hashes.withColumn(rank, F.row_number().over(ascending)).where(F.col(rank) <= k)
     return hashes.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(column))
 
 

@@ -24,7 +24,7 @@ _READING_ORDERS = (slice(None), slice(None, None, -1))
 
 
 class ByteGru(NamedTuple):
-    """The weights, each but ``bias`` first indexed by direction, ``inputs`` and ``loops`` then by gate."""
+    """``inputs`` and ``loops`` are indexed by direction and gate, ``outputs`` by direction."""
 
     inputs: np.ndarray
     loops: np.ndarray
@@ -47,7 +47,7 @@ class ByteGru(NamedTuple):
         return self._classify([self._read(side, windows) for side in range(2)])
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, ByteGru]:
-        """The mean cross-entropy over all bytes, and its gradient by backpropagation through time."""
+        """The mean cross-entropy of the bytes and its gradient by backpropagation through time."""
         traces = [], []
         states = [self._read(side, windows, traces[side]) for side in range(2)]
         probabilities = self._classify(states)
@@ -119,7 +119,7 @@ class ByteGru(NamedTuple):
 def train(
     network: ByteGru, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]
 ) -> ByteGru:
-    """Take one step of Adam (Kingma and Ba, 2015) per learning rate, on windows and their labels."""
+    """Take one step of Adam (Kingma and Ba, 2015) per learning rate, on labelled windows."""
     network = ByteGru(*map(np.copy, network))
     means, squares = ([np.zeros_like(each) for each in network] for _ in range(2))
     for step, (rate, batch) in enumerate(zip(rates, batches), 1):

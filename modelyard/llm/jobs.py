@@ -85,5 +85,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses as repeats, with a digest of those it keeps."""
     cut = remove_repeated_passages(read_documents(spark, data_dir))
-    kept_words = F.trim(F.regexp_replace(text_of("text"), WHITE_SPACE, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(F.regexp_replace(text_of("text"), WHITE_SPACE, " ")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

@@ -54,9 +54,9 @@ class LanguageIdentifier:
         if len(content) and self.languages:
             by_window = np.hstack([each.sum(axis=1) for each in self._read(content, offsets)])
             first_windows = offsets_of(-(-sizes // WINDOW_BYTES))
-            pooled[:] = [list_sums(each, first_windows) / np.maximum(sizes, 1) for each in by_window]
+            pooled[:] = [list_sums(each, first_windows) for each in by_window]
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        pooled = np.minimum(pooled, 1) * has_letter
+        pooled = np.minimum(pooled / np.maximum(sizes, 1), 1) * has_letter
         ranked = np.vstack([np.zeros(len(texts)), pooled])
         return struct_array(
             lang_pred=pa.array([UNDETERMINED, *self.languages]).take(ranked.argmax(axis=0)),
@@ -120,7 +120,12 @@ def keep_languages(
     text: str = "text",
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The unchanged rows identified, at ``min_score`` or more, as a wanted (by default any) language."""
+    """The unchanged rows that score ``min_score`` or more for a wanted language, by default any.
+
+    An identifier that learned no language rejects only the texts without a letter.
+    """
+    if languages is None and not identifier.languages:
+        return documents.where(F.col(text).rlike(_LETTER))
     found = _identified(identifier, text)
     wanted = list(identifier.languages if languages is None else languages)
     return documents.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
@@ -143,7 +148,8 @@ def _sample(documents: DataFrame, text: str, label: str, bound: int, seed: int)
     excerpt = F.substring("text", F.pmod("draw", room).cast("int") + 1, EXCERPT_CHARACTERS)
     drawn = rows.where(priority <= 1).select(priority, "label", excerpt)
     drawn = drawn.toDF("priority", "label", "excerpt").distinct()
-    return drawn.where(F.col("excerpt").rlike(_LETTER)).orderBy(drawn.columns).limit(bound).toArrow()
+    with_letters = drawn.where(F.col("excerpt").rlike(_LETTER))
+    return with_letters.orderBy(drawn.columns).limit(bound).toArrow()
 
 
 def _training_batches(
@@ -154,7 +160,7 @@ def _training_batches(
     while True:
         rows = rng.integers(len(labels), size=_TRAIN_WINDOWS)
         sizes = np.minimum(rng.integers(2, 4 * _TRAIN_WINDOW_BYTES, len(rows)), _TRAIN_WINDOW_BYTES)
-        starts = rng.integers(offsets[rows], np.maximum(offsets[rows + 1] - sizes, offsets[rows]) + 1)
+        starts = offsets[rows] + rng.integers(np.maximum(np.diff(offsets)[rows] - sizes, 0) + 1)
         ends = np.minimum(starts + sizes, offsets[rows + 1])
         yield _windows(content, starts, ends, _TRAIN_WINDOW_BYTES), labels[rows]
 

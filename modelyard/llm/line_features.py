@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow.compute as pc
 
-from modelyard.llm.arrays import list_sums, opens_run, owners_of
+from modelyard.llm.arrays import distinct_rows, list_sums, opens_run, owners_of
 from modelyard.llm.texts import Lines, split_words, utf8_bytes
 
 # Classes of bytes. Those not listed, such as | # * and controls, count as symbols.
@@ -42,8 +42,8 @@ def line_features(lines: Lines) -> np.ndarray:
     shares = [list_sums(classes == each, offsets) / sizes for each in range(len(BYTE_CLASSES) + 1)]
 
     words = split_words(lines.texts)
-    line_of, codes = owners_of(words.sizes), words.codes.astype(np.int64)
-    pairs = np.sort((line_of * len(words.vocabulary) + codes) * len(words.vocabulary) + _previous(codes, line_of))
+    line_of, codes = owners_of(words.sizes), words.codes
+    distinct_pairs, _ = distinct_rows([line_of, codes, _previous(codes, line_of)])
     letterless = pc.invert(pc.match_substring_regex(words.vocabulary, r"\p{L}"))
 
     def word_mean(values: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ def line_features(lines: Lines) -> np.ndarray:
             np.log(words.sizes),
             np.log(word_mean(pc.utf8_length(words.vocabulary).to_numpy()[codes])),
             word_mean(~opens_run(line_of, codes)),
-            word_mean(~opens_run(pairs)),
+            1 - np.bincount(line_of[distinct_pairs]) / words.sizes,
             word_mean(letterless.to_numpy(zero_copy_only=False)[codes]),
             word_matches(r"^\p{Lu}", words.offsets[:-1]),
             word_matches(r"[.!?。]$", words.offsets[1:] - 1),

@@ -62,7 +62,8 @@ def pack_pieces(pieces: DataFrame, *, key: str = "doc_id", capacity: int = CAPAC
     salt, first_rank, length = spare_name(), spare_name(), F.col("length")
     pieces = stage(pieces)
     counts = np.zeros(capacity + 1, np.int64)
-    for value, count in pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect():
+    histogram = pieces.groupBy(F.when(length.between(1, capacity), length)).count()
+    for value, count in histogram.collect():
         if value is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
         counts[value] = count
@@ -72,8 +73,8 @@ def pack_pieces(pieces: DataFrame, *, key: str = "doc_id", capacity: int = CAPAC
     salted = pieces.withColumn(salt, F.pmod(F.xxhash64(key, "piece"), salts))
     up_to_slice = F.sum("count").over(Window.partitionBy("length").orderBy(salt))
     shorter = _constant(offsets_of(counts))[length.cast("int")]
-    slices = salted.groupBy("length", salt).count()
-    slices = slices.select("length", salt, (shorter + up_to_slice - F.col("count")).alias(first_rank))
+    before = (shorter + up_to_slice - F.col("count")).alias(first_rank)
+    slices = salted.groupBy("length", salt).count().select("length", salt, before)
     in_slice = F.row_number().over(Window.partitionBy("length", salt).orderBy(key, "piece")) - 1
     ranked = salted.join(slices.hint("merge"), ["length", salt])
     ranked = ranked.withColumn(first_rank, F.col(first_rank) + in_slice)
@@ -82,7 +83,7 @@ def pack_pieces(pieces: DataFrame, *, key: str = "doc_id", capacity: int = CAPAC
 
 
 def assemble_sequences(packed: DataFrame, *, key: str = "doc_id") -> DataFrame:
-    """A row per sequence of packed pieces: its ``ids``, and its pieces' ``keys`` and ``offsets``."""
+    """A row per sequence of packed pieces: its ``ids``, and their ``keys`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", F.col(key).alias("key"), "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -66,7 +66,7 @@ class PrefixEncoder:
         return tokens[::-1]
 
     def _test_pair(self, pair: int) -> bool:
-        """Undo both tokens' merges, latest first, looking for one across the seam that would win."""
+        """Undo both tokens' merges, latest first, to see if one across the seam would win."""
         left, right = divmod(pair, self._size)
         beaten_below = never = len(self._ranks)
         while self._ranks.get(left * self._size + right, never) >= beaten_below:

@@ -42,8 +42,8 @@ class QualityClassifier:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The fields of ``score_quality`` for a block of texts."""
         lines = split_lines(texts)
-        features = with_neighbours((line_features(lines) - self.means) / self.spreads, lines.offsets)
-        good = self.field.marginals(features, lines.offsets)
+        standard = (line_features(lines) - self.means) / self.spreads
+        good = self.field.marginals(with_neighbours(standard, lines.offsets), lines.offsets)
         lengths = pc.utf8_length(lines.texts).to_numpy()
         totals, scores = list_sums(lengths, lines.offsets), np.full(len(texts), self.prior)
         np.divide(list_sums(good * lengths, lines.offsets), totals, out=scores, where=totals > 0)
@@ -75,7 +75,8 @@ def fit_quality_classifier(
     marks = marks.groupBy("id").agg(F.min("label").cast("int").alias("label"))
     drawn = marks.join(texts, "id", "semi").withColumn("draw", F.xxhash64("id"))
     drawn = drawn.orderBy("draw", "id").limit(max_train_documents)
-    examples = texts.join(F.broadcast(drawn), "id").groupBy(drawn.columns).agg(F.min("text").alias("text"))
+    examples = texts.join(F.broadcast(drawn), "id")
+    examples = examples.groupBy(drawn.columns).agg(F.min("text").alias("text"))
     stretch = map_texts(partial(_stretches, max_lines=max_train_lines), "array<double>", "text")
     sample = examples.select("draw", "label", stretch.alias("lines")).toArrow().sort_by("draw")
 

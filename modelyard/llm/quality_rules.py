@@ -104,8 +104,8 @@ def keep_quality_documents(
 
 def _row_identity(key: str, text: str, host: str) -> Column:
     """Tells rows apart even if keys are null or repeat, and spreads copies over tasks."""
-    content = F.xxhash64(text_of(text))
-    return F.struct(F.col(key).alias("id"), F.xxhash64(host).alias("host"), content.alias("content"))
+    content = F.xxhash64(text_of(text)).alias("content")
+    return F.struct(F.col(key).alias("id"), F.xxhash64(host).alias("host"), content)
 
 
 def _verdicts(
@@ -114,8 +114,8 @@ def _verdicts(
     words, lost = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
     base_failed = (words < limits.min_words) | repetitive
-    too_little = (words - lost < limits.min_words) | (100 * lost > limits.max_removed_percent * words)
-    depleted = (lost > 0) & too_little
+    mostly_lost = 100 * lost > limits.max_removed_percent * words
+    depleted = (lost > 0) & (mostly_lost | (words - lost < limits.min_words))
     read = documents.select(_row_identity(key, text, host), map_texts(_profile, _PROFILE, text))
     with scratch_folder(documents.sparkSession) as scratch:
         profiles = stage(read.toDF("row", "profile").select("row", "profile.*"), scratch)

@@ -8,7 +8,7 @@ from modelyard.sources.storage import Folder, shared_root
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Rows may hold megabytes, so the writer must not wait a hundred rows before it checks a page's size.
+# Rows may hold megabytes, so the writer must check sizes from the first row on, not the hundredth.
 _OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 

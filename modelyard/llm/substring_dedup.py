@@ -74,7 +74,8 @@ def remove_repeated_passages(
         tiles = stage(_cut_tiles(corpus, routes, min_words, shard_tiles), scratch)
         matches = _match(tiles, min_words, shard_tiles, broadcast_bytes, scratch)
         by_row = matches.groupBy(F.struct("id", "content").alias(row))
-        found = stage(by_row.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spans)))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+        found = stage(by_row.agg(in_order.alias(spans)))
     identity = F.struct(F.col(key).cast("long").alias("id"), _content(text))
     marked = documents.withColumn(row, identity).join(found, row, "left")
     marked = marked.withColumn(cut, map_texts(_cut_spans, _CUT, text, F.col(spans)))
@@ -97,7 +98,8 @@ def _cut_tiles(corpus: DataFrame, routes: DataFrame, window: int, shard_tiles: i
     reference = routes.select("source_id", "source_tile", shard, F.lit(True))
     uses = probes.union(reference).toDF("id", "tile", "shard", "is_reference").distinct()
     wanted = uses.groupBy("id").agg(F.collect_list(F.struct(uses.columns[1:])).alias("uses"))
-    cut = map_texts(partial(_tile_texts, window=window), "array<string>", "text", F.col("uses.tile"))
+    tile_texts = partial(_tile_texts, window=window)
+    cut = map_texts(tile_texts, "array<string>", "text", F.col("uses.tile"))
     return (
         corpus.join(wanted, "id")
         .select("id", _content("text"), "uses", cut.alias("words"))
@@ -208,4 +210,5 @@ def _cut_spans(texts: pa.Array, matches: pa.Array) -> pa.Array:
 
     counts = [("n_words", pa.int64()), ("n_removed", pa.int64())]
     fields = pa.struct([("text", texts.type), *counts, ("removed_spans", pa.list_(_SPAN))])
-    return pa.array(map(cut, texts.cast(pa.large_binary()).to_pylist(), matches.to_pylist()), fields)
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array(map(cut, encoded, matches.to_pylist()), fields)

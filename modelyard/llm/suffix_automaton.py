@@ -50,10 +50,10 @@ class SuffixAutomaton:
                 state = links[state]
             if state < 0:
                 continue
-            if depths[known] == depths[state] + 1:
+            if depths[known] == (depth := depths[state] + 1):
                 links[last] = known
                 continue
-            clone = add_state(dict(moves[known]), links[known], depths[state] + 1, first_ends[known])
+            clone = add_state(dict(moves[known]), links[known], depth, first_ends[known])
             links[known] = links[last] = clone
             while state >= 0 and moves[state][symbol] == known:
                 moves[state][symbol] = clone

@@ -49,20 +49,19 @@ def _hash_windows(
     for block in row_blocks(batches, _BLOCK_BYTES):
         words = split_words(block["text"])
         owners, starts, hashes = words.windows(window)
-        ids, tiles = block["id"].to_numpy()[owners], (starts - words.offsets[owners]) // TILE_WINDOWS
+        ids = block["id"].to_numpy()[owners]
+        tiles = (starts - words.offsets[owners]) // TILE_WINDOWS
         repeats, routes = _find_repeats(hashes, ids, tiles)
-        firsts = [np.delete(column, repeats) for column in (hashes, ids, tiles)]
-        shares = list(deal(firsts[0] % np.uint64(buckets)))
-        parcels = [
-            {
-                "bucket": bucket,
-                "windows": pack(firsts[0][rows] // np.uint64(buckets), *(c[rows] for c in firsts[1:])),
-                "routes": pack(*routes[:, at :: len(shares)]),
-            }
-            for at, (bucket, rows) in enumerate(shares)
-        ]
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
+        hashes, ids, tiles = (np.delete(column, repeats) for column in (hashes, ids, tiles))
+        hashes, targets = np.divmod(hashes, np.uint64(buckets))
+        if shares := dict(deal(targets)):
+            yield pa.record_batch(
+                {
+                    "bucket": list(shares),
+                    "windows": [pack(hashes[at], ids[at], tiles[at]) for at in shares.values()],
+                    "routes": [pack(*part) for part in np.array_split(routes, len(shares), axis=1)],
+                }
+            )
 
 
 def _route_bucket(parcels: pa.Table) -> pa.Table:

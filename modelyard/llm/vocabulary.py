@@ -130,7 +130,7 @@ def _split_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
 
 
 def _count(asks: pa.Table, buckets: int) -> pa.Table:
-    """Buckets interleave their ranks, so ids are dense and small for common words without a sort."""
+    """Buckets interleave their ranks, which gives common words small ids without a sort."""
     bucket = asks["bucket"][0].as_py()
     coded = pc.split_pattern(asks["words"].combine_chunks(), "\n").flatten().dictionary_encode()
     (block_counts,), _ = unpack_all(asks["counts"])
@@ -150,7 +150,8 @@ def _count(asks: pa.Table, buckets: int) -> pa.Table:
 def _answer(asks: pa.Table, known: pa.Table) -> pa.Table:
     words = pc.split_pattern(asks["words"].combine_chunks(), "\n")
     found = pc.index_in(words.flatten(), known["word"].combine_chunks()).fill_null(-1).to_numpy()
-    ids, counts = (np.append(known[name].to_numpy(), UNKNOWN)[found] for name in ("word_id", "count"))
+    ids = np.append(known["word_id"].to_numpy(), UNKNOWN)[found]
+    counts = np.append(known["count"].to_numpy(), 0)[found]
     ends = words.offsets.to_numpy()
     answers = [pack(ids[a:b], counts[a:b]) for a, b in zip(ends, ends[1:])]
     return asks.select(["block", "bucket"]).append_column("answer", pa.array(answers, pa.binary()))

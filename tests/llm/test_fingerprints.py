@@ -59,7 +59,9 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(spark):
 
 
 def test_rows_stay_and_a_clashing_column_is_replaced(spark):
-    table = documents(spark, [(1, "a b"), (1, "a\n b"), (None, None)]).withColumn("Sketch", F.lit(0))
+    table = documents(spark, [(1, "a b"), (1, "a\n b"), (None, None)]).withColumn(
+        "Sketch", F.lit(0)
+    )
     first, second, empty = fingerprints.fingerprint_documents(table).collect()
     assert first.sketch == second.sketch != empty.sketch == []
     assert fingerprints.fingerprint_documents(documents(spark, [])).count() == 0

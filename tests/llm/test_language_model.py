@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import jobs
 from modelyard.llm.elias_fano import EliasFano
-from modelyard.llm.language_model import DISCOUNT, fit_and_score, fit_language_model, score_documents
+from modelyard.llm.language_model import (
+    DISCOUNT,
+    fit_and_score,
+    fit_language_model,
+    score_documents,
+)
 from modelyard.llm.ngram_trie import PROBABILITIES, build_trie, map_trie, quantise
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, stored, words_of
@@ -42,13 +47,17 @@ class PlainModel:
         if not total:
             return self.probability(gram[1:])
         backoff = self.rounding(DISCOUNT * self.followers[gram[:-1]] / total)
-        return self.rounding(max(count - DISCOUNT, 0) / total) + backoff * self.probability(gram[1:])
+        return self.rounding(
+            max(count - DISCOUNT, 0) / total
+        ) + backoff * self.probability(gram[1:])
 
     def row(self, text):
         grams = self.grams(text)
         base = sum(math.log10(self.probability(gram[-1:])) for gram in grams)
         score = sum(math.log10(self.probability(gram)) for gram in grams)
-        return len(grams), sum(gram[-1:] in self.counts for gram in grams), self.totals[()], base, score
+        return len(grams), sum(
+            gram[-1:] in self.counts for gram in grams
+        ), self.totals[()], base, score
 
 
 @settings(deadline=None)
@@ -68,7 +77,9 @@ def test_elias_fano_finds_values_and_successors(values, others):
 @pytest.mark.parametrize("backed_by_file", [True, False])
 def test_a_mapped_trie_is_compact_and_tells_present_from_absent(tmp_path, backed_by_file):
     rng = np.random.default_rng(0)
-    grams, asked = np.unique(rng.zipf(1.3, (20_000, 3)) % 5000, axis=0), rng.zipf(1.3, (5000, 3)) % 6000
+    grams, asked = np.unique(
+        rng.zipf(1.3, (20_000, 3)) % 5000, axis=0
+    ), rng.zipf(1.3, (5000, 3)) % 6000
     direct = {tuple(gram): rng.random() for gram in grams}
     backoff = {gram[:2]: rng.random() for gram in direct}
     image = build_trie(grams.T, np.array([*direct.values()]), np.array([*backoff.values()]))
@@ -86,9 +97,13 @@ def test_the_smoothing_gives_a_distribution_after_any_context():
         assert sum(outcomes) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(3, 1_000_000), (3, 1000), (2, 1000), (4, 9000)])
+@pytest.mark.parametrize(
+    ("order", "shard_tokens"), [(3, 1_000_000), (3, 1000), (2, 1000), (4, 9000)]
+)
 def test_scores_match_the_plain_model_however_it_is_sharded(spark, order, shard_tokens):
-    table = documents(spark, ROWS).withColumns({"id": F.lit("x"), "training": F.lit(0), "score": F.lit(0)})
+    table = documents(spark, ROWS).withColumns(
+        {"id": F.lit("x"), "training": F.lit(0), "score": F.lit(0)}
+    )
     found = fit_and_score(table, F.col("doc_id") % 3 != 0, order=order, shard_tokens=shard_tokens)
     model = PlainModel([text for key, text in ROWS if (key or 0) % 3], order)
     expected = [(key, bool((key or 0) % 3), *model.row(text)) for key, text in ROWS]

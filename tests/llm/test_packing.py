@@ -104,7 +104,9 @@ def test_no_rows_and_impossible_lengths(spark):
 
 def test_the_report_has_the_library_ids_in_the_fewest_sequences(spark, medium_tables):
     found = jobs.packed_pieces(spark, medium_tables).collect()
-    pieces = expected_pieces(((key, row["text"]) for key, row in stored(medium_tables).items()), 4096)
+    pieces = expected_pieces(
+        ((key, row["text"]) for key, row in stored(medium_tables).items()), 4096
+    )
     assert sorted(row[:5] for row in found) == sorted((*p[:4], zlib.crc32(p[4])) for p in pieces)
     filled = filled_lengths(found, 4096)
     assert len(filled) <= sum(filled) // 4096 + 2

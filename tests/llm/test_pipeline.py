@@ -11,7 +11,9 @@ CLASHING = ("score", "lang_pred", "kept", "n_words", "fingerprint", "component_i
 
 
 def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark):
-    clean = [(n, prose(n, 80, lang), lang, "site") for n, lang in enumerate(["north", "south"] * 15)]
+    clean = [
+        (n, prose(n, 80, lang), lang, "site") for n, lang in enumerate(["north", "south"] * 15)
+    ]
     passage = " ".join(words_of(clean[4][1])[10:70])
     planted = [
         (100, "12 34 " * 30, "north", "site"),
@@ -32,7 +34,9 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark):
 
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, name, step):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(1), "north"), *[(51, prose(2, 20_000), "north")] * 2]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, prose(1), "north"), *[(51, prose(2, 20_000), "north")] * 2
+    ]
     table = documents(spark, rows).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     result = step(spark, table, "")
     found = result.collect()

@@ -15,17 +15,30 @@ def plain_measures(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(8)}
+    repeated = {
+        at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(8)
+    }
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def test_odd_rows_are_measured_one_by_one(spark):
     echo = prose(1, 9)
-    texts = [*ODD_TEXTS, "<a>|#b\n \n<a>|#b\n \n<a>|#b ", f"{echo} {prose(2, 42)} {echo}", prose(3, 80_000)]
-    rows = [*enumerate(texts), (12, texts[12]), (None, texts[12]), (12, f"{echo} {prose(2, 41)} {echo}")]
-    table = documents(spark, rows).withColumns({"row": F.lit(0), "kept": F.lit("x"), "n_words": F.lit(0)})
+    texts = [
+        *ODD_TEXTS,
+        "<a>|#b\n \n<a>|#b\n \n<a>|#b ",
+        f"{echo} {prose(2, 42)} {echo}",
+        prose(3, 80_000),
+    ]
+    rows = [
+        *enumerate(texts), (12, texts[12]), (None, texts[12]), (12, f"{echo} {prose(2, 41)} {echo}")
+    ]
+    table = documents(spark, rows).withColumns(
+        {"row": F.lit(0), "kept": F.lit("x"), "n_words": F.lit(0)}
+    )
     found = [(*row[:6], row.base_failed, row.kept) for row in assess_quality(table).collect()]
     expected = [(key, *plain_measures(text), not plain_measures(text)[-1]) for key, text in rows]
     assert Counter(found) == Counter(expected)
@@ -35,18 +48,23 @@ def test_odd_rows_are_measured_one_by_one(spark):
 
 def test_a_line_is_removed_only_on_the_host_where_it_is_frequent(spark):
     def page(key, host, words=36):
-        return key, f"{prose(key, words)}\n\n{FOOTER.upper() if key % 2 else FOOTER}  {key:03d}", None, host
+        footer = FOOTER.upper() if key % 2 else FOOTER
+        return key, f"{prose(key, words)}\n\n{footer}  {key:03d}", None, host
 
     rows = [*(page(n, "busy") for n in range(6)), *(page(n, "calm") for n in range(10, 15))]
     rows += [*(page(n, None) for n in range(20, 26)), page(30, "busy", words=12)]
     found = {row.doc_id: row for row in assess_quality(documents(spark, rows)).collect()}
     assert [found[n].removed_lines for n in (0, 1, 10, 20, 30)] == [[4], [4], [], [4], [2]]
     assert found[0].n_removed_words == 31
-    assert [(n, row.depleted, row.base_failed) for n, row in found.items() if not row.kept] == [(30, True, False)]
+    assert [(n, row.depleted, row.base_failed) for n, row in found.items() if not row.kept] == [
+        (30, True, False)
+    ]
 
     table = documents(spark, rows + rows[:1]).withColumn("kept", F.lit("mine"))
     kept = keep_quality_documents(table)
-    texts = [(key, text if host == "calm" else prose(key, 36) + "\n") for key, text, _, host in rows[:-1]]
+    texts = [
+        (key, text if host == "calm" else prose(key, 36) + "\n") for key, text, _, host in rows[:-1]
+    ]
     assert kept.columns == table.columns
     assert sorted(row[:2] for row in kept.collect()) == sorted(texts + texts[:1])
 

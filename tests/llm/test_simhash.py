@@ -65,15 +65,24 @@ def test_odd_rows_all_come_back_with_their_groups(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, prose(1)), (2, prose(1).upper()), (2, prose(1).upper()), (7, None), (8, ""), (None, "x")]
+    rows = [
+        (5, prose(1)), (2, prose(1).upper()), (2, prose(1).upper()), (7, None), (8, ""), (None, "x")
+    ]
     table = documents(spark, rows).withColumns({"component_id": F.lit("mine"), "a.b": F.lit(1)})
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert sorted((row.doc_id, row.component_id) for row in kept.collect()) == [(2, "mine"), (7, "mine")]
+    assert sorted((row.doc_id, row.component_id) for row in kept.collect()) == [
+        (2, "mine"), (7, "mine")
+    ]
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_the_report_matches_all_pairs(spark, small_tables):
-    fingerprints = {key: plain_fingerprint(row["text"]) for key, row in stored(small_tables).items()}
-    expected = [(key, f"{fingerprints[key]:016x}", group) for key, group in plain_groups(fingerprints).items()]
+    fingerprints = {
+        key: plain_fingerprint(row["text"]) for key, row in stored(small_tables).items()
+    }
+    expected = [
+        (key, f"{fingerprints[key]:016x}", group)
+        for key, group in plain_groups(fingerprints).items()
+    ]
     assert sorted(jobs.simhash_groups(spark, small_tables).collect()) == sorted(expected)
