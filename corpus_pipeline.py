@@ -11,7 +11,7 @@ to the packing. An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.jobs import in_fold, read_documents
+from modelyard.llm.jobs import read_documents
 from modelyard.llm.language_id import fit_language_identifier, keep_languages
 from modelyard.llm.packing import cut_pieces, pack_pieces
 from modelyard.llm.quality_rules import keep_quality_documents
@@ -22,8 +22,8 @@ from modelyard.sources.storage import scratch_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in one of the languages that the labelled ones teach; none if none has a label."""
-    return keep_languages(docs, fit_language_identifier(docs.where(~in_fold(0, 5))))
+    """Keep the documents that are clearly in one of the languages that their ``lang`` teaches."""
+    return keep_languages(docs, fit_language_identifier(docs))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the documents' token ids as pieces, each with its place in a 4096-token sequence."""
     packed = pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    piece = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    return packed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [
