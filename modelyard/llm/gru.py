@@ -5,8 +5,9 @@ In each direction, for the state h and the byte x:
     z = gate(Z[x] + h Uz)     r = gate(R[x] + h Ur)     n = tanh(N[x] + r * (h Un))
     h = z * h + (1 - z) * n
 
-Here gate(a) = (1 + tanh(a)) / 2, the logistic function of 2a. The two states at a position give its
-class probabilities by softmax. Windows are the columns of an array, so a step handles all at once.
+Here gate(a) = 1 / (1 + exp(-2a)). tanh(a) is computed as 2 gate(a) - 1, since numpy's own takes
+three times as long as its exp. The two states at a position give its class probabilities by
+softmax. Windows are the columns of an array, so a step handles all at once.
 """
 
 from __future__ import annotations
@@ -72,11 +73,10 @@ class ByteGru(NamedTuple):
             sums, looped = inputs.take(windows[position], axis=1), state @ loops
             gates, new = sums[:_NEW], sums[_NEW]
             gates += looped[:_NEW]
-            np.tanh(gates, out=gates)
-            gates += 1
-            gates *= 0.5
+            _gate_in_place(gates)
             new += gates[_RESET] * looped[_NEW]
-            np.tanh(new, out=new)
+            _gate_in_place(new, height=2)
+            new -= 1
             if trace is not None:
                 trace.append((state, *gates, new, looped[_NEW]))
             state = np.subtract(state, new, out=states[position])
@@ -116,6 +116,14 @@ class ByteGru(NamedTuple):
             slopes.inputs[side, gate] = summed.reshape(-1, hidden)
 
 
+def _gate_in_place(sums: np.ndarray, height: int = 1) -> None:
+    sums *= -2
+    with np.errstate(over="ignore"):
+        np.exp(sums, out=sums)
+    sums += 1
+    np.divide(height, sums, out=sums)
+
+
 def train(
     network: ByteGru, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]
 ) -> ByteGru:
