@@ -73,21 +73,22 @@ class SumIndex:
 def plan_sequences(counts: np.ndarray) -> list[Pattern]:
     """Place all pieces. ``counts[n]`` of them have length n; the last index is the capacity.
 
-    The longest piece opens a sequence, and its gap is closed by an exact complement. If there is
-    none, the longest piece that fits joins and the search repeats. A full pattern is then used as
-    often as its pieces last. Openers that complete no pattern are residuals, packed by best fit.
+    The longest pieces open a sequence, and its gap is closed by an exact complement. If there is
+    none, the longest pieces that fit join and the search repeats. The pattern is then used as
+    often as its pieces last. If it stayed short of full they are residuals, packed by best fit.
     """
     capacity, available = len(counts) - 1, SumIndex(counts)
-    patterns, residuals = [], {}
-    while opener := available.longest(capacity):
-        if needed := _full_pattern(available, capacity):
-            sequences = min(int(available.counts[length]) // n for length, n in needed.items())
-            patterns.append(Pattern(tuple(needed.items()), sequences))
-            for length, pieces in needed.items():
-                available.add(length, -pieces * sequences)
+    patterns, residuals = [], Counter()
+    while available.longest(capacity):
+        needed, gap = _fill_one(available, capacity)
+        sequences = min(int(available.counts[length]) // n for length, n in needed.items())
+        used = {length: pieces * sequences for length, pieces in needed.items()}
+        for length, pieces in used.items():
+            available.add(length, -pieces)
+        if gap:
+            residuals.update(used)
         else:
-            residuals[opener] = int(available.counts[opener])
-            available.add(opener, -residuals[opener])
+            patterns.append(Pattern(tuple(needed.items()), sequences))
     return patterns + best_fit(residuals, capacity)
 
 
@@ -107,18 +108,28 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return [pattern for _, pattern in by_room if pattern.runs]
 
 
-def _full_pattern(available: SumIndex, capacity: int) -> Counter | None:
-    """Pieces by length that fill one sequence and include a longest. None are used up."""
+def _fill_one(available: SumIndex, capacity: int) -> tuple[Counter, int]:
+    """One sequence's pieces by length, and the gap that they leave. None are used up."""
     taken, gap = Counter(), capacity
     while length := available.longest(gap):
-        # While three more pieces cannot reach the end, there is no complement to look for.
-        pieces = int(np.clip(gap // length - MAX_COMBINED, 1, available.counts[length]))
-        available.add(length, -pieces)
-        taken[length] += pieces
-        gap -= length * pieces
-        if (complement := available.take_complement(gap)) is not None:
-            taken.update(complement)
-            gap = 0
+        chosen = _take_run(available, length, gap)
+        taken += chosen
+        gap -= sum(each * pieces for each, pieces in chosen.items())
     for length, pieces in taken.items():
         available.add(length, pieces)
-    return None if gap else taken
+    return taken, gap
+
+
+def _take_run(available: SumIndex, length: int, gap: int) -> Counter:
+    """Take the most pieces of a length that an exact complement can follow, and that complement.
+
+    If there is none, take all that fit.
+    """
+    most = min(gap // length, int(available.counts[length]))
+    for pieces in range(most, max(most - MAX_COMBINED, 0), -1):
+        available.add(length, -pieces)
+        if (complement := available.take_complement(gap - length * pieces)) is not None:
+            return Counter({length: pieces}) + Counter(complement)
+        available.add(length, pieces)
+    available.add(length, -most)
+    return Counter({length: most})

@@ -69,6 +69,10 @@ def test_exact_complements_beat_best_fit():
     assert sequences_in(plan_sequences(np.bincount(lengths, minlength=101))) == 9
 
 
+def test_a_gap_without_a_complement_still_gets_what_fits():
+    assert sequences_in(plan_sequences(np.bincount([71, 25] * 40, minlength=101))) == 40
+
+
 @pytest.mark.parametrize("copies", [1, 10**6])
 def test_natural_lengths_waste_under_a_thousandth_at_any_size(copies):
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 30_000).astype(int) % 4096 + 1
