@@ -25,7 +25,7 @@ from modelyard.llm.texts import list_array, map_texts, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
-MAX_REMEMBERED_PIECES = 1_000_000
+MAX_REMEMBERED_BYTES = 200 * 2**20
 BLOCK_BYTES = 4 * 2**20
 
 # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
@@ -114,7 +114,7 @@ class TextEncoder:
         pairs = (each.split(" ") if isinstance(each, str) else each for each in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merger = PrefixEncoder({*self._inner, *self._final}, merges, max(ids.values()) + 1)
-        self._pieces = Memo(self._encode_piece, MAX_REMEMBERED_PIECES)
+        self._pieces = Memo(self._encode_piece, MAX_REMEMBERED_BYTES, _remembered_bytes)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
         self._find_added = regex.compile(f"({longest_first})" if self._added else "(?!)")
@@ -187,6 +187,11 @@ def _check_supported(definition: dict) -> None:
         check_model(not is_used, f"added tokens with the option {option} are not supported")
 
 
+def _remembered_bytes(piece: str) -> int:
+    """About what a dictionary entry for a piece and its ids takes."""
+    return 150 + 4 * len(piece)
+
+
 def _raw_bytes(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
 

@@ -16,14 +16,16 @@ _NOTHING = -1
 
 
 class Memo(dict):
-    """A function's results by argument. It starts afresh when full, which bounds its memory."""
+    """A function's results by argument. It starts afresh when its arguments' costs fill it."""
 
-    def __init__(self, function: Callable, capacity: int) -> None:
-        self._function, self._capacity = function, capacity
+    def __init__(self, function: Callable, capacity: int, cost: Callable = lambda _: 1) -> None:
+        self._function, self._capacity, self._cost, self._used = function, capacity, cost, 0
 
     def __missing__(self, argument):
-        if len(self) >= self._capacity:
+        if self._used >= self._capacity:
             self.clear()
+            self._used = 0
+        self._used += self._cost(argument)
         result = self[argument] = self._function(argument)
         return result
 
