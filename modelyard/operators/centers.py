@@ -19,6 +19,7 @@ from modelyard.sources.storage import checkpoint
 from modelyard.sources.tables import inline_table, small_table
 
 MAX_CENTERS = 10_000
+MAX_FUSED_CENTERS = 16
 
 # The sketch's rank error is at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -56,15 +57,17 @@ class Centers:
         """The number of coordinates of a centre."""
         return self.places.shape[1]
 
-    def nearest(self) -> Column:
+    def nearest(self, centers_in_step: int | None = None) -> Column:
         """A struct of ``squared_distance`` and ``center_no``, or null for a row without a position.
 
         Ties go to the lowest number. The centres are part of the expression, so no join is needed.
+        ``centers_in_step`` counts those of all clusterings that one projection searches.
         """
-        return _least(
+        candidates = (
             f"struct({_squared_distance(x, y)} AS squared_distance, {number} AS center_no)"
             for number, x, y in self.rows()
         )
+        return _least(candidates, centers_in_step or len(self.numbers))
 
     def place_of(self, center_no: Column) -> tuple[Column, Column]:
         """The x and y of the centre with a number."""
@@ -115,8 +118,8 @@ def cluster_costs(points: DataFrame, models: dict[int, Centers]) -> DataFrame:
     schema = "model_id long, center_no int, x double, y double"
     rows = [(model_id, *row) for model_id, model in models.items() for row in model.rows()]
     centers = inline_table(points.sparkSession, rows, schema)
-    nearest = F.array([model.nearest() for model in models.values()])
-    typed = nearest.cast("array<struct<squared_distance: double, center_no: int>>")
+    by_model = F.array([model.nearest(len(rows)) for model in models.values()])
+    typed = by_model.cast("array<struct<squared_distance: double, center_no: int>>")
     costs = (
         points.select(typed.alias("by_model"))
         .select(F.posexplode_outer("by_model").alias("place", "nearest"))
@@ -166,8 +169,9 @@ def silhouettes(assigned: DataFrame) -> DataFrame:
 
     own, other = F.col("own"), F.col("other")
     silhouette = F.zeroifnull(F.try_divide(other - own, F.greatest(own, other)))
+    distances = {"own": _least(to_own, len(to_others)), "other": _least(to_others, len(to_others))}
     per_cluster = (
-        assigned.select("center_no", _least(to_own).alias("own"), _least(to_others).alias("other"))
+        assigned.withColumns(distances)
         .groupBy("center_no")
         .agg(F.count("*").alias("points"), F.avg(silhouette).alias("silhouette"))
     )
@@ -183,11 +187,13 @@ def _squared_distance(x: float, y: float) -> str:
     return f"{dx} * {dx} + {dy} * {dy}"
 
 
-def _least(per_center: Iterable[str]) -> Column:
+def _least(per_center: Iterable[str], centers_in_step: int) -> Column:
     """The least non-null of one SQL expression per centre, for a row with a position.
 
-    The position is checked with a lambda on purpose. That keeps this step out of whole-stage code
-    generation, which would put all centres into one method, too long for the JVM to compile.
+    With many centres the position is checked by a lambda on purpose. That keeps the step out of
+    whole-stage code generation, which would put them into one method, too long to be compiled.
     """
-    finite = F.forall(F.array("x", "y"), is_finite)
-    return F.when(finite, F.expr(f"array_min(array({', '.join(per_center)}))"))
+    terms = ", ".join(per_center)
+    if centers_in_step <= MAX_FUSED_CENTERS:
+        return F.when(has_position(), F.expr(f"least({terms}, NULL)"))
+    return F.when(F.forall(F.array("x", "y"), is_finite), F.expr(f"array_min(array({terms}))"))
