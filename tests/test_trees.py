@@ -18,7 +18,7 @@ from modelyard.operators.tree_learner import TreeLearner, from_mllib, saved_node
 from modelyard.plans import stored_classifiers, tree_training
 from modelyard.plans.inputs import labelled_images
 from modelyard.sources.models import load_classifier
-from modelyard.sources.storage import Folder
+from modelyard.sources.storage import Folder, output_folder
 from modelyard.sources.tables import inline_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, physical_plan
@@ -79,7 +79,8 @@ def test_a_converted_forest_agrees_with_mllib(spark, small_tables):
     features, probabilities = (np.array(column) for column in zip(*scored))
     np.testing.assert_allclose(forest.probabilities(features), probabilities, atol=1e-12)
 
-    importance = dict(pixel_importance(saved_nodes(spark, fitted, fitted.numClasses)).collect())
+    nodes = saved_nodes(fitted, fitted.numClasses, output_folder(spark))
+    importance = dict(pixel_importance(nodes).collect())
     by_pixel = [importance.get(pixel, 0.0) for pixel in range(784)]
     np.testing.assert_allclose(by_pixel, fitted.featureImportances.toArray(), atol=1e-12)
 
