@@ -3,7 +3,7 @@
 Spreading work:  execution, matrices, blocks, fitting, running
 Preparing rows:  lines, images, features, labels, pixel_statistics, selection
 Classifiers:     classifier, with forest, tree_learner, exact_tree and forest_reports for trees,
-                 and network, network_learner and lbfgs for networks
+                 and network, network_learner, lbfgs and progress for networks
 Evaluation:      scores, metrics, probabilities, ensembles
 Clustering:      kmeans, lloyd, centers, fading
 Survival:        lifetimes, weibull_fit, concordance
