@@ -39,6 +39,7 @@ MAX_COMMON_CONTEXTS = 1_000_000
 
 _SHARD = ["order", "shard"]
 _ASKS = "order long, shard long, block long, grams binary"
+_TALLIES = "context long, total long, followers long"
 _ANSWERS = "order long, shard long, block long, codes binary"
 _SCORES = "id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 _LOOKUPS_AT_ONCE = 2**15
@@ -98,7 +99,8 @@ def fit_language_model(
             return asks.select(_SHARD)[:1].append_column("trie", [[_smooth(grams, counts, layout)]])
 
         tries = _asks(blocks, layout).applyInArrow(build, "order long, shard long, trie binary")
-        return LanguageModel(replace(vocabulary, table=stage(vocabulary.table)), layout, stage(tries))
+        lasting = replace(vocabulary, table=stage(vocabulary.table))
+        return LanguageModel(lasting, layout, stage(tries))
 
 
 def score_documents(
@@ -172,23 +174,22 @@ def _plan(
         raise ValueError("order must be at least 2, and discount between 0 and 1")
     tokens = _count_tokens(blocks)
     common_above = max(shard_tokens // 2, tokens // MAX_COMMON_CONTEXTS)
+    shards = max(blocks.sparkSession.sparkContext.defaultParallelism, -(-tokens // shard_tokens))
     candidates = blocks.mapInArrow(
-        partial(_after_common_words, highest=order, common_above=common_above),
-        "context long, word long, count long",
-    )
-    totals = candidates.groupBy("context").agg(
-        F.sum("count").alias("total"), F.count_distinct("word").alias("followers")
+        partial(_after_common_words, highest=order, common_above=common_above, shards=shards),
+        "shard long, grams binary",
     )
+    tallies = candidates.groupBy("shard").applyInArrow(_tally_contexts, _TALLIES)
+    totals = tallies.groupBy("context").sum("total", "followers").toDF(*tallies.columns)
     common = stage(totals.where(F.col("total") > common_above), scratch).toArrow()
-    shards = max(blocks.sparkSession.sparkContext.defaultParallelism, -(-tokens // shard_tokens))
     by_name = {name: common[name].to_numpy() for name in common.column_names}
     return Layout(order, discount, shards, by_name)
 
 
 def _after_common_words(
-    batches: Iterator[pa.RecordBatch], highest: int, common_above: int
+    batches: Iterator[pa.RecordBatch], highest: int, common_above: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Counts of training n-grams whose context could be common, because all its words are."""
+    """Spread out the training n-grams whose context could be common, because all its words are."""
     for block in (block for batch in batches for block in read_blocks(batch)):
         for order in range(2, highest + 1):
             codes, chosen = block.ngrams(order), np.repeat(block.training, block.sizes)
@@ -197,8 +198,18 @@ def _after_common_words(
             codes = [column[chosen] for column in codes]
             firsts, groups = distinct_rows(codes)
             grams = [block.word_ids[column[firsts]] for column in codes]
-            counted = [_context_hashes(grams), grams[-1], np.bincount(groups)]
-            yield pa.record_batch(counted, ["context", "word", "count"])
+            counted = np.stack([_context_hashes(grams), grams[-1], np.bincount(groups)])
+            if shares := dict(deal(mix(*counted[:2]) % np.uint64(shards))):
+                parcels = [pack(*counted[:, rows]) for rows in shares.values()]
+                yield pa.record_batch({"shard": list(shares), "grams": parcels})
+
+
+def _tally_contexts(candidates: pa.Table) -> pa.Table:
+    (hashes, words, counts), _ = unpack_all(candidates["grams"])
+    contexts, of_row = np.unique(hashes, return_inverse=True)
+    totals = np.bincount(of_row, counts).astype(np.int64)
+    followers = np.bincount(of_row[distinct_rows([of_row, words])[0]])
+    return pa.table({"context": contexts, "total": totals, "followers": followers})
 
 
 def _context_hashes(grams: Sequence[np.ndarray]) -> np.ndarray:
@@ -281,9 +292,8 @@ def _scores(
 
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
     train_tokens = F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens")
-    return stage(scores).select(
-        F.col("id").alias(key), "trained", "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    counts = ["n_tokens", "n_known", train_tokens]
+    return stage(scores).select(F.col("id").alias(key), "trained", *counts, "base_score", "score")
 
 
 def _score_block(
