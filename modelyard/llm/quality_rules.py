@@ -26,13 +26,13 @@ from modelyard.llm.texts import (
     text_of,
     utf8_bytes,
 )
+from modelyard.operators.execution import join_lookup
 from modelyard.sources.storage import Folder, scratch_folder
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_LINE_SALTS = 256
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _PROFILE = (
     ", ".join(f"{name} long" for name in MEASURES)
@@ -133,18 +133,18 @@ def _verdicts(
 
 def _boilerplate(profiles: DataFrame, limits: QualityLimits, scratch: Folder) -> DataFrame:
     """The rows that have boilerplate, with its line numbers and its number of words."""
-    salt = F.pmod(F.hash("row"), F.lit(_LINE_SALTS)).alias("salt")
-    lines = profiles.select("row", "row.host", "row.content", salt, F.inline("lines"))
+    lines = profiles.select("row", "row.host", "row.content", F.inline("lines"))
+    lines = lines.withColumn("line", F.xxhash64("host", "line"))
     hosts = profiles.groupBy("row.host").agg(F.count_distinct("row.content").alias("pages"))
     frequent = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("having"), F.collect_set("salt").alias("salts"))
+        .agg(F.count_distinct("content").alias("having"))
         .where(F.col("having") > limits.max_line_documents)
         .join(hosts, "host")
         .where(100 * F.col("having") > limits.max_line_percent * F.col("pages"))
-        .select("host", "line", F.explode("salts").alias("salt"))
     )
-    found = lines.join(stage(frequent, scratch), ["host", "line", "salt"]).groupBy("row")
+    banned = stage(frequent.select("line"), scratch)
+    found = join_lookup(lines, banned, "line", "inner", salt_by="row").groupBy("row")
     return found.agg(F.collect_set(F.struct("line_no", "words")).alias("found")).select(
         "row",
         F.sort_array("found.line_no").alias("removed_lines"),
