@@ -35,7 +35,8 @@ def route_tiles(corpus: DataFrame, window: int) -> DataFrame:
     text_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, -(-text_bytes // TEXT_BYTES_PER_BUCKET))
-    hashed = corpus.mapInArrow(
+    # A task that is run again must form the same blocks, as some buckets have read its first run.
+    hashed = corpus.sortWithinPartitions("id", "text").mapInArrow(
         partial(_hash_windows, window=window, buckets=buckets),
         "bucket long, windows binary, routes binary",
     )
