@@ -2,7 +2,8 @@
 
 Filtering:       language_id (with gru), quality_rules, quality_classifier (with crf, line_features)
 Scoring:         language_model (with vocabulary, ngram_trie, elias_fano)
-Deduplicating:   fingerprints, simhash (with components), substring_dedup (with suffix_automaton)
+Deduplicating:   fingerprints, simhash (with components), substring_dedup (with tile_routing,
+                 suffix_automaton)
 Model input:     bpe (with prefix_merges), packing (with packing_plan), chat
 Shared helpers:  texts, arrays, parcels, staging
 Whole jobs:      jobs, and beside them jobs_sql

@@ -155,7 +155,7 @@ def _sample(documents: DataFrame, text: str, label: str, bound: int, seed: int)
 def _training_batches(
     excerpts: pa.Array, labels: np.ndarray, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows. Some are cut short, as the network must also judge texts of a word or two."""
+    """Random windows. Some are cut short, as the network must also place texts of a word or two."""
     content, offsets = utf8_bytes(excerpts)
     while True:
         rows = rng.integers(len(labels), size=_TRAIN_WINDOWS)
