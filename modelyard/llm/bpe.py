@@ -8,6 +8,7 @@ import json
 import os
 import unicodedata
 from array import array
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -109,12 +110,14 @@ class TextEncoder:
         model, self._tokenizer = definition["model"], Tokenizer.from_str(content)
         ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         letters = [chr(point) for point in sorted(_BYTE_OF, key=_BYTE_OF.get)]
-        self._inner = [ids[letter] for letter in letters]
-        self._final = [ids[letter + word_end] for letter in letters]
+        inner = [ids[letter] for letter in letters]
+        final = [ids[letter + word_end] for letter in letters]
         pairs = (each.split(" ") if isinstance(each, str) else each for each in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._merger = PrefixEncoder({*self._inner, *self._final}, merges, max(ids.values()) + 1)
-        self._pieces = Memo(self._encode_piece, MAX_REMEMBERED_BYTES, _remembered_bytes)
+        merger = PrefixEncoder({*inner, *final}, merges, max(ids.values()) + 1)
+        # A method would close a reference cycle and keep this memory alive after its job.
+        encode_piece = partial(_encode_piece, merger, inner, final)
+        self._pieces = Memo(encode_piece, MAX_REMEMBERED_BYTES, _remembered_bytes)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
         self._find_added = regex.compile(f"({longest_first})" if self._added else "(?!)")
@@ -156,14 +159,6 @@ class TextEncoder:
             ids.append(self._pieces[""])
         return _cut_at_breaks(b"".join(ids))
 
-    def _encode_piece(self, piece: str) -> bytes:
-        """A piece's ids as 32-bit integers. The empty piece stands for the end of a list."""
-        if not piece:
-            return array("i", [_BREAK]).tobytes()
-        spelling = piece.encode()
-        symbols = [*map(self._inner.__getitem__, spelling[:-1]), self._final[spelling[-1]]]
-        return array("i", self._merger.encode(symbols)).tobytes()
-
 
 def worker_encoder(shared: Broadcast) -> TextEncoder:
     """This worker's encoder. It lives with the broadcast value, so its memory outlasts a task."""
@@ -187,6 +182,15 @@ def _check_supported(definition: dict) -> None:
         check_model(not is_used, f"added tokens with the option {option} are not supported")
 
 
+def _encode_piece(merger: PrefixEncoder, inner: list[int], final: list[int], piece: str) -> bytes:
+    """A piece's ids as 32-bit integers. The empty piece stands for the end of a list."""
+    if not piece:
+        return array("i", [_BREAK]).tobytes()
+    spelling = piece.encode()
+    symbols = [*map(inner.__getitem__, spelling[:-1]), final[spelling[-1]]]
+    return array("i", merger.encode(symbols)).tobytes()
+
+
 def _remembered_bytes(piece: str) -> int:
     """About what a dictionary entry for a piece and its ids takes."""
     return 150 + 4 * len(piece)

@@ -30,22 +30,54 @@ class Memo(dict):
         return result
 
 
-class PrefixEncoder:
-    """Encodes sequences of ``symbols``, the ids of unmerged tokens, under ranked ``merges``.
+class MergeTable:
+    """Ranked ``merges`` over ``symbols``, the ids of unmerged tokens. All ids are below ``size``.
 
-    A merge is the ids of its left part, its right part and its result. All ids are below ``size``.
+    A merge is the ids of its left part, its right part and its result. Only those are kept that can
+    ever apply, because their parts are compatible until then.
     """
 
     def __init__(
         self, symbols: Iterable[int], merges: Sequence[tuple[int, int, int]], size: int
     ) -> None:
-        self._size = size
-        self._spellings = {symbol: (symbol,) for symbol in symbols}
-        self._ranks: dict[int, int] = {}
+        self.spellings = {symbol: (symbol,) for symbol in symbols}
+        self._size, self._ranks = size, {}
         self._made_at, self._parts = [_NOTHING] * size, [(_NOTHING, _NOTHING)] * size
-        self._learn(merges)
-        self._moves, self._fallbacks, self._matches = self._match_suffixes()
-        self._compatible = Memo(self._test_pair, MAX_REMEMBERED_PAIRS)
+        needed_too_early = set()
+        for left, right, token in merges:
+            if left not in self.spellings or right not in self.spellings:
+                needed_too_early |= {left, right}
+            elif self.is_compatible(pair := left * size + right):
+                if token in needed_too_early:
+                    raise ValueError("a merge uses a token that only a later merge makes")
+                self._made_at[token] = self._ranks[pair] = len(self._ranks)
+                self._parts[token] = left, right
+                self.spellings[token] = self.spellings[left] + self.spellings[right]
+
+    def is_compatible(self, pair: int) -> bool:
+        """Test ``left * size + right``: undo their merges, to see if one across the seam wins."""
+        left, right = divmod(pair, self._size)
+        beaten_below = never = len(self._ranks)
+        while self._ranks.get(left * self._size + right, never) >= beaten_below:
+            if self._made_at[left] > self._made_at[right]:
+                beaten_below, left = self._made_at[left], self._parts[left][1]
+            elif self._made_at[right] != _NOTHING:
+                # Of equal merges the leftmost goes first, so here the seam also wins a tie.
+                beaten_below, right = self._made_at[right] + 1, self._parts[right][0]
+            else:
+                return True
+        return False
+
+
+class PrefixEncoder:
+    """Encodes sequences of symbols. The arguments are those of ``MergeTable``."""
+
+    def __init__(
+        self, symbols: Iterable[int], merges: Sequence[tuple[int, int, int]], size: int
+    ) -> None:
+        table, self._size = MergeTable(symbols, merges, size), size
+        self._moves, self._fallbacks, self._matches = self._match_suffixes(table.spellings)
+        self._compatible = Memo(table.is_compatible, MAX_REMEMBERED_PAIRS)
 
     def encode(self, symbols: Iterable[int]) -> list[int]:
         """The tokens that applying all merges in rank order, each from the left, would leave."""
@@ -67,38 +99,10 @@ class PrefixEncoder:
             end = back_pointers[end]
         return tokens[::-1]
 
-    def _test_pair(self, pair: int) -> bool:
-        """Undo both tokens' merges, latest first, to see if one across the seam would win."""
-        left, right = divmod(pair, self._size)
-        beaten_below = never = len(self._ranks)
-        while self._ranks.get(left * self._size + right, never) >= beaten_below:
-            if self._made_at[left] > self._made_at[right]:
-                beaten_below, left = self._made_at[left], self._parts[left][1]
-            elif self._made_at[right] != _NOTHING:
-                # Of equal merges the leftmost goes first, so here the seam also wins a tie.
-                beaten_below, right = self._made_at[right] + 1, self._parts[right][0]
-            else:
-                return True
-        return False
-
-    def _learn(self, merges: Sequence[tuple[int, int, int]]) -> None:
-        """Keep the merges that can ever apply: those whose parts are compatible until then."""
-        needed_too_early = set()
-        for left, right, token in merges:
-            pair = left * self._size + right
-            if left not in self._spellings or right not in self._spellings:
-                needed_too_early |= {left, right}
-            elif self._test_pair(pair):
-                if token in needed_too_early:
-                    raise ValueError("a merge uses a token that only a later merge makes")
-                self._made_at[token] = self._ranks[pair] = len(self._ranks)
-                self._parts[token] = left, right
-                self._spellings[token] = self._spellings[left] + self._spellings[right]
-
-    def _match_suffixes(self) -> tuple[dict[int, int], list[int], list[tuple]]:
+    def _match_suffixes(self, spellings: dict) -> tuple[dict[int, int], list[int], list[tuple]]:
         """The automaton's moves, and per state its fallback and its matches, longest first."""
         size, moves, children, matches = self._size, {}, [[]], [()]
-        for token, spelling in self._spellings.items():
+        for token, spelling in spellings.items():
             state = 0
             for symbol in spelling:
                 if (step := state * size + symbol) not in moves:
