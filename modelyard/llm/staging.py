@@ -16,15 +16,24 @@ def stage(table: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write a table as Parquet and return it as read back, so that its plan runs only once.
 
     It goes into ``folder``, or else under ``spark.checkpoint.dir``. Unlike a checkpoint it is
-    compressed and can be read a column at a time. Spark releases the shuffle files behind it as
-    soon as it is written, so a job of several steps needs disk for its largest step only.
+    compressed and can be read a column at a time.
     """
     spark = table.sparkSession
-    path = ((folder or shared_root(spark)) / f"table-{uuid.uuid4().hex}").path
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    target = (folder or shared_root(spark)) / f"table-{uuid.uuid4().hex}"
+    write_table(table, target)
+    return spark.read.schema(table.schema).parquet(target.path)
+
+
+def write_table(table: DataFrame, target: Folder) -> None:
+    """Write a table of possibly very long rows as Parquet, to a place that does not exist yet.
+
+    Spark releases the shuffle files behind it as soon as it is written, so a job of several steps
+    needs disk for its largest step only.
+    """
+    settings = table.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        table.write.options(**_OPTIONS).parquet(path)
+        table.write.options(**_OPTIONS).parquet(target.path)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(table.schema).parquet(path)
+        settings.set(_RELEASE_SHUFFLES, before)
