@@ -8,6 +8,8 @@ one of repeated rows in the third. Nulls elsewhere and extra columns of any name
 to the packing. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from modelyard.llm.language_id import fit_language_identifier, keep_languages
 from modelyard.llm.packing import cut_pieces, pack_pieces
 from modelyard.llm.quality_rules import keep_quality_documents
 from modelyard.llm.simhash import drop_near_duplicates
-from modelyard.llm.staging import stage
+from modelyard.llm.staging import stage, write_table
 from modelyard.llm.substring_dedup import remove_repeated_passages
-from modelyard.sources.storage import scratch_folder
+from modelyard.session import get_session
+from modelyard.sources.storage import output_folder, scratch_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +70,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(finish(spark, docs, sf_dir))
 
 
+def publish(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's table in ``out_dir`` and return them all by name.
+
+    A table appears whole or not at all, and a stage whose table exists is skipped. Reuse a folder
+    to resume a stopped run; take a new one for new input.
+    """
+    docs, out, tables = read_documents(spark, sf_dir), output_folder(spark, out_dir), {}
+    for name, step in STAGES:
+        if not (out / name).exists():
+            with (out / name).staged() as attempt:
+                write_table(step(spark, docs, sf_dir), attempt)
+        docs = tables[name] = out.read(name)
+    return tables
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish the stages' tables, and print how many rows each has."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for a table per stage")
+    options = parser.parse_args(arguments)
+    for name, table in publish(get_session("corpus pipeline"), options.data, options.out).items():
+        print(f"{name}: {table.count()} rows")
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
