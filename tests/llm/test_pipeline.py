@@ -54,3 +54,22 @@ def test_a_stored_corpus_becomes_full_sequences(spark, small_tables):
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
     tokens = sum(piece.length for piece in pieces)
     assert len({piece.sequence_id for piece in pieces}) <= tokens // 4096 + 2
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    def stop(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    expected = sorted(corpus_pipeline.run(spark, small_tables).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.publish(spark, small_tables, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    tables = corpus_pipeline.publish(spark, small_tables, str(tmp_path))
+    assert list(tables) == [name for name, _ in stages]
+    assert sorted(tables["packing"].collect()) == expected
