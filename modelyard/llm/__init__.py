@@ -5,7 +5,8 @@ Scoring:         language_model (with vocabulary, ngram_trie, elias_fano)
 Deduplicating:   fingerprints, simhash (with components), substring_dedup (with tile_routing,
                  suffix_automaton)
 Model input:     bpe (with prefix_merges), packing (with packing_plan), chat
-Shared helpers:  texts, arrays, parcels, staging
+Keeping models:  saved_models
+Shared helpers:  texts, arrays, parcels, staging, digests
 Whole jobs:      jobs, and beside them jobs_sql
 
 Nothing else in the library imports this package.
