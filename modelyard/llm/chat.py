@@ -155,13 +155,9 @@ def validate_conversations(
     ``first_fault`` is the position of the first turn out of order, if any. The machine accepts a
     conversation without one whose last speaker may end it.
     """
-    return formatted.groupBy(key).agg(F.count("*").alias("n_turns"), *verdict_columns(template))
-
-
-def verdict_columns(template: ChatTemplate = CHATML) -> list[Column]:
-    """The aggregates ``first_fault`` and ``accepted``, to compute beside a caller's own."""
     may_end = F.max_by("role", "position").isin(*template.last_roles)
-    return [
+    return formatted.groupBy(key).agg(
+        F.count("*").alias("n_turns"),
         F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_fault"),
         (F.every("in_order") & may_end).alias("accepted"),
-    ]
+    )
