@@ -1,14 +1,12 @@
 """Encodes texts to token ids and back, as a byte-level BPE file of the tokenizers library defines.
 
 The ids come from ``prefix_merges``. Nothing is shuffled: each worker gets the file once, and
-encodes a word only the first time that it meets it.
+encodes each distinct word of a block of texts once. It keeps nothing that grows with the texts.
 """
 
 import json
 import os
 import unicodedata
-from array import array
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +19,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from modelyard.errors import TooLargeError, check_model
-from modelyard.llm.prefix_merges import Memo, PrefixEncoder
-from modelyard.llm.texts import list_array, map_texts, split_words
+from modelyard.llm.prefix_merges import PrefixEncoder
+from modelyard.llm.texts import list_array, map_texts, split_words, utf8_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
-MAX_REMEMBERED_BYTES = 200 * 2**20
 BLOCK_BYTES = 4 * 2**20
 
 # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
@@ -50,7 +47,6 @@ _WORD_SPLITTERS = [
 # tokenizer's own normaliser and pre-tokenizer, whose tables may be older or newer than Python's.
 _BEYOND_LATIN = r"[^\x{0}-\x{24F}]"
 _PIECE_OR_BREAK = regex.compile(f"({_WORD_PATTERN})|\n")
-_BREAK = -1
 
 
 def encode_documents(
@@ -107,17 +103,17 @@ class TextEncoder:
 
     def __init__(self, content: str) -> None:
         definition = json.loads(content)
-        model, self._tokenizer = definition["model"], Tokenizer.from_str(content)
+        model, no_model = definition["model"], {"type": "BPE", "vocab": {}, "merges": []}
+        splitting = definition | {"model": no_model, "added_tokens": [], "post_processor": None}
+        self._splitter = Tokenizer.from_str(json.dumps(splitting))
         ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         letters = [chr(point) for point in sorted(_BYTE_OF, key=_BYTE_OF.get)]
         inner = [ids[letter] for letter in letters]
         final = [ids[letter + word_end] for letter in letters]
         pairs = (each.split(" ") if isinstance(each, str) else each for each in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        merger = PrefixEncoder({*inner, *final}, merges, max(ids.values()) + 1)
-        # A method would close a reference cycle and keep this memory alive after its job.
-        encode_piece = partial(_encode_piece, merger, inner, final)
-        self._pieces = Memo(encode_piece, MAX_REMEMBERED_BYTES, _remembered_bytes)
+        self._merger = PrefixEncoder({*inner, *final}, merges, max(ids.values()) + 1)
+        self._inner, self._final = np.array(inner), np.array(final)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
         self._find_added = regex.compile(f"({longest_first})" if self._added else "(?!)")
@@ -144,24 +140,42 @@ class TextEncoder:
     def _encode_latin(self, words: pa.Array) -> pa.ListArray:
         lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""])
         pieces = _PIECE_OR_BREAK.findall(unicodedata.normalize("NFC", lines).lower())
-        return _cut_at_breaks(b"".join(map(self._pieces.__getitem__, pieces)))
+        by_piece = self._encode_pieces(pa.array(pieces, pa.string()))
+        offsets = by_piece.offsets.to_numpy()
+        return list_array(np.append(0, offsets[1:][np.diff(offsets) == 0]), by_piece.values)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        normalizer, splitter, ids = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, []
+        pieces, added, ends = [], {}, [0]
         for text in texts.to_pylist():
             for part in filter(None, self._find_added.split(text)):
                 if part in self._added:
-                    ids.append(array("i", [self._added[part]]).tobytes())
-                    continue
-                normal = normalizer.normalize_str(part) if normalizer is not None else part
-                pieces = (_raw_bytes(piece) for piece, _ in splitter.pre_tokenize_str(normal))
-                ids += [self._pieces[piece.decode()] for piece in pieces]
-            ids.append(self._pieces[""])
-        return _cut_at_breaks(b"".join(ids))
+                    # A piece of one byte has one id, which holds the added token's place.
+                    added[len(pieces)] = self._added[part]
+                    pieces.append(b"?")
+                else:
+                    pieces += self._split(part)
+            ends.append(len(pieces))
+        by_piece = self._encode_pieces(pa.array(pieces, pa.binary()))
+        offsets, ids = by_piece.offsets.to_numpy(), by_piece.values.to_numpy().copy()
+        ids[offsets[list(added)]] = list(added.values())
+        return list_array(offsets[ends], ids)
+
+    def _split(self, text: str) -> list[bytes]:
+        normalizer, splitter = self._splitter.normalizer, self._splitter.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer is not None else text
+        return [_raw_bytes(piece) for piece, _ in splitter.pre_tokenize_str(normal)]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. Only an empty piece has none."""
+        coded = pieces.dictionary_encode()
+        content, offsets = utf8_bytes(coded.dictionary)
+        symbols, lasts = self._inner[content], offsets[offsets > 0] - 1
+        symbols[lasts] = self._final[content[lasts]]
+        return list_array(*self._merger.encode_many(symbols, offsets)).take(coded.indices)
 
 
 def worker_encoder(shared: Broadcast) -> TextEncoder:
-    """This worker's encoder. It lives with the broadcast value, so its memory outlasts a task."""
+    """This worker's encoder. It lives with the broadcast value, so it is built once per job."""
     held = shared.value
     if "encoder" not in held:
         held["encoder"] = TextEncoder(held["content"])
@@ -182,30 +196,10 @@ def _check_supported(definition: dict) -> None:
         check_model(not is_used, f"added tokens with the option {option} are not supported")
 
 
-def _encode_piece(merger: PrefixEncoder, inner: list[int], final: list[int], piece: str) -> bytes:
-    """A piece's ids as 32-bit integers. The empty piece stands for the end of a list."""
-    if not piece:
-        return array("i", [_BREAK]).tobytes()
-    spelling = piece.encode()
-    symbols = [*map(inner.__getitem__, spelling[:-1]), final[spelling[-1]]]
-    return array("i", merger.encode(symbols)).tobytes()
-
-
-def _remembered_bytes(piece: str) -> int:
-    """About what a dictionary entry for a piece and its ids takes."""
-    return 150 + 4 * len(piece)
-
-
 def _raw_bytes(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
 
 
-def _cut_at_breaks(content: bytes) -> pa.ListArray:
-    ids = np.frombuffer(content, np.int32)
-    breaks = np.flatnonzero(ids == _BREAK)
-    return list_array(np.append(0, breaks - np.arange(len(breaks))), np.delete(ids, breaks))
-
-
 def _look_up(ids: Column | str, tokens: dict[int, str]) -> Column:
     """The vocabulary travels as one text, which Spark folds into a constant array."""
     listed = json.dumps([tokens.get(number) for number in range(max(tokens) + 1)])

@@ -1,33 +1,28 @@
-"""Byte-pair encoding of one word by dynamic programming over its prefixes.
+"""Byte-pair encoding of words by dynamic programming over their prefixes.
 
 Two tokens are compatible if encoding their joined spelling gives the two back. A sequence of tokens
 is an encoding exactly if all its neighbours are compatible, and dropping its last token leaves the
 encoding of a prefix. So every prefix has one last token: of the tokens that it ends with, the only
 one compatible with the last token of what precedes. An automaton of suffix matches (Aho and
 Corasick, 1975) lists those candidates as the word is read. The time is linear in the word's length.
+
+Many words advance together, a symbol per step, in array operations. The few that are too long to
+have company are read one by one.
 """
 
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
-
-MAX_REMEMBERED_PAIRS = 500_000
-
-_NOTHING = -1
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
+import numpy as np
+import pandas as pd
 
-class Memo(dict):
-    """A function's results by argument. It starts afresh when its arguments' costs fill it."""
+from modelyard.llm.arrays import offsets_of
 
-    def __init__(self, function: Callable, capacity: int, cost: Callable = lambda _: 1) -> None:
-        self._function, self._capacity, self._cost, self._used = function, capacity, cost, 0
+MAX_LOCKSTEP_SYMBOLS = 48
 
-    def __missing__(self, argument):
-        if self._used >= self._capacity:
-            self.clear()
-            self._used = 0
-        self._used += self._cost(argument)
-        result = self[argument] = self._function(argument)
-        return result
+_REMEMBERED_PAIRS = 2**16
+_NOTHING = -1
 
 
 class MergeTable:
@@ -53,6 +48,8 @@ class MergeTable:
                 self._made_at[token] = self._ranks[pair] = len(self._ranks)
                 self._parts[token] = left, right
                 self.spellings[token] = self.spellings[left] + self.spellings[right]
+        self._ranked_pairs = pd.Index(list(self._ranks), dtype=np.int64)
+        self._origins = np.vstack([self._made_at, np.array(self._parts).T])
 
     def is_compatible(self, pair: int) -> bool:
         """Test ``left * size + right``: undo their merges, to see if one across the seam wins."""
@@ -68,6 +65,24 @@ class MergeTable:
                 return True
         return False
 
+    def are_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``is_compatible`` for many pairs at once."""
+        made_at, left_parts, right_parts = self._origins
+        compatible, rows = np.ones(len(left), bool), np.arange(len(left))
+        beaten_below = len(self._ranks)
+        while len(rows):
+            ranks = self._ranked_pairs.get_indexer(left * self._size + right)
+            beaten = (ranks != _NOTHING) & (ranks < beaten_below)
+            compatible[rows[beaten]] = False
+            left_made, right_made = made_at[left], made_at[right]
+            undo_left = np.flatnonzero(~beaten & (left_made > right_made))
+            undo_right = np.flatnonzero(~beaten & (right_made >= np.maximum(left_made, 0)))
+            rows = np.append(rows[undo_left], rows[undo_right])
+            beaten_below = np.append(left_made[undo_left], right_made[undo_right] + 1)
+            left = np.append(right_parts[left[undo_left]], left[undo_right])
+            right = np.append(right[undo_left], left_parts[right[undo_right]])
+        return compatible
+
 
 class PrefixEncoder:
     """Encodes sequences of symbols. The arguments are those of ``MergeTable``."""
@@ -75,21 +90,44 @@ class PrefixEncoder:
     def __init__(
         self, symbols: Iterable[int], merges: Sequence[tuple[int, int, int]], size: int
     ) -> None:
-        table, self._size = MergeTable(symbols, merges, size), size
-        self._moves, self._fallbacks, self._matches = self._match_suffixes(table.spellings)
-        self._compatible = Memo(table.is_compatible, MAX_REMEMBERED_PAIRS)
+        self._table, self._size = MergeTable(symbols, merges, size), size
+        self._moves, self._fallbacks, self._matches = self._match_suffixes(self._table.spellings)
+        self._steps = pd.Index(list(self._moves), dtype=np.int64)
+        self._fallback_array = np.array(self._fallbacks)
+        self._longest = np.array([found[0][0] if found else _NOTHING for found in self._matches])
+        self._lengths, self._next_shorter = np.zeros((2, size), np.int64)
+        for (token, length), *shorter in filter(None, self._matches):
+            self._lengths[token] = length
+            self._next_shorter[token] = shorter[0][0] if shorter else _NOTHING
+
+    def encode_many(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Encode words that lie end to end, cut by offsets. Gives new offsets and the tokens."""
+        starts, ends = offsets[:-1], offsets[1:]
+        is_long = ends - starts > MAX_LOCKSTEP_SYMBOLS
+        emitted = np.full(len(symbols), _NOTHING, np.int32)
+        for start, end in zip(starts[is_long], ends[is_long]):
+            tokens = self.encode(symbols[start:end].tolist())
+            emitted[start : start + len(tokens)] = tokens
+        starts, ends = starts[~is_long], ends[~is_long]
+        last_tokens = self._last_tokens(symbols, starts, ends)
+        while len(unfinished := np.flatnonzero(starts < ends)):
+            starts, ends = starts[unfinished], ends[unfinished]
+            emitted[ends - 1] = tokens = last_tokens[ends - 1]
+            ends = ends - self._lengths[tokens]
+        is_token = emitted != _NOTHING
+        return offsets_of(is_token)[offsets], emitted[is_token]
 
     def encode(self, symbols: Iterable[int]) -> list[int]:
         """The tokens that applying all merges in rank order, each from the left, would leave."""
         size, moves, fallbacks = self._size, self._moves, self._fallbacks
-        matches, compatible = self._matches, self._compatible
+        matches, compatible = self._matches, lru_cache(_REMEMBERED_PAIRS)(self._table.is_compatible)
         last_tokens, back_pointers, state = [_NOTHING], [0], 0
         for end, symbol in enumerate(symbols, 1):
             while (step := state * size + symbol) not in moves:
                 state = fallbacks[state]
             state = moves[step]
             for token, length in matches[state]:
-                if length == end or compatible[last_tokens[end - length] * size + token]:
+                if length == end or compatible(last_tokens[end - length] * size + token):
                     break
             last_tokens.append(token)
             back_pointers.append(end - length)
@@ -99,6 +137,32 @@ class PrefixEncoder:
             end = back_pointers[end]
         return tokens[::-1]
 
+    def _last_tokens(self, symbols: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The last token of the prefix up to each symbol, for the words from ``at`` to ``ends``."""
+        last_tokens, states, read = np.empty(len(symbols), np.int64), np.zeros(len(at), np.int64), 0
+        while len(unfinished := np.flatnonzero(at < ends)):
+            at, ends, read = at[unfinished], ends[unfinished], read + 1
+            states = self._advance(states[unfinished], symbols[at])
+            places, tokens = at, self._longest[states]
+            while len(places):
+                last_tokens[places] = tokens
+                preceded = np.flatnonzero(self._lengths[tokens] < read)
+                places, tokens = places[preceded], tokens[preceded]
+                before = last_tokens[places - self._lengths[tokens]]
+                refuted = np.flatnonzero(~self._table.are_compatible(before, tokens))
+                places, tokens = places[refuted], self._next_shorter[tokens[refuted]]
+            at = at + 1
+        return last_tokens
+
+    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The states after one more symbol. Move number n leads to the state n + 1."""
+        reached, rows = np.empty_like(states), np.arange(len(states))
+        while len(rows):
+            reached[rows] = moved = self._steps.get_indexer(states * self._size + symbols[rows]) + 1
+            stuck = np.flatnonzero(moved == 0)
+            rows, states = rows[stuck], self._fallback_array[states[stuck]]
+        return reached
+
     def _match_suffixes(self, spellings: dict) -> tuple[dict[int, int], list[int], list[tuple]]:
         """The automaton's moves, and per state its fallback and its matches, longest first."""
         size, moves, children, matches = self._size, {}, [[]], [()]

@@ -38,10 +38,14 @@ def with_fields(table: DataFrame, fields: Column) -> DataFrame:
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Consecutive rows that hold at most ``block_bytes`` plus one text, to bound working memory."""
+    """Consecutive rows that hold at most ``block_bytes`` plus one text, to bound working memory.
+
+    Arrow's freed memory then goes back to the system, as an idle worker would hold on to it.
+    """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(opens_run(starts // block_bytes)).tolist()
-    return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
+    yield from (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def row_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
