@@ -15,6 +15,7 @@ LINKS = "node long, root long"
 LINKS_PER_TASK = 500_000
 
 _BATCHES_AT_ONCE = 100
+_HUB_SALTS = 1024
 
 
 def connected_components(
@@ -31,12 +32,22 @@ def connected_components(
         tasks = -(-links.count() // links_per_task)
         dealt = links.repartition(tasks, "node").distinct().sortWithinPartitions("node")
         stars = stage(dealt.mapInArrow(_contract_batches, LINKS), scratch)
-        above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
-        jumped = stars.join(above, "root", "left")
-        links = stage(jumped.select("node", F.coalesce("above", "root").alias("root")), scratch)
+        links = stage(jump(stars), scratch)
     return links
 
 
+def jump(links: DataFrame) -> DataFrame:
+    """Point every link at the least root of its root, if that has one.
+
+    The links to one root are split by a salt, and the root is looked up once for each salt in use.
+    """
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(_HUB_SALTS)))
+    above = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
+    answers = salted.select("root", "salt").distinct().join(above, "root")
+    jumped = salted.join(answers.hint("merge"), ["root", "salt"], "left")
+    return jumped.select("node", F.coalesce("above", "root").alias("root"))
+
+
 def contract(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Replace links by the fewest that connect the same: each node to the least that it reaches."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)

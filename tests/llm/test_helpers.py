@@ -1,15 +1,17 @@
 """The array, text and graph helpers under the operators."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import distinct_rows, merge_spans
-from modelyard.llm.components import LINKS, connected_components
+from modelyard.llm.components import LINKS, connected_components, jump
 from modelyard.llm.parcels import pack, unpack
 from modelyard.llm.texts import blocks, split_lines, split_words
 from modelyard.sources.storage import scratch_folder
@@ -65,3 +67,10 @@ def test_components_of_a_shuffled_chain_and_a_star(spark, links_per_task):
         found = connected_components(inline_table(spark, links, LINKS), scratch, links_per_task)
         expected = [(n, 0) for n in range(1, 120)] + [(n, 900) for n in range(901, 1001)]
         assert sorted(found.collect()) == expected
+
+
+def test_the_links_of_one_hub_jump_in_many_tasks(spark, many_partitions):
+    links = [(1, 0), *((leaf, 1) for leaf in range(2, 4000))]
+    rows = jump(inline_table(spark, links, LINKS)).select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(node, 0) for node, _ in links]
+    assert max(Counter(row[2] for row in rows).values()) < len(links) / 4
