@@ -136,13 +136,11 @@ def _boilerplate(profiles: DataFrame, limits: QualityLimits, scratch: Folder) ->
     lines = profiles.select("row", "row.host", "row.content", F.inline("lines"))
     lines = lines.withColumn("line", F.xxhash64("host", "line"))
     hosts = profiles.groupBy("row.host").agg(F.count_distinct("row.content").alias("pages"))
-    frequent = (
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("having"))
-        .where(F.col("having") > limits.max_line_documents)
-        .join(hosts, "host")
-        .where(100 * F.col("having") > limits.max_line_percent * F.col("pages"))
-    )
+    large_hosts = stage(hosts.where(F.col("pages") > limits.max_line_documents), scratch)
+    counted = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("having"))
+    repeated = counted.where(F.col("having") > limits.max_line_documents)
+    on_hosts = join_lookup(repeated, large_hosts, "host", "inner", salt_by="line")
+    frequent = on_hosts.where(100 * F.col("having") > limits.max_line_percent * F.col("pages"))
     banned = stage(frequent.select("line"), scratch)
     found = join_lookup(lines, banned, "line", "inner", salt_by="row").groupBy("row")
     return found.agg(F.collect_set(F.struct("line_no", "words")).alias("found")).select(

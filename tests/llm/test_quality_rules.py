@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm import jobs
 from modelyard.llm.quality_rules import QualityLimits, assess_quality, keep_quality_documents
+from modelyard.operators import execution
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, words_of
 
 FOOTER = prose("footer", 30, line_words=30)
@@ -20,9 +22,8 @@ def plain_measures(text):
     }
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len(
-        "".join(words)
-    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicate_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicate_lines, len(repeated), failed
 
 
 def test_odd_rows_are_measured_one_by_one(spark):
@@ -46,7 +47,12 @@ def test_odd_rows_are_measured_one_by_one(spark):
     assert [row.kept for row in assess_quality(documents(spark, [(1, None)])).collect()] == [False]
 
 
-def test_a_line_is_removed_only_on_the_host_where_it_is_frequent(spark):
+@pytest.mark.parametrize("broadcast_bytes", [execution.MAX_BROADCAST_BYTES, 0])
+def test_a_line_is_removed_only_on_the_host_where_it_is_frequent(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", broadcast_bytes)
+
     def page(key, host, words=36):
         footer = FOOTER.upper() if key % 2 else FOOTER
         return key, f"{prose(key, words)}\n\n{footer}  {key:03d}", None, host
