@@ -24,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from modelyard.llm.arrays import distinct_rows, list_sums, mix, opens_run
+from modelyard.llm.arrays import distinct_rows, list_sums, mix, offsets_of, opens_run
 from modelyard.llm.ngram_trie import PROBABILITIES, build_trie, map_trie
-from modelyard.llm.parcels import deal, pack, unpack_all
+from modelyard.llm.parcels import Shares, deal, unpack_all
 from modelyard.llm.staging import stage
 from modelyard.llm.texts import text_of
 from modelyard.llm.vocabulary import UNKNOWN, TokenBlock, Vocabulary, number_tokens, read_blocks
@@ -199,9 +199,8 @@ def _after_common_words(
             firsts, groups = distinct_rows(codes)
             grams = [block.word_ids[column[firsts]] for column in codes]
             counted = np.stack([_context_hashes(grams), grams[-1], np.bincount(groups)])
-            if shares := dict(deal(mix(*counted[:2]) % np.uint64(shards))):
-                parcels = [pack(*counted[:, rows]) for rows in shares.values()]
-                yield pa.record_batch({"shard": list(shares), "grams": parcels})
+            if shares := deal(mix(*counted[:2]) % np.uint64(shards)):
+                yield pa.record_batch({"shard": shares.targets, "grams": shares.pack(*counted)})
 
 
 def _tally_contexts(candidates: pa.Table) -> pa.Table:
@@ -216,7 +215,7 @@ def _context_hashes(grams: Sequence[np.ndarray]) -> np.ndarray:
     return reduce(mix, grams[:-1], np.full(len(grams[0]), len(grams))).view(np.int64)
 
 
-def _route(block: TokenBlock, order: int, layout: Layout) -> tuple[list, np.ndarray, dict]:
+def _route(block: TokenBlock, order: int, layout: Layout) -> tuple[list, np.ndarray, Shares]:
     """A block's distinct n-grams, which of them each token has, and which each shard is asked.
 
     Nothing is asked about a context with an unknown word, since no shard can have it.
@@ -226,7 +225,7 @@ def _route(block: TokenBlock, order: int, layout: Layout) -> tuple[list, np.ndar
     grams = [block.word_ids[column[firsts]] for column in codes]
     asked = np.flatnonzero(np.all([column != UNKNOWN for column in grams[:-1]], axis=0))
     shares = deal(layout.shard_of(grams)[asked])
-    return grams, of_token, {shard: asked[rows] for shard, rows in shares}
+    return grams, of_token, replace(shares, items=asked[shares.items])
 
 
 def _asks(blocks: DataFrame, layout: Layout, copies: int = 1) -> GroupedData:
@@ -237,11 +236,10 @@ def _asks(blocks: DataFrame, layout: Layout, copies: int = 1) -> GroupedData:
             trains = np.repeat(block.training, block.sizes)
             for order in range(2, layout.order + 1):
                 grams, of_token, shares = _route(block, order, layout)
-                columns = [*grams, np.bincount(of_token[trains], minlength=len(grams[0]))]
-                parcels = [pack(*(each[rows] for each in columns)) for rows in shares.values()]
-                address = np.broadcast_arrays(order, np.array(list(shares), np.int64), block.number)
+                counts = np.bincount(of_token[trains], minlength=len(grams[0]))
+                address = np.broadcast_arrays(order, shares.targets, block.number)
                 yield pa.record_batch(
-                    [*map(np.copy, address), pa.array(parcels, pa.binary())],
+                    [*map(np.copy, address), shares.pack(*grams, counts)],
                     [*_SHARD, "block", "grams"],
                 )
 
@@ -249,12 +247,13 @@ def _asks(blocks: DataFrame, layout: Layout, copies: int = 1) -> GroupedData:
     return asks.groupBy(*_SHARD, "copy")
 
 
-def _merge_asks(asks: pa.Table) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
+def _merge_asks(asks: pa.Table) -> tuple[list[np.ndarray], np.ndarray, Shares]:
     """A shard's sorted distinct n-grams, their training counts, and which each ask has."""
     (*grams, counts), sizes = unpack_all(asks["grams"])
     firsts, groups = distinct_rows(grams)
     distinct = [column[firsts] for column in grams]
-    return distinct, np.bincount(groups, counts), np.split(groups, np.cumsum(sizes[:-1]))
+    wanted = Shares(np.arange(len(asks)), groups, offsets_of(sizes))
+    return distinct, np.bincount(groups, counts), wanted
 
 
 def _smooth(grams: Sequence[np.ndarray], counts: np.ndarray, layout: Layout) -> bytes:
@@ -272,14 +271,14 @@ def _smooth(grams: Sequence[np.ndarray], counts: np.ndarray, layout: Layout) ->
 
 def _serve(asks: pa.Table, layout: Layout, mount: str | None, image: bytes = b"") -> pa.Table:
     """Answer a shard's asks from its stored trie, or else from one built of their own counts."""
-    answers = []
+    answers = pa.array([], pa.binary())
     if len(asks):
         grams, counts, wanted = _merge_asks(asks)
         trie = map_trie(image or _smooth(grams, counts, layout), mount)
         parts = (slice(at, at + _LOOKUPS_AT_ONCE) for at in range(0, len(counts), _LOOKUPS_AT_ONCE))
         codes = np.hstack([trie.look_up([column[rows] for column in grams]) for rows in parts])
-        answers = [pack(*codes[:, rows]) for rows in wanted]
-    return asks.select([*_SHARD, "block"]).append_column("codes", pa.array(answers, pa.binary()))
+        answers = wanted.pack(*codes)
+    return asks.select([*_SHARD, "block"]).append_column("codes", answers)
 
 
 def _scores(
@@ -305,7 +304,7 @@ def _score_block(
         grams, of_token, shares = _route(block, order, layout)
         if shares:
             parcels = answers.filter(answers["order"].to_numpy() == order).sort_by("shard")["codes"]
-            asked = np.concatenate(list(shares.values()))
+            asked = shares.items
             direct, backoff = np.zeros(len(grams[0])), np.ones(len(grams[0]))
             direct[asked], backoff[asked] = (PROBABILITIES[each] for each in unpack_all(parcels)[0])
             probabilities = direct[of_token] + backoff[of_token] * probabilities

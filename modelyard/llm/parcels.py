@@ -1,16 +1,52 @@
-"""Integer arrays as one compressed binary value.
+"""Integer arrays as one compact binary value.
 
 A shuffled row costs some twenty bytes and a microsecond. Operators that move an item per word of
 the corpus therefore put all items that one block of text has for one target into a single row.
+
+Targets grow in number with the corpus, so parcels shrink, at last to one item each. Small parcels
+are not compressed one by one, but written and read all at once as variable-length integers. That
+keeps the cost of an item bounded, however many targets there are.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from modelyard.llm.arrays import opens_run
+from modelyard.llm.arrays import list_sums, offsets_of, opens_run, ranges
+from modelyard.llm.texts import utf8_bytes
+
+MIN_COMPRESSED_ITEMS = 128
+
+_VARINT_STEPS = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
+
+
+@dataclass(frozen=True)
+class Shares:
+    """Ascending ``targets``, and the indexes of their ``items`` end to end, cut at ``offsets``."""
+
+    targets: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.targets)
+
+    def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
+        return zip(self.targets.tolist(), np.split(self.items, self.offsets[1:-1]))
+
+    def pack(self, *columns: np.ndarray) -> pa.Array:
+        """A parcel for each target, with its items of every column."""
+        return pack_all(self.offsets, *(column[self.items] for column in columns))
+
+
+def deal(targets: np.ndarray) -> Shares:
+    """Group items by their targets, which are not negative. A target's items keep their order."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(opens_run(targets[order]))
+    return Shares(targets[order[starts]].astype(np.int64), order, np.append(starts, len(order)))
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -41,15 +77,64 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     return columns
 
 
+def pack_all(offsets: np.ndarray, *columns: np.ndarray) -> pa.Array:
+    """Cut a few equally long arrays at the offsets into parcels, for ``unpack_all`` to open."""
+    starts, ends, sizes = offsets[:-1], offsets[1:], np.diff(offsets)
+    large = sizes >= MIN_COMPRESSED_ITEMS
+    spans = map(slice, starts[large], ends[large])
+    compressed = pa.array([pack(*(each[span] for each in columns)) for span in spans], pa.binary())
+    others = ranges(starts[~large], sizes[~large])
+    items = np.column_stack([each[others].astype(np.uint64) for each in columns])
+    parcels = pa.concat_arrays([_write_small(items, sizes[~large]), compressed])
+    return parcels.take(np.argsort(np.argsort(large, kind="stable"), kind="stable"))
+
+
 def unpack_all(parcels: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
     """The arrays of one or more like parcels, each joined end to end, and the parcels' sizes."""
-    opened = [unpack(parcel.as_py()) for parcel in parcels]
-    sizes = np.array([len(columns[0]) for columns in opened])
-    return [np.concatenate(parts) for parts in zip(*opened)], sizes
+    joined = parcels.cast(pa.large_binary()).combine_chunks()
+    content, offsets = utf8_bytes(joined)
+    large = content[offsets[:-1]] == zstandard.FRAME_HEADER[0]
+    opened = [unpack(joined[at].as_py()) for at in np.flatnonzero(large)]
+    width = len(opened[0]) if opened else int(content[0])
+    sizes = np.empty(len(joined), np.int64)
+    items, sizes[~large] = _read_small(joined.filter(~large), width)
+    sizes[large] = [len(parts[0]) for parts in opened]
+    starts = offsets_of(sizes)[:-1]
+    others = ranges(starts[~large], sizes[~large])
+    columns = [np.empty(sizes.sum(), np.int64) for _ in range(width)]
+    for column, values, *parts in zip(columns, items.T, *opened):
+        column[others] = values
+        for start, part in zip(starts[large], parts):
+            column[start : start + len(part)] = part
+    return columns, sizes
 
 
-def deal(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each target that occurs, ascending, with the ascending indexes of its items."""
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(opens_run(targets[order]))
-    return zip(targets[order[starts]].tolist(), np.split(order, starts[1:]))
+def _write_small(items: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Parcels that hold the number of columns and then their items, seven bits to a byte.
+
+    That number also tells them from compressed parcels, which all start with a greater byte.
+    """
+    width = items.shape[1]
+    values = np.insert(items.ravel(), offsets_of(sizes * width)[:-1], width)
+    offsets = offsets_of(np.searchsorted(_VARINT_STEPS, values, side="right") + 1)
+    content, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = values > 127
+        content[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        values, places = values[goes_on] >> 7, places[goes_on] + 1
+    cuts = pa.array(offsets[offsets_of(sizes * width + 1)], pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [*cuts.buffers(), pa.py_buffer(content)])
+
+
+def _read_small(parcels: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items of small parcels, a row each, and how many each parcel has."""
+    content, offsets = utf8_bytes(parcels)
+    is_last = content < 128
+    places = np.flatnonzero(np.roll(is_last, 1))
+    values, unfinished, shift = np.zeros(len(places), np.int64), np.arange(len(places)), 0
+    while len(places):
+        values[unfinished] |= (content[places] & 127).astype(np.int64) << shift
+        goes_on = ~is_last[places]
+        unfinished, places, shift = unfinished[goes_on], places[goes_on] + 1, shift + 7
+    counts = list_sums(is_last, offsets)
+    return np.delete(values, offsets_of(counts)[:-1]).reshape(-1, width), (counts - 1) // width

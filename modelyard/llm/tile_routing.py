@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import opens_run
-from modelyard.llm.parcels import deal, pack, unpack_all
+from modelyard.llm.parcels import deal, pack_all, unpack_all
 from modelyard.llm.texts import row_blocks, split_words
 
 TILE_WINDOWS = 128
@@ -55,12 +55,13 @@ def _hash_windows(
         repeats, routes = _find_repeats(hashes, ids, tiles)
         hashes, ids, tiles = (np.delete(column, repeats) for column in (hashes, ids, tiles))
         hashes, targets = np.divmod(hashes, np.uint64(buckets))
-        if shares := dict(deal(targets)):
+        if shares := deal(targets):
+            evenly = np.arange(len(shares) + 1) * routes.shape[1] // len(shares)
             yield pa.record_batch(
                 {
-                    "bucket": list(shares),
-                    "windows": [pack(hashes[at], ids[at], tiles[at]) for at in shares.values()],
-                    "routes": [pack(*part) for part in np.array_split(routes, len(shares), axis=1)],
+                    "bucket": shares.targets,
+                    "windows": shares.pack(hashes, ids, tiles),
+                    "routes": pack_all(evenly, *routes),
                 }
             )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import list_sums, offsets_of, ranges
-from modelyard.llm.parcels import deal, pack, unpack, unpack_all
+from modelyard.llm.parcels import deal, pack, pack_all, unpack, unpack_all
 from modelyard.llm.staging import stage
 from modelyard.llm.texts import hash_texts, list_array, row_blocks, split_words, struct_array
 from modelyard.sources.storage import Folder, scratch_folder
@@ -111,13 +111,11 @@ def _split_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
         codes, sizes = np.insert(words.codes, words.offsets[1:], len(distinct) - 1), words.sizes + 1
         trains = np.repeat(block["training"].to_numpy(zero_copy_only=False), sizes)
         counts = np.bincount(codes[trains], minlength=len(distinct))
-        shares = dict(deal(hash_texts(distinct) % np.uint64(buckets)))
-        asked_as = np.argsort(np.concatenate(list(shares.values())))
-        spelled = distinct.to_numpy(zero_copy_only=False)
+        shares = deal(hash_texts(distinct) % np.uint64(buckets))
+        asked_as = np.argsort(shares.items)
+        spelled = list_array(shares.offsets, distinct.take(shares.items).cast(pa.string()))
         asks = struct_array(
-            bucket=pa.array(shares.keys()),
-            words=pa.array("\n".join(spelled[rows]) for rows in shares.values()),
-            counts=pa.array(pack(counts[rows]) for rows in shares.values()),
+            bucket=shares.targets, words=pc.binary_join(spelled, "\n"), counts=shares.pack(counts)
         )
         yield pa.record_batch(
             {
@@ -152,9 +150,8 @@ def _answer(asks: pa.Table, known: pa.Table) -> pa.Table:
     found = pc.index_in(words.flatten(), known["word"].combine_chunks()).fill_null(-1).to_numpy()
     ids = np.append(known["word_id"].to_numpy(), UNKNOWN)[found]
     counts = np.append(known["count"].to_numpy(), 0)[found]
-    ends = words.offsets.to_numpy()
-    answers = [pack(ids[a:b], counts[a:b]) for a, b in zip(ends, ends[1:])]
-    return asks.select(["block", "bucket"]).append_column("answer", pa.array(answers, pa.binary()))
+    answers = pack_all(offsets_of(words.value_lengths().to_numpy()), ids, counts)
+    return asks.select(["block", "bucket"]).append_column("answer", answers)
 
 
 def _renumber(block: pa.Table, answers: pa.Table) -> pa.Table:

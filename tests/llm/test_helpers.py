@@ -10,15 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from modelyard.llm.arrays import distinct_rows, merge_spans
+from modelyard.llm import parcels
+from modelyard.llm.arrays import distinct_rows, merge_spans, offsets_of, ranges
 from modelyard.llm.components import LINKS, connected_components, jump
-from modelyard.llm.parcels import pack, unpack
+from modelyard.llm.parcels import MIN_COMPRESSED_ITEMS, deal, pack, pack_all, unpack, unpack_all
 from modelyard.llm.texts import blocks, split_lines, split_words
 from modelyard.sources.storage import scratch_folder
 from modelyard.sources.tables import inline_table
 from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.text("ab é\t\n\r\x0b\x0c\x1c\xa0", max_size=30), min_size=1, max_size=6)
+PARCEL_SIZES = st.sampled_from([0, 1, 3, MIN_COMPRESSED_ITEMS - 1, MIN_COMPRESSED_ITEMS])
 
 
 @settings(deadline=None)
@@ -47,6 +49,31 @@ def test_parcels_round_trip(columns):
     assert [column.tolist() for column in opened] == columns
 
 
+@settings(deadline=None)
+@given(
+    st.lists(PARCEL_SIZES, min_size=1),
+    st.lists(st.integers(-(2**63), 2**63 - 1) | st.sampled_from([0, 40, 127, 128]), min_size=1),
+    st.integers(1, 5),
+)
+def test_small_and_large_parcels_open_together_in_any_order(sizes, values, width):
+    sizes, offsets = np.array(sizes), offsets_of(sizes)
+    columns = np.random.default_rng(0).choice(np.array(values, np.int64), (width, sizes.sum()))
+    order = np.random.default_rng(1).permutation(len(sizes))
+    arrived = pack_all(offsets, *columns).take(order)
+    opened, found_sizes = unpack_all(pa.chunked_array([arrived[:1], arrived[1:]]))
+    assert found_sizes.tolist() == sizes[order].tolist()
+    assert np.array_equal(opened, columns[:, ranges(offsets[order], sizes[order])])
+
+
+def test_items_for_very_many_targets_are_not_compressed_one_by_one(monkeypatch):
+    monkeypatch.delattr(parcels, "pack")
+    monkeypatch.delattr(parcels, "unpack")
+    targets = np.random.default_rng(0).integers(10**7, size=200_000)
+    shares = deal(targets)
+    (opened,), sizes = unpack_all(pa.chunked_array([shares.pack(targets)]))
+    assert opened.tolist() == np.repeat(shares.targets, sizes).tolist() == sorted(targets)
+
+
 def test_distinct_rows_handles_keys_wider_than_64_bits():
     rows = np.random.default_rng(0).integers(0, 3, (500, 4)) * 2**38
     firsts, groups = distinct_rows(list(rows.T))

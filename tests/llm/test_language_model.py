@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from modelyard.llm import jobs
+from modelyard.llm import jobs, vocabulary
 from modelyard.llm.elias_fano import EliasFano
 from modelyard.llm.language_model import (
     DISCOUNT,
@@ -110,6 +110,14 @@ def test_scores_match_the_plain_model_however_it_is_sharded(spark, order, shard_
     assert_same_rows(found.collect(), expected)
 
 
+def test_scores_match_when_a_block_asks_each_bucket_for_few_words(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "TEXT_BYTES_PER_BUCKET", 100)
+    rows = ROWS[:40]
+    found = fit_and_score(documents(spark, rows).repartition(4), F.lit(True), shard_tokens=20)
+    model = PlainModel(text for _, text in rows)
+    assert_same_rows(found.collect(), [(key, True, *model.row(text)) for key, text in rows])
+
+
 def test_a_fitted_model_scores_other_texts(spark):
     model = fit_language_model(documents(spark, ROWS[:40]), shard_tokens=500)
     plain = PlainModel(text for _, text in ROWS[:40])
