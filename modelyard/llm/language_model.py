@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import distinct_rows, list_sums, mix, offsets_of, opens_run
-from modelyard.llm.ngram_trie import PROBABILITIES, build_trie, map_trie
+from modelyard.llm.ngram_trie import PROBABILITIES, build_trie, map_trie, quantise
 from modelyard.llm.parcels import Shares, deal, unpack_all
 from modelyard.llm.staging import stage
 from modelyard.llm.texts import text_of
@@ -300,6 +300,7 @@ def _score_block(
 ) -> pa.Table:
     unigrams = (block.counts + 1) / add_one_total
     probabilities = unigrams[block.codes]
+    common_codes = quantise(layout.discount * layout.common["followers"] / layout.common["total"])
     for order in range(2, layout.order + 1):
         grams, of_token, shares = _route(block, order, layout)
         if shares:
@@ -307,6 +308,9 @@ def _score_block(
             asked = shares.items
             direct, backoff = np.zeros(len(grams[0])), np.ones(len(grams[0]))
             direct[asked], backoff[asked] = (PROBABILITIES[each] for each in unpack_all(parcels)[0])
+            # A shard that holds none of a common context's followers does not know its weight.
+            is_common, places = layout.find_common(_context_hashes(grams))
+            backoff[is_common] = PROBABILITIES[common_codes[places]]
             probabilities = direct[of_token] + backoff[of_token] * probabilities
     return pa.table(
         {

@@ -126,6 +126,21 @@ def test_a_fitted_model_scores_other_texts(spark):
         assert_same_rows(found.collect(), [(key, False, *plain.row(text)) for key, text in rows])
 
 
+@pytest.mark.parametrize("fitted_first", [False, True])
+def test_an_unseen_word_backs_off_from_a_common_context_in_any_shard(spark, fitted_first):
+    others = [f"other{n}" for n in range(20)]
+    training = ["a b c"] * 600 + [" ".join(others)]
+    rows = list(enumerate([*training, *(f"a b {word}" for word in [*others, "unknown", ""])]))
+    table, trains = documents(spark, rows), F.col("doc_id") < len(training)
+    if fitted_first:
+        found = score_documents(table, fit_language_model(table.where(trains), shard_tokens=1000))
+    else:
+        found = fit_and_score(table, trains, shard_tokens=1000)
+    model = PlainModel(training)
+    expected = [(key, *model.row(text)) for key, text in rows]
+    assert_same_rows(found.drop("trained").collect(), expected)
+
+
 def test_no_rows_and_no_training_rows(spark):
     assert fit_and_score(documents(spark, []), F.lit(True)).collect() == []
     table, expected = documents(spark, [(1, "a b")]), [(1, False, 3, 0, 0, 0.0, 0.0)]
