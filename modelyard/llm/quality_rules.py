@@ -45,8 +45,12 @@ class QualityLimits:
     """What makes a line boilerplate and a document unfit.
 
     A line is boilerplate on a host if more than ``max_line_documents`` of the host's documents
-    have it, and also more than ``max_line_percent`` of them. The second limit spares short lines
-    that a large host repeats by chance.
+    have it, and also more than ``max_line_percent`` of them, if that is set.
+
+    In up to ``max_chance_percent`` of a host's documents, a line may just be a common phrase or
+    the body of near copies. It is then boilerplate only if it has more than ``max_chance_words``
+    words, and more than ``max_line_documents`` of its documents are mostly their own text: under
+    half of their words are in lines that the host repeats that often.
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. It is depleted if boilerplate takes more
@@ -56,8 +60,10 @@ class QualityLimits:
     min_words: int = 20
     max_repeat_percent: float = 30
     max_line_documents: int = 5
-    max_line_percent: float = 1
+    max_line_percent: float = 0
     max_removed_percent: float = 70
+    max_chance_percent: float = 1
+    max_chance_words: int = 2
 
 
 def assess_quality(
@@ -133,23 +139,44 @@ def _verdicts(
 
 def _boilerplate(profiles: DataFrame, limits: QualityLimits, scratch: Folder) -> DataFrame:
     """The rows that have boilerplate, with its line numbers and its number of words."""
-    lines = profiles.select("row", "row.host", "row.content", F.inline("lines"))
+    lines = profiles.select("row", "row.host", "row.content", "n_words", F.inline("lines"))
     lines = lines.withColumn("line", F.xxhash64("host", "line"))
     hosts = profiles.groupBy("row.host").agg(F.count_distinct("row.content").alias("pages"))
     large_hosts = stage(hosts.where(F.col("pages") > limits.max_line_documents), scratch)
     counted = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("having"))
     repeated = counted.where(F.col("having") > limits.max_line_documents)
     on_hosts = join_lookup(repeated, large_hosts, "host", "inner", salt_by="line")
-    frequent = on_hosts.where(100 * F.col("having") > limits.max_line_percent * F.col("pages"))
-    banned = stage(frequent.select("line"), scratch)
-    found = join_lookup(lines, banned, "line", "inner", salt_by="row").groupBy("row")
+    frequent = 100 * F.col("having") > limits.max_line_percent * F.col("pages")
+    widespread = 100 * F.col("having") > limits.max_chance_percent * F.col("pages")
+    rated = on_hosts.select("line", frequent.alias("frequent"), widespread.alias("widespread"))
+    rated = stage(rated, scratch)
+    shared = stage(join_lookup(lines, rated, "line", "inner", salt_by="row"), scratch)
+    evident = rated.where(F.col("frequent") & F.col("widespread")).select("line")
+    banned = stage(evident.union(_rare_notices(shared, limits)), scratch)
+    found = join_lookup(shared, banned, "line", "inner", salt_by="row").groupBy("row")
     return found.agg(F.collect_set(F.struct("line_no", "words")).alias("found")).select(
         "row",
         F.sort_array("found.line_no").alias("removed_lines"),
-        F.reduce("found.words", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed_words"),
+        _total("found.words").alias("n_removed_words"),
     )
 
 
+def _rare_notices(shared: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The long lines that are not widespread, but recur in documents that otherwise differ."""
+    long = F.col("words") > limits.max_chance_words
+    suspect = (F.col("frequent") & ~F.col("widespread") & long).alias("suspect")
+    found = F.collect_set(F.struct("line_no", "line", "words", suspect)).alias("found")
+    pages = shared.groupBy("host", "content", "n_words").agg(found)
+    originals = pages.where(2 * _total("found.words") < F.col("n_words"))
+    suspects = originals.select("content", F.inline("found")).where("suspect")
+    counted = suspects.groupBy("line").agg(F.count_distinct("content").alias("having"))
+    return counted.where(F.col("having") > limits.max_line_documents).select("line")
+
+
+def _total(numbers: str) -> Column:
+    return F.reduce(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
+
+
 def _profile(texts: pa.Array) -> pa.StructArray:
     lines = split_lines(texts)
     by_line = split_words(lines.texts)

@@ -83,6 +83,24 @@ def test_copies_and_lines_that_are_rare_on_a_large_host_stay(spark):
     assert sorted(kept.collect()) == sorted(table.collect())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [execution.MAX_BROADCAST_BYTES, 0])
+def test_a_large_host_loses_rare_notices_but_not_short_lines_or_near_copies(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # The notices are made up for this test.
+    notice, rarer = "Example licence applies.", "Printed by the Example press."
+    endings = [FOOTER] * 6 + [notice] * 6 + ["Thank you."] * 9 + [rarer] * 5
+    texts = [f"{prose(n)}\n{ending}" for n, ending in enumerate(endings)]
+    texts += [texts[-1]] * 4
+    texts += [f"{prose('story')}\n{notice}\n{prose(n, 24)}" for n in range(30, 39)]
+    texts += [prose(n) for n in range(39, 2000)]
+    found = assess_quality(documents(spark, enumerate(texts))).collect()
+    removed = {row.doc_id: row.removed_lines for row in found if row.removed_lines}
+    assert removed == dict.fromkeys([*range(12), *range(30, 39)], [5])
+    assert [row.kept for row in found] == [True] * len(texts)
+
+
 def test_the_report_matches_plain_counting(spark, medium_tables):
     rows = jobs.quality_verdicts(spark, medium_tables).collect()
     expected = [(key, *plain_measures(row["text"])) for key, row in stored(medium_tables).items()]
