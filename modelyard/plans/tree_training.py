@@ -19,7 +19,7 @@ from modelyard.operators.classifier import (
     train_classifier,
 )
 from modelyard.operators.exact_tree import grow_exact_tree
-from modelyard.operators.execution import cached, concurrently, spread
+from modelyard.operators.execution import cached, concurrently, spread, stored
 from modelyard.operators.forest_reports import describe_nodes, node_path, pixel_importance
 from modelyard.operators.images import INK_THRESHOLD, PIXELS, SIDE, parse_unlabelled_lines
 from modelyard.operators.scores import label_text
@@ -130,7 +130,7 @@ def tree_depth_cross_validation(
     A greedy tree is the top of every deeper one, so each fold grows a single tree and cuts it.
     """
     learner = replace(learner, max_depth=max(depths))
-    with cached(labelled_images(spark, data_dir, "digit_train")) as images:
+    with stored(labelled_images(spark, data_dir, "digit_train")) as images:
 
         def validate(fold: int) -> list[tuple]:
             held_out = fold_of("image_id", folds) == fold
@@ -166,8 +166,8 @@ def tree_learning_curve(
 ) -> DataFrame:
     """Measure what sampling costs: the tree's test accuracy at growing shares of its training."""
     with (
-        cached(labelled_images(spark, data_dir, "digit_train")) as train,
-        cached(labelled_images(spark, data_dir, "digit_test")) as test,
+        stored(labelled_images(spark, data_dir, "digit_train")) as train,
+        stored(labelled_images(spark, data_dir, "digit_test")) as test,
     ):
 
         def measure(pct: int) -> tuple:
@@ -180,7 +180,7 @@ def tree_learning_curve(
 
 
 def _train(spark: SparkSession, data_dir: str, learner: TreeLearner) -> Classifier:
-    with cached(labelled_images(spark, data_dir, "digit_train")) as train:
+    with stored(labelled_images(spark, data_dir, "digit_train")) as train:
         return train_classifier(train, learner)
 
 
@@ -188,7 +188,7 @@ def _grow(
     spark: SparkSession, data_dir: str, learner: TreeLearner
 ) -> tuple[tuple[str, ...], DataFrame | None]:
     """The labels, and the table of nodes unless there is nothing to train on."""
-    with cached(labelled_images(spark, data_dir, "digit_train")) as train:
+    with stored(labelled_images(spark, data_dir, "digit_train")) as train:
         labels, examples = indexed_examples(train)
         return labels, learner.grow(examples, len(labels)) if labels else None
 
