@@ -7,6 +7,8 @@ import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
 
+from modelyard.operators import network as network_module
+from modelyard.operators import network_learner
 from modelyard.operators.classifier import train_classifier
 from modelyard.operators.features import as_vector
 from modelyard.operators.lbfgs import minimize
@@ -168,3 +170,21 @@ def test_a_stopped_lbfgs_fit_resumes_to_the_same_weights(spark, tiny, tmp_path,
     passes.clear()
     assert saving.fit(examples, 3).parameters.tolist() == unbroken.parameters.tolist()
     assert len(passes) < all_passes / 2
+
+
+@pytest.mark.parametrize("threshold", [None, 127.5])
+def test_blank_inputs_are_skipped_without_changing_the_sums(medium_tables, monkeypatch, threshold):
+    labels, pixels = brute_force.labelled_images(medium_tables, "digit_train")
+    examples = np.column_stack([labels, pixels])[labels <= 9]
+    examples = np.vstack([examples, np.zeros_like(examples[:300])])
+    network = Network((784, 6, 10), np.random.default_rng(0).normal(0, 0.001, 4780), threshold)
+    expected = network.loss_sums(examples[:, 1:], examples[:, 0].astype(int))
+
+    multiplied, forward = [], network_module._forward
+    monkeypatch.setattr(
+        network_module, "_forward", lambda *args: multiplied.append(args[1].size) or forward(*args)
+    )
+    arranged = network_learner._like_rows_together(1024, examples)
+    found = network_learner._loss_sums(network, 1024, arranged)
+    np.testing.assert_allclose(np.hstack(found), np.hstack(expected), rtol=1e-10, atol=1e-10)
+    assert sum(multiplied) < 0.6 * examples.size
