@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.operators.execution import collect_bounded
@@ -86,6 +87,9 @@ class ForestTable:
         """Add a column computed from the probabilities that ``Forest`` gives for ``features``."""
         inputs, trunks = self.inputs, self._trunks()
         kept = (images if keep_features else images.drop("features")).schema
+        result = StructType([*kept, *StructType.fromDDL(f"{name} {column.sql_type}")])
+        # Timestamps arrive in the session's time zone, but a group must return them in UTC.
+        result_types = to_arrow_schema(result)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -106,7 +110,7 @@ class ForestTable:
                     sums = np.zeros((block["n"][0].as_py(), shares.shape[1]))
                 sums[members] += shares
             others, values = decompressed(block["kept"][0]), column.compute(sums / len(trunks))
-            return pa.table([*others.columns, values], names=[*kept.names, name])
+            return pa.table([*others.columns, values], names=result.names).cast(result_types)
 
         packed = images.mapInArrow(pack, "n long, features binary, kept binary")
         blocks = checkpoint(packed.withColumn("block_no", F.monotonically_increasing_id()))
@@ -128,8 +132,7 @@ class ForestTable:
             side.repartition(tasks, "block_no").groupBy("block_no")
             for side in (blocks.drop("features"), answers)
         )
-        added = StructType.fromDDL(f"{name} {column.sql_type}")
-        return blocks.cogroup(answers).applyInArrow(average, StructType([*kept, *added]))
+        return blocks.cogroup(answers).applyInArrow(average, result)
 
     def _trunks(self) -> dict[int, Trunk]:
         top = self.nodes.where(F.coalesce("branch_no", "node_no") == F.col("node_no"))
