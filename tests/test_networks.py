@@ -188,3 +188,9 @@ def test_blank_inputs_are_skipped_without_changing_the_sums(medium_tables, monke
     found = network_learner._loss_sums(network, 1024, arranged)
     np.testing.assert_allclose(np.hstack(found), np.hstack(expected), rtol=1e-10, atol=1e-10)
     assert sum(multiplied) < 0.6 * examples.size
+
+
+def test_rows_are_grouped_by_the_inputs_that_pass_the_threshold():
+    examples = np.array([[0, 200, 200], [0, 200, 9], [0, 200, 200], [0, 200, 9]])
+    arranged = network_learner._like_rows_together(2, examples, threshold=127.5)
+    assert arranged[:, 2].tolist() == [9, 9, 200, 200]
