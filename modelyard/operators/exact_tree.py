@@ -6,9 +6,10 @@ nodes are split level by level from counts that many tasks contribute, and a nod
 rows is handed to one task, which finishes its subtree.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ MAX_ROWS_PER_TASK = 200_000
 LEVELS_PER_REGROUPING = 4
 
 _BATCHES_AT_ONCE = 20
+_ROWS_UNPACKED_AT_ONCE = 2_048
 _NODE = "node_path string, pixel int, images long, predicted_label int, correct long"
 _SPLIT = f"{_NODE}, right_images long"
 
@@ -82,9 +84,10 @@ def grow_exact_tree(
 
     node_schema = arrow_schema(_NODE)
 
-    def finish_subtree(node: pa.Table) -> pa.Table:
-        path = node["node_path"][0].as_py()
-        return arrow_table(_subtree(path, *_sorted_by_label(node), max_depth), node_schema)
+    def finish_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        nodes = _subtree(first["node_path"][0].as_py(), chain([first], batches), max_depth)
+        yield from arrow_table(nodes, node_schema).to_batches()
 
     small_nodes = reduce(DataFrame.unionByName, small_node_rows).groupBy("node_path")
     subtrees = small_nodes.applyInArrow(finish_subtree, _NODE)
@@ -116,15 +119,21 @@ def _split_nodes(rows: DataFrame, max_depth: int) -> DataFrame:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        rows = pa.Table.from_batches(some).sort_by("node_path")
-        start = 0
-        for node in rows["node_path"].value_counts().to_pylist():
-            labels, sizes, lit = _count(*_sorted_by_label(rows.slice(start, node["counts"])))
-            paths, start = [node["values"]] * len(labels), start + node["counts"]
-            yield pa.record_batch(
-                {"node_path": paths, "label": labels, "size": sizes, "lit": to_lists(lit)}
-            )
+    """Add up the counts of several batches, while holding the rows of only one."""
+    for first in batches:
+        sizes, lit = Counter(), Counter()
+        for batch in filter(len, chain([first], islice(batches, _BATCHES_AT_ONCE - 1))):
+            labels, bits, order = _arrays([batch])
+            paths = batch["node_path"].dictionary_encode()
+            places = paths.indices.to_numpy()[order]
+            for place, path in enumerate(paths.dictionary.to_pylist()):
+                for label, size, sums in zip(*_count(labels, bits, order[places == place])):
+                    sizes[path, label] += size
+                    lit[path, label] += sums
+        if sizes:
+            keys = dict(zip(("node_path", "label"), map(list, zip(*sizes))))
+            sums = {"size": list(sizes.values()), "lit": to_lists(np.stack(list(lit.values())))}
+            yield pa.record_batch(keys | sums)
 
 
 def _pass_down(rows: DataFrame, splits: DataFrame) -> DataFrame:
@@ -145,17 +154,25 @@ def _packed_bits(lit: np.ndarray) -> pa.Array:
     return to_lists(np.packbits(lit, axis=1, bitorder="little").view(np.int8))
 
 
-def _sorted_by_label(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("label")
-    bits = np.unpackbits(to_matrix(rows["bits"]).view(np.uint8), axis=1, bitorder="little")
-    return rows["label"].to_numpy(), bits
+def _arrays(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows' labels and packed bits, and their positions in the order of the labels."""
+    parts = [
+        (batch["label"].to_numpy().copy(), to_matrix(batch["bits"]).astype(np.uint8))
+        for batch in filter(len, batches)
+    ]
+    labels, bits = map(np.concatenate, zip(*parts))
+    return labels, bits, np.argsort(labels, kind="stable").astype(np.int32)
 
 
-def _count(labels: np.ndarray, bits: np.ndarray) -> _Counts:
-    """Count rows that are sorted by label."""
-    distinct, starts, sizes = np.unique(labels, return_index=True, return_counts=True)
-    lit = [part.sum(axis=0, dtype=np.int64) for part in np.split(bits, starts[1:])]
-    return _Counts(distinct, sizes, np.array(lit))
+def _count(labels: np.ndarray, bits: np.ndarray, members: np.ndarray) -> _Counts:
+    """Count the rows at ``members``, which are sorted by label, unpacking a few at a time."""
+    distinct, starts, sizes = np.unique(labels[members], return_index=True, return_counts=True)
+    lit = np.zeros((len(distinct), 8 * bits.shape[1]), dtype=np.int64)
+    for sums, part in zip(lit, np.split(members, starts[1:])):
+        for start in range(0, len(part), _ROWS_UNPACKED_AT_ONCE):
+            some = bits[part[start : start + _ROWS_UNPACKED_AT_ONCE]]
+            sums += np.unpackbits(some, axis=1, bitorder="little").sum(axis=0, dtype=np.uint16)
+    return _Counts(distinct, sizes, lit)
 
 
 def _node(path: str, counts: _Counts, max_depth: int) -> _Node:
@@ -176,10 +193,14 @@ def _best_pixel(sizes: np.ndarray, lit: np.ndarray) -> int | None:
     return int(np.argmax(impurity <= least + IMPURITY_TOLERANCE))
 
 
-def _subtree(path: str, labels: np.ndarray, bits: np.ndarray, max_depth: int) -> Iterator[_Node]:
-    node = _node(path, _count(labels, bits), max_depth)
-    yield node
-    if node.pixel is not None:
-        right = bits[:, node.pixel] == 1
-        yield from _subtree(path + "L", labels[~right], bits[~right], max_depth)
-        yield from _subtree(path + "R", labels[right], bits[right], max_depth)
+def _subtree(path: str, batches: Iterable[pa.RecordBatch], max_depth: int) -> Iterator[_Node]:
+    """The rows stay packed and in place; a node only holds their positions."""
+    labels, bits, members = _arrays(batches)
+    pending = [(path, members)]
+    while pending:
+        path, members = pending.pop()
+        node = _node(path, _count(labels, bits, members), max_depth)
+        yield node
+        if node.pixel is not None:
+            right = (bits[members, node.pixel // 8] >> node.pixel % 8) & 1 == 1
+            pending += [(path + "R", members[right]), (path + "L", members[~right])]

@@ -1,9 +1,11 @@
 """Training trees and forests, and what the jobs report about them."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
@@ -229,3 +231,16 @@ def test_a_saved_forest_scores_as_before_and_is_not_trained_again(
     assert [row.confidence for row in scored] == probabilities.max(axis=1).tolist()
     assert load_classifier(spark, tmp_path / "model").labels == trained.labels
     assert len(scored) + Folder(spark, str(tmp_path)).read("quarantine").count() == len(lines)
+
+
+def test_a_lopsided_subtree_needs_little_more_memory_than_its_packed_rows():
+    lit = np.eye(40_000, 784, dtype=bool)
+    labels = (np.arange(len(lit)) < 30).astype(np.int32)
+    rows = pa.record_batch({"label": labels, "bits": exact_tree._packed_bits(lit)})
+    tracemalloc.start()
+    try:
+        nodes = list(exact_tree._subtree("", [rows], 30))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(nodes) == 61 and peak < 3 * rows.nbytes
