@@ -165,3 +165,17 @@ def test_a_long_top_list_is_trimmed_by_partition_first(spark):
     )
     assert "SPARK_PARTITION_ID" in physical_plan(top)
     assert sorted(top.collect(), reverse=True) == [(5000 - at, 1, at) for at in range(1, 1201)]
+
+
+def test_a_gradient_is_fetched_once_however_many_tasks_add_to_it(spark, monkeypatch):
+    monkeypatch.setattr(blocks_module, "MAX_TASK_BYTES", 1)
+    weights, fetched, to_arrow = np.ones(700_000, np.float32), [], type(spark.range(0)).toArrow
+
+    def fetch(table):
+        fetched.append(to_arrow(table))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", fetch)
+    with cached_blocks(spark.range(0, 96, numPartitions=12), F.array("id")) as blocks:
+        (sums,) = blocks.total(lambda matrix: (len(matrix) * weights,))
+    assert set(sums) == {96} and fetched[0].nbytes < 1.1 * weights.nbytes
