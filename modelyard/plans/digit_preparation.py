@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import all_present, percent
 from modelyard.functions.sampling import draw, in_sample
-from modelyard.operators.execution import cached, spread
+from modelyard.operators.execution import cached, spread, stored
 from modelyard.operators.features import as_vector, binarize, disassemble
 from modelyard.operators.images import (
     INK_THRESHOLD,
@@ -82,7 +82,7 @@ def feature_vectors(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     out = output_folder(spark, out_dir)
     train = all_images(spark, data_dir, "digit_train")
     complete = F.col("complete")
-    with cached(train.withColumn("complete", all_present("features"))) as images:
+    with stored(train.withColumn("complete", all_present("features"))) as images:
         vectors = out.deliver("vectors", as_vector(images.where(complete).drop("complete")))
         out.publish("set_aside", images.where(~complete).drop("complete"))
         counts = [F.count_if(complete).alias("vectors"), F.count_if(~complete).alias("set_aside")]
