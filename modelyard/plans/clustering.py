@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.numeric import is_finite_vector
 from modelyard.functions.sampling import in_sample
 from modelyard.operators.centers import Centers, assign_features, cluster_costs
-from modelyard.operators.execution import cached, spread
+from modelyard.operators.execution import cached, spread, stored
 from modelyard.operators.images import PIXELS
 from modelyard.operators.kmeans import fit_kmeans, group_vectors
 from modelyard.operators.lines import parse_vectors
@@ -197,7 +197,7 @@ def vectors_kmeans_assign_job(
         images = all_images(spark, data_dir, f"digit_{dataset}")
         return images.select(F.lit(dataset).alias("dataset"), "image_id", "features")
 
-    with cached(vectors("train")) as train, cached(vectors("test")) as test:
+    with stored(vectors("train")) as train, stored(vectors("test")) as test:
         if cluster_vectors(train, k, PIXELS, (out / "fit").path) is None:
             return inline_table(spark, [], _ASSIGNED_IMAGE)
         model_dir = (out / "fit" / "model").path
