@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from modelyard.errors import ConvergenceError
 from modelyard.functions.sampling import DEFAULT_SEED
 from modelyard.operators.blocks import Blocks, Sums, cached_blocks
-from modelyard.operators.execution import cached
+from modelyard.operators.execution import stored
 from modelyard.operators.fitting import Fit, drive, run_fit, run_fits
 from modelyard.operators.lloyd import Clusters, assign_once, nearest, until_still
 from modelyard.operators.matrices import Derived, replace_features
@@ -71,7 +71,7 @@ def fit_kmeans(
 
 def group_vectors(rows: DataFrame, key: str, k: int, *, seed: int = DEFAULT_SEED) -> Grouping:
     """Cluster ``features`` into groups, numbered from 0 in the order of their lowest ``key``."""
-    with cached(rows):
+    with stored(rows) as rows:
         clusters = fit_kmeans(rows, "features", [k], seed=seed).get(k)
         place = Derived("struct<cluster int, squared_distance double>", partial(_locate, clusters))
         located = checkpoint(replace_features(rows, {"place": place}))
