@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.gini import IMPURITY_TOLERANCE
 from modelyard.functions.numeric import add_up
-from modelyard.operators.execution import cached, collect_bounded
+from modelyard.operators.execution import collect_bounded, stored
 from modelyard.operators.labels import MAX_CLASSES
 from modelyard.operators.running import OrderedGroups
 from modelyard.sources.storage import checkpoint
@@ -61,7 +61,7 @@ def best_splits(images: DataFrame) -> DataFrame:
 
     The images must be labelled and complete. A constant pixel gives no row.
     """
-    with cached(images.select("label", "features")) as examples:
+    with stored(images.select("label", "features")) as examples:
         classes = collect_bounded(examples.groupBy("label").count(), MAX_CLASSES, "distinct labels")
         # Without images, one class that nothing belongs to keeps the plan well formed.
         sizes = {row["label"]: row["count"] for row in classes.to_pylist()} or {None: 0}
