@@ -179,3 +179,20 @@ def test_a_gradient_is_fetched_once_however_many_tasks_add_to_it(spark, monkeypa
     with cached_blocks(spark.range(0, 96, numPartitions=12), F.array("id")) as blocks:
         (sums,) = blocks.total(lambda matrix: (len(matrix) * weights,))
     assert set(sums) == {96} and fetched[0].nbytes < 1.1 * weights.nbytes
+
+
+def test_a_pass_hands_python_a_bounded_share_of_its_task(spark, monkeypatch):
+    setting, measure = "spark.sql.execution.arrow.maxBytesPerBatch", blocks_module._measure
+
+    def bounded(batch):
+        if batch.nbytes > 36 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(
+        blocks_module, "_measure", lambda *args: measure(*args[:-1], map(bounded, args[-1]))
+    )
+    values = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda at: F.xxhash64("id", at))
+    with cached_blocks(spark.range(0, 70_000, numPartitions=1), values) as blocks:
+        assert blocks.total(lambda matrix: (len(matrix),)) == (70_000,)
+    assert spark.conf.get(setting, None) is None
