@@ -25,7 +25,7 @@ from modelyard.operators.images import INK_THRESHOLD, PIXELS, SIDE, parse_unlabe
 from modelyard.operators.scores import label_text
 from modelyard.operators.tree_learner import TreeLearner
 from modelyard.plans.digit_classification import FOREST, TREE
-from modelyard.plans.inputs import complete_images, labelled_images
+from modelyard.plans.inputs import complete_images, labelled_images, packed_labelled_images
 from modelyard.sources.models import load_classifier, save_classifier
 from modelyard.sources.storage import output_folder
 from modelyard.sources.tables import inline_table, read_table
@@ -188,7 +188,7 @@ def _grow(
     spark: SparkSession, data_dir: str, learner: TreeLearner
 ) -> tuple[tuple[str, ...], DataFrame | None]:
     """The labels, and the table of nodes unless there is nothing to train on."""
-    with stored(labelled_images(spark, data_dir, "digit_train")) as train:
+    with packed_labelled_images(spark, data_dir, "digit_train") as train:
         labels, examples = indexed_examples(train)
         return labels, learner.grow(examples, len(labels)) if labels else None
 
