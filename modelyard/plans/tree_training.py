@@ -130,7 +130,7 @@ def tree_depth_cross_validation(
     A greedy tree is the top of every deeper one, so each fold grows a single tree and cuts it.
     """
     learner = replace(learner, max_depth=max(depths))
-    with stored(labelled_images(spark, data_dir, "digit_train")) as images:
+    with packed_labelled_images(spark, data_dir, "digit_train") as images:
 
         def validate(fold: int) -> list[tuple]:
             held_out = fold_of("image_id", folds) == fold
