@@ -19,7 +19,7 @@ from modelyard.operators.classifier import (
     train_classifier,
 )
 from modelyard.operators.exact_tree import grow_exact_tree
-from modelyard.operators.execution import cached, concurrently, spread, stored
+from modelyard.operators.execution import cached, concurrently, spread
 from modelyard.operators.forest_reports import describe_nodes, node_path, pixel_importance
 from modelyard.operators.images import INK_THRESHOLD, PIXELS, SIDE, parse_unlabelled_lines
 from modelyard.operators.scores import label_text
@@ -166,8 +166,8 @@ def tree_learning_curve(
 ) -> DataFrame:
     """Measure what sampling costs: the tree's test accuracy at growing shares of its training."""
     with (
-        stored(labelled_images(spark, data_dir, "digit_train")) as train,
-        stored(labelled_images(spark, data_dir, "digit_test")) as test,
+        packed_labelled_images(spark, data_dir, "digit_train") as train,
+        packed_labelled_images(spark, data_dir, "digit_test") as test,
     ):
 
         def measure(pct: int) -> tuple:
